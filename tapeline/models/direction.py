@@ -26,6 +26,9 @@ FEATURES = ("move", "market_move", "close_over_vwap", "close_in_range", "volume_
 _TYPICAL_MOVE = 0.002
 _RIDGE = 1.0
 
+# Minute returns are mostly noise. A model trained on this many minutes is trusted by half.
+_HALF_TRUST_MINUTES = 500
+
 
 def _squashed(price: Column, base: Column) -> Column:
     return F.tanh(F.log(F.try_divide(price, base)) / _TYPICAL_MOVE)
@@ -66,7 +69,9 @@ def _discriminant(products: np.ndarray) -> np.ndarray:
     up_mean, down_mean = gram[1, 2:] / ups, (gram[0, 2:] - gram[1, 2:]) / downs
     scatter = gram[2:, 2:] - ups * np.outer(up_mean, up_mean) - downs * np.outer(down_mean, down_mean)
     weights = np.linalg.solve((scatter + _RIDGE * np.eye(size - 2)) / (ups + downs), up_mean - down_mean)
-    return np.concatenate(([np.log(ups / downs) - weights @ (up_mean + down_mean) / 2], weights))
+    intercept = np.log(ups / downs) - weights @ (up_mean + down_mean) / 2
+    trust = gram[0, 0] / (gram[0, 0] + _HALF_TRUST_MINUTES)
+    return trust * np.concatenate(([intercept], weights))
 
 
 def _daily_models(examples: DataFrame, training_days: int) -> DataFrame:

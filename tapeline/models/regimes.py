@@ -40,7 +40,8 @@ def learn_regimes(trades: DataFrame, model_folder: str, regimes: int = 4, seed:
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=regimes, seed=seed, maxIter=200, tol=0.005),
+        # The block solver fails if there are fewer distinct minutes than regimes.
+        KMeans(k=regimes, seed=seed, maxIter=200, tol=0.005, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(minutes)
     model.write().overwrite().save(model_folder)

@@ -45,5 +45,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.unpivot([], ["larger", "smaller"], "role", "node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or(F.col("role") == "larger").alias("points"))
+    points = F.bool_or(F.col("role") == "larger")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), points.alias("points"))
     return degrees.where(F.col("points") & (F.col("edges") > 1)).isEmpty()

@@ -17,6 +17,7 @@ from tapeline.operators.joins import join_as_of
 from tapeline.operators.ordered import even_slices
 from tapeline.operators.spans import trailing
 from tapeline.schemas import TRADE_ORDER
+from tapeline.scratch import materialize
 
 SWEEP_BLOCK_BITS = 16
 
@@ -125,30 +126,36 @@ def peak_rates(trades: DataFrame, span: timedelta = 5 * SECOND) -> DataFrame:
     )
 
 
-def instant_flow(trades: DataFrame) -> DataFrame:
-    """The number of trades and the bought and sold quantity of each instant."""
+def instant_flow(trades: DataFrame, is_leader: Column) -> DataFrame:
+    """Each instant's number of trades and bought and sold quantity, and whether any of its trades `leads`."""
     return trades.groupBy("symbol", "timestamp").agg(
         F.count("*").alias("trades"),
         F.sum(bought("quantity")).alias("buy_qty"),
         F.sum(sold("quantity")).alias("sell_qty"),
+        F.bool_or(is_leader).alias("leads"),
     )
 
 
-def with_followers(leaders: DataFrame, flow: DataFrame, span: timedelta = MINUTE) -> DataFrame:
-    """Add to each leader the `followers`, `buy_qty` and `sell_qty` of the `flow` in the `span` after it.
+def count_followers(flow: DataFrame, span: timedelta = MINUTE) -> DataFrame:
+    """For each instant of an `instant_flow` that leads, the symbol's trading in the `span` after it.
 
-    `flow` is an `instant_flow`. Leaders are never paired with followers: each leading instant places one
-    probe at the end of its span, which reads off the trailing sums.
+    Leaders are never paired with followers. Each leading instant places one probe at the end of its span,
+    which reads off the trailing sums there.
     """
     sums = ["trades", "buy_qty", "sell_qty"]
-    probes = leaders.select("symbol", shifted("timestamp", span).alias("timestamp")).distinct()
-    series = flow.unionByName(probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True)
-    answers = (
+    is_probe = F.col("is_probe")
+    series = flow.withColumn("is_probe", F.explode(F.array_distinct(F.array(F.lit(False), "leads")))).select(
+        "symbol",
+        is_probe,
+        F.when(is_probe, shifted("timestamp", span)).otherwise(F.col("timestamp")).alias("timestamp"),
+        *[F.when(~is_probe, F.col(name)).alias(name) for name in sums],
+    )
+    return (
         trailing(series, ["symbol"], "timestamp", span, sums=sums)
-        .where("is_probe")
+        .where(is_probe)
         .select("symbol", shifted("timestamp", -span).alias("timestamp"), *sums)
+        .withColumnRenamed("trades", "followers")
     )
-    return leaders.join(answers, ["symbol", "timestamp"], "left").withColumnRenamed("trades", "followers")
 
 
 def taker_sweeps(trades: DataFrame, block_bits: int = SWEEP_BLOCK_BITS) -> DataFrame:
@@ -157,13 +164,13 @@ def taker_sweeps(trades: DataFrame, block_bits: int = SWEEP_BLOCK_BITS) -> DataF
     Runs are first found within blocks of `2**block_bits` ids, which bounds every group. Only the pieces that
     touch the edge of their block can go on in another one, and only those are looked at again.
     """
-    instant = ["symbol", "timestamp", "side"]
-    in_block = Window.partitionBy("block", *instant).orderBy("trade_id")
+    instant = ["timestamp", "symbol", "side"]
+    in_block = Window.partitionBy(*instant, "block").orderBy("trade_id")
     place = F.pmod("trade_id", F.lit(2**block_bits))
-    pieces = (
+    pieces = materialize(
         trades.withColumns({"side": side(), "block": F.shiftright("trade_id", block_bits)})
         .withColumn("run", place - F.row_number().over(in_block))
-        .groupBy("block", *instant, "run")
+        .groupBy(*instant, "block", "run")
         .agg(
             F.min("trade_id").alias("first_trade_id"),
             F.max("trade_id").alias("last_trade_id"),
@@ -174,12 +181,16 @@ def taker_sweeps(trades: DataFrame, block_bits: int = SWEEP_BLOCK_BITS) -> DataF
             F.sum(notional()).alias("turnover"),
             F.bool_or(place.isin(0, 2**block_bits - 1)).alias("touches_edge"),
         )
+        .drop("block", "run")
     )
     whole = pieces.where(~F.col("touches_edge")).withColumn("price_levels", F.size("prices").cast("long"))
-    return whole.unionByName(_join_pieces(pieces.where("touches_edge"), instant), allowMissingColumns=True).select(
+    joined = _join_pieces(pieces.where("touches_edge"), instant)
+    return whole.unionByName(joined, allowMissingColumns=True).select(
         "first_trade_id",
         "last_trade_id",
-        *instant,
+        "symbol",
+        "timestamp",
+        "side",
         (F.col("last_trade_id") - F.col("first_trade_id") + 1).alias("fills"),
         "price_levels",
         "first_price",

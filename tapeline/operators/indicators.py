@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import whole_quotient
-from tapeline.functions.times import utc_date
-from tapeline.operators.ordered import Running, with_running
+from tapeline.operators.ordered import Running, daily_slices, with_running
 from tapeline.scratch import materialize
 
 BLOCK_CANDLES = 1024
@@ -27,7 +26,7 @@ def _numbered_closes(candles: DataFrame) -> DataFrame:
         candles.select("symbol", "minute", "close"),
         ["symbol"],
         ["minute"],
-        utc_date("minute"),
+        daily_slices("minute"),
         count=Running("sum", F.lit(1)),
         previous=Running("last", "close").before(),
     )
@@ -97,33 +96,25 @@ def moving_average_bands(candles: DataFrame, length: int = 20, deviations: float
 def ema_macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Two exponential moving averages of the close, their difference `macd`, and its average `signal`.
 
-    An average of span n starts at the first value and then moves 2 / (n + 1) of the way to each new one. The
-    three spans must differ and be at least 2.
+    An average of span n starts at the first value and then moves 2 / (n + 1) of the way to each new one.
     """
-    spans = (fast, slow, signal)
-    if len(set(spans)) < 3 or min(spans) < 2:
-        raise ValueError(f"the spans must differ and be at least 2, not {spans}")
-    decay = {span: (span - 1) / (span + 1) for span in spans}
+    if not 2 <= fast < slow or signal < 2:
+        raise ValueError("spans must be at least 2, and the fast one shorter than the slow one")
+    decay = {span: (span - 1) / (span + 1) for span in (fast, slow, signal)}
+    lag = {span: F.col(f"lag_{span}") for span in decay}
     # Tracking how far each average lags behind the close keeps a flat price at exactly zero.
-    lags = _with_decaying_sums(
-        _numbered_closes(candles), {f"lag_{span}": (decay[span] * F.col("change"), decay[span]) for span in spans}
-    )
-    lag = {span: F.col(f"lag_{span}") for span in spans}
-
-    def lag_once_smoothed(span: int) -> Column:
-        # One exponential average of another is a fixed blend of the two plain averages.
-        weight = (span - 1) / (span - signal)
-        return weight * lag[span] + (1 - weight) * lag[signal]
-
-    return lags.select(
-        "symbol",
-        "minute",
-        "close",
-        (F.col("close") - lag[fast]).alias(f"ema_{fast}"),
-        (F.col("close") - lag[slow]).alias(f"ema_{slow}"),
-        (lag[slow] - lag[fast]).alias("macd"),
-        (lag_once_smoothed(slow) - lag_once_smoothed(fast)).alias("signal"),
-    )
+    terms = {f"lag_{span}": (decay[span] * F.col("change"), decay[span]) for span in decay}
+    lines = _with_decaying_sums(_numbered_closes(candles), terms).withColumn("macd", lag[slow] - lag[fast])
+
+    if signal in (fast, slow):
+        lines = _with_decaying_sums(lines, {"signal": ((1 - decay[signal]) * F.col("macd"), decay[signal])})
+    else:
+        # An average of an average of another span is a fixed blend of the two plain ones, which saves a pass.
+        blend = {span: (span - 1) / (span - signal) * (lag[span] - lag[signal]) for span in (fast, slow)}
+        lines = lines.withColumn("signal", blend[slow] - blend[fast])
+
+    averages = [(F.col("close") - lag[span]).alias(f"ema_{span}") for span in (fast, slow)]
+    return lines.select("symbol", "minute", "close", *averages, "macd", "signal")
 
 
 def relative_strength(candles: DataFrame, length: int = 14) -> DataFrame:

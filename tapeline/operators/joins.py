@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tapeline.operators.ordered import Running, with_running
+from tapeline.operators.ordered import Running, Slicer, with_running
 from tapeline.schemas import TRADE_ORDER
 from tapeline.scratch import materialize
 
@@ -38,7 +38,7 @@ def join_lookup(
 
 
 def join_as_of(
-    trades: DataFrame, quotes: Mapping[str, DataFrame], keys: Sequence[str], slices: Column, **running: Running
+    trades: DataFrame, quotes: Mapping[str, DataFrame], keys: Sequence[str], slices: Slicer, **running: Running
 ) -> DataFrame:
     """Give each trade the latest quote of each table that is not after it, or null.
 

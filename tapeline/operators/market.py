@@ -7,7 +7,7 @@ from tapeline.functions import exact
 from tapeline.functions.times import DAY, HOUR, MINUTE, bucket_start, utc_date
 from tapeline.functions.trades import bought, notional, side, sold
 from tapeline.operators.candles import bucket_parts, merge_parts
-from tapeline.operators.ordered import Running, with_running
+from tapeline.operators.ordered import Running, daily_slices, with_running
 from tapeline.operators.spans import with_step_before
 
 
@@ -75,7 +75,7 @@ def order_flow(trades: DataFrame) -> DataFrame:
         .agg(F.sum(bought("units")).alias("bought"), F.sum(sold("units")).alias("sold"))
     )
     delta, total = F.col("bought") - F.col("sold"), F.col("bought") + F.col("sold")
-    return with_running(minutes, ["symbol"], ["minute"], utc_date("minute"), so_far=Running("sum", delta)).select(
+    return with_running(minutes, ["symbol"], ["minute"], daily_slices("minute"), so_far=Running("sum", delta)).select(
         "symbol",
         "minute",
         exact.to_double("bought").alias("buy_qty"),

@@ -7,7 +7,7 @@ it starts from, and then all slices run their windows side by side. The rows are
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from tapeline.functions.columns import ColumnOrName, as_column, named
+from tapeline.functions.times import utc_date
 from tapeline.session import shuffle_partitions
 
 ROWS_PER_SLICE = 1_000_000
@@ -23,9 +24,19 @@ SLICES_PER_PARTITION = 8
 MAX_SLICES = 2**17
 SAMPLES_PER_SLICE = 16
 
+SLICE = "_slice"
 
-def even_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> Column:
-    """An expression that numbers slices of about equal size along `order`, however the rows crowd together.
+# Adds the column `SLICE`, which never falls along the order of the sequence and whose groups fit a task.
+Slicer = Callable[[DataFrame], DataFrame]
+
+
+def daily_slices(time: str) -> Slicer:
+    """Slices of one day, for series that have at most one row per key and minute."""
+    return lambda rows: rows.withColumn(SLICE, utc_date(time))
+
+
+def even_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: float = ROWS_PER_SLICE) -> Slicer:
+    """Slices of about equal size along `order`, however the rows crowd together.
 
     The borders come from a sample whose size is bounded by `MAX_SLICES` times `SAMPLES_PER_SLICE`. They only
     balance the load: no result depends on them. They become literals, so a retried task slices as before.
@@ -41,19 +52,23 @@ def even_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: int = ROW
     keys = rows.select(key)
     sample = keys.sample(min(1.0, 2**depth * SAMPLES_PER_SLICE / max(row_count, 1)), seed=0).dropna()
     points = sorted(sample.collect())
-    if not points:
-        return F.lit(0)
 
-    # Level n of the search tree holds the 2**n borders that halve the slices of the level above.
-    tree = [
-        [points[(2 * node + 1) * len(points) >> (level + 1)].asDict() for node in range(2**level)]
-        for level in range(depth)
-    ]
-    return F.aggregate(
-        F.from_json(F.lit(json.dumps(tree)), ArrayType(ArrayType(keys.schema))),
-        F.lit(0),
-        lambda node, borders: 2 * node + (F.struct(key) >= F.get(borders, node)).cast("int"),
-    )
+    def halving_borders(slices: int) -> Column:
+        middles = [points[(2 * number + 1) * len(points) // (2 * slices)].asDict() for number in range(slices)]
+        return F.from_json(F.lit(json.dumps(middles)), ArrayType(keys.schema))
+
+    halvings = [halving_borders(2**level) for level in range(depth)] if points else []
+
+    def assign(target: DataFrame) -> DataFrame:
+        # A binary search with one projection per step, which keeps it inside generated code.
+        number = F.col(SLICE)
+        target = target.withColumns({SLICE: F.lit(0), "_key": F.struct(key)})
+        for borders in halvings:
+            is_in_upper_half = F.col("_key") >= F.get(borders, number)
+            target = target.withColumn(SLICE, 2 * number + F.when(is_in_upper_half, 1).otherwise(0))
+        return target.drop("_key")
+
+    return assign
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,27 +97,24 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, **values: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Slicer, **values: Running
 ) -> DataFrame:
     """Add running `values` along `order`, separately for each combination of `keys`.
 
-    `slices` is any expression that never falls along `order` and whose groups fit a task: `even_slices` for
-    trades, or the day for a series of candles. `order` must not tie where the tie would matter.
+    Use `even_slices` for trades and `daily_slices` for candles. `order` must not tie where a tie would matter.
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    inputs = rows.withColumns(
-        {name: as_column(running.value) for name, running in values.items()} | {"_slice": slices}
-    )
+    inputs = slices(rows).withColumns({name: as_column(running.value) for name, running in values.items()})
 
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        inputs.groupBy(*keys, "_slice")
+        inputs.groupBy(*keys, SLICE)
         .agg(*named({name: running.unordered(name, position) for name, running in values.items()}))
         .withColumns({name: running.in_order(name).over(earlier_slices) for name, running in values.items()})
     )
 
     # Each seed sorts in front of its slice and stands for everything before it.
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first("_is_row"), *order)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(F.asc_nulls_first("_is_row"), *order)
     results = {
         name: running.in_order(name).over(
             in_slice.rowsBetween(Window.unboundedPreceding, 0 if running.includes_row else -1)
@@ -114,5 +126,5 @@ def with_running(
         .unionByName(seeds, allowMissingColumns=True)
         .withColumns(results)
         .where("_is_row")
-        .drop("_slice", "_is_row")
+        .drop(SLICE, "_is_row")
     )

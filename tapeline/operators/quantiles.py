@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import named
-from tapeline.operators.ordered import even_slices
+from tapeline.operators.ordered import SLICE, even_slices
 
 
 def exact_quantiles(
@@ -21,7 +21,7 @@ def exact_quantiles(
         rows.where(F.isnotnull(value))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("occurrences"))
-        .withColumn("_slice", even_slices(rows, [value]))
+        .transform(even_slices(rows, [value]))
     )
     return (
         _with_ranks(levels, keys, value)
@@ -41,17 +41,17 @@ def _with_ranks(levels: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """Add the group's `_total` and the `_rank` of each value's last occurrence, sorting one slice at a time."""
     group = Window.partitionBy(*keys)
     seeds = (
-        levels.groupBy(*keys, "_slice")
+        levels.groupBy(*keys, SLICE)
         .agg(F.sum("occurrences").alias("_size"))
         .select(
             *keys,
-            "_slice",
-            (F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")).alias("occurrences"),
+            SLICE,
+            (F.sum("_size").over(group.orderBy(SLICE)) - F.col("_size")).alias("occurrences"),
             F.sum("_size").over(group).alias("_total"),
         )
     )
     # A seed has no value, so it sorts in front of its slice and stands for all smaller values.
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
         levels.unionByName(seeds, allowMissingColumns=True)
         .withColumns({"_rank": F.sum("occurrences").over(so_far), "_total": F.max("_total").over(so_far)})

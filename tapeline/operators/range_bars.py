@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import DAY, bucket_number
-from tapeline.operators.ordered import even_slices
+from tapeline.operators.ordered import SLICE, even_slices
 from tapeline.schemas import TRADE_ORDER
 
 _RUN = ["symbol", "day", "slice"]
@@ -44,10 +44,10 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     def cut(in_slice: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         return _Slice(in_slice, ratio).pieces(entries)
 
-    sliced = trades.select(
+    sliced = trades.transform(even_slices(trades, TRADE_ORDER)).select(
         "symbol",
         bucket_number("timestamp", DAY).alias("day"),
-        even_slices(trades, TRADE_ORDER).alias("slice"),
+        F.col(SLICE).alias("slice"),
         F.unix_micros("timestamp").alias("time"),
         "trade_id",
         "price",

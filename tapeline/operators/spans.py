@@ -29,7 +29,7 @@ def trailing(
     twice = series.withColumn("_carried", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
         "_at", F.when(F.col("_carried"), shifted(time, width)).otherwise(F.col(time))
     )
-    block = Window.partitionBy(*keys, "_block")
+    block = Window.partitionBy("_block", *keys)
     head = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
     tail = block.orderBy(F.desc("_at"), "_carried").rowsBetween(Window.unboundedPreceding, 0)
 

@@ -11,23 +11,23 @@ from tapeline.functions.times import utc_date
 from tapeline.functions.trades import notional, side
 from tapeline.operators.candles import CANDLE_VALUES, merge_parts, trade_parts
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.ordered import Running, even_slices, with_running
+from tapeline.operators.ordered import SLICE, Running, even_slices, with_running
 from tapeline.schemas import TRADE_ORDER
 
 
 def numbered_tape(trades: DataFrame) -> DataFrame:
     """Every trade with its side, its `position` among all trades and its `symbol_position`, both from 1."""
-    sliced = trades.withColumn("slice", even_slices(trades, TRADE_ORDER))
-    sizes = sliced.groupBy("slice", "symbol").count()
+    sliced = trades.transform(even_slices(trades, TRADE_ORDER))
+    sizes = sliced.groupBy(SLICE, "symbol").count()
     # One seed per slice, and one per slice and symbol, counts the trades of the earlier slices.
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     tape_seeds = (
-        sizes.groupBy("slice")
+        sizes.groupBy(SLICE)
         .agg(F.sum("count").alias("count"))
-        .select("slice", F.sum("count").over(earlier).alias("position"))
+        .select(SLICE, F.sum("count").over(earlier).alias("position"))
     )
     symbol_seeds = sizes.select(
-        "slice", "symbol", F.sum("count").over(earlier.partitionBy("symbol")).alias("symbol_position")
+        SLICE, "symbol", F.sum("count").over(earlier.partitionBy("symbol")).alias("symbol_position")
     )
     # Both windows fit one shuffle by slice. Seeds have no time and therefore sort first.
     so_far = Window.orderBy(*TRADE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
@@ -35,8 +35,8 @@ def numbered_tape(trades: DataFrame) -> DataFrame:
         sliced.withColumns({"position": F.lit(1), "symbol_position": F.lit(1)})
         .unionByName(tape_seeds, allowMissingColumns=True)
         .unionByName(symbol_seeds, allowMissingColumns=True)
-        .withColumn("position", F.sum("position").over(so_far.partitionBy("slice")))
-        .withColumn("symbol_position", F.sum("symbol_position").over(so_far.partitionBy("slice", "symbol")))
+        .withColumn("position", F.sum("position").over(so_far.partitionBy(SLICE)))
+        .withColumn("symbol_position", F.sum("symbol_position").over(so_far.partitionBy(SLICE, "symbol")))
         .where(F.isnotnull("timestamp"))
         .withColumn("side", side())
         .select("position", "symbol_position", "trade_id", "symbol", "timestamp", "price", "quantity", "side")

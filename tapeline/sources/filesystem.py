@@ -1,4 +1,6 @@
-"""Path checks through Hadoop's file system layer, so local, HDFS and object-store paths behave alike."""
+"""Paths and marker files through Hadoop's file system layer, so that local and cluster storage behave alike."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +23,20 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Keep a few characters in a file, creating its folder if need be."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """What `write_marker` has kept in a file; empty if there is none."""
     filesystem, location = _locate(spark, path)
-    filesystem.createNewFile(location)
+    if not filesystem.exists(location):
+        return ""
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -75,7 +75,8 @@ def read_log_records(spark: SparkSession, folder: str) -> DataFrame:
     The collector writes in parallel and so puts a sequence number in front of each record. Where there is
     none, the order of arrival is the order of the files' names and of their lines.
     """
-    logged_seq = F.regexp_extract("line", r'\A\{"arrival_seq":(-?\d++),', 1).try_cast("long")
+    digits = F.regexp_extract("line", r'\A\{"arrival_seq":(-?\d++),', 1)
+    logged_seq = F.when(F.col("line").startswith('{"arrival_seq":'), digits.try_cast("long"))
     arrival = F.struct(logged_seq.alias("logged_seq"), "path", "split_start", "row_id")
     return _scan(spark, folder).select(arrival.alias("arrival_seq"), *TRADE_FIELDS, "status")
 

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.session import configure
-from tapeline.sources.filesystem import child, exists, make_folder, require_input, touch
+from tapeline.sources.filesystem import child, read_marker, require_input, write_marker
 
 
 @dataclass(frozen=True)
 class RevisableTable:
-    """A Parquet folder with the columns in `schema`, partitioned by the one named `partition`.
+    """A Parquet folder with the columns in `schema`, partitioned by one with few values, such as the day.
 
     Overwriting a partition with something computed from it would lose rows if the job stopped in between.
-    So a revision is first written in full beside the table and only then copied over it. A run that finds a
-    revision written but not yet copied finishes that first.
+    So a revision is first staged in full beside the table and only then copied over it. A run that finds a
+    revision staged but not yet copied finishes that first.
     """
 
     folder: str
@@ -32,35 +32,28 @@ class RevisableTable:
         """Replace the partitions that occur in `touched` by what `rewrite` makes of their current rows.
 
         `rewrite` may add and change rows, but not empty a partition. Repeating the latest `revision` changes
-        nothing, which is what a streaming batch needs when it runs again after a stop.
+        nothing, which is what a streaming batch needs when it runs again after a stop. `touched` is evaluated
+        even then, because a stream saves its state only if the batch is computed.
         """
-        spark = touched.sparkSession
-        make_folder(spark, self.folder)
-        if exists(spark, self._pending("_SUCCESS")):
-            self._publish(spark)
-            if exists(spark, self._pending(f"revision={revision}")):
-                return
-
+        spark, staged_marker = touched.sparkSession, self._beside("staged")
         partitions = [row[0] for row in touched.select(self.partition).distinct().collect()]
-        if not partitions:
+        if staged := read_marker(spark, staged_marker):
+            self._publish(spark, staged)
+        if staged == revision or not partitions:
             return
+
+        write_marker(spark, staged_marker, "")
         revised = rewrite(self.read(spark).where(F.col(self.partition).isin(partitions)))
-        (
-            revised.withColumn("revision", F.lit(revision))
-            .write.partitionBy("revision", self.partition)
-            .option("partitionOverwriteMode", "static")
-            .parquet(self._pending(), mode="overwrite")
-        )
-        touch(spark, self._pending("_SUCCESS"))
-        self._publish(spark)
+        revised.hint("rebalance", self.partition).write.parquet(self._beside("rows"), mode="overwrite")
+        write_marker(spark, staged_marker, revision)
+        self._publish(spark, revision)
 
-    def _pending(self, *names: str) -> str:
-        return child(self.folder, "_revisions", "latest", *names)
+    def _beside(self, name: str) -> str:
+        return child(self.folder, "_revision", name)
 
-    def _publish(self, spark: SparkSession) -> None:
-        if exists(spark, self._pending("_PUBLISHED")):
+    def _publish(self, spark: SparkSession, revision: str) -> None:
+        if read_marker(spark, self._beside("published")) == revision:
             return
-        revised = spark.read.schema(self.schema).parquet(self._pending()).drop("revision")
-        writer = revised.write.partitionBy(self.partition).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite")
-        touch(spark, self._pending("_PUBLISHED"))
+        writer = spark.read.schema(self.schema).parquet(self._beside("rows")).write.partitionBy(self.partition)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+        write_marker(spark, self._beside("published"), revision)

@@ -1,72 +1,76 @@
 """The trading that follows large trades, kept current however late either side arrives.
 
 A stream-stream join would pair every large trade with every follower, and needs a watermark that drops late
-ones. This job keeps the flow per instant in a table by hour, and recounts only the large trades near which
-a batch brought something new.
+ones. This job only appends, to three tables: `leaders` has the large trades, `flow` the trading per instant,
+and `counts` the followers of each leading instant. A batch recounts just the minutes in or before which it
+brought something new, and the latest count of an instant is the valid one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapeline.functions.times import HOUR, MINUTE, bucket_number, bucket_start, shifted, utc_date
+from tapeline.functions.times import HOUR, MINUTE, bucket_number, bucket_start, shifted
 from tapeline.functions.trades import notional
-from tapeline.operators.execution import instant_flow, with_followers
+from tapeline.operators.execution import count_followers, instant_flow
+from tapeline.operators.joins import join_lookup
 from tapeline.scratch import cached
 from tapeline.sources.filesystem import child
-from tapeline.sources.revisable import RevisableTable
 from tapeline.streaming.runner import append_batch, for_each_batch, read_batches
 
 LARGE_NOTIONAL = 10_000
 
-_LEADER = ("trade_id", "symbol", "timestamp", "notional")
-_FOLLOWUP_SCHEMA = (
-    "trade_id long, symbol string, timestamp timestamp, notional double, "
-    "followers long, buy_qty double, sell_qty double, day date"
-)
+_LEADER_SCHEMA = "trade_id long, symbol string, timestamp timestamp, notional double"
+_COUNT_SCHEMA = "symbol string, timestamp timestamp, followers long, buy_qty double, sell_qty double, batch long"
 
 
-def _followup_table(folder: str) -> RevisableTable:
-    return RevisableTable(child(folder, "followups"), _FOLLOWUP_SCHEMA, "day")
+def _minutes_to_read(batch: DataFrame) -> DataFrame:
+    """The minutes whose counts are now stale, plus the minute after each, which holds some of its followers."""
+    traded = batch.select("symbol", bucket_start("timestamp", MINUTE).alias("minute")).distinct()
+    around = [
+        F.struct(shifted("minute", step * MINUTE).alias("minute"), F.lit(step <= 0).alias("is_stale"))
+        for step in (-1, 0, 1)
+    ]
+    return (
+        traded.select("symbol", F.inline(F.array(*around)))
+        .groupBy("symbol", "minute")
+        .agg(F.bool_or("is_stale").alias("is_stale"))
+    )
 
 
-def _minutes_around(rows: DataFrame, *steps: int) -> DataFrame:
-    """The distinct symbols and minutes that lie the given `steps` from the minutes of `rows`."""
-    minutes = F.array(*[shifted("minute", step * MINUTE) for step in steps])
-    return rows.select("symbol", F.explode(minutes).alias("minute")).distinct()
-
-
-def _with_minute(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("minute", bucket_start("timestamp", MINUTE))
-
-
-def large_trade_followups(trades: DataFrame, folder: str, min_notional: float = LARGE_NOTIONAL) -> DataStreamWriter:
-    """A job that keeps, for each large clean trade, the count and quantities of the next minute's trades."""
-    flow_folder, keys = child(folder, "flow"), ["symbol", "minute"]
+def large_trade_followups(
+    trades: DataFrame, folder: str, min_notional: float = LARGE_NOTIONAL
+) -> DataStreamWriter:
+    """A job that tracks, for each large one among clean trades, its symbol's trades of the next 60 seconds."""
+    is_large = notional() >= min_notional
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new_flow = instant_flow(batch).withColumn("hour", bucket_number("timestamp", HOUR))
-        append_batch(new_flow, flow_folder, batch_id, within=["hour"])
-        new_leaders = batch.withColumn("notional", notional()).where(F.col("notional") >= min_notional)
-
-        # A new trade can follow large trades of its own minute and of the one before.
-        with cached(_minutes_around(_with_minute(batch).select(keys), -1, 0)) as stale:
-            needed = _minutes_around(stale, 0, 1)
-            hours = [row[0] for row in needed.select(bucket_number("minute", HOUR)).distinct().collect()]
-            flow = read_batches(batch.sparkSession, flow_folder, new_flow.schema).where(F.col("hour").isin(hours))
-            flow = _with_minute(flow).join(needed, keys, "semi")
-
-            def recount(current: DataFrame) -> DataFrame:
-                current = _with_minute(current)
-                leaders = current.join(stale, keys, "semi").select(*_LEADER).union(new_leaders.select(*_LEADER))
-                recounted = with_followers(leaders, flow, MINUTE).withColumn("day", utc_date("timestamp"))
-                return current.join(stale, keys, "anti").drop("minute").unionByName(recounted)
-
-            _followup_table(folder).revise(stale.withColumn("day", utc_date("minute")), recount, str(batch_id))
+        leaders = batch.where(is_large).select("trade_id", "symbol", "timestamp", notional().alias("notional"))
+        append_batch(leaders, child(folder, "leaders"), batch_id)
+        new_flow = instant_flow(batch, is_large).withColumn("hour", bucket_number("timestamp", HOUR))
+        append_batch(new_flow, child(folder, "flow"), batch_id, within=["hour"])
+
+        with cached(_minutes_to_read(batch)) as minutes:
+            hours = [row[0] for row in minutes.select(bucket_number("minute", HOUR)).distinct().collect()]
+            flow = (
+                read_batches(batch.sparkSession, child(folder, "flow"), new_flow.schema)
+                .where(F.col("hour").isin(hours))
+                .withColumn("minute", bucket_start("timestamp", MINUTE))
+                .join(minutes, ["symbol", "minute"])
+                .withColumn("leads", F.col("leads") & F.col("is_stale"))
+            )
+            append_batch(count_followers(flow, MINUTE), child(folder, "counts"), batch_id)
 
     return for_each_batch(trades, folder, update)
 
 
 def read_followups(spark: SparkSession, folder: str) -> DataFrame:
-    """The large trades and their followers, as `large_trade_followups` has counted them so far."""
-    return _followup_table(folder).read(spark).drop("day")
+    """The large trades with their `followers`, `buy_qty` and `sell_qty`, as counted so far."""
+    leaders = read_batches(spark, child(folder, "leaders"), _LEADER_SCHEMA)
+    sums = ["followers", "buy_qty", "sell_qty"]
+    counts = (
+        read_batches(spark, child(folder, "counts"), _COUNT_SCHEMA)
+        .groupBy("symbol", "timestamp")
+        .agg(*[F.max_by(name, "batch").alias(name) for name in sums])
+    )
+    return join_lookup(leaders, counts, ["symbol", "timestamp"]).select(*leaders.columns, *sums)

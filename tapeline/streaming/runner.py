@@ -22,6 +22,7 @@ from tapeline.sources.replay import DELIVERIES, deliveries
 
 FLUSH_INTERVAL = timedelta(seconds=5)
 _POLL_SECONDS = 0.2
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def for_each_batch(
@@ -32,7 +33,21 @@ def for_each_batch(
     if exists(spark, child(folder, "[^_.]*")) and not exists(spark, checkpoint):
         raise UnsafeSetupError(f"a new stream needs an empty output folder: {folder}")
     make_folder(spark, checkpoint)
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    adaptive = spark.conf.get(_ADAPTIVE)
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off. What `handle` runs is an ordinary batch job, which
+        # needs it to split skewed joins and to avoid a file per shuffle partition.
+        settings = batch.sparkSession.conf
+        of_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, adaptive)
+        try:
+            handle(batch, batch_id)
+        finally:
+            settings.set(_ADAPTIVE, of_stream)
+
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(handle_adaptively)
 
 
 def _batch_label(batch_id: int) -> str:
@@ -60,8 +75,9 @@ def append_batch(
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """All rows that `append_batch` has added to a Parquet table."""
-    return configure(spark).read.schema(schema).parquet(folder).drop("batch")
+    """All rows that `append_batch` has added to a Parquet table. A `batch` in `schema` gets their batch id."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return configure(spark).read.schema(fields).parquet(folder).select(*fields.fieldNames())
 
 
 def drain(job: DataStreamWriter) -> None:

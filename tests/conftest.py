@@ -33,3 +33,17 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def archive(data_dir) -> str:
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a setting of the session until the test ends."""
+    originals = {}
+
+    def change(key: str, value: str) -> None:
+        originals.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        spark.conf.set(key, value)
