@@ -24,6 +24,7 @@ from tapeline.session import build_session
 from tapeline.sources import feeds, store
 from tapeline.sources.archive import TABLES, table_path
 from tapeline.sources.filesystem import require_apart
+from tapeline.sources.outputs import publish
 from tapeline.sources.raw_log import read_raw_log
 from tapeline.streaming import alerts, cleaner, followups, live_tables, loader, runner, sessions
 from tapeline.streaming.collector import Collector
@@ -238,7 +239,7 @@ def _query(spark: SparkSession, args: Namespace) -> Any:
         return query(spark, args.archive)
     for table in TABLES:
         require_apart(spark, table_path(args.archive, table), args.output)
-    return reporting.publish(query(spark, args.archive), args.output)
+    return publish(query(spark, args.archive), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.jobs.cleaning import CleaningReport, clean_log
 from tapeline.jobs.conversion import StoreReport, store_and_verify
-from tapeline.jobs.reporting import publish
 from tapeline.operators import reports
 from tapeline.operators.candles import CANDLE_KEYS, minute_candles
 from tapeline.sources.archive import table_path
 from tapeline.sources.feeds import stream_feeds
 from tapeline.sources.filesystem import child, require_apart
+from tapeline.sources.outputs import publish
 from tapeline.sources.store import read_store
 from tapeline.streaming.collector import Collector
 from tapeline.streaming.runner import drain

@@ -11,6 +11,7 @@ from tapeline.operators.profiling import first_rows, profile_columns
 from tapeline.schemas import TRADE_FIELDS
 from tapeline.scratch import materialize
 from tapeline.sources.filesystem import require_apart
+from tapeline.sources.outputs import publish
 from tapeline.sources.raw_log import is_damaged, read_numbered_lines, read_raw_log
 
 
@@ -45,8 +46,7 @@ def check_log_files(
     """
     require_apart(spark, log_folder, quarantine_folder)
     lines = read_numbered_lines(spark, log_folder)
-    damaged = lines.where(is_damaged()).select("file_name", "line_no", "status", "line")
-    damaged.write.parquet(quarantine_folder, mode="overwrite")
+    damaged = publish(lines.where(is_damaged()).select("file_name", "line_no", "status", "line"), quarantine_folder)
     if strict and (first := damaged.orderBy("file_name", "line_no").first()):
         raise BadDataError(
             f"line {first.line_no} of {first.file_name} is damaged ({first.status}); see {quarantine_folder}"
@@ -56,6 +56,4 @@ def check_log_files(
 
 def quarantine_trades(raw: DataFrame, quarantine_folder: str) -> DataFrame:
     """Replace the Parquet table of the raw trades that cleaning discards, and return it."""
-    rejected = rejected_trades(raw)
-    rejected.write.parquet(quarantine_folder, mode="overwrite")
-    return raw.sparkSession.read.schema(rejected.schema).parquet(quarantine_folder)
+    return publish(rejected_trades(raw), quarantine_folder)

@@ -12,6 +12,7 @@ from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts,
 from tapeline.operators.cleaning import clean_trades
 from tapeline.scratch import materialize
 from tapeline.sources.filesystem import child, make_folder, require_input
+from tapeline.sources.outputs import replacing
 from tapeline.sources.revisable import RevisableTable
 from tapeline.sources.store import DAY_COLUMN, append_to_store, read_store, read_store_by_day
 
@@ -57,8 +58,7 @@ def _candle_table(folder: str) -> RevisableTable:
 def write_candle_table(trades: DataFrame, folder: str) -> None:
     """Replace the table of one-minute candles in `folder`, laid out by day."""
     candles = minute_candles(trades).withColumns({"status": F.lit("unchanged"), "day": utc_date("minute")})
-    writer = candles.hint("rebalance", "day").write.partitionBy("day")
-    writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    replacing(candles.hint("rebalance", "day"), folder).parquet(folder, partitionBy="day")
 
 
 def read_candle_table(spark: SparkSession, folder: str) -> DataFrame:

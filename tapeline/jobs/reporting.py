@@ -12,6 +12,7 @@ from tapeline.operators.candles import CANDLE_KEYS, minute_candles
 from tapeline.scratch import materialize
 from tapeline.sources.clean_export import read_export
 from tapeline.sources.filesystem import child, require_apart
+from tapeline.sources.outputs import publish
 from tapeline.sources.store import read_store
 
 log = logging.getLogger(__name__)
@@ -80,12 +81,6 @@ def analyse_store(
     )
 
 
-def publish(table: DataFrame, folder: str) -> DataFrame:
-    """Replace the Parquet table in `folder` and return it as written."""
-    table.write.parquet(folder, mode="overwrite")
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
-
-
 def build_charts(
     spark: SparkSession, store_folder: str, output_folder: str, symbols: Sequence[str] = CHART_SYMBOLS
 ) -> ChartTables:

@@ -75,13 +75,13 @@ def forecast_activity(trades: DataFrame, model_folder: str) -> DataFrame:
 
 
 def learn_activity(trades: DataFrame, model_folder: str) -> ActivityEvaluation:
-    """Train on all days but the last, replace the model in `model_folder`, and test it on the last day.
+    """Train on all days but the last, save the model in a new `model_folder`, and test it on the last day.
 
     The `baseline` to beat is the mean activity that followed the traded minutes of the training days.
     """
     training, held_out = split_off_last_day(materialize(activity_history(trades)), "minute")
     model = _fit(training)
-    model.write().overwrite().save(model_folder)
+    model.save(model_folder)
 
     baseline = training.agg(F.zeroifnull(F.avg("actual"))).first()[0]
     forecasts = model.transform(_with_features(held_out)).select(

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +24,16 @@ def minute_features(trades: DataFrame) -> DataFrame:
     )
 
 
-def _label(minutes: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the `regime` with the nearest centre, numbering the centres by rising turnover."""
-    turnovers = [centre[FEATURES.index("log_turnover")] for centre in model.stages[-1].clusterCenters()]
-    by_turnover = sorted(range(len(turnovers)), key=turnovers.__getitem__)
-    regime = (F.array_position(F.lit(by_turnover), F.col("prediction")) - 1).cast("int")
-    return model.transform(minutes).select(*minutes.columns, regime.alias("regime"))
+def _numbering(clustered: DataFrame, regimes: int) -> SQLTransformer:
+    """A stage that turns clusters into regimes, numbered by the rising mean log turnover of their minutes."""
+    means = dict(clustered.groupBy("prediction").avg("log_turnover").collect())
+    by_turnover = sorted(range(regimes), key=lambda cluster: means.get(cluster, float("inf")))
+    numbers = ", ".join(str(by_turnover.index(cluster)) for cluster in range(regimes))
+    return SQLTransformer(statement=f"SELECT *, array({numbers})[prediction] AS regime FROM __THIS__")
 
 
 def learn_regimes(trades: DataFrame, model_folder: str, regimes: int = 4, seed: int = 0) -> DataFrame:
-    """Cluster the minutes, replace the scaling and centres in `model_folder`, and return the labelled minutes."""
+    """Cluster the minutes, save the scaling and centres in a new `model_folder`, and return the labelled minutes."""
     minutes = materialize(minute_features(trades))
     if minutes.isEmpty():
         return minutes.withColumn("regime", F.lit(None).cast("int"))
@@ -43,11 +43,13 @@ def learn_regimes(trades: DataFrame, model_folder: str, regimes: int = 4, seed:
         # The block solver fails if there are fewer distinct minutes than regimes.
         KMeans(k=regimes, seed=seed, maxIter=200, tol=0.005, solver="row"),
     ]
-    model = Pipeline(stages=stages).fit(minutes)
-    model.write().overwrite().save(model_folder)
-    return _label(minutes, model)
+    clustering = Pipeline(stages=stages).fit(minutes)
+    model = PipelineModel([*clustering.stages, _numbering(clustering.transform(minutes), regimes)])
+    model.save(model_folder)
+    return model.transform(minutes).select(*minutes.columns, "regime")
 
 
 def label_regimes(trades: DataFrame, model_folder: str) -> DataFrame:
     """Label the minutes of new trades with saved regimes."""
-    return _label(minute_features(trades), PipelineModel.load(model_folder))
+    minutes = minute_features(trades)
+    return PipelineModel.load(model_folder).transform(minutes).select(*minutes.columns, "regime")

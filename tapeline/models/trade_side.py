@@ -86,13 +86,13 @@ def predict_sides(trades: DataFrame, model_folder: str) -> DataFrame:
 
 
 def learn_sides(trades: DataFrame, model_folder: str) -> SideEvaluation:
-    """Train on all days but the last, replace the model in `model_folder`, and test it on the last day."""
+    """Train on all days but the last, save the model in a new `model_folder`, and test it on the last day."""
     needed = trades.select("trade_id", "symbol", "timestamp", "price", side().alias("side"))
     training, held_out = split_off_last_day(materialize(with_patterns(needed)), "timestamp")
     model = training.groupBy(*PATTERN).agg(
         F.count("*").alias("seen"), F.count_if(F.col("side") == "buy").alias("buys")
     )
-    model.write.parquet(model_folder, mode="overwrite")
+    model.write.parquet(model_folder)
 
     scored = _score(held_out, model_folder)
     calls = (F.col("predicted_side"), _side_of(F.col("tick") >= 0))

@@ -31,25 +31,43 @@ def benchmark_prices(trades: DataFrame) -> DataFrame:
 
     For the last, a price holds until the symbol's next trade or the end of the hour.
     """
-    instants = trades.groupBy("symbol", "timestamp").agg(
+    instants = trades.groupBy("symbol", F.col("timestamp").alias("start")).agg(
+        F.max("timestamp").alias("end"),
+        _last_price().alias("last_price"),
+        F.lit(0.0).alias("price_millis"),
         F.count("*").alias("trades"),
         F.sum("price").alias("price_sum"),
         F.sum("quantity").alias("volume"),
         F.sum(notional()).alias("turnover"),
-        _last_price().alias("price"),
     )
-    next_trade = F.lead("timestamp").over(Window.partitionBy("symbol", "hour").orderBy("timestamp"))
-    held = F.unix_millis(F.coalesce(next_trade, shifted("hour", HOUR))) - F.unix_millis("timestamp")
+    return _widen(_widen(instants, MINUTE), HOUR).select(
+        "symbol",
+        F.col("bucket").alias("hour"),
+        "trades",
+        (F.col("price_sum") / F.col("trades")).alias("avg_price"),
+        (F.col("turnover") / F.col("volume")).alias("vwap"),
+        (F.col("price_millis") / (F.unix_millis("end") - F.unix_millis("start"))).alias("twap"),
+    )
+
+
+def _widen(stretches: DataFrame, width: timedelta) -> DataFrame:
+    """Merge a symbol's stretches of trading into one per bucket, from its first trade to the bucket's end.
+
+    `price_millis` is the price integrated over a stretch. Between stretches the last price holds.
+    """
+    bucket_end = shifted("bucket", width)
+    next_start = F.lead("start").over(Window.partitionBy("bucket", "symbol").orderBy("start"))
+    pause = F.unix_millis(F.coalesce(next_start, bucket_end)) - F.unix_millis("end")
     return (
-        instants.withColumn("hour", bucket_start("timestamp", HOUR))
-        .withColumn("held", held)
-        .groupBy("symbol", "hour")
+        stretches.withColumn("bucket", bucket_start("start", width))
+        .withColumn("price_millis", F.col("price_millis") + F.col("last_price") * pause)
+        .groupBy("bucket", "symbol")
         .agg(
-            F.sum("trades").alias("trades"),
-            (F.sum("price_sum") / F.sum("trades")).alias("avg_price"),
-            (F.sum("turnover") / F.sum("volume")).alias("vwap"),
-            (F.sum(F.col("price") * F.col("held")) / F.sum("held")).alias("twap"),
+            F.min("start").alias("start"),
+            F.max_by("last_price", "start").alias("last_price"),
+            *[F.sum(name).alias(name) for name in ("price_millis", "trades", "price_sum", "volume", "turnover")],
         )
+        .withColumn("end", bucket_end)
     )
 
 

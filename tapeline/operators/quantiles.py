@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.columns import named
 from tapeline.operators.ordered import SLICE, even_slices
+from tapeline.scratch import materialize
 
 
 def exact_quantiles(
@@ -17,12 +18,7 @@ def exact_quantiles(
     A quantile is the smallest value with at least that percentage of the group at or below it, so 0 and 100
     give the extremes. `extra` aggregates see each distinct value once, with its count in `occurrences`.
     """
-    levels = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("occurrences"))
-        .transform(even_slices(rows, [value]))
-    )
+    levels = materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("occurrences")))
     return (
         _with_ranks(levels, keys, value)
         .groupBy(*keys)
@@ -39,6 +35,7 @@ def exact_quantiles(
 
 def _with_ranks(levels: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the group's `_total` and the `_rank` of each value's last occurrence, sorting one slice at a time."""
+    levels = levels.transform(even_slices(levels, [value]))
     group = Window.partitionBy(*keys)
     seeds = (
         levels.groupBy(*keys, SLICE)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.jobs.reporting import publish
 from tapeline.operators import sketches
 from tapeline.scratch import scratch_folder
 from tapeline.sources.archive import raw_trades, stored_trades
+from tapeline.sources.outputs import publish
 
 
 def approx_trade_quantiles(spark: SparkSession, archive: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.errors import UnsafeSetupError
 from tapeline.session import is_local
-from tapeline.sources.filesystem import child
+from tapeline.sources.filesystem import child, make_temporary_folder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -24,9 +24,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`. All folders of one application share a parent."""
-    application = f"tapeline-{spark.sparkContext.applicationId}"
-    return child(_shared_root(spark), application, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """Name a folder under `spark.checkpoint.dir` that does not exist yet and goes away with the application."""
+    return child(make_temporary_folder(spark, _shared_root(spark), "tapeline"), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

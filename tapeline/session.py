@@ -34,7 +34,7 @@ PREFERRED_SETTINGS = {
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
-    return spark.conf.get("spark.master").startswith("local")
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

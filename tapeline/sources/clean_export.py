@@ -9,6 +9,7 @@ from tapeline.operators.json_records import BOOLEAN, INTEGER, NUMBER, STRING, Js
 from tapeline.schemas import TRADE_FIELDS
 from tapeline.session import configure
 from tapeline.sources.filesystem import require_input
+from tapeline.sources.outputs import replacing
 
 EXPORT_FIELDS = tuple(
     JsonField(name, name, json_type)
@@ -18,9 +19,8 @@ EXPORT_FIELDS = tuple(
 
 def write_export(trades: DataFrame, folder: str) -> None:
     """Replace the export in `folder`. Sorted trades keep their order across files taken by name."""
-    trades.select(*TRADE_FIELDS).write.option("timeZone", "UTC").json(
-        folder, mode="overwrite", compression="none", timestampFormat=EXPORT_TIME_FORMAT
-    )
+    writer = replacing(trades.select(*TRADE_FIELDS), folder).option("timeZone", "UTC")
+    writer.json(folder, compression="none", timestampFormat=EXPORT_TIME_FORMAT)
 
 
 def complete_trades(lines: DataFrame) -> DataFrame:

@@ -12,22 +12,29 @@ from tapeline.schemas import FEED_MESSAGE
 from tapeline.session import configure
 from tapeline.sources.filesystem import require_input
 
-# A backlog is worked off in batches of at most this much input.
+# A backlog is worked off in batches of at most this much input, the oldest files first.
 MAX_BATCH_BYTES = 64 * 2**30
 
+# By default Spark silently skips a file that lands with a date a week behind the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
-def _reader(spark: SparkSession, folder: str) -> DataStreamReader:
-    require_input(spark, folder, "stream folder")
-    return configure(spark).readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
 
+def landing_reader(spark: SparkSession, folder: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every file below `folder` once."""
+    require_input(spark, folder, "input folder")
+    reader = configure(spark).readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that land in `folder`."""
-    return _reader(spark, folder).schema(schema).parquet(folder)
+    return landing_reader(spark, folder, max_batch_bytes).schema(schema).parquet(folder)
 
 
 def _stream_text_feed(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _reader(spark, folder).text(folder)
+    lines = landing_reader(spark, folder).text(folder)
     return lines.select(
         F.lit(None).cast("long").alias("message_seq"),
         F.lit(folder.rstrip("/").rpartition("/")[2]).alias("feed"),
@@ -43,7 +50,6 @@ def stream_feeds(spark: SparkSession, folders: Sequence[str], as_text: bool = Fa
     are named after their folder, count as received when their file was written, and have no sequence number.
     """
     streams = [
-        _stream_text_feed(spark, folder) if as_text else stream_table(spark, folder, FEED_MESSAGE)
-        for folder in folders
+        _stream_text_feed(spark, folder) if as_text else stream_table(spark, folder, FEED_MESSAGE) for folder in folders
     ]
     return reduce(DataFrame.unionByName, streams)

@@ -1,5 +1,6 @@
 """Paths and marker files through Hadoop's file system layer, so that local and cluster storage behave alike."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,28 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything that Spark does not hide from readers."""
+    return exists(spark, child(folder, "[^_.]*"))
+
+
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds, or a file's own name; nothing if the path does not exist."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, random name in `parent`. It is removed when the application exits."""
+    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, path)

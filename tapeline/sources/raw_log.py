@@ -12,6 +12,7 @@ from tapeline.operators.json_records import BOOLEAN, INTEGER, STRING, JsonField,
 from tapeline.schemas import TRADE_FIELDS
 from tapeline.scratch import materialize
 from tapeline.session import configure
+from tapeline.sources.feeds import landing_reader
 from tapeline.sources.filesystem import child, file_uri, require_input
 
 LOG_FIELDS = tuple(
@@ -108,11 +109,10 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `line` of finished log files, as a stream that takes each file once."""
-    require_input(spark, folder, "raw log")
+    """The `file_name` and `line` of finished log files, as a stream whose batches take all new files."""
     return (
-        configure(spark)
-        .readStream.text(folder, recursiveFileLookup=True)
+        landing_reader(spark, folder, max_batch_bytes=None)
+        .text(folder)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
         .select(_log_file_name(spark, folder).alias("file_name"), "line")
     )

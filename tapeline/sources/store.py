@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -10,9 +10,11 @@ from tapeline.errors import UnsafeSetupError
 from tapeline.functions.times import DAY, shifted, utc_date
 from tapeline.schemas import TRADE, TRADE_FIELDS, TRADE_ORDER
 from tapeline.session import configure
-from tapeline.sources.filesystem import child, exists, require_input
+from tapeline.sources.filesystem import child, exists, has_data, require_input
+from tapeline.sources.outputs import replacing
 
 DAY_COLUMN = "trade_date"
+COMPRESSION = "snappy"
 
 
 def _read(spark: SparkSession, folder: str, *extra: StructField) -> DataFrame:
@@ -21,16 +23,6 @@ def _read(spark: SparkSession, folder: str, *extra: StructField) -> DataFrame:
     return configure(spark).read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
-def _writer(trades: DataFrame, by_day: bool) -> DataFrameWriter:
-    configure(trades.sparkSession)
-    if not by_day:
-        return trades.write.option("compression", "snappy")
-    # Ranges spread a busy day over many tasks, and give each file few symbols for readers to skip by.
-    layout = [DAY_COLUMN, "symbol", *TRADE_ORDER]
-    days = trades.withColumn(DAY_COLUMN, utc_date("timestamp")).repartitionByRange(*layout)
-    return days.sortWithinPartitions(*layout).write.option("compression", "snappy").partitionBy(DAY_COLUMN)
-
-
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
     """The seven fields of all stored trades, whatever the layout."""
     return _read(spark, folder)
@@ -46,22 +38,38 @@ def read_store_with_origin(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, StructField("origin", StringType())).fillna({"origin": "store"})
 
 
+def _is_by_day(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, child(folder, f"{DAY_COLUMN}=*"))
+
+
+def _laid_out(trades: DataFrame, by_day: bool) -> tuple[DataFrame, list[str]]:
+    """The trades arranged for writing, and the columns to partition them by."""
+    configure(trades.sparkSession)
+    if not by_day:
+        return trades, []
+    # Ranges spread a busy day over many tasks, and give each file few symbols for readers to skip by.
+    layout = [DAY_COLUMN, "symbol", *TRADE_ORDER]
+    days = trades.withColumn(DAY_COLUMN, utc_date("timestamp"))
+    return days.repartitionByRange(*layout).sortWithinPartitions(*layout), [DAY_COLUMN]
+
+
 def write_store(trades: DataFrame, folder: str, by_day: bool = False) -> None:
     """Replace the store in `folder`."""
-    writer = _writer(trades.select(*TRADE_FIELDS), by_day)
-    writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    rows, partitions = _laid_out(trades.select(*TRADE_FIELDS), by_day)
+    replacing(rows, folder).parquet(folder, partitionBy=partitions, compression=COMPRESSION)
 
 
 def replace_day(trades: DataFrame, folder: str, day: date) -> None:
     """Replace one day of a store by that day's part of `trades`, if there is any. Other days are untouched."""
     spark = trades.sparkSession
-    if exists(spark, child(folder, "[^_.]*")) and not _is_by_day(spark, folder):
+    if has_data(spark, folder) and not _is_by_day(spark, folder):
         raise UnsafeSetupError(f"the trade table is not laid out by day: {folder}")
     start = F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
     # Unlike a filter on the derived date, a range of times reaches the scan.
     of_day = trades.where((F.col("timestamp") >= start) & (F.col("timestamp") < shifted(start, DAY)))
-    writer = _writer(of_day.select(*TRADE_FIELDS), by_day=True)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+    rows, partitions = _laid_out(of_day.select(*TRADE_FIELDS), by_day=True)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, partitionBy=partitions, compression=COMPRESSION)
 
 
 def append_to_store(trades: DataFrame, folder: str, origin: str) -> None:
@@ -70,8 +78,5 @@ def append_to_store(trades: DataFrame, folder: str, origin: str) -> None:
     by_day = _is_by_day(spark, folder)
     if not by_day and exists(spark, child(folder, "*=*")):
         raise UnsafeSetupError(f"cannot append to a trade table that is neither flat nor by day: {folder}")
-    _writer(trades.select(*TRADE_FIELDS, F.lit(origin).alias("origin")), by_day).parquet(folder, mode="append")
-
-
-def _is_by_day(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, child(folder, f"{DAY_COLUMN}=*"))
+    rows, partitions = _laid_out(trades.select(*TRADE_FIELDS, F.lit(origin).alias("origin")), by_day)
+    rows.write.parquet(folder, mode="append", partitionBy=partitions, compression=COMPRESSION)

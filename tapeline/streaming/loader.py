@@ -18,7 +18,7 @@ _LEDGER_SCHEMA = (
 def load_log_files(spark: SparkSession, log_folder: str, folder: str) -> DataStreamWriter:
     """A job that sorts the lines of new log files into the tables `trades` and `quarantine` inside `folder`.
 
-    The table `ledger` gets one row per file, last of all. Its `run_no` counts the batches that found files.
+    The table `ledger` gets one row per file, last of all. Its `run_no` counts the runs that found files.
     """
     require_apart(spark, log_folder, folder)
     trades_folder = child(folder, "trades")

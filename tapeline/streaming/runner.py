@@ -17,7 +17,7 @@ from tapeline.errors import UnsafeSetupError
 from tapeline.scratch import scratch_folder
 from tapeline.session import configure
 from tapeline.sources.feeds import stream_table
-from tapeline.sources.filesystem import child, exists, make_folder
+from tapeline.sources.filesystem import child, exists, has_data, make_folder
 from tapeline.sources.replay import DELIVERIES, deliveries
 
 FLUSH_INTERVAL = timedelta(seconds=5)
@@ -30,7 +30,7 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A job that passes each batch to `handle`, which must tolerate getting the latest batch again."""
     spark, checkpoint = stream.sparkSession, child(folder, "_checkpoint")
-    if exists(spark, child(folder, "[^_.]*")) and not exists(spark, checkpoint):
+    if has_data(spark, folder) and not exists(spark, checkpoint):
         raise UnsafeSetupError(f"a new stream needs an empty output folder: {folder}")
     make_folder(spark, checkpoint)
     adaptive = spark.conf.get(_ADAPTIVE)
@@ -89,11 +89,10 @@ def follow(job: DataStreamWriter, stop: Event, interval: timedelta = FLUSH_INTER
     """Run a batch every `interval` until `stop` is set, then write out all that had arrived by then."""
     query = job.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds").start()
     try:
-        while query.isActive and not stop.wait(_POLL_SECONDS):
+        while not (query.awaitTermination(_POLL_SECONDS) or stop.is_set()):
             pass
     finally:
         query.stop()
-    query.awaitTermination()
     drain(job)
 
 
@@ -104,4 +103,5 @@ def replay(
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
     for _ in deliveries(table, order, inbox, parts):
-        drain(job(stream_table(spark, inbox, table.schema)))
+        # The files of one part are in no particular order, so they must form a single batch.
+        drain(job(stream_table(spark, inbox, table.schema, max_batch_bytes=None)))
