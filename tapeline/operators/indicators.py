@@ -78,7 +78,7 @@ def moving_average_bands(candles: DataFrame, length: int = 20, deviations: float
     recent = Window.partitionBy("symbol", "block").orderBy("number").rowsBetween(1 - length, 0)
     average = F.when(F.col("number") >= length - 1, F.avg("close").over(recent))
     return (
-        _numbered_closes(candles)
+        _numbered_closes(materialize(candles.select("symbol", "minute", "close")))
         .withColumn("block", F.explode(blocks))
         .withColumns({"moving_average": average, "band": deviations * F.stddev_pop("close").over(recent)})
         .where(F.col("block") == own_block)

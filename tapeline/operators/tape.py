@@ -20,6 +20,7 @@ def numbered_tape(trades: DataFrame) -> DataFrame:
     sliced = trades.transform(even_slices(trades, TRADE_ORDER))
     sizes = sliced.groupBy(SLICE, "symbol").count()
     # One seed per slice, and one per slice and symbol, counts the trades of the earlier slices.
+    # This window needs no partitions: it sees one row per slice.
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     tape_seeds = (
         sizes.groupBy(SLICE)
