@@ -10,7 +10,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapeline.errors import UnsafeSetupError
@@ -21,7 +21,7 @@ from tapeline.sources.filesystem import child, exists, has_data, make_folder
 from tapeline.sources.replay import DELIVERIES, deliveries
 
 FLUSH_INTERVAL = timedelta(seconds=5)
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.1
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -89,13 +89,26 @@ def follow(job: DataStreamWriter, stop: Event, interval: timedelta = FLUSH_INTER
     """Run a batch every `interval` until `stop` is set, then write out all that had arrived by then."""
     query = job.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds").start()
     try:
-        while not (query.awaitTermination(_POLL_SECONDS) or stop.is_set()):
-            pass
+        _wait(query, until=stop.is_set)
+        # Stopping in the middle of a batch is safe, but wastes its work and fills the log with stack traces.
+        finished = _last_batch(query)
+        _wait(query, until=lambda: not query.status["isTriggerActive"] or _last_batch(query) != finished)
     finally:
         query.stop()
     drain(job)
 
 
+def _wait(query: StreamingQuery, until: Callable[[], bool]) -> None:
+    """Return when the condition holds or the query has ended; raise if the query has failed."""
+    while not (query.awaitTermination(_POLL_SECONDS) or until()):
+        pass
+
+
+def _last_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress["batchId"] if progress else None
+
+
 def replay(
     table: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], parts: int = DELIVERIES
 ) -> None:
