@@ -5,17 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import DAY, MINUTE, bucket_number, bucket_start, shifted
+from tapeline.functions.columns import whole_quotient
+from tapeline.functions.times import DAY, MINUTE, SECOND, bucket_start, micros, micros_into, shifted
 from tapeline.models.holdout import split_off_last_day
+from tapeline.operators.spans import trailing
 from tapeline.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-LOOKBACK_MINUTES = (5, 15, 60)
-_FEATURE_COUNT = 1 + 2 * len(LOOKBACK_MINUTES)
+LOOKBACKS = (15 * MINUTE, DAY)
+_MEASURES = ("activity", "steadiness")
+_FEATURE_COUNT = len(_MEASURES) * (1 + len(LOOKBACKS))
 
 
 @dataclass(frozen=True)
@@ -30,29 +33,30 @@ class ActivityEvaluation:
 def activity_history(trades: DataFrame) -> DataFrame:
     """For each symbol and traded minute, its `recent` activity and the `actual` one of the minute after.
 
-    `recent` holds the minute's own activity and, for each lookback, the mean activity of the traded minutes
-    and of all minutes since the first traded one. The latter does not mistake downtime for a quiet market.
+    One large order can make many trades, so the number of seconds with trades counts too. Both measures enter
+    as they are and as means over each lookback. The means are taken over the minutes in which any symbol
+    traded, so that downtime is not mistaken for a quiet market.
     """
-    activity, number = F.col("activity"), F.col("number")
-    # Each day borrows the longest lookback from the day before and one minute from the day after.
-    reach = (-MINUTE, 0 * MINUTE, max(LOOKBACK_MINUTES) * MINUTE)
-    days = F.array_distinct(F.array(*[bucket_number(shifted("minute", by), DAY) for by in reach]))
-    by_minute = Window.partitionBy("symbol", "day").orderBy("number")
-
-    recent = [activity]
-    for minutes in LOOKBACK_MINUTES:
-        lookback = by_minute.rangeBetween(1 - minutes, 0)
-        recent.append(F.avg(activity).over(lookback))
-        recent.append(F.sum(activity).over(lookback) / (number - F.min(number).over(lookback) + 1))
-    actual = F.zeroifnull(F.sum(activity).over(by_minute.rangeBetween(1, 1)))
+    second = whole_quotient(micros_into("timestamp", MINUTE), micros(SECOND))
+    traded_seconds = F.bit_count(F.bit_or(F.pow(2, second).cast("long")))
+    minutes = materialize(
+        trades.groupBy("symbol", bucket_start("timestamp", MINUTE).alias("minute")).agg(
+            F.log1p(F.count("*")).alias("activity"), F.log1p(traded_seconds).alias("steadiness")
+        )
+    )
+
+    series, open_minutes, recent = minutes, minutes.select("minute").distinct(), list(map(F.col, _MEASURES))
+    for number, lookback in enumerate(LOOKBACKS):
+        totals, opened = {f"{name}_{number}": F.col(name) for name in _MEASURES}, f"open_{number}"
+        series = trailing(series.withColumns(totals), ["symbol"], "minute", lookback, sums=list(totals))
+        open_minutes = trailing(open_minutes.withColumn(opened, F.lit(1)), [], "minute", lookback, sums=[opened])
+        recent += [F.col(total) / F.col(opened) for total in totals]
+
+    following = minutes.select("symbol", shifted("minute", -MINUTE).alias("minute"), F.col("activity").alias("actual"))
     return (
-        trades.groupBy("symbol", bucket_start("timestamp", MINUTE).alias("minute"))
-        .agg(F.log1p(F.count("*")).alias("activity"))
-        .withColumn("number", bucket_number("minute", MINUTE))
-        .withColumn("day", F.explode(days))
-        .withColumns({"recent": F.array(*recent), "actual": actual})
-        .where(F.col("day") == bucket_number("minute", DAY))
-        .select("symbol", "minute", "recent", "actual")
+        series.join(open_minutes, "minute")
+        .join(following, ["symbol", "minute"], "left")
+        .select("symbol", "minute", F.array(*recent).alias("recent"), F.zeroifnull("actual").alias("actual"))
     )
 
 

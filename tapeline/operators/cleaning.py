@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import named, with_costly_columns
@@ -88,6 +88,24 @@ def clean_trades(raw: DataFrame, keys: Sequence[str] = BY_ID, carry: Sequence[st
     return keep_valid(type_fields(first_copies(raw, keys))).select(*TRADE_FIELDS, *carry)
 
 
+def recoverable_trades(raw: DataFrame) -> DataFrame:
+    """The trades that cleaning by id loses although the log holds a valid copy, each as its first valid copy.
+
+    The `cause` is `id_collision` if the id went to a valid trade of another symbol, else `bad_first_copy`.
+    """
+    first_valid = first_copies(keep_valid(type_fields(raw)), BY_SYMBOL_AND_ID)
+    first_arrivals = raw.groupBy("trade_id").agg(F.min("arrival_seq").alias("first_seen"))
+    is_kept = F.col("arrival_seq") == F.col("first_seen")
+    # By now an id has at most one row per symbol.
+    went_to_another = F.bool_or(is_kept).over(Window.partitionBy("trade_id"))
+    return (
+        first_valid.join(first_arrivals, "trade_id")
+        .withColumn("cause", F.when(went_to_another, "id_collision").otherwise("bad_first_copy"))
+        .where(~is_kept)
+        .select("arrival_seq", *TRADE_FIELDS, "cause")
+    )
+
+
 def audit(typed_first_copies: DataFrame) -> DataFrame:
     """One row that accounts for every raw row, given the result of `first_copies` and `type_fields`."""
     null_columns = [f"null_{name}" for name in TRADE_FIELDS]

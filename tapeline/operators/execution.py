@@ -14,7 +14,7 @@ from tapeline.functions.columns import named
 from tapeline.functions.times import HOUR, MINUTE, SECOND, bucket_start, shifted, utc_date
 from tapeline.functions.trades import bought, notional, side, sold
 from tapeline.operators.joins import join_as_of
-from tapeline.operators.ordered import even_slices
+from tapeline.operators.ordered import Running, even_slices, with_running
 from tapeline.operators.spans import trailing
 from tapeline.schemas import TRADE_ORDER
 from tapeline.scratch import materialize
@@ -98,6 +98,25 @@ def markouts(trades: DataFrame, horizons_in_seconds: Sequence[int] = (5, 60)) ->
     )
 
 
+def effective_spreads(trades: DataFrame, max_pause: timedelta = 5 * SECOND) -> DataFrame:
+    """The bid-ask spread per symbol and hour in basis points, estimated without quotes.
+
+    A taker buys at the ask and sells at the bid. So where the side flips between two trades at most `max_pause`
+    apart, the buy's price minus the sell's is the spread, plus drift that cancels out over many `flips`.
+    """
+    price, previous = F.col("price"), F.col("previous_price")
+    ask_minus_bid = F.when(F.col("is_buyer_maker"), previous - price).otherwise(price - previous)
+    neighbours = {f"previous_{name}": Running("last", name).before() for name in ("price", "is_buyer_maker")}
+    neighbours["previous_time"] = Running("max", "timestamp").before()
+    return (
+        with_running(trades, ["symbol"], TRADE_ORDER, even_slices(trades, TRADE_ORDER), **neighbours)
+        .where(F.col("is_buyer_maker") != F.col("previous_is_buyer_maker"))
+        .where(F.col("previous_time") >= shifted("timestamp", -max_pause))
+        .groupBy("symbol", bucket_start("timestamp", HOUR).alias("hour"))
+        .agg(F.count("*").alias("flips"), F.avg(20_000 * ask_minus_bid / (price + previous)).alias("spread_bps"))
+    )
+
+
 def cross_prices(trades: DataFrame, base_symbol: str, max_age: timedelta = MINUTE) -> DataFrame:
     """The other symbols' trades priced in the base asset, if the base traded at most `max_age` before."""
     is_base = F.col("symbol") == base_symbol

@@ -1,6 +1,8 @@
 """Checks on the capture itself: what was lost, late, silent, altered or off the market."""
 
+import string
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,17 +10,20 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.columns import with_costly_columns
 from tapeline.functions.parsing import parse_epoch_millis, parse_receipt_time
-from tapeline.functions.times import HOUR, MINUTE, bucket_start
+from tapeline.functions.times import HOUR, MINUTE, bucket_start, micros
 from tapeline.operators.cleaning import logged_values
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.messages import decode_messages
-from tapeline.operators.ordered import Running, even_slices, with_running
+from tapeline.operators.ordered import Running, daily_slices, even_slices, with_running
 from tapeline.operators.quantiles import exact_quantiles
 from tapeline.schemas import TRADE_FIELDS
 
 # Times of receipt are cut to whole seconds, which can explain a negative lag of less than this.
 CLOCK_SKEW_MILLIS = 1000
 
+# How far Unicode's full-width letters and digits lie above their ASCII forms.
+_FULL_WIDTH_OFFSET = 0xFEE0
+
 
 def id_gaps(trades: DataFrame) -> DataFrame:
     """The ranges of ids missing between each symbol's trades, with the times of the trades on both sides."""
@@ -118,6 +123,39 @@ def feed_health(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def downtime(messages: DataFrame, min_silence: timedelta = MINUTE) -> DataFrame:
+    """The silences longer than `min_silence` across all feeds together, which point to the collector itself."""
+    # No such silence fits inside a bucket of that width, so each bucket's first and last message suffice.
+    buckets = messages.groupBy(bucket_start("received_at", min_silence).alias("bucket")).agg(
+        F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_received")
+    )
+    silent_since = Running("max", "last_received").before()
+    silence = F.unix_micros("resumed_at") - F.unix_micros("silent_since")
+    return (
+        with_running(buckets, [], ["bucket"], daily_slices("bucket"), silent_since=silent_since)
+        .where(silence > micros(min_silence))
+        .select("silent_since", "resumed_at", silence.alias("silence_us"))
+    )
+
+
+def unlisted_symbols(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The symbols that no subscription names, with their row counts and the one they are `likely_meant` as.
+
+    Spellings are alike if they differ only in case, in surrounding spaces or in full-width characters.
+    """
+    ascii_forms = string.ascii_letters + string.digits
+    full_width_forms = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in ascii_forms)
+    spelling = F.upper(F.trim(F.translate("symbol", full_width_forms, ascii_forms))).alias("spelling")
+    return (
+        trades.dropna(subset=["symbol"])
+        .groupBy("symbol")
+        .agg(F.count("*").alias("row_count"), spelling)
+        .join(subscriptions.groupBy(spelling).agg(F.collect_set("symbol").alias("listed")), "spelling", "left")
+        .where(~F.array_contains("listed", F.col("symbol")).eqNullSafe(True))
+        .select("symbol", "row_count", F.array_min("listed").alias("likely_meant"))
+    )
+
+
 def reconcile(feed_trades: DataFrame, log_trades: DataFrame) -> DataFrame:
     """Count per symbol and hour the trades that two raw captures agree on, differ in, or have alone.
 

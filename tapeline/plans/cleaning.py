@@ -67,3 +67,8 @@ def quarantine_rejected_trades(spark: SparkSession, archive: str) -> DataFrame:
 def preview_first_trades(spark: SparkSession, archive: str) -> DataFrame:
     """The log's first five records and its five earliest clean trades."""
     return profiling.preview_log(raw_trades(spark, archive))
+
+
+def recoverable_trades(spark: SparkSession, archive: str) -> DataFrame:
+    """The trades that cleaning loses although the log holds a valid copy of them, ready for a repair."""
+    return cleaning.recoverable_trades(raw_trades(spark, archive))

@@ -97,3 +97,10 @@ WITH positions AS (
 SELECT stage, position::INT AS position, raw_trades.*
 FROM positions JOIN raw_trades USING (arrival_seq) WHERE position <= 5
 """
+
+RECOVERABLE_TRADES = f"""
+WITH kept AS {common.CLEAN_TRADES}
+SELECT *, if(trade_id IN (SELECT trade_id FROM kept), 'id_collision', 'bad_first_copy') AS cause
+FROM {common.first_copies(common.valid("raw_trades"), "symbol, trade_id")}
+ANTI JOIN kept USING (symbol, trade_id)
+"""

@@ -73,15 +73,20 @@ def first_copies(raw: str, keys: str = "trade_id") -> str:
     return f"(SELECT * FROM {raw} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY arrival_seq) = 1)"
 
 
-def cleaned(raw: str) -> str:
-    """The clean trades among raw ones, with their `arrival_seq`."""
+def valid(raw: str) -> str:
+    """The complete and positive trades among raw ones, typed and with their `arrival_seq`."""
     return f"""(
         SELECT arrival_seq, symbol, trade_id, read_price AS price, read_quantity AS quantity, is_buyer_maker,
                read_timestamp AS timestamp, read_collected_at AS collected_at
-        FROM {with_readings(first_copies(raw))}
+        FROM {with_readings(raw)}
         WHERE COLUMNS(*) IS NOT NULL AND read_price > 0 AND read_quantity > 0)"""
 
 
+def cleaned(raw: str) -> str:
+    """The trades that survive cleaning."""
+    return valid(first_copies(raw))
+
+
 def candles(trades: str) -> str:
     """The one-minute candles of clean trades."""
     return f"(SELECT symbol, {MINUTE} AS minute, {OHLCV} FROM {trades} GROUP BY ALL)"

@@ -40,3 +40,8 @@ def asof_cross_price(spark: SparkSession, archive: str, base_symbol: str = MAIN_
 def peak_trade_rate(spark: SparkSession, archive: str) -> DataFrame:
     """The busiest five seconds of each symbol and day, for sizing the collector."""
     return execution.peak_rates(stored_trades(spark, archive))
+
+
+def effective_spread(spark: SparkSession, archive: str) -> DataFrame:
+    """Each symbol's hourly bid-ask spread, estimated from adjacent buys and sells, as the feeds carry no quotes."""
+    return execution.effective_spreads(stored_trades(spark, archive))

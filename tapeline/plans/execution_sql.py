@@ -74,3 +74,16 @@ SELECT * FROM (
 )
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY peak_trades DESC, peak_end) = 1
 """
+
+EFFECTIVE_SPREAD = """
+SELECT symbol, date_trunc('hour', timestamp) AS hour, count(*) AS flips,
+       avg(if(is_buyer_maker, -10000, 10000) * (price - previous) / ((price + previous) / 2)) AS spread_bps
+FROM (
+    SELECT *, lag(price) OVER tape AS previous
+    FROM stored_trades
+    WINDOW tape AS (PARTITION BY symbol ORDER BY timestamp, trade_id)
+    QUALIFY is_buyer_maker <> lag(is_buyer_maker) OVER tape
+        AND timestamp <= lag(timestamp) OVER tape + INTERVAL 5 SECOND
+)
+GROUP BY ALL
+"""

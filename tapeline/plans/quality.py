@@ -35,3 +35,13 @@ def feed_health(spark: SparkSession, archive: str) -> DataFrame:
 def price_spikes(spark: SparkSession, archive: str) -> DataFrame:
     """Trades more than one percent off their minute's median price, which would distort candles."""
     return quality.price_spikes(stored_trades(spark, archive))
+
+
+def collector_downtime(spark: SparkSession, archive: str) -> DataFrame:
+    """The stretches of more than a minute in which no feed at all delivered."""
+    return quality.downtime(feed_messages(spark, archive))
+
+
+def unlisted_symbols(spark: SparkSession, archive: str) -> DataFrame:
+    """The raw log's misspelled and unknown symbols, which would otherwise get reports of their own."""
+    return quality.unlisted_symbols(raw_trades(spark, archive), read_table(spark, archive, "subscriptions"))

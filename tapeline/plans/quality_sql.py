@@ -72,3 +72,23 @@ FROM stored_trades
 WINDOW same_minute AS (PARTITION BY symbol, {common.MINUTE})
 QUALIFY minute_trades >= 3 AND abs(deviation) > 0.01
 """
+
+COLLECTOR_DOWNTIME = """
+SELECT lag(received_at) OVER (ORDER BY received_at) AS silent_since, received_at AS resumed_at,
+       epoch_us(resumed_at) - epoch_us(silent_since) AS silence_us
+FROM feed_messages
+QUALIFY silence_us > 60000000
+"""
+
+UNLISTED_SYMBOLS = """
+WITH unlisted AS (
+    SELECT symbol, count(*) AS row_count,
+           [if(unicode(c) > 65280, chr(unicode(c) - 65248), c) FOR c IN string_split(symbol, '')] AS characters
+    FROM raw_trades WHERE symbol NOT IN (SELECT symbol FROM subscriptions)
+    GROUP BY symbol
+)
+SELECT symbol, row_count,
+       (SELECT min(listed.symbol) FROM subscriptions listed
+        WHERE upper(trim(listed.symbol)) = upper(trim(array_to_string(characters, '')))) AS likely_meant
+FROM unlisted
+"""

@@ -3,6 +3,7 @@
 import pytest
 
 from tapeline.operators import cleaning, profiling, quality
+from tapeline.schemas import SUBSCRIPTION
 from tests.builders import MIDNIGHT_MILLIS, SMALL_LOG, SMALL_LOG_TRADES, Raw, Trade, at, frame
 from tests.comparison import assert_same_rows
 
@@ -27,6 +28,19 @@ def test_symbols_can_keep_a_shared_id(spark):
     assert_same_rows(quality.id_collisions(raw), [("ETHUSDT", "BTCUSDT", 1, 1, 1)])
 
 
+def test_lost_trades_with_a_valid_copy_can_be_recovered(spark):
+    found = cleaning.recoverable_trades(frame(spark, SMALL_LOG + FAULTY)).select("arrival_seq", "price", "cause")
+    assert_same_rows(found, [(7, 20.0, "id_collision"), (10, 22.0, "bad_first_copy")])
+
+
+def test_unlisted_symbols_are_traced_to_their_subscription(spark):
+    symbols = ["BTCUSDT", "btcusdt", "btcusdt", " ＢTCUSDT ", "NEWUSDT", "", None]
+    raw = frame(spark, [Raw(seq, symbol, seq) for seq, symbol in enumerate(symbols)])
+    subscriptions = frame(spark, [("btcusdt", "BTCUSDT"), ("spare", "BTCUSDT")], SUBSCRIPTION)
+    expected = [("btcusdt", 2, "BTCUSDT"), (" ＢTCUSDT ", 1, "BTCUSDT"), ("NEWUSDT", 1, None), ("", 1, None)]
+    assert_same_rows(quality.unlisted_symbols(raw, subscriptions), expected)
+
+
 def test_audit_accounts_for_every_row(spark):
     typed = cleaning.type_fields(cleaning.first_copies(frame(spark, SMALL_LOG + FAULTY)))
     assert cleaning.audit(typed).first().asDict() == {

@@ -57,7 +57,7 @@ def test_activity_forecast_beats_the_mean_and_uses_no_later_trade(spark, archive
     np.testing.assert_allclose(forecasts.actual, actual[minutes["max"]])
     np.testing.assert_allclose(forecasts.baseline, actual[~minutes["max"]].mean())
     assert evaluation.model_error == pytest.approx(((forecasts.predicted - forecasts.actual) ** 2).mean())
-    assert evaluation.model_error < 0.8 * evaluation.baseline_error
+    assert evaluation.model_error < 0.7 * evaluation.baseline_error
 
     cut = tape.minute[tape.held_out].median().floor("min").to_pydatetime()
     early = activity.forecast_activity(trades.where(F.col("timestamp") < cut), model).toArrow().to_pandas()
