@@ -29,16 +29,16 @@ from tapeline.sources.raw_log import read_raw_log
 from tapeline.streaming import alerts, cleaner, followups, live_tables, loader, runner, sessions
 from tapeline.streaming.collector import Collector
 
-# Each streaming job with the rows that it expects in its inbox.
+# For each live table: the rows that its inbox must hold, the job that keeps it, and the function that reads it.
 STREAM_JOBS = {
-    "clean-to-store": (cleaner.clean_to_store, schemas.FEED_MESSAGE),
-    "sessions": (sessions.track_sessions, schemas.FEED_MESSAGE),
-    "candles": (live_tables.live_candles, schemas.SEQUENCED_RAW_TRADE),
-    "ticker": (live_tables.ticker_board, schemas.SEQUENCED_RAW_TRADE),
-    "price-jumps": (alerts.price_jump_alerts, schemas.SEQUENCED_RAW_TRADE),
-    "late-trades": (alerts.route_late_trades, schemas.SEQUENCED_RAW_TRADE),
-    "side-balance": (live_tables.sliding_balance, schemas.TRADE),
-    "followups": (followups.large_trade_followups, schemas.TRADE),
+    "clean-to-store": (schemas.FEED_MESSAGE, cleaner.clean_to_store, store.read_store),
+    "sessions": (schemas.FEED_MESSAGE, sessions.track_sessions, sessions.read_sessions),
+    "candles": (schemas.SEQUENCED_RAW_TRADE, live_tables.live_candles, live_tables.read_live_candles),
+    "ticker": (schemas.SEQUENCED_RAW_TRADE, live_tables.ticker_board, live_tables.read_ticker_board),
+    "price-jumps": (schemas.SEQUENCED_RAW_TRADE, alerts.price_jump_alerts, alerts.read_price_jump_alerts),
+    "late-trades": (schemas.SEQUENCED_RAW_TRADE, alerts.route_late_trades, alerts.read_late_trades),
+    "side-balance": (schemas.TRADE, live_tables.sliding_balance, live_tables.read_sliding_balance),
+    "followups": (schemas.TRADE, followups.large_trade_followups, followups.read_followups),
 }
 
 ARGUMENTS: dict[str, dict[str, Any]] = {
@@ -188,7 +188,7 @@ def _run_all(spark: SparkSession, args: Namespace) -> Any:
 def _merge(spark: SparkSession, args: Namespace) -> Any:
     """Clean a further capture and add its new trades to the trade table."""
     require_apart(spark, args.log, args.store)
-    return maintenance.merge_capture(read_raw_log(spark, args.log), args.store)
+    return maintenance.merge_capture(materialize(read_raw_log(spark, args.log)), args.store)
 
 
 @_command("candles", "store", "output", "--capture")
@@ -197,7 +197,7 @@ def _candles(spark: SparkSession, args: Namespace) -> Any:
     require_apart(spark, args.store, args.output)
     trades = store.read_store(spark, args.store)
     if args.capture:
-        maintenance.upsert_candles(read_raw_log(spark, args.capture), trades, args.output)
+        maintenance.upsert_candles(materialize(read_raw_log(spark, args.capture)), trades, args.output)
     else:
         maintenance.write_candle_table(trades, args.output)
     return maintenance.read_candle_table(spark, args.output).groupBy("status").count().orderBy("status")
@@ -224,11 +224,11 @@ def _load(spark: SparkSession, args: Namespace) -> Any:
 
 @_command("stream", "job", "inbox", "output", "--once", "--interval")
 def _stream(spark: SparkSession, args: Namespace) -> Any:
-    """Keep a table current from a stream."""
+    """Keep a table current from a stream, and show it at the end."""
     require_apart(spark, args.inbox, args.output)
-    job, schema = STREAM_JOBS[args.job]
+    schema, job, read = STREAM_JOBS[args.job]
     _run_stream(job(feeds.stream_table(spark, args.inbox, schema), args.output), args)
-    return {"output": args.output}
+    return read(spark, args.output)
 
 
 @_command("query", "name", "archive", "--output")

@@ -2,7 +2,10 @@
 
 A sum of doubles depends on the order of its terms, and so on the file layout. Exchanges quote at most eight
 decimals, so reports that round or compare their sums count whole *units* of 1e-8 instead. A product of two
-such amounts has sixteen decimals. Thirty-eight digits hold turnovers up to 1e22.
+such amounts has sixteen decimals.
+
+Units hold amounts and sums below `LIMIT`. Cleaning lets any finite price through, and one absurd trade should
+not stop a report, so the `rounded_` aggregates fall back to plain doubles for a group that goes beyond it.
 """
 
 from decimal import Decimal
@@ -11,10 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import ColumnOrName, as_column
+from tapeline.functions.trades import notional
 
 AMOUNT_SCALE = 8
 NOTIONAL_SCALE = 16
 UNITS_TYPE = "decimal(38,0)"
+LIMIT = 1e20
 
 
 def units(amount: ColumnOrName) -> Column:
@@ -37,15 +42,40 @@ def to_double(total: ColumnOrName, scale: int = AMOUNT_SCALE) -> Column:
     return as_column(total).cast("double") / 10.0**scale
 
 
-def rounded(total: ColumnOrName, places: int, scale: int = AMOUNT_SCALE) -> Column:
-    """Units as an ordinary number, rounded once, half up, to at most six `places`."""
+def _units_if_any(amount: ColumnOrName) -> Column:
+    return F.when(as_column(amount) < LIMIT, units(amount))
+
+
+def _rounded(total: Column, places: int, scale: int = AMOUNT_SCALE) -> Column:
     if places > 6:
         raise ValueError("a decimal product of this size keeps only six places")
-    return (F.round(as_column(total), places - scale) * F.lit(Decimal(1).scaleb(-scale))).cast("double")
+    return (F.round(total, places - scale) * F.lit(Decimal(1).scaleb(-scale))).cast("double")
+
+
+def rounded_amount(amount: Column, places: int) -> Column:
+    """A single positive amount, rounded half up."""
+    return F.when(amount < LIMIT, _rounded(units(amount), places)).otherwise(amount)
+
+
+def rounded_sum(amount: ColumnOrName, places: int) -> Column:
+    """The sum of a group's positive amounts, rounded once, half up."""
+    total = _rounded(F.try_sum(_units_if_any(amount)), places)
+    return F.when(F.sum(amount) < LIMIT, total).otherwise(F.sum(amount))
+
+
+def rounded_mean(amount: ColumnOrName, places: int) -> Column:
+    """The mean of a group's positive amounts, rounded once, half up."""
+    mean = _rounded(mean_units(F.try_sum(_units_if_any(amount)), F.count("*")), places)
+    return F.when(F.sum(amount) < LIMIT, mean).otherwise(F.sum(amount) / F.count("*"))
+
+
+def rounded_turnover(places: int) -> Column:
+    """The summed price times quantity of a group's trades, rounded once, half up."""
+    products = F.try_multiply(_units_if_any("price"), _units_if_any("quantity"))
+    fits = F.greatest(F.sum("price"), F.sum("quantity"), F.sum(notional())) < LIMIT
+    return F.when(fits, _rounded(F.try_sum(products), places, NOTIONAL_SCALE)).otherwise(F.sum(notional()))
 
 
-def rounded_mean(total: Column, count: Column, places: int) -> Column:
-    """The mean of non-negative amounts from their summed units, rounded once, half up."""
-    # Dropping the fraction of a unit first cannot move the mean across a rounding boundary.
-    whole_units = ((total - total % count) / count).cast(UNITS_TYPE)
-    return rounded(whole_units, places)
+def mean_units(total: Column, count: Column) -> Column:
+    """A mean without its fraction of a unit. Unlike a rounded quotient, it cannot cross a rounding boundary."""
+    return ((total - total % count) / count).cast(UNITS_TYPE)

@@ -1,11 +1,12 @@
 """UTC time buckets, computed on epoch microseconds: no time zone lookup per row, and any width works."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapeline.functions.columns import ColumnOrName, whole_quotient
+from tapeline.functions.columns import ColumnOrName, as_column, whole_quotient
 
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -43,3 +44,14 @@ def utc_date(time: ColumnOrName) -> Column:
 def shifted(time: ColumnOrName, by: timedelta) -> Column:
     """`time` moved by a fixed duration."""
     return F.timestamp_micros(F.unix_micros(time) + micros(by))
+
+
+def is_on_days(time: ColumnOrName, days: Sequence[date]) -> Column:
+    """Whether `time` lies on one of the UTC `days`. Unlike a test on `utc_date`, this lets a scan skip row groups."""
+    if len(days) > 1:
+        half = len(days) // 2
+        return is_on_days(time, days[:half]) | is_on_days(time, days[half:])
+    if not days:
+        return F.lit(False)
+    midnight = F.lit(f"{days[0].isoformat()}T00:00:00Z").cast("timestamp")
+    return (as_column(time) >= midnight) & (as_column(time) < shifted(midnight, DAY))

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.errors import BadDataError
@@ -35,21 +35,22 @@ class ConversionReport:
     store: StoreReport
 
 
-def _fingerprint(trades: DataFrame) -> tuple:
-    """The row count and a checksum that do not depend on the order of the rows, and so need no shuffle."""
+def _fingerprint() -> list[Column]:
+    """A row count and a checksum. They do not depend on the order of the rows, and so need no shuffle."""
     checksum = F.sum(F.xxhash64(*TRADE_FIELDS).cast("decimal(38,0)"))
-    return tuple(trades.agg(F.count("*"), checksum).first())
+    return [F.count("*").alias("rows"), checksum.alias("checksum")]
 
 
 def store_and_verify(trades: DataFrame, store_folder: str) -> StoreReport:
     """Replace the trade table, read it back, and fail unless rows and types are those of `trades`."""
-    write_store(trades, store_folder)
+    written = Observation()
+    write_store(trades.observe(written, *_fingerprint()), store_folder)
     stored = trades.sparkSession.read.parquet(store_folder)
-    found = _fingerprint(stored)
-    if found != _fingerprint(trades) or stored.dtypes != trades.select(*TRADE_FIELDS).dtypes:
+    found = stored.agg(*_fingerprint()).first()
+    if found.asDict() != written.get or stored.dtypes != trades.select(*TRADE_FIELDS).dtypes:
         raise BadDataError(f"{store_folder} does not hold the trades that were written to it")
-    log.info("stored and verified %d trades in %s", found[0], store_folder)
-    return StoreReport(found[0], len(stored.columns), dict(stored.dtypes), first_rows(stored, TRADE_ORDER, 3))
+    log.info("stored and verified %d trades in %s", found.rows, store_folder)
+    return StoreReport(found.rows, len(stored.columns), dict(stored.dtypes), first_rows(stored, TRADE_ORDER, 3))
 
 
 def compare_sizes(spark: SparkSession, export_folder: str, store_folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import MINUTE, bucket_start, shifted, utc_date
+from tapeline.functions.times import MINUTE, bucket_start, is_on_days, utc_date
 from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts, minute_candles, minute_parts
 from tapeline.operators.cleaning import clean_trades
+from tapeline.operators.joins import join_lookup
 from tapeline.scratch import materialize
 from tapeline.sources.filesystem import child, make_folder, require_input
 from tapeline.sources.outputs import replacing
@@ -18,6 +19,7 @@ from tapeline.sources.store import DAY_COLUMN, append_to_store, read_store, read
 
 log = logging.getLogger(__name__)
 
+_ID_STRETCH_BITS = 16
 _CANDLE_SCHEMA = (
     "symbol string, minute timestamp, open double, high double, low double, close double, "
     "volume double, trades long, status string, day date"
@@ -32,9 +34,11 @@ class MergeReport:
     already_stored: int
 
 
-def _with_stored_flag(trades: DataFrame, stored: DataFrame) -> DataFrame:
-    stored_ids = stored.select("trade_id").distinct().withColumn("is_stored", F.lit(True))
-    return trades.join(stored_ids, "trade_id", "left").fillna({"is_stored": False})
+def _stored_ids_near(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored ids that could occur in a capture. A capture covers few stretches of a long store's ids."""
+    stretch = F.shiftright("trade_id", _ID_STRETCH_BITS).alias("stretch")
+    near = join_lookup(stored.select("trade_id", stretch), raw.select(stretch).distinct(), ["stretch"], "semi")
+    return near.select("trade_id")
 
 
 def merge_capture(raw: DataFrame, store_folder: str) -> MergeReport:
@@ -43,7 +47,9 @@ def merge_capture(raw: DataFrame, store_folder: str) -> MergeReport:
     Stored trades always win and their files are never rewritten. Whatever a stopped run has appended counts
     as stored in the next one.
     """
-    trades = materialize(_with_stored_flag(clean_trades(raw), read_store(raw.sparkSession, store_folder)))
+    stored_ids = _stored_ids_near(raw, read_store(raw.sparkSession, store_folder)).distinct()
+    flagged = clean_trades(raw).join(stored_ids.withColumn("is_stored", F.lit(True)), "trade_id", "left")
+    trades = materialize(flagged.fillna({"is_stored": False}))
     report = MergeReport(*trades.agg(F.count_if(~F.col("is_stored")), F.count_if("is_stored")).first())
     if report.inserted:
         append_to_store(trades.where(~F.col("is_stored")), store_folder, origin="capture")
@@ -70,36 +76,42 @@ def upsert_candles(raw: DataFrame, stored: DataFrame, folder: str) -> None:
     """Revise the candle table of the `stored` trades with the clean trades of a capture that those lack.
 
     Such trades are kept beside the table, each once. The minutes that the capture touches are then recomputed
-    rather than added to, so neither a repeated nor an overlapping capture counts twice.
+    rather than added to, so neither a repeated nor an overlapping capture counts twice. Do this before the
+    capture is merged into the store; afterwards its trades would no longer look new.
     """
-    spark, late_folder = raw.sparkSession, child(folder, "_captures", "trades")
+    spark, kept_folder = raw.sparkSession, child(folder, "_captures", "trades")
     require_input(spark, folder, "candle table")
-    make_folder(spark, late_folder)
-    earlier = read_store(spark, late_folder).withColumn("is_new", F.lit(False))
-    captured = clean_trades(raw).join(earlier, "trade_id", "anti").withColumn("is_new", F.lit(True))
-    late = materialize(captured.unionByName(earlier).join(stored, "trade_id", "anti"))
-    new = late.where("is_new")
-    minute = bucket_start("timestamp", MINUTE)
-    touched = materialize(new.select("symbol", minute.alias("minute")).distinct())
-
-    def recompute(current: DataFrame) -> DataFrame:
-        trades = stored.withColumn("late", F.lit(0)).unionByName(late.drop("is_new").withColumn("late", F.lit(1)))
-        first, last = touched.agg(F.min(F.unix_micros("minute")), F.max(F.unix_micros("minute"))).first()
-        end = shifted(F.timestamp_micros(F.lit(last)), MINUTE)
-        nearby = trades.where(F.col("timestamp").between(F.timestamp_micros(F.lit(first)), end))
-        parts = minute_parts(nearby, late=F.col("late")).join(touched, list(CANDLE_KEYS), "semi")
-        recomputed = merge_parts(parts, CANDLE_KEYS, ["late"]).select(
-            *CANDLE_KEYS,
-            *CANDLE_VALUES,
-            F.when(F.col("late") == F.col("trades"), "inserted").otherwise("updated").alias("status"),
-            utc_date("minute").alias("day"),
-        )
-        return current.join(touched, list(CANDLE_KEYS), "anti").unionByName(recomputed)
+    make_folder(spark, kept_folder)
+    kept = read_store(spark, kept_folder).withColumn("is_new", F.lit(False))
+    captured = clean_trades(raw).join(kept, "trade_id", "anti").withColumn("is_new", F.lit(True))
+    stored_ids = _stored_ids_near(raw.select("trade_id").union(kept.select("trade_id")), stored)
+    unstored = materialize(captured.unionByName(kept).join(stored_ids, "trade_id", "anti"))
+
+    new = unstored.where("is_new")
+    minutes = new.select("symbol", bucket_start("timestamp", MINUTE).alias("minute")).distinct()
+    touched = materialize(minutes.withColumn("day", utc_date("minute")))
 
-    _candle_table(folder).revise(touched.withColumn("day", utc_date("minute")), recompute, uuid.uuid4().hex)
+    def rewrite(current: DataFrame) -> DataFrame:
+        untouched = current.join(touched, list(CANDLE_KEYS), "anti")
+        return untouched.unionByName(_recomputed_candles(touched, stored, unstored.drop("is_new")))
+
+    _candle_table(folder).revise(touched, rewrite, uuid.uuid4().hex)
     # Last of all: until the trades are kept, a rerun finds them new and revises their minutes again.
     if not touched.isEmpty():
-        append_to_store(new, late_folder, origin="capture")
+        append_to_store(new, kept_folder, origin="capture")
+
+
+def _recomputed_candles(touched: DataFrame, stored: DataFrame, unstored: DataFrame) -> DataFrame:
+    """The candles of the `touched` minutes, for which only the touched days of the store are read."""
+    days = [row.day for row in touched.select("day").distinct().collect()]
+    trades = stored.withColumn("unstored", F.lit(0)).unionByName(unstored.withColumn("unstored", F.lit(1)))
+    parts = minute_parts(trades.where(is_on_days("timestamp", days)), unstored=F.col("unstored"))
+    return merge_parts(parts.join(touched, list(CANDLE_KEYS), "semi"), CANDLE_KEYS, ["unstored"]).select(
+        *CANDLE_KEYS,
+        *CANDLE_VALUES,
+        F.when(F.col("unstored") == F.col("trades"), "inserted").otherwise("updated").alias("status"),
+        utc_date("minute").alias("day"),
+    )
 
 
 def day_manifest(spark: SparkSession, store_folder: str) -> DataFrame:

@@ -69,8 +69,8 @@ def turnover_shares(trades: DataFrame) -> DataFrame:
         trades.groupBy("symbol")
         .agg(
             F.count("*").alias("trade_count"),
-            exact.rounded(F.sum(exact.notional_units()), 2, exact.NOTIONAL_SCALE).alias("volume_usd"),
-            exact.rounded(F.sum(exact.units("quantity")), 4).alias("total_qty"),
+            exact.rounded_turnover(2).alias("volume_usd"),
+            exact.rounded_sum("quantity", 4).alias("total_qty"),
         )
         .withColumn("volume_label", dollar_label("volume_usd"))
         .withColumn("trade_share", F.col("trade_count") / all_trades)

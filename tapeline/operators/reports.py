@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tapeline.functions import exact
 from tapeline.functions.times import MINUTE, bucket_start
 from tapeline.functions.trades import is_positive, side
-from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts, minute_candles, trade_parts
+from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts, trade_parts
+from tapeline.schemas import TRADE_ORDER
 
 
 def symbol_counts(trades: DataFrame) -> DataFrame:
@@ -16,19 +17,16 @@ def symbol_counts(trades: DataFrame) -> DataFrame:
 
 def turnover(trades: DataFrame) -> DataFrame:
     """Trade count, prices, quantity and dollar turnover per symbol, the largest turnover first."""
-    amounts = trades.where(is_positive()).withColumns(
-        {"price_units": exact.units("price"), "quantity_units": exact.units("quantity")}
-    )
-    notional_units = F.col("price_units") * F.col("quantity_units")
     return (
-        amounts.groupBy("symbol")
+        trades.where(is_positive())
+        .groupBy("symbol")
         .agg(
             F.count("*").alias("trade_count"),
-            exact.rounded_mean(F.sum("price_units"), F.count("*"), 4).alias("avg_price"),
-            exact.rounded(exact.units(F.min("price")), 4).alias("min_price"),
-            exact.rounded(exact.units(F.max("price")), 4).alias("max_price"),
-            exact.rounded(F.sum("quantity_units"), 6).alias("total_qty"),
-            exact.rounded(F.sum(notional_units), 2, exact.NOTIONAL_SCALE).alias("volume_usd"),
+            exact.rounded_mean("price", 4).alias("avg_price"),
+            exact.rounded_amount(F.min("price"), 4).alias("min_price"),
+            exact.rounded_amount(F.max("price"), 4).alias("max_price"),
+            exact.rounded_sum("quantity", 6).alias("total_qty"),
+            exact.rounded_turnover(2).alias("volume_usd"),
         )
         .orderBy(F.desc("volume_usd"), "symbol")
     )
@@ -40,19 +38,27 @@ def side_balance(trades: DataFrame) -> DataFrame:
         trades.groupBy("symbol", side().alias("side"))
         .agg(
             F.count("*").alias("trade_count"),
-            exact.rounded(F.sum(exact.units("quantity")), 6).alias("total_qty"),
-            exact.rounded_mean(F.sum(exact.units("price")), F.count("*"), 4).alias("avg_price"),
+            exact.rounded_sum("quantity", 6).alias("total_qty"),
+            exact.rounded_mean("price", 4).alias("avg_price"),
         )
         .orderBy("symbol", "side")
     )
 
 
 def symbol_candles(trades: DataFrame, symbol: str) -> DataFrame:
-    """The one-minute candles of exactly one symbol, in time order."""
+    """The one-minute candles of exactly one symbol, in time order and with their volume rounded."""
+    order = F.struct(*TRADE_ORDER)
     return (
-        minute_candles(trades.where(F.col("symbol") == symbol), volume_units=exact.units("quantity"))
-        .withColumn("volume", exact.rounded("volume_units", 6))
-        .select("minute", *CANDLE_VALUES)
+        trades.where(F.col("symbol") == symbol)
+        .groupBy(bucket_start("timestamp", MINUTE).alias("minute"))
+        .agg(
+            F.min_by("price", order).alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", order).alias("close"),
+            exact.rounded_sum("quantity", 6).alias("volume"),
+            F.count("*").alias("trades"),
+        )
         .orderBy("minute")
     )
 

@@ -10,45 +10,47 @@ _FUNCTIONS = {
     "to_units": """(amount DOUBLE) RETURNS DECIMAL(38, 0) RETURN
         IF(abs(amount) < 1e7 AND rint(amount * 1e8) / 1e8 = amount,
            CAST(CAST(rint(amount * 1e8) AS BIGINT) AS DECIMAL(38, 0)),
-           CAST(CAST(amount AS DECIMAL(28, 8)) * 100000000 AS DECIMAL(38, 0)))""",
+           CAST(TRY_CAST(amount AS DECIMAL(28, 8)) * 100000000 AS DECIMAL(38, 0)))""",
     "mean_units": """(total DECIMAL(38, 0), n BIGINT) RETURNS DECIMAL(38, 0) RETURN
         (total - total % n) / n""",
     "amount_of": "(total DECIMAL(38, 0)) RETURNS DOUBLE RETURN total * 1e-8BD",
     "notional_of": "(total DECIMAL(38, 0)) RETURNS DOUBLE RETURN total * 1e-16BD",
 }
 
-# `round(units, 4 - 8)` rounds units of eight decimals to four.
+# `round(units, 4 - 8)` rounds units of eight decimals to four. From 1e20 on, plain doubles stand in for units.
 TURNOVER = """
 WITH totals AS (
-    SELECT symbol, count(*) AS trade_count, min(price) AS low, max(price) AS high,
-           sum(to_units(price)) AS price_units,
-           sum(to_units(quantity)) AS quantity_units,
-           sum(to_units(price) * to_units(quantity)) AS notional_units
+    SELECT symbol, count(*) AS n, min(price) AS low, max(price) AS high,
+           sum(price) AS prices, try_sum(to_units(price)) AS price_units,
+           sum(quantity) AS quantities, try_sum(to_units(quantity)) AS quantity_units,
+           sum(price * quantity) AS notionals,
+           try_sum(try_multiply(to_units(price), to_units(quantity))) AS notional_units
     FROM trades
     WHERE price > 0 AND quantity > 0
     GROUP BY symbol
 )
-SELECT symbol, trade_count,
-       amount_of(round(mean_units(price_units, trade_count), 4 - 8)) AS avg_price,
-       amount_of(round(to_units(low), 4 - 8)) AS min_price,
-       amount_of(round(to_units(high), 4 - 8)) AS max_price,
-       amount_of(round(quantity_units, 6 - 8)) AS total_qty,
-       notional_of(round(notional_units, 2 - 16)) AS volume_usd
+SELECT symbol, n AS trade_count,
+       IF(prices < 1e20, amount_of(round(mean_units(price_units, n), 4 - 8)), prices / n) AS avg_price,
+       IF(low < 1e20, amount_of(round(to_units(low), 4 - 8)), low) AS min_price,
+       IF(high < 1e20, amount_of(round(to_units(high), 4 - 8)), high) AS max_price,
+       IF(quantities < 1e20, amount_of(round(quantity_units, 6 - 8)), quantities) AS total_qty,
+       IF(greatest(prices, quantities, notionals) < 1e20, notional_of(round(notional_units, 2 - 16)), notionals)
+           AS volume_usd
 FROM totals
 ORDER BY volume_usd DESC, symbol
 """
 
 SIDE_BALANCE = """
 WITH totals AS (
-    SELECT symbol, IF(is_buyer_maker, 'sell', 'buy') AS side, count(*) AS trade_count,
-           sum(to_units(price)) AS price_units,
-           sum(to_units(quantity)) AS quantity_units
+    SELECT symbol, IF(is_buyer_maker, 'sell', 'buy') AS side, count(*) AS n,
+           sum(price) AS prices, try_sum(to_units(price)) AS price_units,
+           sum(quantity) AS quantities, try_sum(to_units(quantity)) AS quantity_units
     FROM trades
     GROUP BY symbol, side
 )
-SELECT symbol, side, trade_count,
-       amount_of(round(quantity_units, 6 - 8)) AS total_qty,
-       amount_of(round(mean_units(price_units, trade_count), 4 - 8)) AS avg_price
+SELECT symbol, side, n AS trade_count,
+       IF(quantities < 1e20, amount_of(round(quantity_units, 6 - 8)), quantities) AS total_qty,
+       IF(prices < 1e20, amount_of(round(mean_units(price_units, n), 4 - 8)), prices / n) AS avg_price
 FROM totals
 ORDER BY symbol, side
 """
@@ -58,12 +60,13 @@ WITH candles AS (
     SELECT date_trunc('MINUTE', timestamp) AS minute,
            min_by(price, (timestamp, trade_id)) AS open, max(price) AS high,
            min(price) AS low, max_by(price, (timestamp, trade_id)) AS close,
-           sum(to_units(quantity)) AS quantity_units, count(*) AS trades
+           sum(quantity) AS quantities, try_sum(to_units(quantity)) AS quantity_units, count(*) AS trades
     FROM trades
     WHERE symbol = :symbol
     GROUP BY minute
 )
-SELECT minute, open, high, low, close, amount_of(round(quantity_units, 6 - 8)) AS volume, trades
+SELECT minute, open, high, low, close,
+       IF(quantities < 1e20, amount_of(round(quantity_units, 6 - 8)), quantities) AS volume, trades
 FROM candles
 ORDER BY minute
 """

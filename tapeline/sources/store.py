@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tapeline.errors import UnsafeSetupError
-from tapeline.functions.times import DAY, shifted, utc_date
+from tapeline.functions.times import is_on_days, utc_date
 from tapeline.schemas import TRADE, TRADE_FIELDS, TRADE_ORDER
 from tapeline.session import configure
 from tapeline.sources.filesystem import child, exists, has_data, require_input
@@ -64,9 +64,7 @@ def replace_day(trades: DataFrame, folder: str, day: date) -> None:
     spark = trades.sparkSession
     if has_data(spark, folder) and not _is_by_day(spark, folder):
         raise UnsafeSetupError(f"the trade table is not laid out by day: {folder}")
-    start = F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
-    # Unlike a filter on the derived date, a range of times reaches the scan.
-    of_day = trades.where((F.col("timestamp") >= start) & (F.col("timestamp") < shifted(start, DAY)))
+    of_day = trades.where(is_on_days("timestamp", [day]))
     rows, partitions = _laid_out(of_day.select(*TRADE_FIELDS), by_day=True)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, partitionBy=partitions, compression=COMPRESSION)

@@ -1,4 +1,4 @@
-"""Jobs that judge each arriving row against what its symbol delivered before: price jumps and lateness.
+"""Jobs that compare each arriving row with what its symbol delivered before: price jumps and lateness.
 
 A stateful function per symbol would put a busy symbol's whole batch into one task. These jobs run a sliced
 window over the batch instead, and remember one value per symbol in a small table.
@@ -36,7 +36,8 @@ def _with_memory(batch: DataFrame, running: Running, folder: str, batch_id: int)
     rows = batch.withColumn("remembered", as_column(running.value))
     make_folder(spark, read_slot)
     memory = spark.read.schema(rows.select("symbol", "remembered").schema).parquet(read_slot)
-    sequence = rows.unionByName(memory.withColumn("arrival_seq", F.lit(_BEFORE_ALL)), allowMissingColumns=True)
+    memory = memory.withColumns({"arrival_seq": F.lit(_BEFORE_ALL), "is_memory": F.lit(True)})
+    sequence = rows.unionByName(memory, allowMissingColumns=True)
 
     latest = running.unordered("remembered", F.col("arrival_seq")).alias("remembered")
     sequence.groupBy("symbol").agg(latest).write.parquet(write_slot, mode="overwrite")
@@ -44,7 +45,7 @@ def _with_memory(batch: DataFrame, running: Running, folder: str, batch_id: int)
     order = ["arrival_seq"]
     earlier = Running(running.kind, "remembered").before()
     sequence = with_running(sequence, ["symbol"], order, even_slices(batch, order), remembered=earlier)
-    return sequence.where(F.col("arrival_seq") > _BEFORE_ALL)
+    return sequence.where(F.isnull("is_memory")).drop("is_memory")
 
 
 def price_jump_alerts(raw: DataFrame, folder: str, threshold: float = 0.01) -> DataStreamWriter:
@@ -72,16 +73,16 @@ def route_late_trades(raw: DataFrame, folder: str, tolerance: timedelta = MINUTE
     """A job that splits raw trades into the tables `late` and `main` inside `folder`.
 
     A row is late if its time is more than `tolerance` behind the newest that its symbol delivered before.
-    Rows without a symbol or a readable time cannot be judged and go to `main`.
+    Rows without a symbol or a readable time cannot be late and go to `main`.
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
         time = F.when(F.isnotnull("symbol"), parse_epoch_millis("timestamp"))
-        judged = _with_memory(batch, Running("max", time), folder, batch_id).withColumns(
+        compared = _with_memory(batch, Running("max", time), folder, batch_id).withColumns(
             {"newest_time": F.col("remembered"), "lateness_ms": F.unix_millis("remembered") - F.unix_millis(time)}
         )
         is_late = F.coalesce(F.col("lateness_ms") > tolerance // timedelta(milliseconds=1), F.lit(False))
-        with cached(judged.drop("remembered")) as rows:
+        with cached(compared.drop("remembered")) as rows:
             append_batch(rows.where(is_late).withColumn("timestamp", time), child(folder, "late"), batch_id)
             append_batch(rows.where(~is_late).select(*batch.columns), child(folder, "main"), batch_id)
 

@@ -17,7 +17,7 @@ from tapeline.errors import UnsafeSetupError
 from tapeline.scratch import scratch_folder
 from tapeline.session import configure
 from tapeline.sources.feeds import stream_table
-from tapeline.sources.filesystem import child, exists, has_data, make_folder
+from tapeline.sources.filesystem import child, exists, has_data, make_folder, require_input
 from tapeline.sources.replay import DELIVERIES, deliveries
 
 FLUSH_INTERVAL = timedelta(seconds=5)
@@ -76,6 +76,7 @@ def append_batch(
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """All rows that `append_batch` has added to a Parquet table. A `batch` in `schema` gets their batch id."""
+    require_input(spark, folder, "table")
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return configure(spark).read.schema(fields).parquet(folder).select(*fields.fieldNames())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapeline.functions.times import MINUTE, micros
-from tapeline.sources.filesystem import child
+from tapeline.sources.filesystem import child, require_input
 from tapeline.streaming.runner import for_each_batch
 
 MAX_SILENCE = 5 * MINUTE
@@ -40,4 +40,5 @@ def track_sessions(messages: DataFrame, folder: str, max_silence: timedelta = MA
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions that `track_sessions` has stored so far."""
+    require_input(spark, child(folder, "current"), "table")
     return spark.read.parquet(child(folder, "current"))

@@ -197,3 +197,42 @@ def awkward_trades(seed: int = 0) -> list[Trade]:
     trades += [Trade("LONE", 2**63 - 1), Trade("EPOCH", -(2**63) + 5, timestamp=at(-MIDNIGHT.timestamp() - 0.5))]
     rng.shuffle(trades)
     return trades
+
+
+def awkward_records(seed: int = 0) -> list[Raw]:
+    """Raw records whose fields are, independently, missing, unreadable or at the edge of what is readable."""
+    rng = random.Random(seed)
+    odd_values = {
+        "symbol": [None, "", " ", 'quote"\\', "line\nbreak\x00", "btcusdt", "ＢTCUSDT", "🪙", "null"],
+        "trade_id": [None, 0, -1, 2**63 - 1, -(2**63), 2**16 * 1000],
+        "price": [None, "", "-0", "1e-150", "1e150", ".5", "5.", "+7", "1e999", "NaN", "1 ", "3.5d", "9" * 2000],
+        "quantity": [None, "0", "1e-999", "1E-8", "-1", "١"],
+        "is_buyer_maker": [None],
+        "timestamp": [None, 0, -1, 1_780_081_740, 253_402_300_799_999, 253_402_300_800_000, 2**62],
+        "collected_at": [None, "", "1900-01-01T00:00:00Z", "9999-12-31T23:59:59Z", "2026-02-30T00:00:00Z"],
+    }
+    records = []
+    for number in range(3000):
+        record = Raw(
+            arrival_seq=(number - 1500) * 10**15,
+            symbol=rng.choice(["BTCUSDT", "HOT"]),
+            trade_id=rng.randrange(3000),
+            price=f"{rng.gauss(100, 1):.2f}",
+            is_buyer_maker=rng.random() < 0.5,
+            timestamp=MIDNIGHT_MILLIS + 1000 * (number - 1500 - rng.choice([0, 0, 60, 61, 62])),
+        )
+        faults = {name: rng.choice(values) for name, values in odd_values.items() if rng.random() < 0.08}
+        records.append(record._replace(**faults))
+    rng.shuffle(records)
+    return records
+
+
+def awkward_messages(seed: int = 1) -> list[Message]:
+    """Messages of awkward records, some cut off, received by a clock that jumps back and forth."""
+    rng = random.Random(seed)
+    return [
+        message._replace(
+            received_at=at(150 * rng.randrange(2000)), value=message.value[: rng.choice([None] * 20 + [0, 30])]
+        )
+        for message in map(message_of, awkward_records(seed))
+    ]

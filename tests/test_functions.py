@@ -60,12 +60,18 @@ def test_units_are_those_of_the_shortest_decimal_spelling(spark):
 
 
 def test_rounding_is_half_up_and_happens_once(spark):
-    rounded = apply(spark, lambda amount: exact.rounded(exact.units(amount), 2), [1.005, 2.675, 1.00499999], "double")
+    rounded = apply(spark, lambda amount: exact.rounded_amount(F.col(amount), 2), [1.005, 2.675, 1.00499999], "double")
     assert rounded == [1.01, 2.68, 1.0]
-    # The mean of a trillion amounts lies a trillionth of a unit below the half.
+    # The mean of a trillion amounts lies a trillionth of a unit below 5000 units, a half in the fourth place.
     totals = [Decimal(5000 * 10**12 - 1), Decimal(5000 * 10**12)]
-    means = apply(spark, lambda total: exact.rounded_mean(F.col(total), F.lit(10**12), 4), totals, exact.UNITS_TYPE)
-    assert means == [0.0, 0.0001]
+    means = apply(spark, lambda total: exact.mean_units(F.col(total), F.lit(10**12)), totals, exact.UNITS_TYPE)
+    assert means == [4999, 5000]
+
+
+def test_sums_are_exact_where_doubles_drift_below_the_half(spark):
+    trades = spark.range(1005, numPartitions=1).select(F.lit(0.7).alias("price"), F.lit(0.01).alias("quantity"))
+    assert round(sum(trade.price * trade.quantity for trade in trades.collect()), 2) == 7.03
+    assert trades.agg(exact.rounded_turnover(2), exact.rounded_sum("quantity", 1)).first() == (7.04, 10.1)
 
 
 def test_dollar_labels_round_halves_to_even(spark):

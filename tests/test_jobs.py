@@ -135,12 +135,15 @@ def test_comparison_counts_repeats_and_checks_types(spark):
 @pytest.mark.parametrize(("symbol", "candles"), [("BTCUSDT", 2), ("x' OR '1'='1", 1), ("btcusdt", 0)])
 def test_reports_agree_with_and_without_sql(spark, tmp_path, symbol, candles):
     extremes = [Trade("x' OR '1'='1", 50, 1.00005, 1.0000005), Trade("HUGE", 51, 3e-8, 123456789012345.5)]
+    extremes += [Trade("ABSURD", 52, 1e150, 2.0), Trade("ABSURD_PRODUCT", 53, 1e15, 1e15)]
     land(tmp_path, [*SMALL_LOG_TRADES, *extremes])
     with_sql, without = (reporting.analyse_store(spark, str(tmp_path), symbol, use_sql) for use_sql in (True, False))
     for name, table in vars(with_sql).items():
         assert (table.dtypes, table.collect()) == (vars(without)[name].dtypes, vars(without)[name].collect())
     assert with_sql.candles.count() == candles
     assert with_sql.turnover.collect() == [
+        ("ABSURD", 1, 1e150, 1e150, 1e150, 2, 2e150),
+        ("ABSURD_PRODUCT", 1, 1e15, 1e15, 1e15, 1e15, 1e30),
         ("HUGE", 1, 0, 0, 0, 123456789012345.5, 3703703.67),
         ("ETHUSDT", 1, 21, 21, 21, 40, 840),
         ("BTCUSDT", 5, 101.4, 99, 105, 6, 611),

@@ -5,20 +5,26 @@ import pytest
 
 from tapeline.plans import catalog
 from tapeline.sources.archive import TABLES, table_path
-from tests.builders import awkward_trades, to_arrow
+from tests.builders import awkward_messages, awkward_records, awkward_trades, to_arrow
 from tests.comparison import assert_same_table, cross_check_sql, run_duckdb
 
 QUERIES = catalog()
 STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := cross_check_sql(query))}
-ON_STORED_TRADES = [
-    name for name, sql in STATEMENTS.items() if [table for table in TABLES if table in sql] == ["stored_trades"]
-]
+# Awkward text files have tests of their own.
+NOT_ON_TEXT_FILES = [name for name, sql in STATEMENTS.items() if "_log_lines" not in sql]
 
 
 @pytest.fixture(scope="module")
 def awkward_archive(tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("awkward"))
-    pq.write_table(to_arrow(awkward_trades()), table_path(folder, "stored_trades"))
+    tables = {
+        "stored_trades": awkward_trades(),
+        "raw_trades": awkward_records(),
+        "feed_messages": awkward_messages(),
+        "subscriptions": [("btcusdt", "BTCUSDT"), ("silent", "BTCUSDT"), ("", "OTHER")],
+    }
+    for name, rows in tables.items():
+        pq.write_table(to_arrow(rows, TABLES[name]), table_path(folder, name))
     return folder
 
 
@@ -37,8 +43,8 @@ def test_agrees_with_duckdb(spark, archive, name):
     assert_same_table(QUERIES[name](spark, archive), expected)
 
 
-@pytest.mark.parametrize("name", ON_STORED_TRADES)
-def test_agrees_with_duckdb_on_awkward_trades(spark, awkward_archive, name):
+@pytest.mark.parametrize("name", NOT_ON_TEXT_FILES)
+def test_agrees_with_duckdb_on_awkward_data(spark, awkward_archive, name):
     expected = run_duckdb(awkward_archive, STATEMENTS[name])
     assert expected.num_rows > 0
     assert_same_table(QUERIES[name](spark, awkward_archive), expected)
