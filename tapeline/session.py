@@ -63,6 +63,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.showConsoleProgress": "false",
             # Recording the Python call site of every expression takes longer than planning it.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The default of 100 is less than one streaming batch can need, which then recompiles every time.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
