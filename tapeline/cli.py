@@ -18,6 +18,7 @@ from tapeline import plans, schemas
 from tapeline.errors import TapelineError
 from tapeline.jobs import cleaning, conversion, end_to_end, inspection, maintenance, reporting
 from tapeline.operators.cleaning import BY_ID, BY_SYMBOL_AND_ID, unreadable_cells
+from tapeline.operators.json_records import field_types
 from tapeline.operators.sql_reports import run_sql
 from tapeline.scratch import materialize
 from tapeline.session import build_session
@@ -25,7 +26,7 @@ from tapeline.sources import feeds, store
 from tapeline.sources.archive import TABLES, table_path
 from tapeline.sources.filesystem import require_apart
 from tapeline.sources.outputs import publish
-from tapeline.sources.raw_log import read_raw_log
+from tapeline.sources.raw_log import read_log_text, read_raw_log
 from tapeline.streaming import alerts, cleaner, followups, live_tables, loader, runner, sessions
 from tapeline.streaming.collector import Collector
 
@@ -49,6 +50,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "store": {"help": "Parquet trade table"},
     "archive": {"help": "folder of <table>.parquet tables"},
     "output": {"help": "folder to write to"},
+    "folder": {"help": "output folder of run-all"},
     "statement": {"help": "Spark SQL over the view `trades`"},
     "job": {"choices": list(STREAM_JOBS)},
     "name": {"choices": list(plans.catalog()), "metavar": "name", "help": "one of those that `queries` lists"},
@@ -120,6 +122,12 @@ def _profile(spark: SparkSession, args: Namespace) -> Any:
     return inspection.profile_log(spark, args.log)
 
 
+@_command("infer-schema", "log")
+def _infer_schema(spark: SparkSession, args: Namespace) -> Any:
+    """Show which keys a raw log holds, with which JSON types and how often."""
+    return field_types(read_log_text(spark, args.log), "value").orderBy("field_name", "json_type")
+
+
 @_command("check-lines", "log", "output", "--strict")
 def _check_lines(spark: SparkSession, args: Namespace) -> Any:
     """Count the good and damaged lines of each log file, and quarantine the damaged ones."""
@@ -184,6 +192,18 @@ def _run_all(spark: SparkSession, args: Namespace) -> Any:
     return end_to_end.run_chain(spark, args.feeds, args.output, args.text)
 
 
+@_command("rebuild", "folder")
+def _rebuild(spark: SparkSession, args: Namespace) -> Any:
+    """Run only the second stage of run-all: from the log to the verified trade table."""
+    return end_to_end.rebuild_store(spark, args.folder)
+
+
+@_command("report", "folder")
+def _report(spark: SparkSession, args: Namespace) -> Any:
+    """Run only the third stage of run-all: from the trade table to the written reports."""
+    return end_to_end.write_reports(spark, args.folder)
+
+
 @_command("merge", "log", "store")
 def _merge(spark: SparkSession, args: Namespace) -> Any:
     """Clean a further capture and add its new trades to the trade table."""

@@ -1,4 +1,8 @@
-"""The whole chain: feed messages, raw log, cleaning, trade table, reports."""
+"""The whole chain from feed messages to reports, in three stages that also run alone.
+
+They share one folder, which gets `raw_log`, `stored_trades.parquet` and `reports`. Only the log accumulates; the
+rest is derived from it in full, so a run that stopped at any stage is completed by running again.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,47 +13,70 @@ from tapeline.jobs.cleaning import CleaningReport, clean_log
 from tapeline.jobs.conversion import StoreReport, store_and_verify
 from tapeline.operators import reports
 from tapeline.operators.candles import CANDLE_KEYS, minute_candles
-from tapeline.sources.archive import table_path
+from tapeline.sources.archive import stored_trades, table_path
 from tapeline.sources.feeds import stream_feeds
 from tapeline.sources.filesystem import child, require_apart
 from tapeline.sources.outputs import publish
-from tapeline.sources.store import read_store
 from tapeline.streaming.collector import Collector
 from tapeline.streaming.runner import drain
 
+_LOG = "raw_log"
+
 
 @dataclass(frozen=True)
-class ChainReport:
-    """What each stage did, and the reports as written."""
+class RebuildReport:
+    """What cleaning removed from the log, and the table that came of the rest."""
 
-    trades_collected: int
     cleaning: CleaningReport
     store: StoreReport
+
+
+@dataclass(frozen=True)
+class WrittenReports:
+    """The reports on the trade table, as written."""
+
     turnover: DataFrame
     side_balance: DataFrame
     candles: DataFrame
 
 
-def run_chain(spark: SparkSession, feed_folders: Sequence[str], folder: str, as_text: bool = False) -> ChainReport:
-    """Collect the messages that have landed since the last run, then rebuild the table and the reports.
+@dataclass(frozen=True)
+class ChainReport:
+    """The results of all three stages."""
+
+    trades_collected: int
+    rebuild: RebuildReport
+    reports: WrittenReports
 
-    `folder` gets `raw_log`, `stored_trades.parquet` and `reports`. Only the log accumulates; the rest is
-    derived from it in full, so a run that stopped at any stage is completed by running again.
-    """
+
+def collect_landed(spark: SparkSession, feed_folders: Sequence[str], folder: str, as_text: bool = False) -> int:
+    """Append the trades that have landed since the last run to the log, and return their number."""
     for feed_folder in feed_folders:
         require_apart(spark, feed_folder, folder)
-    collector = Collector(child(folder, "raw_log"))
+    collector = Collector(child(folder, _LOG))
     drain(collector.job(stream_feeds(spark, feed_folders, as_text)))
+    return collector.trades_written
+
 
-    clean_trades, cleaning = clean_log(spark, collector.log_folder)
-    store_folder = table_path(folder, "stored_trades")
-    store = store_and_verify(clean_trades, store_folder)
+def rebuild_store(spark: SparkSession, folder: str) -> RebuildReport:
+    """Clean the whole log, replace the trade table with the result, and verify it."""
+    trades, cleaning = clean_log(spark, child(folder, _LOG))
+    return RebuildReport(cleaning, store_and_verify(trades, table_path(folder, "stored_trades")))
 
-    trades = read_store(spark, store_folder)
+
+def write_reports(spark: SparkSession, folder: str) -> WrittenReports:
+    """Replace the turnover, the side balance and the minute candles of the trade table."""
+    trades = stored_trades(spark, folder)
     tables = {
         "turnover": reports.turnover(trades),
         "side_balance": reports.side_balance(trades),
         "candles": minute_candles(trades).orderBy(*CANDLE_KEYS),
     }
-    written = {name: publish(table, child(folder, "reports", name)) for name, table in tables.items()}
-    return ChainReport(collector.trades_written, cleaning, store, **written)
+    return WrittenReports(**{name: publish(table, child(folder, "reports", name)) for name, table in tables.items()})
+
+
+def run_chain(spark: SparkSession, feed_folders: Sequence[str], folder: str, as_text: bool = False) -> ChainReport:
+    """Run the three stages in turn."""
+    collected = collect_landed(spark, feed_folders, folder, as_text)
+    rebuild = rebuild_store(spark, folder)
+    return ChainReport(collected, rebuild, write_reports(spark, folder))

@@ -20,13 +20,16 @@ from tapeline.functions.times import utc_date
 from tapeline.session import shuffle_partitions
 
 ROWS_PER_SLICE = 1_000_000
+MIN_ROWS_PER_SLICE = 20_000
 SLICES_PER_PARTITION = 8
+MIN_SLICES = 2**6
 MAX_SLICES = 2**17
 SAMPLES_PER_SLICE = 16
 
 SLICE = "_slice"
 
 # Adds the column `SLICE`, which never falls along the order of the sequence and whose groups fit a task.
+# It is for grouping and partitioning. A filter on it would have the whole search for the slice copied into it.
 Slicer = Callable[[DataFrame], DataFrame]
 
 
@@ -47,7 +50,8 @@ def even_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: float = R
         for name in order
     ]
     row_count = rows.count()
-    wanted = max(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), row_count / rows_per_slice)
+    to_keep_busy = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), row_count / MIN_ROWS_PER_SLICE)
+    wanted = max(MIN_SLICES, to_keep_busy, row_count / rows_per_slice)
     depth = math.ceil(math.log2(min(wanted, MAX_SLICES)))
     keys = rows.select(key)
     sample = keys.sample(min(1.0, 2**depth * SAMPLES_PER_SLICE / max(row_count, 1)), seed=0).dropna()

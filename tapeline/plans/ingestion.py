@@ -39,7 +39,7 @@ def feeds_to_reports_end_to_end(spark: SparkSession, archive: str) -> DataFrame:
     """The minute candles that come out of the whole chain of collecting, cleaning, storing and reporting."""
     inbox = scratch_folder(spark, "inbox")
     feed_messages(spark, archive).write.parquet(inbox)
-    return run_chain(spark, [inbox], scratch_folder(spark, "chain")).candles
+    return run_chain(spark, [inbox], scratch_folder(spark, "chain")).reports.candles
 
 
 def read_raw_log_files(spark: SparkSession, archive: str) -> DataFrame:

@@ -56,12 +56,16 @@ def is_damaged() -> Column:
     return ~F.col("status").isin("ok", "blank")
 
 
+def read_log_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a log, unparsed, in the column `value`."""
+    require_input(spark, folder, "raw log")
+    return configure(spark).read.text(folder, recursiveFileLookup=True)
+
+
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     """The checked lines, with `path`, `split_start` and `row_id`, which together sort in file order."""
-    require_input(spark, folder, "raw log")
-    lines = configure(spark).read.text(folder, recursiveFileLookup=True)
     return check_lines(
-        lines.select(
+        read_log_text(spark, folder).select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),

@@ -37,6 +37,8 @@ def test_each_stage_runs_alone(run, tmp_path):
 def test_named_queries_run_on_the_output_of_the_chain(run, spark, tmp_path):
     land(tmp_path / "feed", list(map(message_of, SMALL_LOG)))
     assert "trades_collected: 13" in run("run-all", tmp_path / "feed", tmp_path / "data")
+    assert "rows_out: 7" in run("rebuild", tmp_path / "data")
+    assert "|ETHUSDT|buy|1|40.0|21.0|" in run("report", tmp_path / "data")
     run("query", "minute_candles", tmp_path / "data", "--output", tmp_path / "result")
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), SMALL_LOG_CANDLES)
     assert [line.split(":")[0] for line in run("queries").splitlines()] == list(catalog())
@@ -47,6 +49,7 @@ def test_inspection_and_upkeep_commands(run, tmp_path):
     write_lines(log / "a.jsonl", [*map(log_line, [*SMALL_LOG, Raw(0, "A", 99, price="n/a")]), '{"torn'])
     land(store, SMALL_LOG_TRADES[:2])
     assert "|a.jsonl|malformed|1|" in run("check-lines", log, tmp_path / "damaged")
+    assert "|price|null|1|" in run("infer-schema", log)
     assert "|price|99|n/a|" in run("check-values", log)
     assert "|duplicate|3|" in run("quarantine", log, tmp_path / "rejected")
     assert "|a.jsonl|1|15|0|14|1|" in run("load", log, tmp_path / "loaded")

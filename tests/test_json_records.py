@@ -50,7 +50,7 @@ def test_edge_cases_of_json(spark):
     texts = [
         *(None, "", " ", "null", "7", '"text"', "pong", "{}", "[]", "{bad", "1 2", "]", "{'s':'A'}", '{"s":"A",}'),
         *(GOOD, f" {GOOD}\t\r\n", f"{GOOD}\n", GOOD * 2, f"{GOOD},{GOOD}", f"{GOOD}]", f"{GOOD} x", f"[{GOOD}]"),
-        *(f"{GOOD},0]", f"﻿{GOOD}", f"\x0c{GOOD}", f'{{"data":{GOOD}}}', GOOD.replace('"s"', '"S"')),
+        *(f"{GOOD},0]", f"\ufeff{GOOD}", f"\x0c{GOOD}", f'{{"data":{GOOD}}}', GOOD.replace('"s"', '"S"')),
         GOOD.replace('"M":true', '"s":"LAST"'),
         GOOD.replace('"M":true', '"\\u0073":7'),
         GOOD.replace('"E":5', '"t":"overruled"'),

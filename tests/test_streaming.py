@@ -129,10 +129,10 @@ def test_the_chain_can_run_again_at_any_time(spark, tmp_path):
         report = run_chain(spark, [str(feed)], str(tmp_path / "chain"))
         collected.append(report.trades_collected)
     assert collected == [9, 5, 0]
-    assert (report.cleaning.counts["duplicates_removed"], report.store.row_count) == (4, 7)
-    assert_same_rows(report.candles, SMALL_LOG_CANDLES)
-    assert [row.volume_usd for row in report.turnover.collect()] == [840, 611, 18]
-    assert report.side_balance.count() == 4
+    assert (report.rebuild.cleaning.counts["duplicates_removed"], report.rebuild.store.row_count) == (4, 7)
+    assert_same_rows(report.reports.candles, SMALL_LOG_CANDLES)
+    assert [row.volume_usd for row in report.reports.turnover.collect()] == [840, 611, 18]
+    assert report.reports.side_balance.count() == 4
 
 
 def test_stream_cleaning_keeps_first_copies_only(spark, run_with_crash):
