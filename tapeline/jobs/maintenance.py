@@ -19,7 +19,7 @@ from tapeline.sources.store import DAY_COLUMN, append_to_store, read_store, read
 
 log = logging.getLogger(__name__)
 
-_ID_STRETCH_BITS = 16
+_ID_STRETCH_BITS = 12
 _CANDLE_SCHEMA = (
     "symbol string, minute timestamp, open double, high double, low double, close double, "
     "volume double, trades long, status string, day date"

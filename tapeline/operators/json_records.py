@@ -34,6 +34,16 @@ INTEGER = JsonType("bigint", ("BIGINT",), f"({_PLAIN_INTEGER})")
 NUMBER = JsonType("double", ("BIGINT", "DECIMAL", "DOUBLE"), rf"({_PLAIN_INTEGER}(?:\.\d++)?(?:[eE]-?\d++)?)")
 BOOLEAN = JsonType("boolean", ("BOOLEAN",), "(true|false)")
 
+# The JSON names of the variant types, other than the two for numbers that are not 64-bit integers.
+_JSON_TYPE_NAMES = {
+    "STRING": "string",
+    "BIGINT": "integer",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
 
 @dataclass(frozen=True)
 class JsonField:
@@ -153,15 +163,12 @@ def field_types(rows: DataFrame, text_column: str) -> DataFrame:
 
 
 def _json_type() -> Column:
-    variant_type = F.col("variant_type")
+    """The JSON type of the member `field_name` of `text`, given its `value` and `variant_type`."""
     # Beyond 64 bits a variant no longer shows whether a number had a point, so its spelling is looked up.
     spellings = F.map_entries(F.from_json("text", "map<string,string>"))
     spelling = F.try_element_at(F.filter(spellings, lambda entry: entry.key == F.col("field_name")), F.lit(-1))
     is_huge = F.abs(F.try_variant_get("value", "$", "double")) >= 2.0**63
-    return (
-        F.when(variant_type == "BIGINT", "integer")
-        .when(variant_type == "VOID", "null")
-        .when(~variant_type.isin("DECIMAL", "DOUBLE"), F.lower(variant_type))
-        .when(is_huge & spelling["value"].rlike(r"\A-?\d++\z"), "integer")
-        .otherwise("number")
+    return F.coalesce(
+        *[F.when(F.col("variant_type") == variant_type, name) for variant_type, name in _JSON_TYPE_NAMES.items()],
+        F.when(is_huge & spelling["value"].rlike(r"\A-?\d++\z"), "integer").otherwise("number"),
     )

@@ -47,6 +47,8 @@ def configure(spark: SparkSession) -> SparkSession:
     preferred = dict(PREFERRED_SETTINGS)
     if is_local(spark):
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # With a class loader of its own, every restarted stream would compile all its code anew.
+        preferred["spark.sql.artifact.isolation.enabled"] = "false"
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

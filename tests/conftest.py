@@ -16,9 +16,8 @@ def spark(tmp_path_factory):
     time.tzset()
     settings = {
         "spark.driver.memory": "4g",
-        # Hundreds of short queries and stream restarts compile much code, and often the same.
+        # Hundreds of short queries compile a great deal of code.
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
