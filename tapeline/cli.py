@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapeline import plans, schemas
-from tapeline.errors import TapelineError
+from tapeline.errors import TapelineError, UnsafeSetupError
 from tapeline.jobs import cleaning, conversion, end_to_end, inspection, maintenance, reporting
+from tapeline.models import activity, regimes, trade_side
+from tapeline.operators import sketches
 from tapeline.operators.cleaning import BY_ID, BY_SYMBOL_AND_ID, unreadable_cells
 from tapeline.operators.json_records import field_types
 from tapeline.operators.sql_reports import run_sql
@@ -24,7 +26,7 @@ from tapeline.scratch import materialize
 from tapeline.session import build_session
 from tapeline.sources import feeds, store
 from tapeline.sources.archive import TABLES, table_path
-from tapeline.sources.filesystem import require_apart
+from tapeline.sources.filesystem import exists, require_apart, require_input
 from tapeline.sources.outputs import publish
 from tapeline.sources.raw_log import read_log_text, read_raw_log
 from tapeline.streaming import alerts, cleaner, followups, live_tables, loader, runner, sessions
@@ -42,6 +44,13 @@ STREAM_JOBS = {
     "followups": (schemas.TRADE, followups.large_trade_followups, followups.read_followups),
 }
 
+# For each model: the function that trains and saves it, and the one that applies a saved model.
+MODELS = {
+    "side": (trade_side.learn_sides, trade_side.predict_sides),
+    "activity": (activity.learn_activity, activity.forecast_activity),
+    "regimes": (regimes.learn_regimes, regimes.label_regimes),
+}
+
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "feeds": {"nargs": "+", "help": "folders in which message files land"},
     "inbox": {"help": "folder in which Parquet files land"},
@@ -52,6 +61,9 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "output": {"help": "folder to write to"},
     "folder": {"help": "output folder of run-all"},
     "statement": {"help": "Spark SQL over the view `trades`"},
+    "sketches": {"help": "Parquet folder of daily id sketches"},
+    "model": {"choices": list(MODELS)},
+    "model_folder": {"help": "folder of the saved model"},
     "job": {"choices": list(STREAM_JOBS)},
     "name": {"choices": list(plans.catalog()), "metavar": "name", "help": "one of those that `queries` lists"},
     "--text": {"action": "store_true", "help": "the files hold one bare message per line, not Parquet"},
@@ -76,6 +88,8 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE"), "help": "bind :NAME"},
     "--capture": {"help": "raw log to apply to the existing candle table"},
     "--day": {"type": date.fromisoformat, "help": "replace only this day, given as YYYY-MM-DD"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "first day to count, as YYYY-MM-DD"},
+    "--last-day": {"type": date.fromisoformat, "default": date.max, "help": "last day to count, as YYYY-MM-DD"},
     "--output": {"help": "replace this Parquet folder with the whole result"},
     "--rows": {"type": int, "default": 20, "help": "rows to print of each table (default: %(default)s)"},
     "--master": {"help": "Spark master, if not started through spark-submit"},
@@ -251,6 +265,42 @@ def _stream(spark: SparkSession, args: Namespace) -> Any:
     return read(spark, args.output)
 
 
+@_command("sketch", "log", "sketches")
+def _sketch(spark: SparkSession, args: Namespace) -> Any:
+    """Write a small summary of the log's trade ids for each symbol and day."""
+    require_apart(spark, args.log, args.sketches)
+    stored = publish(sketches.daily_id_sketches(read_raw_log(spark, args.log)), args.sketches)
+    return sketches.distinct_per_day(stored).orderBy("trade_date", "symbol")
+
+
+@_command("count-distinct", "sketches", "--first-day", "--last-day")
+def _count_distinct(spark: SparkSession, args: Namespace) -> Any:
+    """Estimate each symbol's distinct trades over a span of days from the summaries alone."""
+    require_input(spark, args.sketches, "sketch table")
+    stored = spark.read.parquet(args.sketches)
+    return sketches.distinct_over_days(stored, args.first_day, args.last_day).orderBy("symbol")
+
+
+@_command("train", "model", "store", "model_folder")
+def _train(spark: SparkSession, args: Namespace) -> Any:
+    """Train a model on the trade table, save it in a new folder and show how it did."""
+    require_apart(spark, args.store, args.model_folder)
+    if exists(spark, args.model_folder):
+        raise UnsafeSetupError(f"a model needs a new folder: {args.model_folder}")
+    learn, _ = MODELS[args.model]
+    return learn(store.read_store(spark, args.store), args.model_folder)
+
+
+@_command("score", "model", "store", "model_folder", "output")
+def _score(spark: SparkSession, args: Namespace) -> Any:
+    """Apply a saved model to a trade table."""
+    require_input(spark, args.model_folder, "model")
+    for source in (args.store, args.model_folder):
+        require_apart(spark, source, args.output)
+    _, apply = MODELS[args.model]
+    return publish(apply(store.read_store(spark, args.store), args.model_folder), args.output)
+
+
 @_command("query", "name", "archive", "--output")
 def _query(spark: SparkSession, args: Namespace) -> Any:
     """Run a named query over an archive."""

@@ -59,6 +59,19 @@ def test_inspection_and_upkeep_commands(run, tmp_path):
     assert run("partition", store, days) == run("partition", store, days, "--day", "2026-05-30")
 
 
+def test_saved_sketches_and_models_are_reused(run, tmp_path):
+    log, store, sketches, model = (tmp_path / name for name in ("log", "store", "sketches", "model"))
+    write_lines(log / "a.jsonl", map(log_line, SMALL_LOG))
+    assert "|BTCUSDT|2026-05-30|6|5|" in run("sketch", log, sketches)
+    assert "|BTCUSDT|6|5|" in run("count-distinct", sketches)
+    assert "BTCUSDT" not in run("count-distinct", sketches, "--first-day", "2026-05-31")
+
+    land(store, SMALL_LOG_TRADES)
+    assert "tick_rule_accuracy:" in run("train", "side", store, model)
+    assert "|p_buy|predicted_side|" in run("score", "side", store, model, tmp_path / "scored")
+    assert main(["train", "side", str(store), str(model)]) == 1
+
+
 def test_stream_command(run, spark, tmp_path):
     land(tmp_path / "inbox", SMALL_LOG)
     run("stream", "candles", tmp_path / "inbox", tmp_path / "live", "--once")
