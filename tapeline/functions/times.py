@@ -55,3 +55,9 @@ def is_on_days(time: ColumnOrName, days: Sequence[date]) -> Column:
         return F.lit(False)
     midnight = F.lit(f"{days[0].isoformat()}T00:00:00Z").cast("timestamp")
     return (as_column(time) >= midnight) & (as_column(time) < shifted(midnight, DAY))
+
+
+def distinct_seconds(time: ColumnOrName) -> Column:
+    """In how many different seconds the non-null times of a group lie, for groups within one minute."""
+    second = whole_quotient(micros_into(time, MINUTE), micros(SECOND)).cast("int")
+    return F.zeroifnull(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), second))))

@@ -8,8 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.columns import whole_quotient
-from tapeline.functions.times import DAY, MINUTE, SECOND, bucket_start, micros, micros_into, shifted
+from tapeline.functions.times import DAY, MINUTE, bucket_start, distinct_seconds, shifted
 from tapeline.models.holdout import split_off_last_day
 from tapeline.operators.spans import trailing
 from tapeline.scratch import materialize
@@ -37,11 +36,9 @@ def activity_history(trades: DataFrame) -> DataFrame:
     as they are and as means over each lookback. The means are taken over the minutes in which any symbol
     traded, so that downtime is not mistaken for a quiet market.
     """
-    second = whole_quotient(micros_into("timestamp", MINUTE), micros(SECOND))
-    traded_seconds = F.bit_count(F.bit_or(F.pow(2, second).cast("long")))
     minutes = materialize(
         trades.groupBy("symbol", bucket_start("timestamp", MINUTE).alias("minute")).agg(
-            F.log1p(F.count("*")).alias("activity"), F.log1p(traded_seconds).alias("steadiness")
+            F.log1p(F.count("*")).alias("activity"), F.log1p(distinct_seconds("timestamp")).alias("steadiness")
         )
     )
 

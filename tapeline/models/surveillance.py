@@ -1,16 +1,16 @@
-"""Episodes that look like manipulation, judged against each symbol's own normal trading.
+"""Episodes that look like manipulation, measured against each symbol's own normal trading.
 
 A *pump* is a quick rise that the market does not share, on unusual turnover that is mostly buying. A *wash*
-is an unusual number of round trips, each a buy and a sell of the same quantity within a minute, that make up
-much of the minute's volume. Trades carry no accounts, so an episode is a lead for an analyst, not a proof.
+is an unusual number of round trips, each a buy and a sell of about the same size within a minute, that make
+up an unusual share of its trades. Trades carry no accounts, so an episode is a lead for an analyst, not a proof.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import MINUTE, bucket_start, micros, shifted
+from tapeline.functions.times import MINUTE, bucket_start, distinct_seconds, micros, shifted
 from tapeline.functions.trades import bought, notional
-from tapeline.operators.candles import CANDLE_KEYS, minute_candles
+from tapeline.operators.candles import CANDLE_KEYS
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.ordered import Running, even_slices, with_running
 from tapeline.operators.spans import trailing
@@ -18,95 +18,119 @@ from tapeline.scratch import materialize
 
 PUMP_SPAN = 5 * MINUTE
 EPISODE_GAP = 3 * MINUTE
-MIN_HISTORY_MINUTES = 20
+SIZE_TOLERANCE = 0.02
+MIN_HISTORY_MINUTES = 50
 MIN_MARKET_SYMBOLS = 5
 
 MIN_SCORE = 3.0
+MIN_PUMP_TRADES = 5
 MIN_PUMP_TURNOVER_SCORE = 1.0
 MIN_PUMP_BUY_SHARE = 0.6
-MIN_WASHED_SHARE = 0.5
+MIN_WASHED_SHARE_SCORE = 2.0
 
 # Each measure's smallest spread, so that a symbol that hardly varies does not make every ripple unusual.
-_SPREAD_FLOORS = {"rise": 0.0005, "log_turnover": 0.25, "round_trips": 1.0}
+_SPREAD_FLOORS = {"rise": 0.0005, "log_turnover": 0.25, "round_trips": 1.0, "washed_share": 0.1}
 
 # In a normal distribution the 90th percentile lies this many standard deviations above the median.
 _DECILE_DEVIATIONS = 1.2816
 
 
+def _round_trips(trades: DataFrame) -> DataFrame:
+    """Per symbol and minute, how many buys can be paired off with a sell of the same class of size.
+
+    A side's trades of one second count once: they are the fills of a single order rather than a back and forth.
+    """
+    size_class = F.rint(F.log("quantity") / SIZE_TOLERANCE).cast("int")
+    is_sell = F.col("is_buyer_maker")
+    sells, buys = (distinct_seconds(F.when(side, F.col("timestamp"))) for side in (is_sell, ~is_sell))
+    return (
+        trades.groupBy(*CANDLE_KEYS, size_class)
+        .agg(F.least(sells, buys).alias("pairs"))
+        .where(F.col("pairs") > 0)
+        .groupBy(*CANDLE_KEYS)
+        .agg(F.sum("pairs").alias("round_trips"))
+    )
+
+
 def _minute_measures(trades: DataFrame) -> DataFrame:
     """Each traded minute's round trips, and the rise, turnover and buying of the `PUMP_SPAN` it ends."""
-    candles = minute_candles(trades, turnover=notional(), buy_turnover=bought(notional()))
-    # A single off-market print moves the close or the mean price, but seldom both; take the milder one.
-    prices = (F.col("close"), F.col("turnover") / F.col("volume"))
-    spans = trailing(
-        candles.withColumns({"floor": F.greatest(*prices), "span_turnover": F.col("turnover")}),
-        ["symbol"],
-        "minute",
-        PUMP_SPAN,
-        sums=["span_turnover", "buy_turnover"],
-        lows=["floor"],
-    )
-    matches = F.least(F.count_if("is_buyer_maker"), F.count_if(~F.col("is_buyer_maker")))
-    round_trips = (
-        trades.groupBy("symbol", bucket_start("timestamp", MINUTE).alias("minute"), "quantity")
-        .agg(matches.alias("matches"))
-        .where(F.col("matches") > 0)
-        .groupBy(*CANDLE_KEYS)
-        .agg(F.sum("matches").alias("round_trips"), F.sum(2 * F.col("matches") * F.col("quantity")).alias("washed"))
+    trades = trades.withColumn("minute", bucket_start("timestamp", MINUTE))
+    minutes = (
+        trades.groupBy(*CANDLE_KEYS)
+        .agg(
+            # Unlike the close, the median is not moved by a single off-market print.
+            F.percentile_approx("price", 0.5, 100).alias("price"),
+            F.count("*").alias("trades"),
+            F.sum(notional()).alias("turnover"),
+            F.sum(bought(notional())).alias("span_buying"),
+        )
+        .withColumns({"span_low": F.col("price"), "span_turnover": F.col("turnover"), "span_trades": F.col("trades")})
     )
-    return spans.join(round_trips, list(CANDLE_KEYS), "left").select(
-        *CANDLE_KEYS,
-        "trades",
-        "turnover",
-        F.log(F.least(*prices) / F.col("floor")).alias("rise"),
-        F.log("span_turnover").alias("log_turnover"),
-        F.try_divide("buy_turnover", "span_turnover").alias("buy_share"),
-        F.zeroifnull("round_trips").alias("round_trips"),
-        (F.zeroifnull("washed") / F.col("volume")).alias("washed_share"),
+    sums = ["span_turnover", "span_buying", "span_trades"]
+    return (
+        trailing(minutes, ["symbol"], "minute", PUMP_SPAN, sums=sums, lows=["span_low"])
+        .join(_round_trips(trades), list(CANDLE_KEYS), "left")
+        .fillna({"round_trips": 0})
+        .select(
+            *(*CANDLE_KEYS, "trades", "turnover", "span_trades", "round_trips"),
+            F.log(F.col("price") / F.col("span_low")).alias("rise"),
+            F.log("span_turnover").alias("log_turnover"),
+            F.try_divide("span_buying", "span_turnover").alias("buy_share"),
+            (2 * F.col("round_trips") / F.col("trades")).alias("washed_share"),
+        )
     )
 
 
-def _net_of_market(minutes: DataFrame) -> DataFrame:
-    """Take the median rise of all symbols out of each minute's `rise`."""
+def _in_context(minutes: DataFrame) -> DataFrame:
+    """Take the market's median rise out of each `rise`, and name the `peers` whose minutes set the norm.
+
+    These are the symbol itself or, if its history is too short, all symbols with a short history.
+    """
     market_rise = F.when(F.count("*") >= MIN_MARKET_SYMBOLS, F.percentile_approx("rise", 0.5)).otherwise(0)
     market = minutes.groupBy("minute").agg(market_rise.alias("market_rise"))
-    return minutes.join(market, "minute").withColumn("rise", F.col("rise") - F.col("market_rise"))
+    peers = F.when(F.count("*") >= MIN_HISTORY_MINUTES, F.concat(F.lit("only "), "symbol")).otherwise("all thin ones")
+    return (
+        join_lookup(minutes, minutes.groupBy("symbol").agg(peers.alias("peers")), ["symbol"])
+        .join(market, "minute")
+        .withColumn("rise", F.col("rise") - F.col("market_rise"))
+    )
 
 
 def _norms(minutes: DataFrame) -> DataFrame:
-    """Each symbol's usual level and spread of every measure, from percentiles that episodes hardly move."""
+    """The usual level and spread of every measure, from percentiles that episodes hardly move."""
     columns = []
     for name, floor in _SPREAD_FLOORS.items():
         percentiles = F.percentile_approx(name, [0.5, 0.9])
         spread = F.greatest((percentiles[1] - percentiles[0]) / _DECILE_DEVIATIONS, F.lit(floor))
         columns += [percentiles[0].alias(f"usual_{name}"), spread.alias(f"spread_{name}")]
-    return (
-        minutes.groupBy("symbol")
-        .agg(F.count("*").alias("history"), *columns)
-        .where(F.col("history") >= MIN_HISTORY_MINUTES)
-    )
+    return minutes.groupBy("peers").agg(*columns)
 
 
 def _score(measure: str) -> Column:
     return (F.col(measure) - F.col(f"usual_{measure}")) / F.col(f"spread_{measure}")
 
 
+def _scores_by_kind() -> Column:
+    is_bid_up = (
+        (F.col("span_trades") >= MIN_PUMP_TRADES)
+        & (F.col("buy_share") >= MIN_PUMP_BUY_SHARE)
+        & (_score("log_turnover") >= MIN_PUMP_TURNOVER_SCORE)
+    )
+    is_churned = _score("washed_share") >= MIN_WASHED_SHARE_SCORE
+    return F.create_map(
+        F.lit("pump"), F.when(is_bid_up, _score("rise")), F.lit("wash"), F.when(is_churned, _score("round_trips"))
+    )
+
+
 def unusual_episodes(trades: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """All episodes, ranked by `score`: how many spreads their worst minute lies above the symbol's normal.
+    """All episodes, ranked by `score`: how many spreads their worst minute lies above the normal.
 
     Flagged minutes of one symbol and `kind` that are at most `EPISODE_GAP` apart form one episode.
     """
-    minutes = _net_of_market(materialize(_minute_measures(trades)))
-    is_bid_up = (_score("log_turnover") >= MIN_PUMP_TURNOVER_SCORE) & (F.col("buy_share") >= MIN_PUMP_BUY_SHARE)
-    scores = F.create_map(
-        F.lit("pump"),
-        F.when(is_bid_up, _score("rise")),
-        F.lit("wash"),
-        F.when(F.col("washed_share") >= MIN_WASHED_SHARE, _score("round_trips")),
-    )
+    minutes = _in_context(materialize(_minute_measures(trades)))
     episodes = materialize(
-        join_lookup(minutes, _norms(minutes), ["symbol"])
-        .select("*", F.explode(scores).alias("kind", "score"))
+        join_lookup(minutes, _norms(minutes), ["peers"])
+        .select("*", F.explode(_scores_by_kind()).alias("kind", "score"))
         .where(F.col("score") >= min_score)
         .groupBy("symbol", "kind", F.session_window("minute", f"{micros(EPISODE_GAP)} microseconds"))
         .agg(

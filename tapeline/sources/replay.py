@@ -10,14 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.schemas import TRADE_FIELDS
+from tapeline.session import shuffle_partitions
 from tapeline.sources.raw_log import FILE_COLUMN, NAME_MARK
 
 DELIVERIES = 3
 
+# Spark numbers its files with five digits. Beyond that, their names no longer sort in the order of the numbers.
+_MAX_ORDERED_PARTS = 100_000
+
+
+def _in_file_order(rows: DataFrame, *order: str) -> DataFrame:
+    parts = min(shuffle_partitions(rows.sparkSession), _MAX_ORDERED_PARTS)
+    return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+
 
 def restore_raw_log(raw: DataFrame, folder: str) -> None:
     """Write raw trades as a new JSON-lines log whose file order is their order of arrival."""
-    raw.orderBy("arrival_seq").select(*TRADE_FIELDS).write.json(folder, ignoreNullFields=False)
+    _in_file_order(raw, "arrival_seq").select(*TRADE_FIELDS).write.json(folder, ignoreNullFields=False)
 
 
 def restore_export(lines: DataFrame, folder: str) -> None:
@@ -29,7 +38,7 @@ def restore_log_files(lines: DataFrame, folder: str) -> None:
     """Add archived log files to a log folder, each as a folder of parts so that a large one is shared."""
     (
         lines.withColumn(FILE_COLUMN, F.concat(F.lit(NAME_MARK), F.url_encode("file_name")))
-        .orderBy(FILE_COLUMN, "line_seq")
+        .transform(_in_file_order, FILE_COLUMN, "line_seq")
         .select(FILE_COLUMN, "line")
         .write.partitionBy(FILE_COLUMN)
         .mode("append")

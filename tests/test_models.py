@@ -1,6 +1,7 @@
 """Models, judged on held-out data, against NumPy, and on made-up markets with a planted pattern."""
 
 import random
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeline.models import activity, direction, factor, regimes, surveillance, trade_side
 from tapeline.plans import common_sql, learning
 from tapeline.sources.archive import stored_trades, table_path
-from tests.builders import Trade, at, frame
+from tests.builders import Trade, at, frame, grouped, read_trades
 from tests.comparison import assert_same_rows, assert_same_table, run_duckdb
 
 RETURNS = "minute timestamp, symbol string, log_return double"
@@ -172,3 +173,21 @@ def test_episodes_are_rare_and_ranked_on_sample_data(spark, archive, tape):
     assert list(episodes.episode_rank) == list(range(1, len(episodes) + 1))
     assert episodes.score.is_monotonic_decreasing
     assert 0 < len(episodes) < 0.01 * tape.groupby(["symbol", "minute"]).ngroups
+
+
+def test_manipulation_planted_in_sample_data_outranks_its_noise(spark, archive):
+    rng, trades = random.Random(0), read_trades(archive)
+    by_symbol = sorted(grouped(trades, lambda trade: trade.symbol).values(), key=len)
+    # A thin, a middling and the busiest symbol each get a pump of 5% and 90 round trips of nearly equal sizes.
+    victims = [by_symbol[40], by_symbol[-30], by_symbol[-1]]
+    for own in victims:
+        pumped, washed = own[0], own[-1]
+        for step in range(180):
+            later = timedelta(seconds=step)
+            bid = Trade(pumped.symbol, -len(trades), pumped.price * (1 + step / 3600), 500 / pumped.price)
+            leg = Trade(washed.symbol, -len(trades) - 1, washed.price, rng.uniform(1, 1.005), step % 2 == 0)
+            trades.append(bid._replace(timestamp=pumped.timestamp + later))
+            trades.append(leg._replace(timestamp=washed.timestamp + later))
+
+    leaders = surveillance.unusual_episodes(frame(spark, trades)).where("episode_rank <= 6").select("symbol", "kind")
+    assert_same_rows(leaders, [(own[0].symbol, kind) for own in victims for kind in ("pump", "wash")])
