@@ -135,7 +135,7 @@ def unreadable_cells(raw: DataFrame, keys: Sequence[str] = BY_ID) -> DataFrame:
     }
     cells = [F.struct(F.lit(name).alias("column_name"), bad.alias("bad_value")) for name, bad in bad_values.items()]
     return (
-        first_copies(raw.select("arrival_seq", *{*keys, "trade_id"}, *_PARSERS), keys)
+        first_copies(raw.select("arrival_seq", *sorted({*keys, "trade_id"}), *_PARSERS), keys)
         .select("arrival_seq", "trade_id", F.inline(F.array(*cells)))
         .where(F.isnotnull("bad_value"))
         .select("arrival_seq", "column_name", "trade_id", "bad_value")

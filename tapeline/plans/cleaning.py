@@ -5,27 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.jobs.cleaning import export_clean_log
 from tapeline.jobs.inspection import profile_log, quarantine_trades
 from tapeline.operators import cleaning, profiling, reports
-from tapeline.scratch import scratch_folder
+from tapeline.scratch import scratch_folder, short_lived_folder
 from tapeline.sources.archive import raw_trades
 from tapeline.sources.clean_export import read_export
 from tapeline.sources.replay import restore_raw_log
 
 
-def _restored_log(spark: SparkSession, archive: str) -> str:
-    folder = scratch_folder(spark, "raw-log")
-    restore_raw_log(raw_trades(spark, archive), folder)
-    return folder
-
-
 def profile_raw_log(spark: SparkSession, archive: str) -> DataFrame:
     """Type, missing values and summary statistics of each logged field, before any cleaning."""
-    return profile_log(spark, _restored_log(spark, archive)).columns
+    with short_lived_folder(spark, "raw-log") as log_folder:
+        restore_raw_log(raw_trades(spark, archive), log_folder)
+        return profile_log(spark, log_folder).columns
 
 
 def clean_raw_log(spark: SparkSession, archive: str) -> DataFrame:
     """The clean export that the cleaning job writes from the log."""
     export_folder = scratch_folder(spark, "export")
-    export_clean_log(spark, _restored_log(spark, archive), export_folder)
+    with short_lived_folder(spark, "raw-log") as log_folder:
+        restore_raw_log(raw_trades(spark, archive), log_folder)
+        export_clean_log(spark, log_folder, export_folder)
     return read_export(spark, export_folder)
 
 

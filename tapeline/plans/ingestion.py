@@ -8,7 +8,7 @@ from tapeline.jobs.inspection import check_log_files
 from tapeline.operators.json_records import field_types
 from tapeline.operators.messages import accepted_trades, rejected_messages
 from tapeline.schemas import TRADE_FIELDS
-from tapeline.scratch import scratch_folder
+from tapeline.scratch import scratch_folder, short_lived_folder
 from tapeline.sources.archive import feed_messages, read_table
 from tapeline.sources.filesystem import make_folder
 from tapeline.sources.raw_log import read_raw_log
@@ -37,16 +37,16 @@ def rejected_feed_messages(spark: SparkSession, archive: str) -> DataFrame:
 
 def feeds_to_reports_end_to_end(spark: SparkSession, archive: str) -> DataFrame:
     """The minute candles that come out of the whole chain of collecting, cleaning, storing and reporting."""
-    inbox = scratch_folder(spark, "inbox")
-    feed_messages(spark, archive).write.parquet(inbox)
-    return run_chain(spark, [inbox], scratch_folder(spark, "chain")).reports.candles
+    with short_lived_folder(spark, "inbox") as inbox:
+        feed_messages(spark, archive).write.parquet(inbox)
+        return run_chain(spark, [inbox], scratch_folder(spark, "chain")).reports.candles
 
 
 def read_raw_log_files(spark: SparkSession, archive: str) -> DataFrame:
     """Every line of the raw log files that is not blank, with its position, status and fields."""
-    log_folder = scratch_folder(spark, "raw-log")
-    restore_log_files(read_table(spark, archive, "raw_log_lines"), log_folder)
-    return check_log_files(spark, log_folder, scratch_folder(spark, "quarantine"))
+    with short_lived_folder(spark, "raw-log") as log_folder:
+        restore_log_files(read_table(spark, archive, "raw_log_lines"), log_folder)
+        return check_log_files(spark, log_folder, scratch_folder(spark, "quarantine"))
 
 
 def infer_log_schema(spark: SparkSession, archive: str) -> DataFrame:
@@ -61,11 +61,12 @@ def load_new_log_files(spark: SparkSession, archive: str) -> DataFrame:
     first_later = names.orderBy("file_name").offset((names.count() + 1) // 2).first()
     is_earlier = F.col("file_name") < first_later.file_name if first_later else F.lit(True)
 
-    log_folder, folder = scratch_folder(spark, "raw-log"), scratch_folder(spark, "loaded")
-    make_folder(spark, log_folder)
-    job = load_log_files(spark, log_folder, folder)
-    for arriving in (is_earlier, ~is_earlier):
-        restore_log_files(lines.where(arriving), log_folder)
+    folder = scratch_folder(spark, "loaded")
+    with short_lived_folder(spark, "raw-log") as log_folder:
+        make_folder(spark, log_folder)
+        job = load_log_files(spark, log_folder, folder)
+        for arriving in (is_earlier, ~is_earlier):
+            restore_log_files(lines.where(arriving), log_folder)
+            drain(job)
         drain(job)
-    drain(job)
     return read_ledger(spark, folder)

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.jobs import reporting
 from tapeline.operators import charts, profiling, reports, sql_reports
-from tapeline.scratch import scratch_folder
+from tapeline.scratch import scratch_folder, short_lived_folder
 from tapeline.sources.archive import read_table, stored_trades, table_path
 from tapeline.sources.replay import restore_export
 
 
 def aggregate_clean_log(spark: SparkSession, archive: str) -> DataFrame:
     """The clean export's statistics per symbol, per side and per minute, stacked in one table."""
-    export_folder = scratch_folder(spark, "export")
-    restore_export(read_table(spark, archive, "clean_log_lines"), export_folder)
-    statistics = reporting.aggregate_export(spark, export_folder)
+    with short_lived_folder(spark, "export") as export_folder:
+        restore_export(read_table(spark, archive, "clean_log_lines"), export_folder)
+        statistics = reporting.aggregate_export(spark, export_folder)
     return reports.stack_statistics(statistics.by_symbol, statistics.by_side, statistics.by_minute)
 
 

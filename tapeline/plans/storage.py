@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import utc_date
 from tapeline.jobs import conversion, maintenance
-from tapeline.scratch import scratch_folder
+from tapeline.scratch import scratch_folder, short_lived_folder
 from tapeline.sources import store
 from tapeline.sources.archive import raw_trades, read_table, stored_trades
 from tapeline.sources.replay import restore_export
@@ -13,9 +13,10 @@ from tapeline.sources.replay import restore_export
 
 def convert_clean_log_to_parquet(spark: SparkSession, archive: str) -> DataFrame:
     """The verified Parquet table made from the clean export."""
-    export_folder, store_folder = scratch_folder(spark, "export"), scratch_folder(spark, "store")
-    restore_export(read_table(spark, archive, "clean_log_lines"), export_folder)
-    conversion.convert_export(spark, export_folder, store_folder)
+    store_folder = scratch_folder(spark, "store")
+    with short_lived_folder(spark, "export") as export_folder:
+        restore_export(read_table(spark, archive, "clean_log_lines"), export_folder)
+        conversion.convert_export(spark, export_folder, store_folder)
     return store.read_store(spark, store_folder)
 
 

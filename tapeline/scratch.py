@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.errors import UnsafeSetupError
 from tapeline.session import is_local
-from tapeline.sources.filesystem import child, make_temporary_folder
+from tapeline.sources.filesystem import TemporaryFolder, child
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -24,7 +24,17 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder under `spark.checkpoint.dir` that does not exist yet and goes away with the application."""
-    return child(make_temporary_folder(spark, _shared_root(spark), "tapeline"), purpose)
+    return child(TemporaryFolder(spark, _shared_root(spark)).path, purpose)
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like `scratch_folder`, for files that nothing needs after the `with` block."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    try:
+        yield child(folder.path, purpose)
+    finally:
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -53,15 +53,6 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, random name in `parent`. It is removed when the application exits."""
-    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, path)
@@ -86,3 +77,18 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
     source_path, output_path = child(file_uri(spark, source), ""), child(file_uri(spark, output), "")
     if source_path.startswith(output_path) or output_path.startswith(source_path):
         raise UnsafeSetupError(f"output {output} overlaps input {source}")
+
+
+class TemporaryFolder:
+    """A new folder with a random name in `parent`. It goes away when discarded, or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = child(parent, f"tapeline-{uuid.uuid4().hex}")
+        self._filesystem, self._created = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._created)
+        self._filesystem.deleteOnExit(self._created)
+
+    def discard(self) -> None:
+        """Remove the folder that this object created, with all that is in it."""
+        self._filesystem.delete(self._created, True)
+        self._filesystem.cancelDeleteOnExit(self._created)

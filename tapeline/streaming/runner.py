@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapeline.errors import UnsafeSetupError
-from tapeline.scratch import scratch_folder
+from tapeline.scratch import short_lived_folder
 from tapeline.session import configure
 from tapeline.sources.feeds import stream_table
 from tapeline.sources.filesystem import child, exists, has_data, make_folder, require_input
@@ -115,7 +115,7 @@ def replay(
 ) -> None:
     """Stream an archived table through a job along `order`, restarting the job for each of several parts."""
     spark = table.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for _ in deliveries(table, order, inbox, parts):
-        # The files of one part are in no particular order, so they must form a single batch.
-        drain(job(stream_table(spark, inbox, table.schema, max_batch_bytes=None)))
+    with short_lived_folder(spark, "inbox") as inbox:
+        for _ in deliveries(table, order, inbox, parts):
+            # The files of one part are in no particular order, so they must form a single batch.
+            drain(job(stream_table(spark, inbox, table.schema, max_batch_bytes=None)))

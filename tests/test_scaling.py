@@ -7,8 +7,9 @@ import pytest
 
 from tapeline.errors import UnsafeSetupError
 from tapeline.plans import catalog
-from tapeline.scratch import materialize, scratch_folder
+from tapeline.scratch import materialize, scratch_folder, short_lived_folder
 from tapeline.session import configure
+from tapeline.sources.filesystem import exists
 from tests.plans import physical_plan
 
 
@@ -60,6 +61,15 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_short_lived_folder_takes_only_itself_away(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_folder(spark, "rows") as folder:
+        lasting.write.parquet(folder)
+        assert exists(spark, folder)
+    assert not exists(spark, folder)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(conf={"spark.master": "yarn"}, **{"sparkContext.getCheckpointDir.return_value": None})
     with pytest.raises(UnsafeSetupError, match="spark.checkpoint.dir"):
