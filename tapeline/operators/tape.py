@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tapeline.functions import exact
 from tapeline.functions.columns import whole_quotient
-from tapeline.functions.times import utc_date
+from tapeline.functions.times import MINUTE, bucket_start, utc_date
 from tapeline.functions.trades import notional, side
-from tapeline.operators.candles import CANDLE_VALUES, merge_parts, trade_parts
+from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts, trade_parts
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.ordered import SLICE, Running, even_slices, with_running
+from tapeline.operators.ordered import SLICE, Running, daily_slices, even_slices, with_running
 from tapeline.schemas import TRADE_ORDER
+from tapeline.scratch import materialize
 
 
 def numbered_tape(trades: DataFrame) -> DataFrame:
@@ -83,14 +84,34 @@ def turnover_bars(trades: DataFrame, dollars: float = 100_000) -> DataFrame:
     )
 
 
+def _possible_troughs(trades: DataFrame) -> DataFrame:
+    """The trades of the minutes that could hold their symbol's deepest fall, with the `earlier_peak` of each.
+
+    A minute's low lies at least as deep as the earlier minutes' peak makes it, and at most as deep as it would
+    if the minute's own high came first. Nearly all minutes are ruled out by that, so their trades are not shuffled.
+    """
+    by_minute = trades.select("symbol", *TRADE_ORDER, "price", bucket_start("timestamp", MINUTE).alias("minute"))
+    ranges = by_minute.groupBy(*CANDLE_KEYS).agg(F.min("price").alias("low"), F.max("price").alias("high"))
+    peak = Running("max", "high").before()
+    minutes = with_running(materialize(ranges), ["symbol"], ["minute"], daily_slices("minute"), earlier_peak=peak)
+    at_least = F.zeroifnull(1 - F.col("low") / F.col("earlier_peak"))
+    at_most = 1 - F.col("low") / F.greatest("earlier_peak", "high")
+    possible = (
+        minutes.join(minutes.groupBy("symbol").agg(F.max(at_least).alias("certain_fall")), "symbol")
+        .where(at_most >= F.col("certain_fall"))
+        .select(*CANDLE_KEYS, "earlier_peak")
+    )
+    return materialize(join_lookup(by_minute, possible, CANDLE_KEYS))
+
+
 def max_drawdown(trades: DataFrame) -> DataFrame:
     """Each symbol's deepest fall below an earlier peak, the first on ties, and when the peak was regained.
 
     A symbol that never falls reports its first trade, with a drawdown of 0 and no recovery.
     """
-    peaks = with_running(
-        trades, ["symbol"], TRADE_ORDER, even_slices(trades, TRADE_ORDER), peak_price=Running("max", "price")
-    )
+    possible = _possible_troughs(trades)
+    peak = Running("max", F.greatest("price", "earlier_peak"))
+    peaks = with_running(possible, ["symbol"], TRADE_ORDER, even_slices(possible, TRADE_ORDER), peak_price=peak)
     candidate = F.struct(
         (-(1 - F.col("price") / F.col("peak_price"))).alias("negated_drawdown"),
         F.col("timestamp").alias("trough_time"),

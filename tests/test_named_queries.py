@@ -1,5 +1,7 @@
 """Every named query that SQL can state is compared with DuckDB, on sample data and on awkward data."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +10,7 @@ from tapeline.sources.archive import TABLES, table_path
 from tests.builders import awkward_messages, awkward_records, awkward_trades, to_arrow
 from tests.comparison import assert_same_table, cross_check_sql, run_duckdb
 
+QUERY_LIST = Path(__file__).parents[1] / "docs" / "queries.md"
 QUERIES = catalog()
 STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := cross_check_sql(query))}
 # Awkward text files have tests of their own.
@@ -51,6 +54,9 @@ def test_agrees_with_duckdb_on_awkward_data(spark, awkward_archive, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_archive, name):
+def test_gives_the_documented_columns_even_on_empty_tables(spark, empty_archive, name):
     summary_rows = {"cleaning_audit": 1, "storage_footprint": 1, "verify_store_roundtrip": 2, "profile_raw_log": 7}
-    assert len(QUERIES[name](spark, empty_archive).collect()) == summary_rows.get(name, 0)
+    result = QUERIES[name](spark, empty_archive)
+    assert len(result.collect()) == summary_rows.get(name, 0)
+    (entry,) = [line for line in QUERY_LIST.read_text().splitlines() if line.startswith(f"| `{name}` |")]
+    assert entry.endswith(f"| {', '.join(result.columns)} |")
