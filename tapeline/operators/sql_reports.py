@@ -1,10 +1,14 @@
 """Spark SQL on the trade table, and the standard reports written in it."""
 
 from collections.abc import Mapping
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+# Threads share a session's view and function names, so one must not replace them while another resolves them.
+_SESSION_NAMES = Lock()
+
 # The SQL twins of `functions.exact`: amounts count in whole units of 1e-8, products in units of 1e-16.
 _FUNCTIONS = {
     "to_units": """(amount DOUBLE) RETURNS DECIMAL(38, 0) RETURN
@@ -79,8 +83,9 @@ def run_sql(trades: DataFrame, statement: str, parameters: Mapping[str, Any] | N
     `to_units` and `mean_units`, and `amount_of` and `notional_of` to get back a number with up to six places.
     """
     spark = trades.sparkSession
-    for name, definition in _FUNCTIONS.items():
-        if name in statement.lower():
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
-    trades.createOrReplaceTempView("trades")
-    return spark.sql(statement, args=dict(parameters or {}))
+    with _SESSION_NAMES:
+        for name, definition in _FUNCTIONS.items():
+            if name in statement.lower():
+                spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
+        trades.createOrReplaceTempView("trades")
+        return spark.sql(statement, args=dict(parameters or {}))

@@ -1,5 +1,6 @@
 """Every named query that SQL can state is compared with DuckDB, on sample data and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,49 +15,52 @@ QUERY_LIST = Path(__file__).parents[1] / "docs" / "queries.md"
 QUERIES = catalog()
 STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := cross_check_sql(query))}
 # Awkward text files have tests of their own.
-NOT_ON_TEXT_FILES = [name for name, sql in STATEMENTS.items() if "_log_lines" not in sql]
+CROSS_CHECKS = [("sample", name) for name in STATEMENTS] + [
+    ("awkward", name) for name, sql in STATEMENTS.items() if "_log_lines" not in sql
+]
 
 
 @pytest.fixture(scope="module")
-def awkward_archive(tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("awkward"))
-    tables = {
+def archives(archive, tmp_path_factory) -> dict[str, str]:
+    def written(tables: dict[str, list]) -> str:
+        folder = str(tmp_path_factory.mktemp("archive"))
+        for name, rows in tables.items():
+            pq.write_table(to_arrow(rows, TABLES[name]), table_path(folder, name))
+        return folder
+
+    awkward = {
         "stored_trades": awkward_trades(),
         "raw_trades": awkward_records(),
         "feed_messages": awkward_messages(),
         "subscriptions": [("btcusdt", "BTCUSDT"), ("silent", "BTCUSDT"), ("", "OTHER")],
     }
-    for name, rows in tables.items():
-        pq.write_table(to_arrow(rows, TABLES[name]), table_path(folder, name))
-    return folder
+    return {"sample": archive, "awkward": written(awkward), "empty": written({name: [] for name in TABLES})}
 
 
 @pytest.fixture(scope="module")
-def empty_archive(tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("empty"))
-    for name, schema in TABLES.items():
-        pq.write_table(to_arrow([], schema), table_path(folder, name))
-    return folder
+def results(request, spark, archives):
+    """The future result of each selected case. Small queries mostly wait, so a few run at a time."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(data: str, name: str):
+        return QUERIES[name](spark, archives[data]).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_agrees_with_duckdb(spark, archive, name):
-    expected = run_duckdb(archive, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, archive), expected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", NOT_ON_TEXT_FILES)
-def test_agrees_with_duckdb_on_awkward_data(spark, awkward_archive, name):
-    expected = run_duckdb(awkward_archive, STATEMENTS[name])
+@pytest.mark.parametrize(("data", "name"), CROSS_CHECKS)
+def test_agrees_with_duckdb(results, archives, data, name):
+    expected = run_duckdb(archives[data], STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward_archive), expected)
+    assert_same_table(results[data, name].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_gives_the_documented_columns_even_on_empty_tables(spark, empty_archive, name):
+@pytest.mark.parametrize(("data", "name"), [("empty", name) for name in QUERIES])
+def test_gives_the_documented_columns_even_without_rows(results, data, name):
     summary_rows = {"cleaning_audit": 1, "storage_footprint": 1, "verify_store_roundtrip": 2, "profile_raw_log": 7}
-    result = QUERIES[name](spark, empty_archive)
-    assert len(result.collect()) == summary_rows.get(name, 0)
+    result = results[data, name].result()
+    assert result.num_rows == summary_rows.get(name, 0)
     (entry,) = [line for line in QUERY_LIST.read_text().splitlines() if line.startswith(f"| `{name}` |")]
-    assert entry.endswith(f"| {', '.join(result.columns)} |")
+    assert entry.endswith(f"| {', '.join(result.column_names)} |")
