@@ -118,7 +118,11 @@ def ema_macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9
 
 
 def relative_strength(candles: DataFrame, length: int = 14) -> DataFrame:
-    """Wilder's relative strength index, from 0 to 100. It is null until there are `length` changes to average."""
+    """Wilder's relative strength index, from 0 to 100.
+
+    It is null until there are `length` changes to average, and while the average gain and loss are both zero:
+    if the close has never moved, or has stood still for so many thousand candles that they underflow.
+    """
     if length < 2:
         raise ValueError(f"the length must be at least 2, not {length}")
     decay = (length - 1) / length
