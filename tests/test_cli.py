@@ -4,8 +4,17 @@ import pytest
 
 from tapeline.cli import main
 from tapeline.plans import catalog
-from tapeline.streaming.live_tables import read_live_candles
-from tests.builders import SMALL_LOG, SMALL_LOG_CANDLES, SMALL_LOG_TRADES, Raw, land, log_line, message_of, write_lines
+from tests.builders import (
+    SMALL_LOG,
+    SMALL_LOG_CANDLES,
+    SMALL_LOG_TRADES,
+    Raw,
+    Trade,
+    land,
+    log_line,
+    message_of,
+    write_lines,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -72,10 +81,22 @@ def test_saved_sketches_and_models_are_reused(run, tmp_path):
     assert main(["train", "side", str(store), str(model)]) == 1
 
 
-def test_stream_command(run, spark, tmp_path):
-    land(tmp_path / "inbox", SMALL_LOG)
-    run("stream", "candles", tmp_path / "inbox", tmp_path / "live", "--once")
-    assert_same_rows(read_live_candles(spark, str(tmp_path / "live")), SMALL_LOG_CANDLES)
+@pytest.mark.parametrize(
+    ("job", "rows", "shown"),
+    [
+        ("clean-to-store", list(map(message_of, SMALL_LOG)), "|BNBUSDT|23|6.0|3.0|true|"),
+        ("sessions", list(map(message_of, SMALL_LOG)), "|bnbusdt|2026-05-30 00:10:00.75|2026-05-30 00:10:00.75|3|"),
+        ("candles", SMALL_LOG, "|BTCUSDT|2026-05-30 00:00:00|100.0|105.0|99.0|99.0|5.0|4|"),
+        ("ticker", SMALL_LOG, "|BTCUSDT|102.0|2026-05-30 00:01:00|5|5|"),
+        ("price-jumps", SMALL_LOG, "|105.0|99.0|"),
+        ("late-trades", [Raw(1, "A", 1), Raw(2, "A", 2, timestamp=0)], "|2|A|2|1970-01-01 00:00:00|"),
+        ("side-balance", SMALL_LOG_TRADES[:1], "|BTCUSDT|2026-05-29 23:56:00|1|0|"),
+        ("followups", [Trade("BTCUSDT", 99, 1e4), *SMALL_LOG_TRADES], "|10000.0|3|2.5|0.5|"),
+    ],
+)
+def test_each_live_table_can_be_kept_and_shown(run, tmp_path, job, rows, shown):
+    land(tmp_path / "inbox", rows)
+    assert shown in run("stream", job, tmp_path / "inbox", tmp_path / "live", "--once")
 
 
 @pytest.mark.usefixtures("spark")

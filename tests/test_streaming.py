@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and crashes. The messages and the crashes are made up."""
 
+import os
 import threading
 import time
 from datetime import timedelta
@@ -237,3 +238,13 @@ def test_each_log_file_is_loaded_once(spark, tmp_path):
     assert_same_rows(trades, [raw[1:] for raw in SMALL_LOG])
     quarantined = spark.read.parquet(str(folder / "quarantine")).select("line")
     assert_same_rows(quarantined, [(lines[5][:20],), ('{"symbol":1}',)])
+
+
+def test_an_old_file_that_lands_late_is_still_loaded(spark, tmp_path):
+    log, folder = tmp_path / "log", str(tmp_path / "loaded")
+    for name, age in {"today.jsonl": timedelta(0), "restored.jsonl": timedelta(days=400)}.items():
+        write_lines(log / name, ["{}"])
+        os.utime(log / name, (time.time() - age.total_seconds(),) * 2)
+        drain(loader.load_log_files(spark, str(log), folder))
+    ledger = loader.read_ledger(spark, folder).select("file_name", "run_no")
+    assert_same_rows(ledger, [("today.jsonl", 1), ("restored.jsonl", 2)])
