@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("larger").agg(F.min("smaller")).toDF(node, "smallest")
+    # Taken from an aggregate, the key gets a shuffle of its own. Only then can Spark split the join for a hub.
+    return edges.groupBy("larger").agg(F.max("larger"), F.min("smaller")).drop("larger").toDF(node, "smallest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from tapeline.operators.ordered import Running, Slicer, with_running
 from tapeline.schemas import TRADE_ORDER
@@ -30,7 +30,7 @@ def join_lookup(
     lookup = materialize(lookup)
     row_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))
     for field in lookup.schema:
-        if field.dataType == StringType():
+        if field.dataType in (StringType(), BinaryType()):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     condition = on if isinstance(on, Column) else list(on)

@@ -59,6 +59,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the part files that a writer has just put into `folder`."""
+    for name in entry_names(spark, folder):
+        if name.startswith("part-") and name.endswith(old):
+            filesystem, source = _locate(spark, child(folder, name))
+            _, target = _locate(spark, child(folder, name.removesuffix(old) + new))
+            if not filesystem.rename(source, target):
+                raise OSError(f"could not rename {child(folder, name)}")
+
+
 def file_uri(spark: SparkSession, path: str) -> str:
     """`path` spelled as Spark spells it in `_metadata.file_path`."""
     filesystem, location = _locate(spark, path)
