@@ -4,14 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
 from tapeline.operators.ordered import Running, Slicer, with_running
 from tapeline.schemas import TRADE_ORDER
-from tapeline.scratch import materialize
-
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_FIELD = 16
+from tapeline.scratch import MAX_BROADCAST_BYTES, measured_lookup
 
 
 def join_lookup(
@@ -21,20 +17,13 @@ def join_lookup(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join a large table with a derived one of flat columns that is usually, but not surely, small.
+    """Join a large table with a derived one that is usually, but not surely, small.
 
     Spark cannot foresee the size of an aggregate and would start by shuffling all of `rows`. So `lookup` is
     computed and measured first. It is broadcast if it is within the limit; beyond it the join shuffles, and
     adaptive execution splits the hot keys of `rows`.
     """
-    lookup = materialize(lookup)
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))
-    for field in lookup.schema:
-        if field.dataType in (StringType(), BinaryType()):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    condition = on if isinstance(on, Column) else list(on)
-    return rows.join(lookup.hint("broadcast" if size <= max_broadcast_bytes else "merge"), condition, how)
+    return rows.join(measured_lookup(lookup, max_broadcast_bytes), on if isinstance(on, Column) else list(on), how)
 
 
 def join_as_of(

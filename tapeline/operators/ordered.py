@@ -15,16 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
-from tapeline.functions.columns import ColumnOrName, as_column, named
+from tapeline.functions.columns import ColumnOrName, as_column, named, whole_quotient
 from tapeline.functions.times import utc_date
+from tapeline.scratch import measured_lookup
 from tapeline.session import shuffle_partitions
 
 ROWS_PER_SLICE = 1_000_000
 MIN_ROWS_PER_SLICE = 20_000
 SLICES_PER_PARTITION = 8
 MIN_SLICES = 2**6
-MAX_SLICES = 2**17
 SAMPLES_PER_SLICE = 16
+HALVINGS_PER_LEVEL = 12
+NUMBER_SLICE_BITS = 18
 
 SLICE = "_slice"
 
@@ -38,12 +40,18 @@ def daily_slices(time: str) -> Slicer:
     return lambda rows: rows.withColumn(SLICE, utc_date(time))
 
 
+def number_slices(number: str) -> Slicer:
+    """Slices of consecutive values of a `number` that no two rows share. They need no look at the rows."""
+    return lambda rows: rows.withColumn(SLICE, F.shiftright(number, NUMBER_SLICE_BITS))
+
+
 def even_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: float = ROWS_PER_SLICE) -> Slicer:
-    """Slices of about equal size along `order`, however the rows crowd together.
+    """Slices of at most about `rows_per_slice` along `order`, however many rows there are and however they crowd.
 
-    The borders come from a sample whose size is bounded by `MAX_SLICES` times `SAMPLES_PER_SLICE`. They only
-    balance the load: no result depends on them. They become literals, so a retried task slices as before.
-    Counting and sampling scan the `order` columns right away, so `rows` should be cheap to read.
+    A row finds its slice by a binary search among borders that come from samples. They only balance the load: no
+    result depends on them. Those of the first `HALVINGS_PER_LEVEL` steps are literals; those of each further
+    level are a table that is joined. Either way they are fixed, so a retried task slices as before. Counting and
+    sampling scan the `order` columns right away, so `rows` should be cheap to read.
     """
     key = [
         (F.unix_micros(name) if rows.schema[name].dataType == TimestampType() else F.col(name)).alias(name)
@@ -51,28 +59,53 @@ def even_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: float = R
     ]
     row_count = rows.count()
     to_keep_busy = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), row_count / MIN_ROWS_PER_SLICE)
-    wanted = max(MIN_SLICES, to_keep_busy, row_count / rows_per_slice)
-    depth = math.ceil(math.log2(min(wanted, MAX_SLICES)))
-    keys = rows.select(key)
-    sample = keys.sample(min(1.0, 2**depth * SAMPLES_PER_SLICE / max(row_count, 1)), seed=0).dropna()
-    points = sorted(sample.collect())
-
-    def halving_borders(slices: int) -> Column:
-        middles = [points[(2 * number + 1) * len(points) // (2 * slices)].asDict() for number in range(slices)]
-        return F.from_json(F.lit(json.dumps(middles)), ArrayType(keys.schema))
-
-    halvings = [halving_borders(2**level) for level in range(depth)] if points else []
-
-    def assign(target: DataFrame) -> DataFrame:
-        # A binary search with one projection per step, which keeps it inside generated code.
-        number = F.col(SLICE)
-        target = target.withColumns({SLICE: F.lit(0), "_key": F.struct(key)})
-        for borders in halvings:
-            is_in_upper_half = F.col("_key") >= F.get(borders, number)
-            target = target.withColumn(SLICE, 2 * number + F.when(is_in_upper_half, 1).otherwise(0))
-        return target.drop("_key")
-
-    return assign
+    depth = math.ceil(math.log2(max(MIN_SLICES, to_keep_busy, row_count / rows_per_slice)))
+
+    def sample_for(halvings: int) -> DataFrame:
+        fraction = min(1.0, 2**halvings * SAMPLES_PER_SLICE / max(row_count, 1))
+        return rows.select(*order).sample(fraction, seed=halvings).dropna()
+
+    first_halvings = min(depth, HALVINGS_PER_LEVEL)
+    slicer = _first_level(sample_for(first_halvings), key, first_halvings)
+    for done in range(first_halvings, depth, HALVINGS_PER_LEVEL):
+        halvings = min(depth - done, HALVINGS_PER_LEVEL)
+        slicer = _next_level(slicer, sample_for(done + halvings), key, halvings)
+    return slicer
+
+
+def _first_level(sample: DataFrame, key: list[Column], halvings: int) -> Slicer:
+    keys = sample.select(key)
+    points = sorted(keys.collect())
+
+    def middles(slices: int) -> Column:
+        chosen = [points[(2 * number + 1) * len(points) // (2 * slices)].asDict() for number in range(slices)]
+        return F.from_json(F.lit(json.dumps(chosen)), ArrayType(keys.schema))
+
+    steps = [middles(2**step) for step in range(halvings)] if points else []
+    return lambda rows: _search(rows.withColumn(SLICE, F.lit(0)), key, steps)
+
+
+def _next_level(coarse: Slicer, sample: DataFrame, key: list[Column], halvings: int) -> Slicer:
+    def middles(slices: int) -> Column:
+        odd_numbers = F.sequence(F.lit(1).cast("long"), F.lit(2 * slices), F.lit(2))
+        return F.transform(
+            odd_numbers, lambda odd: F.get("points", whole_quotient(odd * F.size("points"), 2 * slices).cast("int"))
+        )
+
+    steps = {f"_borders_{step}": middles(2**step) for step in range(halvings)}
+    points = coarse(sample).groupBy(SLICE).agg(F.sort_array(F.collect_list(F.struct(key))).alias("points"))
+    borders = measured_lookup(points.select(SLICE, *named(steps)))
+    return lambda rows: _search(coarse(rows).join(borders, SLICE, "left"), key, list(map(F.col, steps))).drop(*steps)
+
+
+def _search(rows: DataFrame, key: list[Column], steps: list[Column]) -> DataFrame:
+    """Halve each slice once per step, with one projection each, which keeps the search inside generated code."""
+    number = F.col(SLICE)
+    rows = rows.withColumn("_key", F.struct(key))
+    for step, borders in enumerate(steps):
+        is_in_upper_half = F.col("_key") >= F.get(borders, number.bitwiseAND(2**step - 1))
+        rows = rows.withColumn(SLICE, 2 * number + F.when(is_in_upper_half, 1).otherwise(0))
+    return rows.drop("_key")
 
 
 @dataclass(frozen=True, eq=False)

@@ -3,13 +3,21 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tapeline.errors import UnsafeSetupError
 from tapeline.session import is_local
 from tapeline.sources.filesystem import TemporaryFolder, child
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_FIELD = 16
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,13 +26,34 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise UnsafeSetupError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeline-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a folder under `spark.checkpoint.dir` that does not exist yet and goes away with the application."""
-    return child(TemporaryFolder(spark, _shared_root(spark)).path, purpose)
+    """Name a folder under `spark.checkpoint.dir` that does not exist yet.
+
+    It goes away at the end of the enclosing `scratch_scope`, or else with the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _SCOPE.get([]).append(folder)
+    return child(folder.path, purpose)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch tables that this thread makes inside the `with` block when the block ends.
+
+    A long-lived application runs each job in one, and writes or collects the job's results inside it.
+    """
+    folders: list[TemporaryFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 @contextmanager
@@ -48,6 +77,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def measured_lookup(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize one side of a join, and mark it for broadcasting only if it measures within the limit."""
+    table = materialize(rows)
+    size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
+    return table.hint("broadcast" if size <= max_broadcast_bytes else "merge")
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(data_type, StringType | BinaryType):
+        return size + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        with_items = F.aggregate(value, size, lambda total, item: total + _bytes(item, data_type.elementType))
+        return F.coalesce(with_items, size)
+    return size
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of a `with` block. Lost blocks are recomputed from the lineage."""

@@ -1,5 +1,6 @@
 """Paths and marker files through Hadoop's file system layer, so that local and cluster storage behave alike."""
 
+import time
 import uuid
 from contextlib import closing
 
@@ -9,7 +10,8 @@ from tapeline.errors import MissingInputError, UnsafeSetupError
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Named in one piece, the class costs one call to the JVM instead of one for each package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -59,14 +61,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free, on the same file system."""
+    filesystem, source = _locate(spark, path)
+    if not filesystem.rename(source, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def touch_files(spark: SparkSession, folder: str) -> None:
+    """Give all files below `folder` one and the same date, the present."""
+    filesystem, location = _locate(spark, folder)
+    files, now = filesystem.listFiles(location, True), time.time_ns() // 10**6
+    while files.hasNext():
+        filesystem.setTimes(files.next().getPath(), now, -1)
+
+
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the part files that a writer has just put into `folder`."""
     for name in entry_names(spark, folder):
         if name.startswith("part-") and name.endswith(old):
-            filesystem, source = _locate(spark, child(folder, name))
-            _, target = _locate(spark, child(folder, name.removesuffix(old) + new))
-            if not filesystem.rename(source, target):
-                raise OSError(f"could not rename {child(folder, name)}")
+            rename(spark, child(folder, name), child(folder, name.removesuffix(old) + new))
 
 
 def file_uri(spark: SparkSession, path: str) -> str:
@@ -89,16 +103,28 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise UnsafeSetupError(f"output {output} overlaps input {source}")
 
 
-class TemporaryFolder:
+class OwnFolder:
+    """A folder that does not exist yet and that this run is about to create. Only such a folder can be discarded."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._created = _locate(spark, path)
+        if self._filesystem.exists(self._created):
+            raise UnsafeSetupError(f"{path} exists already")
+
+    def discard(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._filesystem.delete(self._created, True)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder with a random name in `parent`. It goes away when discarded, or else when the application exits."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = child(parent, f"tapeline-{uuid.uuid4().hex}")
-        self._filesystem, self._created = _locate(spark, self.path)
+        super().__init__(spark, child(parent, f"tapeline-{uuid.uuid4().hex}"))
         self._filesystem.mkdirs(self._created)
         self._filesystem.deleteOnExit(self._created)
 
     def discard(self) -> None:
-        """Remove the folder that this object created, with all that is in it."""
-        self._filesystem.delete(self._created, True)
+        super().discard()
         self._filesystem.cancelDeleteOnExit(self._created)

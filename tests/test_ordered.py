@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import pytest
 
+from tapeline.operators import ordered
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.ordered import SLICE, Running, even_slices, with_running
 from tapeline.operators.quantiles import exact_quantiles
@@ -17,7 +18,9 @@ from tests.comparison import assert_same_rows
 from tests.plans import physical_plan
 
 
-def test_slices_follow_the_order_and_split_a_crowded_millisecond(spark):
+@pytest.mark.parametrize("halvings_per_level", [12, 2])
+def test_slices_follow_the_order_and_split_a_crowded_millisecond(spark, monkeypatch, halvings_per_level):
+    monkeypatch.setattr(ordered, "HALVINGS_PER_LEVEL", halvings_per_level)
     trades = frame(spark, awkward_trades())
     slices = trades.transform(even_slices(trades, TRADE_ORDER)).orderBy(*TRADE_ORDER).toArrow()[SLICE].to_pylist()
     assert slices == sorted(slices)
