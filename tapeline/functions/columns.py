@@ -18,6 +18,11 @@ def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def sql_columns(*aliased: str, **expressions: str) -> list[Column]:
+    """Columns from SQL text, which either has an alias or gets its keyword as one."""
+    return [*map(F.expr, aliased), *(F.expr(f"{text} AS `{name}`") for name, text in expressions.items())]
+
+
 def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division towards zero, with no detour through doubles."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

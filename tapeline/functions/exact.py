@@ -1,81 +1,108 @@
-"""Exact sums of prices and quantities.
+"""Sums of prices and quantities that do not depend on the order of their terms, for all finite doubles.
 
-A sum of doubles depends on the order of its terms, and so on the file layout. Exchanges quote at most eight
-decimals, so reports that round or compare their sums count whole *units* of 1e-8 instead. A product of two
-such amounts has sixteen decimals.
+Exchanges quote at most eight decimals, so an amount is taken as a decimal with eight places. It is split into
+*digits*, a whole number that fits a long, and an *exponent* of ten, which is -8 for everything below ten billion.
+Digits are summed exactly, apart for each exponent. A second, small aggregation then adds these subtotals to a
+*total*, again of digits and an exponent. A total keeps sixteen decimals or 32 significant digits, whichever is less
+fine. That is twice what the double holds that it ends up as.
 
-Units hold amounts and sums below `LIMIT`. Cleaning lets any finite price through, and one absurd trade should
-not stop a report, so the `rounded_` aggregates fall back to plain doubles for a group that goes beyond it.
+The functions return SQL text, so that reports in SQL and on DataFrames share one definition.
 """
 
-from decimal import Decimal
+from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+AMOUNT_SCALE = 8
+SIGNIFICANT_DIGITS = 32
 
-from tapeline.functions.columns import ColumnOrName, as_column
-from tapeline.functions.trades import notional
+_HALF_DIGITS = 9
+_FINEST_EXPONENT = -2 * AMOUNT_SCALE
 
-AMOUNT_SCALE = 8
-NOTIONAL_SCALE = 16
-UNITS_TYPE = "decimal(38,0)"
-LIMIT = 1e20
+
+def split(*amounts: str) -> list[str]:
+    """The columns `<amount>_digits` and `<amount>_exponent`. Further decimals than eight are rounded half up."""
+    columns = []
+    for name in amounts:
+        # Casting a double to a decimal goes through text; plain arithmetic is exact for amounts of 15 digits.
+        columns.append(f"""CASE
+            WHEN abs({name}) < 1e7 AND rint({name} * 1e8) / 1e8 = {name} THEN bigint(rint({name} * 1e8))
+            WHEN abs({name}) < 1e10 THEN bigint(CAST({name} AS DECIMAL(19, 8)) * {10**8})
+            ELSE bigint(CAST(substring_index(string({name}), 'E', 1) AS DECIMAL(18, 17)) * {10**17})
+        END AS {name}_digits""")
+        exponent = f"int(substring_index(string({name}), 'E', -1)) - 17"
+        columns.append(f"IF(abs({name}) < 1e10, {-AMOUNT_SCALE}, {exponent}) AS {name}_exponent")
+    return columns
+
+
+def summable(amount: str) -> str:
+    """The digits of a split amount, in a type whose sum cannot overflow. Sum them grouped by its exponent."""
+    return f"CAST({amount}_digits AS DECIMAL(28, 0))"
+
+
+def notional_subtotals() -> list[str]:
+    """Three aggregates, grouped by both exponents, that hold the sum of price times quantity nine digits apart."""
+    (price_high, price_low), (quantity_high, quantity_low) = (
+        (f"({name}_digits div {10**_HALF_DIGITS})", f"({name}_digits % {10**_HALF_DIGITS})")
+        for name in ("price", "quantity")
+    )
+    products = (
+        f"{price_low} * {quantity_low}",
+        f"{price_low} * {quantity_high} + {price_high} * {quantity_low}",
+        f"{price_high} * {quantity_high}",
+    )
+    return [f"sum(CAST({product} AS DECIMAL(28, 0))) AS product_{place}" for place, product in enumerate(products)]
 
 
-def units(amount: ColumnOrName) -> Column:
-    """A price or quantity in whole units, rounded half up if it has more than eight decimals."""
-    amount = as_column(amount)
-    scaled = F.rint(amount * 1e8)
-    # Casting a double to a decimal goes through text; plain arithmetic is exact for amounts of 15 digits.
-    is_plain = (F.abs(scaled) < 1e15) & (scaled / 1e8 == amount)
-    through_text = (amount.cast("decimal(28,8)") * 10**AMOUNT_SCALE).cast(UNITS_TYPE)
-    return F.when(is_plain, scaled.cast("long").cast(UNITS_TYPE)).otherwise(through_text)
+def total(subtotal: str, amount: str) -> str:
+    """An aggregate: the total of a group's subtotals of the digits of `amount`."""
+    return _total_of(f"collect_list({_number(subtotal, f'{amount}_exponent')})")
 
 
-def notional_units() -> Column:
-    """A trade's price times quantity, at `NOTIONAL_SCALE`."""
-    return units("price") * units("quantity")
+def notional_total() -> str:
+    """An aggregate: the total of a group's `notional_subtotals`."""
+    exponent = "price_exponent + quantity_exponent"
+    terms = [_number(f"product_{place}", f"{exponent} + {_HALF_DIGITS * place}") for place in range(3)]
+    return _total_of(f"flatten(collect_list(array({', '.join(terms)})))")
 
 
-def to_double(total: ColumnOrName, scale: int = AMOUNT_SCALE) -> Column:
-    """Units as an ordinary number."""
-    return as_column(total).cast("double") / 10.0**scale
+def row_total(subtotals: Iterable[tuple[str, int]]) -> str:
+    """The total of subtotals that one row holds, each given with its exponent."""
+    return _total_of(f"array({', '.join(_number(digits, exponent) for digits, exponent in subtotals)})")
 
 
-def _units_if_any(amount: ColumnOrName) -> Column:
-    return F.when(as_column(amount) < LIMIT, units(amount))
+def mean(a_total: str, count: str) -> str:
+    """A total over a count, cut off after its last digit. Unlike a rounded quotient, it crosses no rounding border."""
+    quotient = f"CAST(({a_total}.digits - {a_total}.digits % {count}) / {count} AS DECIMAL(38, 0))"
+    return _number(quotient, f"{a_total}.exponent")
 
 
-def _rounded(total: Column, places: int, scale: int = AMOUNT_SCALE) -> Column:
-    if places > 6:
-        raise ValueError("a decimal product of this size keeps only six places")
-    return (F.round(total, places - scale) * F.lit(Decimal(1).scaleb(-scale))).cast("double")
+def to_double(a_total: str) -> str:
+    """The double nearest to a total."""
+    return f"double({_spelled(a_total)})"
 
 
-def rounded_amount(amount: Column, places: int) -> Column:
-    """A single positive amount, rounded half up."""
-    return F.when(amount < LIMIT, _rounded(units(amount), places)).otherwise(amount)
+def rounded(a_total: str, places: int) -> str:
+    """A total rounded once, half up, as a double. One too large for a decimal has no such places to round."""
+    return f"coalesce(double(TRY_CAST({_spelled(a_total)} AS DECIMAL(38, {places}))), {to_double(a_total)})"
 
 
-def rounded_sum(amount: ColumnOrName, places: int) -> Column:
-    """The sum of a group's positive amounts, rounded once, half up."""
-    total = _rounded(F.try_sum(_units_if_any(amount)), places)
-    return F.when(F.sum(amount) < LIMIT, total).otherwise(F.sum(amount))
+def rounded_amount(amount: str, places: int) -> str:
+    """The same for a single price or quantity."""
+    return f"coalesce(double(round(TRY_CAST({amount} AS DECIMAL(37, {AMOUNT_SCALE})), {places})), {amount})"
 
 
-def rounded_mean(amount: ColumnOrName, places: int) -> Column:
-    """The mean of a group's positive amounts, rounded once, half up."""
-    mean = _rounded(mean_units(F.try_sum(_units_if_any(amount)), F.count("*")), places)
-    return F.when(F.sum(amount) < LIMIT, mean).otherwise(F.sum(amount) / F.count("*"))
+def _number(digits: str, exponent: str | int) -> str:
+    return f"named_struct('digits', {digits}, 'exponent', {exponent})"
 
 
-def rounded_turnover(places: int) -> Column:
-    """The summed price times quantity of a group's trades, rounded once, half up."""
-    products = F.try_multiply(_units_if_any("price"), _units_if_any("quantity"))
-    fits = F.greatest(F.sum("price"), F.sum("quantity"), F.sum(notional())) < LIMIT
-    return F.when(fits, _rounded(F.try_sum(products), places, NOTIONAL_SCALE)).otherwise(F.sum(notional()))
+def _spelled(number: str, unit: str = "0") -> str:
+    return f"concat(string({number}.digits), 'E', string({number}.exponent - {unit}))"
 
 
-def mean_units(total: Column, count: Column) -> Column:
-    """A mean without its fraction of a unit. Unlike a rounded quotient, it cannot cross a rounding boundary."""
-    return ((total - total % count) / count).cast(UNITS_TYPE)
+def _total_of(terms: str) -> str:
+    magnitude = "array_max(transform(terms, term -> length(string(abs(term.digits))) + term.exponent))"
+    digits = f"""aggregate(terms, CAST(0 AS DECIMAL(38, 0)),
+                           (so_far, term) -> so_far + CAST({_spelled("term", "unit")} AS DECIMAL(38, 0)))"""
+    # Transforming an array of one element gives that element a name.
+    return f"""transform(array(filter({terms}, term -> term.digits != 0)), terms ->
+        transform(array(greatest({_FINEST_EXPONENT}, {magnitude} - {SIGNIFICANT_DIGITS})), unit ->
+            {_number(digits, "unit")})[0])[0]"""

@@ -1,8 +1,9 @@
 """Expressions over the columns of a clean trade."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions import exact
 from tapeline.functions.columns import ColumnOrName, as_column
 
 
@@ -31,6 +32,18 @@ def sold(amount: ColumnOrName) -> Column:
     return F.when(F.col("is_buyer_maker"), as_column(amount)).otherwise(0)
 
 
+def with_side_digits(trades: DataFrame) -> DataFrame:
+    """Add the digits of the `bought` and the `sold` quantity, which sum exactly per `quantity_exponent`."""
+    digits = F.expr(exact.summable("quantity"))
+    sides = {"bought": bought(digits), "sold": sold(digits)}
+    return trades.selectExpr("*", *exact.split("quantity")).withColumns(sides)
+
+
+def largest_first(total: str) -> list[Column]:
+    """The descending order of an exact total."""
+    return [F.expr(exact.to_double(total)).desc(), F.desc(f"{total}.exponent"), F.desc(f"{total}.digits")]
+
+
 def dollar_label(amount: ColumnOrName) -> Column:
     """Whole dollars with commas between thousands; halves go to the even dollar."""
     return F.concat(F.lit("$"), F.format_number(amount, 0))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions import exact
-from tapeline.functions.trades import bought, sold
-from tapeline.operators.candles import minute_candles, minute_returns
+from tapeline.functions.columns import sql_columns
+from tapeline.functions.trades import with_side_digits
+from tapeline.operators.candles import CANDLE_KEYS, merge_parts, minute_parts, minute_returns
 
 
 def price_impact(trades: DataFrame, min_minutes: int = 10) -> DataFrame:
@@ -14,12 +15,12 @@ def price_impact(trades: DataFrame, min_minutes: int = 10) -> DataFrame:
     The imbalance is bought minus sold quantity, over both. If it never varies there is no line; if the return
     never varies there is no `r_squared`.
     """
-    amounts = trades.withColumn("units", exact.units("quantity"))
-    candles = minute_candles(amounts, bought=bought("units"), sold=sold("units"))
-    delta, total = F.col("bought") - F.col("sold"), F.col("bought") + F.col("sold")
-    points = minute_returns(candles).select(
+    sides = {name: F.col(name) for name in ("bought", "sold")}
+    parts = minute_parts(with_side_digits(trades), ["quantity_exponent"], **sides)
+    totals = sql_columns(delta=exact.total("bought - sold", "quantity"), gross=exact.total("bought + sold", "quantity"))
+    points = minute_returns(merge_parts(parts, CANDLE_KEYS, (), *totals)).select(
         "symbol",
-        F.try_divide(delta.cast("double"), total.cast("double")).alias("x"),
+        F.try_divide(*(F.expr(exact.to_double(name)) for name in ("delta", "gross"))).alias("x"),
         (10_000 * F.col("log_return")).alias("y"),
     )
     x_varies, y_varies = F.min("x") < F.max("x"), F.min("y") < F.max("y")

@@ -38,8 +38,8 @@ def trade_parts(trades: DataFrame) -> DataFrame:
     )
 
 
-def bucket_parts(trades: DataFrame, width: timedelta = MINUTE, **sums: Column) -> DataFrame:
-    """Reduce trades with unique ids to parts per `symbol` and `bucket_start`, with optional further `sums`.
+def bucket_parts(trades: DataFrame, width: timedelta = MINUTE, by: Sequence[str] = (), **sums: Column) -> DataFrame:
+    """Reduce trades with unique ids to parts per `symbol`, `bucket_start` and `by`, with optional further `sums`.
 
     Ordering by a struct would make Spark sort all trades. Instead, the time within the bucket and the low
     bits of the id share one long, which a hash aggregate can compare. The high bits of the id join the
@@ -62,7 +62,7 @@ def bucket_parts(trades: DataFrame, width: timedelta = MINUTE, **sums: Column) -
                 "_place": place,
             }
         )
-        .groupBy("symbol", "bucket_start", "_id_band")
+        .groupBy("symbol", "bucket_start", "_id_band", *by)
         .agg(
             trade_at(F.min("_place"), F.min_by("price", "_place")).alias("first"),
             trade_at(F.max("_place"), F.max_by("price", "_place")).alias("last"),
@@ -76,13 +76,13 @@ def bucket_parts(trades: DataFrame, width: timedelta = MINUTE, **sums: Column) -
     )
 
 
-def minute_parts(trades: DataFrame, **sums: Column) -> DataFrame:
+def minute_parts(trades: DataFrame, by: Sequence[str] = (), **sums: Column) -> DataFrame:
     """`bucket_parts` of one minute, keyed by `symbol` and `minute`."""
-    return bucket_parts(trades, MINUTE, **sums).withColumnRenamed("bucket_start", "minute")
+    return bucket_parts(trades, MINUTE, by, **sums).withColumnRenamed("bucket_start", "minute")
 
 
-def merge_parts(parts: DataFrame, keys: Sequence[ColumnOrName], sums: Sequence[str] = ()) -> DataFrame:
-    """Merge parts into one candle per key. The candles have `open` and `close`, and are parts again."""
+def merge_parts(parts: DataFrame, keys: Sequence[ColumnOrName], sums: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Merge parts into one candle per key, with `open`, `close` and any `more` aggregates. It is a part again."""
     return (
         parts.groupBy(*keys)
         .agg(
@@ -91,6 +91,7 @@ def merge_parts(parts: DataFrame, keys: Sequence[ColumnOrName], sums: Sequence[s
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             *[F.sum(name).alias(name) for name in ("volume", "trades", *sums)],
+            *more,
         )
         .withColumns({"open": F.col("first.price"), "close": F.col("last.price")})
     )
@@ -155,10 +156,13 @@ def fill_gaps(candles: DataFrame) -> DataFrame:
     enters the grid with its first candle. Added candles are marked as `filled`.
     """
     candles = materialize(candles).withColumn("day", utc_date("minute"))
-    grid = candles.groupBy("day").agg(F.collect_set("minute").alias("minutes"))
+    # Going by numbers leaves out the empty days between stray dates. This window sees one row per traded day.
+    day_no = F.row_number().over(Window.orderBy("day"))
+    days = materialize(candles.select("day").distinct().withColumn("day_no", day_no))
+    grid = candles.groupBy("day").agg(F.collect_set("minute").alias("minutes")).join(days, "day")
     slots = (
-        _opening_closes(candles)
-        .join(grid, "day")
+        _opening_closes(candles, days)
+        .join(grid, "day_no")
         # These few rows grow up to 1440-fold, which adaptive execution cannot know when it merges partitions.
         .repartition(shuffle_partitions(candles.sparkSession), "symbol", "day")
         .select("symbol", "day", "opening_close", F.explode("minutes").alias("minute"))
@@ -177,22 +181,22 @@ def fill_gaps(candles: DataFrame) -> DataFrame:
     )
 
 
-def _opening_closes(candles: DataFrame) -> DataFrame:
-    """For each symbol and each day from its first to the table's last, its latest close before that day."""
-    by_day = Window.partitionBy("symbol").orderBy("day")
-    last_day = candles.agg(F.max("day")).scalar()
+def _opening_closes(candles: DataFrame, days: DataFrame) -> DataFrame:
+    """For each symbol and each numbered day from its first to the table's last, its latest close before that day."""
+    by_day = Window.partitionBy("symbol").orderBy("day_no")
     traded_days = (
         candles.groupBy("symbol", "day")
         .agg(F.max_by("close", "minute").alias("close"))
+        .join(days, "day")
         .select(
             "symbol",
             "close",
-            F.col("day").alias("traded_day"),
+            F.col("day_no").alias("traded_day"),
             F.lag("close").over(by_day).alias("previous_close"),
-            F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day).alias("quiet_until"),
+            F.coalesce(F.lead("day_no").over(by_day) - 1, days.agg(F.max("day_no")).scalar()).alias("quiet_until"),
         )
     )
-    opening_close = F.when(F.col("day") > F.col("traded_day"), F.col("close")).otherwise(F.col("previous_close"))
-    return traded_days.withColumn("day", F.explode(F.sequence("traded_day", "quiet_until"))).select(
-        "symbol", "day", opening_close.alias("opening_close")
+    opening_close = F.when(F.col("day_no") > F.col("traded_day"), F.col("close")).otherwise(F.col("previous_close"))
+    return traded_days.withColumn("day_no", F.explode(F.sequence("traded_day", "quiet_until"))).select(
+        "symbol", "day_no", opening_close.alias("opening_close")
     )

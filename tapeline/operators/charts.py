@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions import exact
-from tapeline.functions.columns import whole_quotient
+from tapeline.functions.columns import sql_columns, whole_quotient
 from tapeline.functions.times import utc_date
-from tapeline.functions.trades import bought, dollar_label, sold
+from tapeline.functions.trades import dollar_label, largest_first, with_side_digits
 from tapeline.operators.joins import join_lookup
+from tapeline.operators.reports import symbol_totals
 
 PRICE_BINS = 30
 
@@ -45,18 +46,22 @@ def price_histogram(trades: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
 def volume_profile(trades: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
     """Bought and sold quantity per symbol, day and price bin. The busiest bin, the lowest on ties, is the peak."""
     keys = ["symbol", "trade_date"]
-    busiest_first = Window.partitionBy(*keys).orderBy((F.col("bought") + F.col("sold")).desc(), "bin")
+    totals = {name: exact.total(name, "quantity") for name in ("bought", "sold")}
+    totals["traded"] = exact.total("bought + sold", "quantity")
+    busiest_first = Window.partitionBy(*keys).orderBy(*largest_first("traded"), "bin")
     return (
         _with_price_bin(trades.withColumn("trade_date", utc_date("timestamp")), keys, bins)
-        .withColumn("units", exact.units("quantity"))
+        .transform(with_side_digits)
+        .groupBy(*keys, "bin", "lo", "hi", "quantity_exponent")
+        .agg(F.sum("bought").alias("bought"), F.sum("sold").alias("sold"))
+        .repartition(*keys)
         .groupBy(*keys, "bin", "lo", "hi")
-        .agg(F.sum(bought("units")).alias("bought"), F.sum(sold("units")).alias("sold"))
+        .agg(*sql_columns(**totals))
         .select(
             *keys,
             "bin",
             _bin_edge(F.col("bin"), bins).alias("bin_lo"),
-            exact.to_double("bought").alias("buy_qty"),
-            exact.to_double("sold").alias("sell_qty"),
+            *sql_columns(buy_qty=exact.to_double("bought"), sell_qty=exact.to_double("sold")),
             (F.row_number().over(busiest_first) == 1).alias("is_peak"),
         )
     )
@@ -65,13 +70,10 @@ def volume_profile(trades: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
 def turnover_shares(trades: DataFrame) -> DataFrame:
     """Each symbol's turnover with a dollar label, and its share of the trade count; largest turnover first."""
     all_trades = trades.agg(F.count("*")).scalar()
+    figures = sql_columns(volume_usd=exact.rounded("notional_total", 2), total_qty=exact.rounded("quantity_total", 4))
     return (
-        trades.groupBy("symbol")
-        .agg(
-            F.count("*").alias("trade_count"),
-            exact.rounded_turnover(2).alias("volume_usd"),
-            exact.rounded_sum("quantity", 4).alias("total_qty"),
-        )
+        symbol_totals(trades)
+        .select("symbol", "trade_count", *figures)
         .withColumn("volume_label", dollar_label("volume_usd"))
         .withColumn("trade_share", F.col("trade_count") / all_trades)
         .orderBy(F.desc("volume_usd"), "symbol")

@@ -1,11 +1,12 @@
 """Summaries of the market by minute, hour and day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions import exact
+from tapeline.functions.columns import sql_columns
 from tapeline.functions.times import DAY, HOUR, MINUTE, bucket_start, utc_date
-from tapeline.functions.trades import bought, notional, side, sold
+from tapeline.functions.trades import bought, largest_first, notional, side, with_side_digits
 from tapeline.operators.candles import bucket_parts, merge_parts
 from tapeline.operators.ordered import Running, daily_slices, with_running
 from tapeline.operators.spans import with_step_before
@@ -36,12 +37,16 @@ def turnover_leaders(trades: DataFrame) -> DataFrame:
     """Rank each hour's symbols by turnover, with their shares of the hour and their rank an hour before."""
     whole_hour = Window.partitionBy("hour")
     ranked = (
-        trades.groupBy(bucket_start("timestamp", HOUR).alias("hour"), "symbol")
-        .agg(F.sum(exact.notional_units()).alias("units"), F.count("*").alias("trades"))
-        .withColumn("turnover", exact.to_double("units", exact.NOTIONAL_SCALE))
+        trades.selectExpr("*", *exact.split("price", "quantity"))
+        .groupBy(bucket_start("timestamp", HOUR).alias("hour"), "symbol", "price_exponent", "quantity_exponent")
+        .agg(*sql_columns(*exact.notional_subtotals(), trades="count(*)"))
+        .repartition("hour")
+        .groupBy("hour", "symbol")
+        .agg(*sql_columns(total=exact.notional_total(), trades="sum(trades)"))
+        .withColumn("turnover", F.expr(exact.to_double("total")))
         .withColumns(
             {
-                "turnover_rank": F.row_number().over(whole_hour.orderBy(F.desc("units"), "symbol")),
+                "turnover_rank": F.row_number().over(whole_hour.orderBy(*largest_first("total"), "symbol")),
                 "turnover_share": F.try_divide("turnover", F.sum("turnover").over(whole_hour)),
                 "trade_share": F.col("trades") / F.sum("trades").over(whole_hour),
             }
@@ -69,20 +74,33 @@ def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
 
 def order_flow(trades: DataFrame) -> DataFrame:
     """Bought against sold quantity per symbol and minute, with the running total of their difference."""
-    minutes = (
-        trades.withColumn("units", exact.units("quantity"))
-        .groupBy("symbol", bucket_start("timestamp", MINUTE).alias("minute"))
-        .agg(F.sum(bought("units")).alias("bought"), F.sum(sold("units")).alias("sold"))
-    )
-    delta, total = F.col("bought") - F.col("sold"), F.col("bought") + F.col("sold")
-    return with_running(minutes, ["symbol"], ["minute"], daily_slices("minute"), so_far=Running("sum", delta)).select(
-        "symbol",
-        "minute",
-        exact.to_double("bought").alias("buy_qty"),
-        exact.to_double("sold").alias("sell_qty"),
-        exact.to_double(delta).alias("delta"),
-        F.try_divide(delta.cast("double"), total.cast("double")).alias("imbalance"),
-        exact.to_double("so_far").alias("cumulative_delta"),
+    amounts = with_side_digits(trades)
+    # Each exponent that occurs gets its own sums. Doubles have some 300, and ordinary quantities all share one.
+    exponents = sorted(row[0] for row in amounts.select("quantity_exponent").distinct().collect()) or [0]
+    places = range(len(exponents))
+    sums = {
+        f"{name}_{place}": f"sum(IF(quantity_exponent = {exponents[place]}, {name}, 0))"
+        for name in ("bought", "sold")
+        for place in places
+    }
+    minutes = amounts.groupBy("symbol", bucket_start("timestamp", MINUTE).alias("minute")).agg(*sql_columns(**sums))
+    so_far = {f"so_far_{place}": Running("sum", F.expr(f"bought_{place} - sold_{place}")) for place in places}
+
+    def total(subtotal: str) -> Column:
+        return F.expr(exact.row_total((subtotal.format(place), exponents[place]) for place in places))
+
+    subtotals = {
+        "buy_qty": "bought_{0}",
+        "sell_qty": "sold_{0}",
+        "delta": "bought_{0} - sold_{0}",
+        "cumulative_delta": "so_far_{0}",
+    }
+    return (
+        with_running(minutes, ["symbol"], ["minute"], daily_slices("minute"), **so_far)
+        .withColumns({name: total(subtotal) for name, subtotal in subtotals.items()})
+        .withColumns({name: F.expr(exact.to_double(name)) for name in subtotals})
+        .withColumn("imbalance", F.try_divide("delta", F.col("buy_qty") + F.col("sell_qty")))
+        .select("symbol", "minute", "buy_qty", "sell_qty", "delta", "imbalance", "cumulative_delta")
     )
 
 

@@ -4,10 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions import exact
+from tapeline.functions.columns import sql_columns
 from tapeline.functions.times import MINUTE, bucket_start
 from tapeline.functions.trades import is_positive, side
-from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts, trade_parts
-from tapeline.schemas import TRADE_ORDER
+from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts, minute_parts, trade_parts
+
+_AMOUNTS = ("price", "quantity")
+_EXPONENTS = ("price_exponent", "quantity_exponent")
+_SUBTOTALS = {
+    "trades": "count(*)",
+    "prices": f"sum({exact.summable('price')})",
+    "quantities": f"sum({exact.summable('quantity')})",
+}
+_TOTALS = {
+    "trade_count": "sum(trades)",
+    "price_total": exact.total("prices", "price"),
+    "quantity_total": exact.total("quantities", "quantity"),
+}
+_MEAN_PRICE = exact.rounded(exact.mean("price_total", "trade_count"), 4)
+_TOTAL_QUANTITY = exact.rounded("quantity_total", 6)
 
 
 def symbol_counts(trades: DataFrame) -> DataFrame:
@@ -15,50 +30,54 @@ def symbol_counts(trades: DataFrame) -> DataFrame:
     return trades.groupBy("symbol").agg(F.count("*").alias("trade_count")).orderBy("symbol")
 
 
-def turnover(trades: DataFrame) -> DataFrame:
-    """Trade count, prices, quantity and dollar turnover per symbol, the largest turnover first."""
+def symbol_totals(trades: DataFrame) -> DataFrame:
+    """Per symbol, the `trade_count`, the `low` and `high`, and the exact totals of prices, quantities and notionals."""
     return (
-        trades.where(is_positive())
+        trades.selectExpr("*", *exact.split(*_AMOUNTS))
+        .groupBy("symbol", *_EXPONENTS)
+        .agg(*sql_columns(*exact.notional_subtotals(), low="min(price)", high="max(price)", **_SUBTOTALS))
         .groupBy("symbol")
-        .agg(
-            F.count("*").alias("trade_count"),
-            exact.rounded_mean("price", 4).alias("avg_price"),
-            exact.rounded_amount(F.min("price"), 4).alias("min_price"),
-            exact.rounded_amount(F.max("price"), 4).alias("max_price"),
-            exact.rounded_sum("quantity", 6).alias("total_qty"),
-            exact.rounded_turnover(2).alias("volume_usd"),
-        )
-        .orderBy(F.desc("volume_usd"), "symbol")
+        .agg(*sql_columns(low="min(low)", high="max(high)", notional_total=exact.notional_total(), **_TOTALS))
+    )
+
+
+def turnover(trades: DataFrame) -> DataFrame:
+    """Trade count, prices, quantity and dollar turnover per symbol, the largest turnover first."""
+    figures = sql_columns(
+        avg_price=_MEAN_PRICE,
+        min_price=exact.rounded_amount("low", 4),
+        max_price=exact.rounded_amount("high", 4),
+        total_qty=_TOTAL_QUANTITY,
+        volume_usd=exact.rounded("notional_total", 2),
     )
+    totals = symbol_totals(trades.where(is_positive()))
+    return totals.select("symbol", "trade_count", *figures).orderBy(F.desc("volume_usd"), "symbol")
 
 
 def side_balance(trades: DataFrame) -> DataFrame:
     """Trade count, quantity and mean price of buys and of sells per symbol. An empty side has no row."""
+    keys = ("symbol", "side")
     return (
-        trades.groupBy("symbol", side().alias("side"))
-        .agg(
-            F.count("*").alias("trade_count"),
-            exact.rounded_sum("quantity", 6).alias("total_qty"),
-            exact.rounded_mean("price", 4).alias("avg_price"),
-        )
-        .orderBy("symbol", "side")
+        trades.selectExpr("*", *exact.split(*_AMOUNTS))
+        .groupBy("symbol", side().alias("side"), *_EXPONENTS)
+        .agg(*sql_columns(**_SUBTOTALS))
+        # Ranges of the keys serve both the second aggregation and the final order.
+        .repartitionByRange(*keys)
+        .groupBy(*keys)
+        .agg(*sql_columns(**_TOTALS))
+        .select(*keys, "trade_count", *sql_columns(total_qty=_TOTAL_QUANTITY, avg_price=_MEAN_PRICE))
+        .orderBy(*keys)
     )
 
 
 def symbol_candles(trades: DataFrame, symbol: str) -> DataFrame:
     """The one-minute candles of exactly one symbol, in time order and with their volume rounded."""
-    order = F.struct(*TRADE_ORDER)
+    chosen = trades.where(F.col("symbol") == symbol).selectExpr("*", *exact.split("quantity"))
+    parts = minute_parts(chosen, ["quantity_exponent"], quantities=F.expr(exact.summable("quantity")))
+    total = sql_columns(quantity_total=_TOTALS["quantity_total"])
     return (
-        trades.where(F.col("symbol") == symbol)
-        .groupBy(bucket_start("timestamp", MINUTE).alias("minute"))
-        .agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            exact.rounded_sum("quantity", 6).alias("volume"),
-            F.count("*").alias("trades"),
-        )
+        merge_parts(parts.repartitionByRange("minute"), ["minute"], (), *total)
+        .selectExpr("minute", "open", "high", "low", "close", f"{_TOTAL_QUANTITY} AS volume", "trades")
         .orderBy("minute")
     )
 

@@ -1,4 +1,4 @@
-"""Spark SQL on the trade table, and the standard reports written in it."""
+"""Spark SQL on the trade table, and the standard reports written in it. `functions.exact` explains their sums."""
 
 from collections.abc import Mapping
 from threading import Lock
@@ -6,86 +6,116 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-# Threads share a session's view and function names, so one must not replace them while another resolves them.
+from tapeline.functions import exact
+
+# Threads share a session's view names, so one must not replace a view while another resolves it.
 _SESSION_NAMES = Lock()
 
-# The SQL twins of `functions.exact`: amounts count in whole units of 1e-8, products in units of 1e-16.
-_FUNCTIONS = {
-    "to_units": """(amount DOUBLE) RETURNS DECIMAL(38, 0) RETURN
-        IF(abs(amount) < 1e7 AND rint(amount * 1e8) / 1e8 = amount,
-           CAST(CAST(rint(amount * 1e8) AS BIGINT) AS DECIMAL(38, 0)),
-           CAST(TRY_CAST(amount AS DECIMAL(28, 8)) * 100000000 AS DECIMAL(38, 0)))""",
-    "mean_units": """(total DECIMAL(38, 0), n BIGINT) RETURNS DECIMAL(38, 0) RETURN
-        (total - total % n) / n""",
-    "amount_of": "(total DECIMAL(38, 0)) RETURNS DOUBLE RETURN total * 1e-8BD",
-    "notional_of": "(total DECIMAL(38, 0)) RETURNS DOUBLE RETURN total * 1e-16BD",
-}
+_SPLIT_TRADES = f"(SELECT *, {', '.join(exact.split('price', 'quantity'))} FROM trades)"
 
-# `round(units, 4 - 8)` rounds units of eight decimals to four. From 1e20 on, plain doubles stand in for units.
-TURNOVER = """
-WITH totals AS (
-    SELECT symbol, count(*) AS n, min(price) AS low, max(price) AS high,
-           sum(price) AS prices, try_sum(to_units(price)) AS price_units,
-           sum(quantity) AS quantities, try_sum(to_units(quantity)) AS quantity_units,
-           sum(price * quantity) AS notionals,
-           try_sum(try_multiply(to_units(price), to_units(quantity))) AS notional_units
-    FROM trades
-    WHERE price > 0 AND quantity > 0
+
+def _turnover(condition: str) -> str:
+    return f"""
+WITH subtotals AS (
+    SELECT symbol, price_exponent, quantity_exponent, count(*) AS n, min(price) AS low, max(price) AS high,
+           sum({exact.summable("price")}) AS prices, sum({exact.summable("quantity")}) AS quantities,
+           {", ".join(exact.notional_subtotals())}
+    FROM {_SPLIT_TRADES}
+    WHERE {condition}
+    GROUP BY ALL
+), totals AS (
+    SELECT symbol, sum(n) AS trade_count, min(low) AS low, max(high) AS high,
+           {exact.total("prices", "price")} AS price_total,
+           {exact.total("quantities", "quantity")} AS quantity_total,
+           {exact.notional_total()} AS notional_total
+    FROM subtotals
     GROUP BY symbol
 )
-SELECT symbol, n AS trade_count,
-       IF(prices < 1e20, amount_of(round(mean_units(price_units, n), 4 - 8)), prices / n) AS avg_price,
-       IF(low < 1e20, amount_of(round(to_units(low), 4 - 8)), low) AS min_price,
-       IF(high < 1e20, amount_of(round(to_units(high), 4 - 8)), high) AS max_price,
-       IF(quantities < 1e20, amount_of(round(quantity_units, 6 - 8)), quantities) AS total_qty,
-       IF(greatest(prices, quantities, notionals) < 1e20, notional_of(round(notional_units, 2 - 16)), notionals)
-           AS volume_usd
+SELECT symbol, trade_count,
+       {exact.rounded(exact.mean("price_total", "trade_count"), 4)} AS avg_price,
+       {exact.rounded_amount("low", 4)} AS min_price,
+       {exact.rounded_amount("high", 4)} AS max_price,
+       {exact.rounded("quantity_total", 6)} AS total_qty,
+       {exact.rounded("notional_total", 2)} AS volume_usd
 FROM totals
-ORDER BY volume_usd DESC, symbol
 """
 
-SIDE_BALANCE = """
-WITH totals AS (
-    SELECT symbol, IF(is_buyer_maker, 'sell', 'buy') AS side, count(*) AS n,
-           sum(price) AS prices, try_sum(to_units(price)) AS price_units,
-           sum(quantity) AS quantities, try_sum(to_units(quantity)) AS quantity_units
-    FROM trades
+
+TURNOVER = _turnover("price > 0 AND quantity > 0") + "ORDER BY volume_usd DESC, symbol"
+
+# A quick look, which keeps trades of any quantity.
+SHORT_TURNOVER = f"""
+SELECT symbol, trade_count, avg_price, volume_usd FROM ({_turnover("price > 0")}) ORDER BY volume_usd DESC, symbol
+"""
+
+# Here and below, ranges of the keys serve both the second aggregation and the final order.
+SIDE_BALANCE = f"""
+WITH subtotals AS (
+    SELECT /*+ REPARTITION_BY_RANGE(symbol, side) */
+           symbol, IF(is_buyer_maker, 'sell', 'buy') AS side, price_exponent, quantity_exponent, count(*) AS n,
+           sum({exact.summable("price")}) AS prices, sum({exact.summable("quantity")}) AS quantities
+    FROM {_SPLIT_TRADES}
+    GROUP BY ALL
+), totals AS (
+    SELECT symbol, side, sum(n) AS trade_count,
+           {exact.total("prices", "price")} AS price_total, {exact.total("quantities", "quantity")} AS quantity_total
+    FROM subtotals
     GROUP BY symbol, side
 )
-SELECT symbol, side, n AS trade_count,
-       IF(quantities < 1e20, amount_of(round(quantity_units, 6 - 8)), quantities) AS total_qty,
-       IF(prices < 1e20, amount_of(round(mean_units(price_units, n), 4 - 8)), prices / n) AS avg_price
+SELECT symbol, side, trade_count,
+       {exact.rounded("quantity_total", 6)} AS total_qty,
+       {exact.rounded(exact.mean("price_total", "trade_count"), 4)} AS avg_price
 FROM totals
 ORDER BY symbol, side
 """
 
-SYMBOL_CANDLES = """
-WITH candles AS (
-    SELECT date_trunc('MINUTE', timestamp) AS minute,
-           min_by(price, (timestamp, trade_id)) AS open, max(price) AS high,
-           min(price) AS low, max_by(price, (timestamp, trade_id)) AS close,
-           sum(quantity) AS quantities, try_sum(to_units(quantity)) AS quantity_units, count(*) AS trades
-    FROM trades
+# The microsecond within the minute and the low 37 bits of the id share a long, which needs no sort to compare.
+_CANDLES = f"""
+WITH placed AS (
+    SELECT *, shiftleft(pmod(unix_micros(timestamp), 60000000), 37) + (trade_id & {2**37 - 1}) AS place
+    FROM {_SPLIT_TRADES}
     WHERE symbol = :symbol
+), parts AS (
+    SELECT /*+ REPARTITION_BY_RANGE(minute) */
+           date_trunc('MINUTE', timestamp) AS minute, shiftright(trade_id, 37) AS id_band, quantity_exponent,
+           min(place) AS first_place, min_by(price, place) AS first_price, max(price) AS high,
+           max(place) AS last_place, max_by(price, place) AS last_price, min(price) AS low,
+           sum({exact.summable("quantity")}) AS quantities, count(*) AS n
+    FROM placed
+    GROUP BY ALL
+), candles AS (
+    SELECT minute, max(high) AS high, min(low) AS low, sum(n) AS trades,
+           min_by(first_price, (shiftright(first_place, 37), id_band, first_place)) AS open,
+           max_by(last_price, (shiftright(last_place, 37), id_band, last_place)) AS close,
+           {exact.total("quantities", "quantity")} AS quantity_total
+    FROM parts
     GROUP BY minute
-)
-SELECT minute, open, high, low, close,
-       IF(quantities < 1e20, amount_of(round(quantity_units, 6 - 8)), quantities) AS volume, trades
-FROM candles
-ORDER BY minute
+)"""
+
+SYMBOL_CANDLES = f"""{_CANDLES}
+SELECT minute, open, high, low, close, {exact.rounded("quantity_total", 6)} AS volume, trades
+FROM candles ORDER BY minute
+"""
+
+SHORT_CANDLES = f"""{_CANDLES}
+SELECT minute, open, high, low, close, {exact.to_double("quantity_total")} AS volume FROM candles ORDER BY minute
 """
 
+# The statements by the names that the command line takes. Those on candles need the parameter `symbol`.
+REPORTS = {
+    "turnover": TURNOVER,
+    "short-turnover": SHORT_TURNOVER,
+    "side-balance": SIDE_BALANCE,
+    "candles": SYMBOL_CANDLES,
+    "short-candles": SHORT_CANDLES,
+}
+
 
 def run_sql(trades: DataFrame, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a statement that reads the temporary view `trades`, which this sets up. Nothing is loaded.
 
-    Values for `:name` markers are bound, never pasted into the text. For exact sums, statements can use
-    `to_units` and `mean_units`, and `amount_of` and `notional_of` to get back a number with up to six places.
+    Values for `:name` markers are bound, never pasted into the text.
     """
-    spark = trades.sparkSession
     with _SESSION_NAMES:
-        for name, definition in _FUNCTIONS.items():
-            if name in statement.lower():
-                spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
         trades.createOrReplaceTempView("trades")
-        return spark.sql(statement, args=dict(parameters or {}))
+        return trades.sparkSession.sql(statement, args=dict(parameters or {}))

@@ -15,6 +15,9 @@ from tapeline.operators.ordered import SLICE, Running, daily_slices, even_slices
 from tapeline.schemas import TRADE_ORDER
 from tapeline.scratch import materialize
 
+# The decimals that a product of two amounts has beyond the cent.
+_CENT_DECIMALS = 2 * exact.AMOUNT_SCALE - 2
+
 
 def numbered_tape(trades: DataFrame) -> DataFrame:
     """Every trade with its side, its `position` among all trades and its `symbol_position`, both from 1."""
@@ -60,20 +63,43 @@ def running_vwap(trades: DataFrame) -> DataFrame:
     )
 
 
+def _with_cents(trades: DataFrame) -> DataFrame:
+    """Add the exact notional as whole `cents`, null if no decimal holds them, and the digits of their `fraction`."""
+    product = F.col("price_digits").cast("decimal(18,0)") * F.col("quantity_digits").cast("decimal(18,0)")
+    zeros = F.repeat(F.lit("0"), F.col("price_exponent") + F.col("quantity_exponent") + 2 * exact.AMOUNT_SCALE)
+    return (
+        trades.selectExpr("*", *exact.split("price", "quantity"))
+        .withColumn("digits", F.concat(F.lit("0" * _CENT_DECIMALS), product.cast("string"), zeros))
+        .select(
+            *trades.columns,
+            F.left("digits", F.length("digits") - _CENT_DECIMALS).try_cast("decimal(38,0)").alias("cents"),
+            F.right("digits", F.lit(_CENT_DECIMALS)).cast("long").cast("decimal(20,0)").alias("fraction"),
+        )
+    )
+
+
 def turnover_bars(trades: DataFrame, dollars: float = 100_000) -> DataFrame:
     """Candles that each hold about `dollars` of turnover.
 
     A trade's `bar_no` is the exact turnover before it in whole multiples of `dollars`. Trades are not split,
-    so a large one makes the numbers skip.
+    so a large one makes the numbers skip. The trades after a bar number too large for a long form one last bar,
+    whose number is null.
     """
-    bar_units = F.lit(Decimal(int(Decimal(str(dollars)).scaleb(exact.NOTIONAL_SCALE))))
-    numbered = with_running(
-        trades,
+    bar_cents, spare = divmod(Decimal(str(dollars)) * 100, 1)
+    if bar_cents < 1 or spare:
+        raise ValueError(f"a bar must hold a positive amount in whole cents, not {dollars}")
+    cents_beyond_numbers = F.lit(Decimal(int(bar_cents) * 2**63))
+    sums = with_running(
+        _with_cents(trades),
         ["symbol"],
         TRADE_ORDER,
         even_slices(trades, TRADE_ORDER),
-        units_before=Running("sum", exact.notional_units()).before(),
-    ).withColumns({"bar_no": F.zeroifnull(whole_quotient("units_before", bar_units)), "turnover": notional()})
+        cents=Running("sum", F.least("cents", cents_beyond_numbers)).before(),
+        fraction=Running("sum", "fraction").before(),
+    )
+    before = F.zeroifnull(F.col("cents") + whole_quotient("fraction", 10**_CENT_DECIMALS))
+    bar_no = F.when(before < cents_beyond_numbers, whole_quotient(before, int(bar_cents)))
+    numbered = sums.withColumns({"bar_no": bar_no, "turnover": notional()})
     return merge_parts(trade_parts(numbered), ["symbol", "bar_no"], ["turnover"]).select(
         "symbol",
         "bar_no",

@@ -29,19 +29,20 @@ def test_minute_candles_come_by_symbol_and_minute(spark, archive):
     assert keys == sorted(keys)
 
 
-def test_gaps_are_filled_from_the_past_and_only_while_the_market_is_open(spark):
+@pytest.mark.parametrize("days", [9, 2_900_000])
+def test_gaps_are_filled_from_the_past_and_only_while_the_market_is_open(spark, days):
     trades = [
         Trade("EARLY", 1, 5.0, timestamp=at(0)),
         Trade("LATE", 2, 7.0, timestamp=at(120)),
-        Trade("LATE", 3, 8.0, timestamp=at(9 * DAY)),
+        Trade("LATE", 3, 8.0, timestamp=at(days * DAY)),
     ]
     filled = fill_gaps(minute_candles(frame(spark, trades))).select("symbol", "minute", "open", "trades", "filled")
     expected = [
         ("EARLY", at(0), 5.0, 1, False),
         ("EARLY", at(120), 5.0, 0, True),
-        ("EARLY", at(9 * DAY), 5.0, 0, True),
+        ("EARLY", at(days * DAY), 5.0, 0, True),
         ("LATE", at(120), 7.0, 1, False),
-        ("LATE", at(9 * DAY), 8.0, 1, False),
+        ("LATE", at(days * DAY), 8.0, 1, False),
     ]
     assert_same_rows(filled, expected)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions import exact, parsing, times
 from tapeline.functions.trades import dollar_label
-from tests.builders import at, frame
+from tapeline.operators.reports import symbol_totals
+from tests.builders import Trade, at, frame
 
 
 def apply(spark, function, values, data_type="string") -> list:
@@ -51,27 +52,32 @@ def test_buckets_include_their_start_and_round_down_before_1970(spark):
         times.bucket_start("time", timedelta(0))
 
 
-def test_units_are_those_of_the_shortest_decimal_spelling(spark):
+def test_digits_are_those_of_the_shortest_decimal_spelling(spark):
     rng = random.Random(0)
     amounts = [round(rng.random() * 10 ** rng.randint(-7, 15), rng.randint(0, 10)) for _ in range(3000)]
-    amounts += [5e-9, 4.9e-9, 0.1 + 0.2, 123456789.1, 9999999.99999999]
-    expected = [Decimal(repr(amount)).scaleb(8).to_integral_value(ROUND_HALF_UP) for amount in amounts]
-    assert apply(spark, exact.units, amounts, "double") == expected
+    amounts += [5e-9, 4.9e-9, 0.1 + 0.2, 123456789.1, 9999999.99999999, 1e10, -2.5e200]
+    rows = frame(spark, [(amount,) for amount in amounts], "amount double").selectExpr("amount", *exact.split("amount"))
+    for amount, digits, exponent in rows.collect():
+        assert Decimal(digits).scaleb(exponent + 8) == Decimal(repr(amount)).scaleb(8).to_integral_value(ROUND_HALF_UP)
 
 
 def test_rounding_is_half_up_and_happens_once(spark):
-    rounded = apply(spark, lambda amount: exact.rounded_amount(F.col(amount), 2), [1.005, 2.675, 1.00499999], "double")
+    rounded = apply(spark, lambda amount: F.expr(exact.rounded_amount(amount, 2)), [1.005, 2.675, 1.00499999], "double")
     assert rounded == [1.01, 2.68, 1.0]
-    # The mean of a trillion amounts lies a trillionth of a unit below 5000 units, a half in the fourth place.
+
+    def mean_of_a_trillion(digits: str):
+        return F.expr(exact.rounded(exact.mean(exact.row_total([(digits, -8)]), str(10**12)), 4))
+
+    # The first mean lies a trillionth of the eighth place below a half in the fourth.
     totals = [Decimal(5000 * 10**12 - 1), Decimal(5000 * 10**12)]
-    means = apply(spark, lambda total: exact.mean_units(F.col(total), F.lit(10**12)), totals, exact.UNITS_TYPE)
-    assert means == [4999, 5000]
+    assert apply(spark, mean_of_a_trillion, totals, "decimal(38,0)") == [0, 0.0001]
 
 
 def test_sums_are_exact_where_doubles_drift_below_the_half(spark):
-    trades = spark.range(1005, numPartitions=1).select(F.lit(0.7).alias("price"), F.lit(0.01).alias("quantity"))
+    trades = frame(spark, [Trade("A", n, 0.7, 0.01) for n in range(1005)])
     assert round(sum(trade.price * trade.quantity for trade in trades.collect()), 2) == 7.03
-    assert trades.agg(exact.rounded_turnover(2), exact.rounded_sum("quantity", 1)).first() == (7.04, 10.1)
+    sums = symbol_totals(trades).selectExpr(exact.rounded("notional_total", 2), exact.rounded("quantity_total", 1))
+    assert sums.first() == (7.04, 10.1)
 
 
 def test_dollar_labels_round_halves_to_even(spark):
