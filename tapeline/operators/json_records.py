@@ -26,9 +26,15 @@ class JsonType:
     plain_pattern: str
 
 
-_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+# Plain records stay far below every limit of the JSON parser, so the two ways of reading them cannot disagree.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]{0,9999}+'
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)"
 
+# The parser refuses numbers of over 1000 characters, which have a run of at least this many digits.
+_LONG_DIGITS = 320
+_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++|[^-+.\deE"]++'
+
 STRING = JsonType("string", ("STRING",), f'"({_PLAIN_TEXT})"')
 INTEGER = JsonType("bigint", ("BIGINT",), f"({_PLAIN_INTEGER})")
 NUMBER = JsonType("double", ("BIGINT", "DECIMAL", "DOUBLE"), rf"({_PLAIN_INTEGER}(?:\.\d++)?(?:[eE]-?\d++)?)")
@@ -54,9 +60,20 @@ class JsonField:
     type: JsonType
 
 
+def _with_short_numbers(text: Column) -> Column:
+    """Spell each very long number as the double that it is read as, or as an integer that overflows like it."""
+
+    def shortened(token: Column) -> Column:
+        spelled = F.replace(token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("9" * _LONG_DIGITS))
+        return F.when((F.length(token) >= _LONG_DIGITS) & token.rlike(_NUMBER), spelled).otherwise(token)
+
+    respelled = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), shortened), "")
+    return F.when(text.rlike(rf"(?<!\d)\d{{{_LONG_DIGITS}}}"), respelled).otherwise(text)
+
+
 def _enveloped(text: Column) -> Column:
     """Parse `[<text>,<hash of text>]`. The hash comes second only if the text is exactly one JSON value."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), _with_short_numbers(text), F.lit(","), _seal(text), F.lit("]")))
 
 
 def _seal(text: Column) -> Column:
@@ -71,7 +88,7 @@ def _starts_an_object(text: Column) -> Column:
     return text.rlike(r"\A\s*+\{")
 
 
-def _variant_type(value: Column) -> Column:
+def variant_type(value: Column) -> Column:
     """The name of a variant's type, without precision or element types."""
     return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
@@ -83,7 +100,7 @@ def _plain_cells(text: Column, fields: Sequence[JsonField]) -> Column:
     cell is `{` if the text is such a record.
     """
     keys = [re.escape(field.key) for field in fields]
-    other = rf'"(?!(?:{"|".join(keys)})")\w++":(?:"{_PLAIN_TEXT}"|{_PLAIN_INTEGER}|true|false)'
+    other = rf'"(?!(?:{"|".join(keys)})")\w{{1,99}}+":(?:"{_PLAIN_TEXT}"|{_PLAIN_INTEGER}|true|false)'
     known = ",".join(f'"{key}":{field.type.plain_pattern}' for key, field in zip(keys, fields))
     pattern = rf"\A(?:(\{{)(?:{other},){{0,8}}{known}(?:,{other}){{0,8}}\}}\z|(?s:.*+))"
     cells = '"'.join(f"${group}" for group in range(1, len(fields) + 2))
@@ -105,7 +122,7 @@ def parse_records(rows: DataFrame, text_column: str, fields: Sequence[JsonField]
         return F.try_variant_get(envelope, f"$[0]['{field.key}']", spark_type)
 
     def if_mistyped(field: JsonField) -> Column:
-        found = _variant_type(member(field, "variant"))
+        found = variant_type(member(field, "variant"))
         return F.when(~found.isin("VOID", *field.type.variant_types), field.key).otherwise("")
 
     def value(position: int, field: JsonField) -> Column:
@@ -131,22 +148,29 @@ def parse_records(rows: DataFrame, text_column: str, fields: Sequence[JsonField]
     return with_costly_columns(checked, values).drop("_cells", "_envelope")
 
 
+def json_objects(rows: DataFrame, text_column: str) -> DataFrame:
+    """The rows whose text is exactly one JSON object, with its `members` as a map from key to variant."""
+    configure(rows.sparkSession)
+    text, envelope = F.col(text_column), F.col("_envelope")
+    return (
+        with_costly_columns(rows, {"_envelope": _enveloped(text)})
+        .where(_is_one_value(envelope, text) & _starts_an_object(text))
+        .withColumn("members", F.try_variant_get(envelope, "$[0]", "map<string,variant>"))
+        .drop("_envelope")
+    )
+
+
 def field_types(rows: DataFrame, text_column: str) -> DataFrame:
     """Discover a schema: how many records give each top-level key with each JSON type.
 
     Only texts that are exactly one JSON object count. `share` is relative to all of those, and
     `is_main_type` marks a key's most frequent type other than null, the alphabetically first on ties.
     """
-    configure(rows.sparkSession)
-    text, envelope = F.col(text_column), F.col("envelope")
-    objects = with_costly_columns(rows.select(text), {"envelope": _enveloped(text)}).where(
-        _is_one_value(envelope, text) & _starts_an_object(text)
-    )
-    members = F.try_variant_get(envelope, "$[0]", "map<string,variant>")
     # An empty object leaves one row without a key, so that it still counts as a record.
     counts = (
-        objects.select(text.alias("text"), F.posexplode_outer(members).alias("place", "field_name", "value"))
-        .withColumn("variant_type", _variant_type(F.col("value")))
+        json_objects(rows.select(F.col(text_column).alias("text")), "text")
+        .select("text", F.posexplode_outer("members").alias("place", "field_name", "value"))
+        .withColumn("variant_type", variant_type(F.col("value")))
         .groupBy("field_name", _json_type().alias("json_type"))
         .agg(F.count("*").alias("line_count"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("records"))
     )
@@ -169,6 +193,6 @@ def _json_type() -> Column:
     spelling = F.try_element_at(F.filter(spellings, lambda entry: entry.key == F.col("field_name")), F.lit(-1))
     is_huge = F.abs(F.try_variant_get("value", "$", "double")) >= 2.0**63
     return F.coalesce(
-        *[F.when(F.col("variant_type") == variant_type, name) for variant_type, name in _JSON_TYPE_NAMES.items()],
+        *[F.when(F.col("variant_type") == found, name) for found, name in _JSON_TYPE_NAMES.items()],
         F.when(is_huge & spelling["value"].rlike(r"\A-?\d++\z"), "integer").otherwise("number"),
     )

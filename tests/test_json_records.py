@@ -14,6 +14,7 @@ from tests.builders import RECEIVED, Message, Trade, at, compact_json, frame
 from tests.comparison import assert_same_rows
 
 GOOD = '{"e":"trade","E":5,"s":"BTCUSDT","t":1,"p":"100.00","q":"1.0","T":1780081740000,"m":false,"M":true}'
+LONG_NUMBER_PLACES = ((":5", ":-"), (":5", ":0"), ('"t":1', '"t":'), ("100", ""), ("100", '\\"'))
 KEY_TYPES = {"s": str, "t": int, "p": str, "q": str, "m": bool, "T": int}
 DECODED = ("message_seq", "reason", "bad_key", "symbol", "trade_id", "price", "quantity", "is_buyer_maker", "timestamp")
 
@@ -62,6 +63,7 @@ def test_edge_cases_of_json(spark):
             for number in (2**63 - 1, 2**63, -(2**63), "-0", "01", "1.0", "1e2", "+1", "NaN", "null", "true", '"5"')
         ],
         '{"s":"A","T":"late","m":1}',
+        *[GOOD.replace(old, new + "7" * 1200) for old, new in LONG_NUMBER_PLACES],
     ]
     assert_decoded_like_python(spark, texts)
 
@@ -113,6 +115,28 @@ def test_export_lines_must_be_complete(spark):
     assert Counter(Trade(**row) for row in found) == {Trade("A", 1, float(price)): 2 for price in prices}
 
 
+_DIGITS = st.builds(str.__mul__, st.sampled_from(["0", "1", "90"]), st.sampled_from([1, 17, 319, 320, 1200]))
+_NUMBERS = st.builds(
+    "{}{}{}".format,
+    st.just("0") | _DIGITS.map("3{}".format),
+    st.just("") | _DIGITS.map(".{}7".format),
+    st.sampled_from(["", "e1200", "E-1200"]) | _DIGITS.map("e-{}".format),
+)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(prices=st.lists(_NUMBERS, min_size=40, max_size=40), rng=st.randoms(use_true_random=False))
+def test_neither_key_order_nor_the_length_of_a_number_decides_a_line(spark, prices, rng):
+    time = '"2026-05-30 00:00:00"'
+    lines = []
+    for number, price in enumerate(prices):
+        values = ('"A"', number, price, 1, "false", time, time)
+        members = [f'"{key}":{value}' for key, value in zip(Trade._fields, values)]
+        lines += [("{" + ",".join(order) + "}",) for order in (members, rng.sample(members, 7), members[::-1])]
+    found = complete_trades(frame(spark, lines, "line string")).select("trade_id", "price").collect()
+    assert Counter(found) == {(n, float(price)): 3 for n, price in enumerate(prices) if float(price) < float("inf")}
+
+
 def test_field_types(spark):
     lines = [
         '{"a":1,"b":null,"c":{"inner":1}}',
