@@ -120,8 +120,7 @@ def ema_macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9
 def relative_strength(candles: DataFrame, length: int = 14) -> DataFrame:
     """Wilder's relative strength index, from 0 to 100.
 
-    It is null until there are `length` changes to average, and while the average gain and loss are both zero:
-    if the close has never moved, or has stood still for so many thousand candles that they underflow.
+    It is null until there are `length` changes to average, and while the close has never moved.
     """
     if length < 2:
         raise ValueError(f"the length must be at least 2, not {length}")
@@ -133,5 +132,8 @@ def relative_strength(candles: DataFrame, length: int = 14) -> DataFrame:
         _numbered_closes(candles),
         {name: (weight * F.greatest(move, F.lit(0.0)), decay) for name, move in moves.items()},
     )
-    index = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
-    return averages.select("symbol", "minute", "close", F.when(F.col("number") >= length, index).alias("rsi"))
+    # An unchanged close shrinks both averages alike, in the end to nothing, and leaves their ratio as it was.
+    is_new = (F.col("number") == length) | ((F.col("number") > length) & (F.col("change") != 0))
+    index = F.when(is_new, 100 * F.try_divide("gain", F.col("gain") + F.col("loss")))
+    moved = materialize(averages.select("symbol", "minute", "close", index.alias("rsi")))
+    return with_running(moved, ["symbol"], ["minute"], daily_slices("minute"), rsi=Running("last", "rsi"))

@@ -97,6 +97,14 @@ def test_relative_strength_remembers_through_a_long_standstill(spark, long_histo
     assert_same_rows(found, rsi_by_loop(long_history))
 
 
+def test_relative_strength_stands_still_as_long_as_the_close_does(spark):
+    closes = [5.0, 8.0, *[7.0] * 17_280, 6.0]
+    trades = [Trade("A", n, close, timestamp=at(60 * n)) for n, close in enumerate(closes)]
+    found = indicators.relative_strength(minute_candles(frame(spark, trades))).select("minute", "rsi")
+    expected = [*[None] * 14, *[75.0] * (len(closes) - 15), 0.0]
+    assert_same_rows(found, [(at(60 * n), index) for n, index in enumerate(expected)])
+
+
 def test_moving_average_reaches_across_blocks(spark, long_history):
     expected = []
     for symbol, closes in closes_by_symbol(long_history).items():
