@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import named
-from tapeline.functions.times import HOUR, MINUTE, SECOND, bucket_start, shifted, utc_date
+from tapeline.functions.times import HOUR, MINUTE, SECOND, bucket_start, micros, shifted, utc_date
 from tapeline.functions.trades import bought, notional, side, sold
 from tapeline.operators.joins import join_as_of
 from tapeline.operators.ordered import Running, even_slices, with_running
@@ -35,18 +35,25 @@ def benchmark_prices(trades: DataFrame) -> DataFrame:
         F.max("timestamp").alias("end"),
         _last_price().alias("last_price"),
         F.lit(0.0).alias("price_millis"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
         F.count("*").alias("trades"),
         F.sum("price").alias("price_sum"),
         F.sum("quantity").alias("volume"),
         F.sum(notional()).alias("turnover"),
     )
+
+    def mean(weighted_sum: str, weight: Column) -> Column:
+        # Rounding alone can carry a quotient past the extreme prices.
+        return F.least(F.greatest(F.col(weighted_sum) / weight, "low"), "high")
+
     return _widen(_widen(instants, MINUTE), HOUR).select(
         "symbol",
         F.col("bucket").alias("hour"),
         "trades",
-        (F.col("price_sum") / F.col("trades")).alias("avg_price"),
-        (F.col("turnover") / F.col("volume")).alias("vwap"),
-        (F.col("price_millis") / (F.unix_millis("end") - F.unix_millis("start"))).alias("twap"),
+        mean("price_sum", F.col("trades")).alias("avg_price"),
+        mean("turnover", F.col("volume")).alias("vwap"),
+        mean("price_millis", F.unix_millis("end") - F.unix_millis("start")).alias("twap"),
     )
 
 
@@ -65,6 +72,8 @@ def _widen(stretches: DataFrame, width: timedelta) -> DataFrame:
         .agg(
             F.min("start").alias("start"),
             F.max_by("last_price", "start").alias("last_price"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
             *[F.sum(name).alias(name) for name in ("price_millis", "trades", "price_sum", "volume", "turnover")],
         )
         .withColumn("end", bucket_end)
@@ -73,22 +82,26 @@ def _widen(stretches: DataFrame, width: timedelta) -> DataFrame:
 
 def markouts(trades: DataFrame, horizons_in_seconds: Sequence[int] = (5, 60)) -> DataFrame:
     """For every trade and horizon, the last later price within it and the taker's gain in basis points."""
-    instants = trades.groupBy("symbol", "timestamp").agg(_last_price().alias("price"))
-    quote = F.struct("timestamp", "price").alias("quote")
-    # Moved back by a horizon, the last price within that horizon is simply the latest quote.
-    quotes = {
-        f"{seconds}s": instants.select("symbol", shifted("timestamp", -seconds * SECOND).alias("timestamp"), quote)
-        for seconds in horizons_in_seconds
-    }
-    prices = {
-        label: F.when(F.col(label)["timestamp"] > F.col("timestamp"), F.col(label)["price"]) for label in quotes
-    }
-    price = F.col("price")
+    horizons = {f"{seconds}s": micros(seconds * SECOND) for seconds in horizons_in_seconds}
+    # Each trade enters the sequence as itself and, moved back by each horizon, as a quote in front of the trades of
+    # that instant. The last price within a horizon is then simply the latest quote.
+    time, is_trade = F.unix_micros("timestamp"), F.isnull("horizon")
+    order = ["moment", "trade_id"]
+    sequence = trades.withColumn("horizon", F.explode(F.lit([None, *horizons.values()]))).withColumn(
+        "moment", F.when(is_trade, 2 * time + 1).otherwise(2 * (time - F.col("horizon")))
+    )
+    price, latest, prices = F.col("price"), {}, {}
+    for label, horizon in horizons.items():
+        is_quote = F.col("horizon") == horizon
+        latest[f"quoted_at_{label}"] = Running("max", F.when(is_quote, time))
+        latest[f"quote_{label}"] = Running("last", F.when(is_quote, price))
+        prices[label] = F.when(F.col(f"quoted_at_{label}") > time, F.col(f"quote_{label}"))
     gains = {
         label: 10_000 * F.when(F.col("is_buyer_maker"), price - later).otherwise(later - price) / price
         for label, later in prices.items()
     }
-    return join_as_of(trades, quotes, ["symbol"], even_slices(trades, TRADE_ORDER)).select(
+    quoted = with_running(sequence, ["symbol"], order, even_slices(sequence, order), **latest)
+    return quoted.where(is_trade).select(
         "trade_id",
         "symbol",
         side().alias("side"),

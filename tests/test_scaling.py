@@ -7,7 +7,7 @@ import pytest
 
 from tapeline.errors import UnsafeSetupError
 from tapeline.plans import catalog
-from tapeline.scratch import materialize, scratch_folder, short_lived_folder
+from tapeline.scratch import materialize, scratch_folder, scratch_scope, short_lived_folder
 from tapeline.session import configure
 from tapeline.sources.filesystem import exists
 from tests.plans import physical_plan
@@ -25,8 +25,9 @@ def test_symbol_and_columns_reach_the_scan(plan_of, name):
     assert "collected_at" not in plan and "is_buyer_maker" not in plan
 
 
-def test_candles_are_built_without_sorting_trades(plan_of):
-    next_to_the_scan = plan_of("minute_candles").rpartition("Exchange")[2]
+@pytest.mark.parametrize("name", ["minute_candles", "ohlcv_for_symbol", "symbol_candles_sql", "symbol_turnover"])
+def test_reports_are_built_without_sorting_trades(plan_of, name):
+    next_to_the_scan = plan_of(name).rpartition("Exchange")[2]
     assert "HashAggregate" in next_to_the_scan and "Sort" not in next_to_the_scan
 
 
@@ -56,6 +57,19 @@ def test_walks_along_the_tape_are_sliced_and_join_nothing(plan_of, name):
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_markouts_scan_the_trades_only_for_the_rows_and_for_the_seeds(plan_of):
+    assert plan_of("trade_markouts").count("FileScan") == 2
+
+
+def test_a_scope_releases_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        files = materialize(lasting).inputFiles()
+        assert exists(spark, files[0])
+    assert not exists(spark, files[0])
+    assert lasting.count() == 3
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
