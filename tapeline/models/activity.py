@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,6 @@ log = logging.getLogger(__name__)
 
 LOOKBACKS = (15 * MINUTE, DAY)
 _MEASURES = ("activity", "steadiness")
-_FEATURE_COUNT = len(_MEASURES) * (1 + len(LOOKBACKS))
 
 
 @dataclass(frozen=True)
@@ -57,22 +56,24 @@ def activity_history(trades: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(history: DataFrame) -> DataFrame:
-    return history.withColumn("features", array_to_vector("recent"))
+def _fit(history: DataFrame) -> list[float]:
+    """The intercept and the weights of a linear model. Without any history it says 0, like the baseline."""
+    if history.isEmpty():
+        return [0.0]
+    examples = history.select(array_to_vector("recent").alias("features"), "actual")
+    model = LinearRegression(labelCol="actual", solver="normal", regParam=1e-3).fit(examples)
+    return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
-def _fit(history: DataFrame) -> LinearRegressionModel:
-    # Two examples of steady activity that stays as it is. They are the whole model until there is history.
-    level = F.col("id").cast("double")
-    steady = history.sparkSession.range(2, numPartitions=1).select(F.array_repeat(level, _FEATURE_COUNT), level)
-    examples = _with_features(history.select("recent", "actual").union(steady))
-    return LinearRegression(labelCol="actual", predictionCol="predicted", solver="normal", regParam=1e-3).fit(examples)
+def _with_prediction(history: DataFrame, model_folder: str) -> DataFrame:
+    intercept, *weights = history.sparkSession.read.parquet(model_folder).first().coefficients
+    terms = (weight * F.col("recent")[place] for place, weight in enumerate(weights))
+    return history.withColumn("predicted", sum(terms, F.lit(intercept)))
 
 
 def forecast_activity(trades: DataFrame, model_folder: str) -> DataFrame:
     """The activity that a saved model has `predicted` for the minute after each symbol's traded minutes."""
-    forecasts = LinearRegressionModel.load(model_folder).transform(_with_features(activity_history(trades)))
-    return forecasts.select("symbol", "minute", "predicted")
+    return _with_prediction(activity_history(trades), model_folder).select("symbol", "minute", "predicted")
 
 
 def learn_activity(trades: DataFrame, model_folder: str) -> ActivityEvaluation:
@@ -81,11 +82,11 @@ def learn_activity(trades: DataFrame, model_folder: str) -> ActivityEvaluation:
     The `baseline` to beat is the mean activity that followed the traded minutes of the training days.
     """
     training, held_out = split_off_last_day(materialize(activity_history(trades)), "minute")
-    model = _fit(training)
-    model.save(model_folder)
+    model = trades.sparkSession.range(1, numPartitions=1).select(F.lit(_fit(training)).alias("coefficients"))
+    model.write.parquet(model_folder)
 
     baseline = training.agg(F.zeroifnull(F.avg("actual"))).first()[0]
-    forecasts = model.transform(_with_features(held_out)).select(
+    forecasts = _with_prediction(held_out, model_folder).select(
         "symbol", "minute", "actual", F.lit(baseline).alias("baseline"), "predicted"
     )
     errors = forecasts.agg(*[F.avg((F.col(name) - F.col("actual")) ** 2) for name in ("predicted", "baseline")])

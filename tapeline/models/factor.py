@@ -1,71 +1,35 @@
 """The common market factor: the first principal component of all symbols' minute returns.
 
-It is found by subspace iteration. Each pass multiplies a few trial directions by the covariance matrix, which
-Spark does day by day on the sparse returns without ever forming that matrix. Only the directions, one row per
-symbol, leave the cluster. With no more symbols than directions, a single pass is exact.
+It is found by subspace iteration. Each pass multiplies a few trial directions by the sparse matrix of returns and
+then by its transpose, in tiles of one day and a block of symbols. The directions are a table with a row per symbol.
+Only their inner products leave the cluster, so the number of symbols is not limited. With no more symbols than
+directions, a single pass is exact.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.errors import BadDataError
 from tapeline.functions.times import DAY, bucket_number
 from tapeline.scratch import materialize
 
 DIRECTIONS = 256
-MAX_PASSES = 100
-MAX_SYMBOLS = 100_000
-
-# Bounds the directions that are broadcast to 32 MB.
-MAX_DIRECTION_CELLS = 4_000_000
-
-_SCHEMA = "symbol string, return_count long, loading double, variance_share double"
+SYMBOLS_PER_BLOCK = 2048
+# The passes end when the component is an eigenvector up to this share of its eigenvalue.
+TOLERANCE = 1e-5
 
+_TILE = ("day", "block")
 
-def _raw_products(returns: DataFrame, symbols: pd.Index, directions: np.ndarray) -> np.ndarray:
-    """R' R `directions`, for the matrix R of minutes by `symbols` with zeros where returns are missing."""
-    shared = returns.sparkSession.sparkContext.broadcast((symbols, directions))
 
-    def one_day(day: pd.DataFrame) -> pd.DataFrame:
-        all_symbols, all_directions = shared.value
-        table = day.pivot(index="minute", columns="symbol", values="log_return").fillna(0.0)
-        rows, moves = all_symbols.get_indexer(table.columns), table.to_numpy()
-        return pd.DataFrame({"row": rows, "values": list(moves.T @ (moves @ all_directions[rows]))})
-
-    sums = (
-        returns.groupBy("day")
-        .applyInPandas(one_day, "row long, values array<double>")
-        .groupBy("row")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
-        .toArrow()
-        .sort_by("row")
-    )
-    shared.destroy()
-    return np.stack(sums["values"].to_numpy())
-
-
-def _first_component(
-    returns: DataFrame, totals: pd.Series, minutes: int, direction_count: int
-) -> tuple[np.ndarray, float]:
-    """The unit direction along which the centred returns have the greatest sum of squares, and that sum."""
-    sums = totals.to_numpy()
-    images = np.random.default_rng(0).standard_normal((len(sums), direction_count))
-    for _ in range(MAX_PASSES):
-        directions = np.linalg.qr(images).Q
-        images = _raw_products(returns, totals.index, directions) - np.outer(sums, sums @ directions) / minutes
-        values, vectors = np.linalg.eigh(directions.T @ images)
-        component, squares = directions @ vectors[:, -1], values[-1]
-        if np.linalg.norm(images @ vectors[:, -1] - squares * component) <= 1e-5 * squares:
-            return component * (-1 if component.sum() < 0 else 1), squares
-    raise BadDataError(f"no leading factor stood out after {MAX_PASSES} passes; try more directions")
-
-
-def factor_loadings(returns: DataFrame, directions: int = DIRECTIONS) -> DataFrame:
+def factor_loadings(
+    returns: DataFrame, directions: int = DIRECTIONS, symbols_per_block: int = SYMBOLS_PER_BLOCK
+) -> DataFrame:
     """Each symbol's `loading` on the factor, and the factor's share of all variance.
 
     The minutes are those in which any symbol has a return; missing returns count as zero. The loadings have
@@ -77,25 +41,89 @@ def factor_loadings(returns: DataFrame, directions: int = DIRECTIONS) -> DataFra
             "symbol", F.unix_seconds("minute").alias("minute"), bucket_number("minute", DAY).alias("day"), move
         )
     )
-    minutes, symbol_count = returns.agg(F.count_distinct("minute"), F.count_distinct("symbol")).first()
-    if symbol_count > MAX_SYMBOLS:
-        raise BadDataError(f"{symbol_count} symbols have returns; the factor model takes {MAX_SYMBOLS}")
+    minutes = returns.select("minute").distinct().count()
 
     # A symbol is flat if its returns are all equal and either fill every minute or are zero like the gaps.
     is_flat = (F.min(move) == F.max(move)) & ((F.count("*") == minutes) | (F.max(move) == 0))
     squares = F.when(is_flat, 0.0).otherwise(F.sum(move * move) - F.sum(move) ** 2 / minutes)
-    symbols = (
-        returns.groupBy("symbol")
-        .agg(F.count("*").alias("return_count"), F.sum(move).alias("total"), squares.alias("squares"))
-        .toArrow()
-        .sort_by("symbol")
-        .to_pandas()
+    symbols = materialize(
+        returns.groupBy("symbol").agg(
+            F.count("*").alias("return_count"), F.sum(move).alias("total"), squares.alias("squares")
+        )
     )
-    loadings, share = None, None
-    if (all_squares := symbols["squares"].sum()) > 0:
-        direction_count = min(directions, symbol_count, MAX_DIRECTION_CELLS // symbol_count)
-        totals = symbols.set_index("symbol")["total"]
-        loadings, factor_squares = _first_component(returns, totals, minutes, direction_count)
-        share = min(1.0, factor_squares / all_squares)
-    result = symbols[["symbol", "return_count"]].assign(loading=loadings, variance_share=share)
-    return returns.sparkSession.createDataFrame(pa.Table.from_pandas(result), _SCHEMA)
+    symbol_count, all_squares = symbols.agg(F.count("*"), F.zeroifnull(F.sum("squares"))).first()
+    loading = share = F.lit(None).cast("double")
+    if all_squares > 0:
+        blocks = math.ceil(symbol_count / symbols_per_block)
+        tiles = returns.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+        symbols, loading, factor_squares = _first_component(tiles, symbols, minutes, directions)
+        share = F.lit(min(1.0, factor_squares / all_squares))
+    return symbols.select("symbol", "return_count", loading.alias("loading"), share.alias("variance_share"))
+
+
+def _first_component(tiles: DataFrame, symbols: DataFrame, minutes: int, count: int) -> tuple[DataFrame, Column, float]:
+    """The symbols, their loading on the direction in which the centred returns vary most, and its sum of squares."""
+    start = F.transform(F.sequence(F.lit(1), F.lit(count)), lambda number: F.xxhash64("symbol", number) / 2.0**63)
+    trials = symbols.withColumn("vector", start)
+    while True:
+        per_minute = _multiply(tiles, trials.select("symbol", "vector"), "symbol", "minute")
+        images = _multiply(tiles, per_minute, "minute", "symbol").withColumnRenamed("vector", "image")
+        # Everything that follows is a combination of these columns, so their inner products are all it takes.
+        columns = F.concat("vector", "image", F.array("total", F.lit(1.0)))
+        table = materialize(trials.join(images, "symbol").withColumn("vector", columns).drop("image"))
+        inner = _inner_products(table)
+        trial, raw_image, totals, ones = np.split(np.eye(2 * count + 2), [count, 2 * count, 2 * count + 1], axis=1)
+        image = raw_image - totals @ (totals.T @ inner @ trial) / minutes
+
+        basis = _orthonormalizer(trial.T @ inner @ trial)
+        values, vectors = np.linalg.eigh(basis.T @ trial.T @ inner @ image @ basis)
+        best, squares = basis @ vectors[:, -1:], float(values[-1])
+        residual = (image - squares * trial) @ best
+        # Centring subtracts sums that may be far larger than what is left, and no pass can undo that rounding.
+        rounding = 1e-14 * (abs(residual).T @ abs(inner) @ abs(residual)).item()
+        if (residual.T @ inner @ residual).item() <= (TOLERANCE * squares) ** 2 + rounding:
+            sign = -1 if (ones.T @ inner @ trial @ best).item() < 0 else 1
+            return table, _times("vector", sign * trial @ best)[0], squares
+        following = image @ _orthonormalizer(image.T @ inner @ image)
+        trials, count = table.withColumn("vector", _times("vector", following)), following.shape[1]
+
+
+def _orthonormalizer(inner: np.ndarray) -> np.ndarray:
+    """The combinations that make columns with these inner products orthonormal, without the dependent ones."""
+    values, vectors = np.linalg.eigh(inner)
+    is_independent = values > 1e-12 * values[-1]
+    return vectors[:, is_independent] / np.sqrt(values[is_independent])
+
+
+def _summed(vectors: DataFrame, key: str) -> DataFrame:
+    return vectors.groupBy(key).agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector"))
+
+
+def _multiply(tiles: DataFrame, vectors: DataFrame, over: str, per: str) -> DataFrame:
+    """For each value of `per`, the sum of its returns, each times the `vector` of its value of `over`."""
+
+    def multiply_tile(tile: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
+        moves = tile.pivot(index=per, columns=over, values="log_return").fillna(0.0)[given[over]]
+        return pd.DataFrame({per: moves.index, "vector": list(moves.to_numpy() @ np.stack(given["vector"]))})
+
+    dealt = tiles.select(*_TILE, over).distinct().join(vectors, over).toDF(over, "tile_day", "tile_block", "vector")
+    schema = f"{per} {tiles.schema[per].dataType.simpleString()}, vector array<double>"
+    products = tiles.groupBy(*_TILE).cogroup(dealt.groupBy("tile_day", "tile_block"))
+    return _summed(products.applyInPandas(multiply_tile, schema), per)
+
+
+def _inner_products(table: DataFrame) -> np.ndarray:
+    def multiply_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = np.stack(batch["vector"])
+            yield pd.DataFrame({"column": np.arange(rows.shape[1]), "vector": list(rows.T @ rows)})
+
+    products = table.select("vector").mapInPandas(multiply_batches, "column long, vector array<double>")
+    return np.stack(_summed(products, "column").toArrow().sort_by("column")["vector"].to_numpy())
+
+
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    def multiply(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(vectors) @ matrix))
+
+    return F.pandas_udf(multiply, "array<double>")(vector)

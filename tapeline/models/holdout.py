@@ -1,13 +1,18 @@
 """Splitting by time, so that a model is never tested on the past of its training data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import DAY, bucket_start
 
 
+def is_on_last_day(rows: DataFrame, time: str) -> Column:
+    """Whether `time` lies on the last UTC day on which there are any `rows`."""
+    midnight = rows.agg(F.zeroifnull(F.unix_micros(bucket_start(F.max(time), DAY)))).first()[0]
+    return F.col(time) >= F.timestamp_micros(F.lit(midnight))
+
+
 def split_off_last_day(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
     """The rows before the last UTC day that has any, and the rows of that day."""
-    midnight = rows.agg(F.zeroifnull(F.unix_micros(bucket_start(F.max(time), DAY)))).first()[0]
-    is_held_out = F.col(time) >= F.timestamp_micros(F.lit(midnight))
+    is_held_out = is_on_last_day(rows, time)
     return rows.where(~is_held_out), rows.where(is_held_out)

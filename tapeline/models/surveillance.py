@@ -8,6 +8,7 @@ up an unusual share of its trades. Trades carry no accounts, so an episode is a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.columns import named
 from tapeline.functions.times import MINUTE, bucket_start, distinct_seconds, micros, shifted
 from tapeline.functions.trades import bought, notional
 from tapeline.operators.candles import CANDLE_KEYS
@@ -19,8 +20,10 @@ from tapeline.scratch import materialize
 PUMP_SPAN = 5 * MINUTE
 EPISODE_GAP = 3 * MINUTE
 SIZE_TOLERANCE = 0.02
-MIN_HISTORY_MINUTES = 50
-MIN_MARKET_SYMBOLS = 5
+# With this many traded minutes, a symbol's own norms count as much as the median symbol's.
+HALF_TRUSTED_MINUTES = 50
+# The market's rise is wholly in doubt if one symbol makes it, and each further symbol leaves this share of the doubt.
+DOUBT_PER_FURTHER_SYMBOL = 0.25
 
 MIN_SCORE = 3.0
 MIN_PUMP_TRADES = 5
@@ -81,29 +84,28 @@ def _minute_measures(trades: DataFrame) -> DataFrame:
     )
 
 
-def _in_context(minutes: DataFrame) -> DataFrame:
-    """Take the market's median rise out of each `rise`, and name the `peers` whose minutes set the norm.
-
-    These are the symbol itself or, if its history is too short, all symbols with a short history.
-    """
-    market_rise = F.when(F.count("*") >= MIN_MARKET_SYMBOLS, F.percentile_approx("rise", 0.5)).otherwise(0)
-    market = minutes.groupBy("minute").agg(market_rise.alias("market_rise"))
-    peers = F.when(F.count("*") >= MIN_HISTORY_MINUTES, F.concat(F.lit("only "), "symbol")).otherwise("all thin ones")
-    return (
-        join_lookup(minutes, minutes.groupBy("symbol").agg(peers.alias("peers")), ["symbol"])
-        .join(market, "minute")
-        .withColumn("rise", F.col("rise") - F.col("market_rise"))
-    )
+def _over_market(minutes: DataFrame) -> DataFrame:
+    """Take the market's median rise out of each `rise`, and the more of it the more symbols stand behind it."""
+    trust = 1 - F.pow(DOUBT_PER_FURTHER_SYMBOL, F.count("*") - 1)
+    market = minutes.groupBy("minute").agg((trust * F.percentile_approx("rise", 0.5)).alias("market_rise"))
+    return minutes.join(market, "minute").withColumn("rise", F.col("rise") - F.col("market_rise"))
 
 
 def _norms(minutes: DataFrame) -> DataFrame:
-    """The usual level and spread of every measure, from percentiles that episodes hardly move."""
-    columns = []
+    """Each symbol's usual level and spread of every measure, from percentiles that episodes hardly move.
+
+    The shorter a symbol's history, the more its norms lean towards those of the median symbol.
+    """
+    norms = {}
     for name, floor in _SPREAD_FLOORS.items():
         percentiles = F.percentile_approx(name, [0.5, 0.9])
-        spread = F.greatest((percentiles[1] - percentiles[0]) / _DECILE_DEVIATIONS, F.lit(floor))
-        columns += [percentiles[0].alias(f"usual_{name}"), spread.alias(f"spread_{name}")]
-    return minutes.groupBy("peers").agg(*columns)
+        norms[f"usual_{name}"] = percentiles[0]
+        norms[f"spread_{name}"] = F.greatest((percentiles[1] - percentiles[0]) / _DECILE_DEVIATIONS, F.lit(floor))
+    own_weight = 1 / (1 + (HALF_TRUSTED_MINUTES / F.count("*")) ** 2)
+    own = materialize(minutes.groupBy("symbol").agg(own_weight.alias("weight"), *named(norms)))
+    typical = own.agg(*[F.zeroifnull(F.percentile_approx(name, 0.5)) for name in norms]).first()
+    blends = {name: prior + F.col("weight") * (F.col(name) - prior) for name, prior in zip(norms, typical)}
+    return own.select("symbol", *named(blends))
 
 
 def _score(measure: str) -> Column:
@@ -127,9 +129,9 @@ def unusual_episodes(trades: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 
     Flagged minutes of one symbol and `kind` that are at most `EPISODE_GAP` apart form one episode.
     """
-    minutes = _in_context(materialize(_minute_measures(trades)))
+    minutes = _over_market(materialize(_minute_measures(trades)))
     episodes = materialize(
-        join_lookup(minutes, _norms(minutes), ["peers"])
+        join_lookup(minutes, _norms(minutes), ["symbol"])
         .select("*", F.explode(_scores_by_kind()).alias("kind", "score"))
         .where(F.col("score") >= min_score)
         .groupBy("symbol", "kind", F.session_window("minute", f"{micros(EPISODE_GAP)} microseconds"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.trades import side
-from tapeline.models.holdout import split_off_last_day
+from tapeline.models.holdout import is_on_last_day
 from tapeline.operators.joins import join_as_of
 from tapeline.operators.ordered import Running, even_slices, with_running
 from tapeline.schemas import TRADE_ORDER
@@ -88,10 +88,13 @@ def predict_sides(trades: DataFrame, model_folder: str) -> DataFrame:
 def learn_sides(trades: DataFrame, model_folder: str) -> SideEvaluation:
     """Train on all days but the last, save the model in a new `model_folder`, and test it on the last day."""
     needed = trades.select("trade_id", "symbol", "timestamp", "price", side().alias("side"))
-    training, held_out = split_off_last_day(materialize(with_patterns(needed)), "timestamp")
-    model = training.groupBy(*PATTERN).agg(
-        F.count("*").alias("seen"), F.count_if(F.col("side") == "buy").alias("buys")
-    )
+    # Only the held-out trades keep their identity, so all others shrink to counts before anything is written.
+    is_held_out = is_on_last_day(needed, "timestamp")
+    identity = [F.when(is_held_out, F.col(name)).alias(name) for name in ("trade_id", "symbol")]
+    tallies = materialize(with_patterns(needed).groupBy(*identity, *PATTERN, "side").count())
+    training, held_out = tallies.where(F.isnull("trade_id")), tallies.where(F.isnotnull("trade_id"))
+    buys = F.when(F.col("side") == "buy", F.col("count")).otherwise(0)
+    model = training.groupBy(*PATTERN).agg(F.sum("count").alias("seen"), F.sum(buys).alias("buys"))
     model.write.parquet(model_folder)
 
     scored = _score(held_out, model_folder)

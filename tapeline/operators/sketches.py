@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.parsing import parse_epoch_millis
 from tapeline.functions.times import utc_date
 from tapeline.functions.trades import notional
-from tapeline.operators.joins import join_lookup
 from tapeline.schemas import TRADE_ORDER
-from tapeline.scratch import materialize
 
 PERCENTILES = (25, 50, 75, 95, 99)
 
@@ -72,27 +70,24 @@ def distinct_over_days(sketches: DataFrame, first_day: date = date.min, last_day
 def frequent_sizes(trades: DataFrame, count: int = 5, tracked: int = TRACKED_SIZES) -> DataFrame:
     """Each symbol's `count` most frequent quantities, from a sketch that tracks a bounded number of them.
 
-    The sketch names only quantities that stand out from its error. A symbol for which too few do is counted
-    exactly instead.
+    The sketch names only quantities that stand out from its error. Any other is about as frequent as those that
+    it drops, so a short list is filled with the smallest quantities of a few hash classes, counted as one each.
     """
+    classes = 2 * count
+    hash_class = F.pmod(F.xxhash64("quantity"), F.lit(classes))
+    fillers = F.array_compact(F.array(*(F.min(F.when(hash_class == n, F.col("quantity"))) for n in range(classes))))
     top = F.call_function("approx_top_k", F.col("quantity"), F.lit(count), F.lit(tracked))
-    sketched = materialize(trades.groupBy("symbol").agg(F.count("*").alias("symbol_trades"), top.alias("top")))
-    listed_trades = F.aggregate("top.count", F.lit(0).cast("long"), lambda total, more: total + more)
-    is_answered = (F.size("top") == count) | (listed_trades == F.col("symbol_trades"))
-
-    estimated = sketched.where(is_answered).select("symbol", "symbol_trades", F.inline("top"))
-    sizes = estimated.toDF("symbol", "symbol_trades", "quantity", "estimated_count")
-    unanswered = sketched.where(~is_answered).drop("top")
-    if not unanswered.isEmpty():
-        counted = join_lookup(trades, unanswered, ["symbol"]).groupBy("symbol", "symbol_trades", "quantity").count()
-        sizes = sizes.union(counted)
-
-    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("estimated_count"), "quantity"))
-    return (
-        sizes.withColumn("frequency_rank", rank)
-        .where(F.col("frequency_rank") <= count)
-        .select("symbol", "frequency_rank", "quantity", "estimated_count", "symbol_trades")
+    once = F.transform(
+        F.slice(F.array_except("fillers", "top.item"), 1, count - F.size("top")),
+        lambda quantity: F.struct(quantity.alias("item"), F.lit(1).cast("long").alias("count")),
     )
+    sizes = (
+        trades.groupBy("symbol")
+        .agg(F.count("*").alias("symbol_trades"), top.alias("top"), fillers.alias("fillers"))
+        .select("symbol", "symbol_trades", F.inline(F.concat("top", once)).alias("quantity", "estimated_count"))
+    )
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("estimated_count"), "quantity"))
+    return sizes.select("symbol", rank.alias("frequency_rank"), "quantity", "estimated_count", "symbol_trades")
 
 
 def stratified_sample(trades: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:

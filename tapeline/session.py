@@ -21,6 +21,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep one sketch per symbol in a hash table instead of sorting the input after 128 symbols.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Pick each group's leaders before the shuffle however many are wanted, not only up to a thousand.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
     # Seen trade ids are kept for good, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

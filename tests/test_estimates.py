@@ -74,10 +74,14 @@ def test_frequent_sizes_miss_nothing_clearly_more_frequent(spark, large_archive,
         assert (counts.drop(listed.quantity) <= true_counts.min() + 0.002 * total).all()
 
 
-def test_sizes_that_drown_in_the_sketch_are_counted_exactly(spark):
+def test_a_list_is_filled_in_one_pass_when_all_sizes_drown_in_the_sketch(spark):
     trades = frame(spark, [Trade("A", n, quantity=float(n)) for n in range(1, 5000)]).coalesce(1)
-    found = sketches.frequent_sizes(trades, count=100, tracked=100)
-    assert_same_rows(found, [("A", n, float(n), 1, 4999) for n in range(1, 101)])
+    found = sketches.frequent_sizes(trades, count=100, tracked=100).orderBy("frequency_rank").collect()
+    quantities = [row.quantity for row in found]
+    assert quantities == sorted(set(quantities) & set(range(1, 5000)))
+    assert [(row.frequency_rank, row.estimated_count, row.symbol_trades) for row in found] == [
+        (rank, 1, 4999) for rank in range(1, 101)
+    ]
 
 
 def test_sample_is_weighted_representative_and_independent_of_the_layout(spark, large_archive, by_symbol):

@@ -67,6 +67,12 @@ def test_activity_forecast_beats_the_mean_and_uses_no_later_trade(spark, archive
     np.testing.assert_allclose(shared.predicted_early, shared.predicted)
 
 
+def test_without_history_the_activity_forecast_is_the_baseline(spark, tmp_path):
+    trades = frame(spark, [Trade("A", n, timestamp=at(30 * n)) for n in range(4)])
+    forecasts = activity.learn_activity(trades, str(tmp_path / "model")).forecasts
+    assert_same_rows(forecasts.select("baseline", "predicted"), [(0, 0)] * 2)
+
+
 def test_regimes_are_tight_ordered_and_reusable(spark, archive, tmp_path):
     trades, model = stored_trades(spark, archive), str(tmp_path / "model")
     labelled = regimes.learn_regimes(trades, model).toArrow()
@@ -105,7 +111,7 @@ def test_factor_is_the_first_principal_component(spark, archive):
     returns = run_duckdb(archive, f"FROM {common_sql.RETURNS}")
     expected = first_component(returns.to_pandas())
     assert_same_rows(learning.market_factor_loadings(spark, archive), expected)
-    iterated = factor.factor_loadings(spark.createDataFrame(returns), directions=30)
+    iterated = factor.factor_loadings(spark.createDataFrame(returns), directions=30, symbols_per_block=40)
     assert_same_rows(iterated, expected, abs_tolerance=1e-4)
 
 
