@@ -16,16 +16,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapeline import plans, schemas
 from tapeline.errors import TapelineError, UnsafeSetupError
-from tapeline.jobs import cleaning, conversion, end_to_end, inspection, maintenance, reporting
-from tapeline.models import activity, regimes, trade_side
+from tapeline.jobs import cleaning, conversion, end_to_end, inference, inspection, maintenance, reporting, retention
+from tapeline.models import activity, backtest, regimes, trade_side
 from tapeline.operators import sketches
 from tapeline.operators.cleaning import BY_ID, BY_SYMBOL_AND_ID, unreadable_cells
 from tapeline.operators.json_records import field_types
-from tapeline.operators.sql_reports import run_sql
-from tapeline.scratch import materialize
+from tapeline.operators.sql_reports import REPORTS, run_sql
+from tapeline.scratch import materialize, scratch_scope
 from tapeline.session import build_session
 from tapeline.sources import feeds, store
 from tapeline.sources.archive import TABLES, table_path
+from tapeline.sources.batch_table import BatchTable
 from tapeline.sources.filesystem import exists, require_apart, require_input
 from tapeline.sources.outputs import publish
 from tapeline.sources.raw_log import read_log_text, read_raw_log
@@ -60,7 +61,10 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "archive": {"help": "folder of <table>.parquet tables"},
     "output": {"help": "folder to write to"},
     "folder": {"help": "output folder of run-all"},
-    "statement": {"help": "Spark SQL over the view `trades`"},
+    "statement": {"help": f"Spark SQL over the view `trades`, or one of the reports {', '.join(REPORTS)}"},
+    "table": {"help": "Parquet table to which a stream adds batch folders"},
+    "candle_archive": {"help": "Parquet folder with the candles of retired trades"},
+    "cutoff": {"type": date.fromisoformat, "help": "first day whose trades stay, as YYYY-MM-DD"},
     "sketches": {"help": "Parquet folder of daily id sketches"},
     "model": {"choices": list(MODELS)},
     "model_folder": {"help": "folder of the saved model"},
@@ -90,6 +94,10 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--day": {"type": date.fromisoformat, "help": "replace only this day, given as YYYY-MM-DD"},
     "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "first day to count, as YYYY-MM-DD"},
     "--last-day": {"type": date.fromisoformat, "default": date.max, "help": "last day to count, as YYYY-MM-DD"},
+    "--fast": {"nargs": "+", "type": int, "default": backtest.FAST_SPANS, "help": "spans of the fast average"},
+    "--slow": {"nargs": "+", "type": int, "default": backtest.SLOW_SPANS, "help": "spans of the slow average"},
+    "--fee": {"type": float, "default": backtest.FEE, "help": "share of the capital per order (default: %(default)s)"},
+    "--infer": {"action": "store_true", "help": "load every key found, with inferred types, not the seven raw fields"},
     "--output": {"help": "replace this Parquet folder with the whole result"},
     "--rows": {"type": int, "default": 20, "help": "rows to print of each table (default: %(default)s)"},
     "--master": {"help": "Spark master, if not started through spark-submit"},
@@ -130,9 +138,11 @@ def _collect(spark: SparkSession, args: Namespace) -> Any:
     return {"trades_written": collector.trades_written}
 
 
-@_command("profile", "log")
+@_command("profile", "log", "--infer")
 def _profile(spark: SparkSession, args: Namespace) -> Any:
     """Show the shape, first rows and column statistics of a raw log."""
+    if args.infer:
+        return {name: part for name, part in vars(inference.load_inferred(spark, args.log)).items() if name != "table"}
     return inspection.profile_log(spark, args.log)
 
 
@@ -190,8 +200,9 @@ def _analyse(spark: SparkSession, args: Namespace) -> Any:
 
 @_command("sql", "store", "statement", "--param")
 def _sql(spark: SparkSession, args: Namespace) -> Any:
-    """Run your own SQL directly on the trade table."""
-    return run_sql(store.read_store(spark, args.store), args.statement, dict(args.param))
+    """Run SQL directly on the trade table. A filter on trade_date opens only those days of a table by day."""
+    statement = REPORTS.get(args.statement, args.statement)
+    return run_sql(store.read_store_by_day(spark, args.store), statement, dict(args.param))
 
 
 @_command("charts", "store", "output", "--symbols")
@@ -229,7 +240,7 @@ def _merge(spark: SparkSession, args: Namespace) -> Any:
 def _candles(spark: SparkSession, args: Namespace) -> Any:
     """Write the candle table of the trade table, or revise it with a capture."""
     require_apart(spark, args.store, args.output)
-    trades = store.read_store(spark, args.store)
+    trades = store.read_store_by_day(spark, args.store)
     if args.capture:
         maintenance.upsert_candles(materialize(read_raw_log(spark, args.capture)), trades, args.output)
     else:
@@ -241,7 +252,7 @@ def _candles(spark: SparkSession, args: Namespace) -> Any:
 def _partition(spark: SparkSession, args: Namespace) -> Any:
     """Copy the trade table into one folder per day."""
     require_apart(spark, args.store, args.output)
-    trades = store.read_store(spark, args.store)
+    trades = store.read_store_by_day(spark, args.store)
     if args.day:
         store.replace_day(trades, args.output, args.day)
     else:
@@ -249,6 +260,18 @@ def _partition(spark: SparkSession, args: Namespace) -> Any:
     return maintenance.day_manifest(spark, args.output).orderBy("trade_date", "symbol")
 
 
+@_command("retire", "store", "candle_archive", "cutoff", "output")
+def _retire(spark: SparkSession, args: Namespace) -> Any:
+    """Archive the trades before a day as candles, and write a table of the others."""
+    return retention.retire_trades(spark, args.store, args.candle_archive, args.cutoff, args.output)
+
+
+@_command("compact", "table")
+def _compact(spark: SparkSession, args: Namespace) -> Any:
+    """Merge the finished batch folders of a streamed table, and list those that can now be deleted."""
+    return BatchTable(args.table).compact(spark)
+
+
 @_command("load", "log", "output")
 def _load(spark: SparkSession, args: Namespace) -> Any:
     """Load the log files that no earlier run has loaded, and show the ledger."""
@@ -301,6 +324,15 @@ def _score(spark: SparkSession, args: Namespace) -> Any:
     return publish(apply(store.read_store(spark, args.store), args.model_folder), args.output)
 
 
+@_command("backtest", "store", "output", "--fast", "--slow", "--fee")
+def _backtest(spark: SparkSession, args: Namespace) -> Any:
+    """Backtest moving-average crossovers, write every simulated order and show the results."""
+    require_apart(spark, args.store, args.output)
+    outcome = backtest.backtest_crossovers(store.read_store(spark, args.store), args.fast, args.slow, args.fee)
+    publish(outcome.orders, args.output)
+    return outcome.results.orderBy("symbol", "fast_span", "slow_span")
+
+
 @_command("query", "name", "archive", "--output")
 def _query(spark: SparkSession, args: Namespace) -> Any:
     """Run a named query over an archive."""
@@ -348,7 +380,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tapeline").setLevel(logging.INFO)
     handler, _ = COMMANDS[args.command]
     try:
-        _show(handler(SparkSession.getActiveSession() or build_session(args.master), args), args.rows)
+        with scratch_scope():
+            _show(handler(SparkSession.getActiveSession() or build_session(args.master), args), args.rows)
     except TapelineError as error:
         print(f"tapeline: {error}", file=sys.stderr)
         return 1

@@ -65,5 +65,5 @@ def export_clean_log(
     """Clean a log and replace the export with its trades in time order. A failed strict run writes nothing."""
     require_apart(spark, log_folder, export_folder)
     trades, report = clean_log(spark, log_folder, strict, keys)
-    write_export(trades.orderBy(*TRADE_ORDER), export_folder)
+    write_export(trades, export_folder, by_time=True)
     return report

@@ -10,7 +10,7 @@ from tapeline.errors import BadDataError
 from tapeline.operators.profiling import first_rows
 from tapeline.operators.quality import compare_copies
 from tapeline.schemas import TRADE_FIELDS, TRADE_ORDER
-from tapeline.sources.clean_export import read_export, write_export
+from tapeline.sources.clean_export import export_types, read_export, write_export
 from tapeline.sources.filesystem import child, require_apart
 from tapeline.sources.store import read_store, write_store
 
@@ -85,7 +85,8 @@ def verify_roundtrip(trades: DataFrame, folder: str) -> DataFrame:
     write_export(trades, export_folder)
     exported = read_export(spark, export_folder)
     write_store(exported, store_folder)
-    return compare_copies(trades, {"jsonl": exported, "parquet": spark.read.parquet(store_folder)})
+    copies = {"jsonl": exported, "parquet": spark.read.parquet(store_folder)}
+    return compare_copies(trades, copies, {"jsonl": export_types(spark, export_folder)})
 
 
 def measure_footprint(trades: DataFrame, folder: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Keeping stored tables up to date with later, overlapping captures. Every job here can safely run again."""
 
 import logging
-import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import MINUTE, bucket_start, is_on_days, utc_date
+from tapeline.functions.times import MINUTE, bucket_start, utc_date
 from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts, minute_candles, minute_parts
 from tapeline.operators.cleaning import clean_trades
 from tapeline.operators.joins import join_lookup
@@ -15,7 +15,7 @@ from tapeline.scratch import materialize
 from tapeline.sources.filesystem import child, make_folder, require_input
 from tapeline.sources.outputs import replacing
 from tapeline.sources.revisable import RevisableTable
-from tapeline.sources.store import DAY_COLUMN, append_to_store, read_store, read_store_by_day
+from tapeline.sources.store import DAY_COLUMN, append_to_store, on_days, read_store, read_store_by_day
 
 log = logging.getLogger(__name__)
 
@@ -73,43 +73,41 @@ def read_candle_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_candles(raw: DataFrame, stored: DataFrame, folder: str) -> None:
-    """Revise the candle table of the `stored` trades with the clean trades of a capture that those lack.
+    """Revise the candle table of the `stored` trades with the clean trades of a capture.
 
-    Such trades are kept beside the table, each once. The minutes that the capture touches are then recomputed
-    rather than added to, so neither a repeated nor an overlapping capture counts twice. Do this before the
-    capture is merged into the store; afterwards its trades would no longer look new.
+    Those that the store lacks are kept beside the table, each once. Every minute that the capture touches is then
+    recomputed rather than added to. So neither a repeated nor an overlapping capture counts twice, and it makes no
+    difference whether the capture has been merged into the store before.
     """
     spark, kept_folder = raw.sparkSession, child(folder, "_captures", "trades")
     require_input(spark, folder, "candle table")
     make_folder(spark, kept_folder)
-    kept = read_store(spark, kept_folder).withColumn("is_new", F.lit(False))
-    captured = clean_trades(raw).join(kept, "trade_id", "anti").withColumn("is_new", F.lit(True))
-    stored_ids = _stored_ids_near(raw.select("trade_id").union(kept.select("trade_id")), stored)
+    clean, kept = materialize(clean_trades(raw)), read_store(spark, kept_folder).withColumn("is_new", F.lit(False))
+    captured = clean.join(kept, "trade_id", "anti").withColumn("is_new", F.lit(True))
+    stored_ids = _stored_ids_near(clean.select("trade_id").union(kept.select("trade_id")), stored)
     unstored = materialize(captured.unionByName(kept).join(stored_ids, "trade_id", "anti"))
 
-    new = unstored.where("is_new")
-    minutes = new.select("symbol", bucket_start("timestamp", MINUTE).alias("minute")).distinct()
-    touched = materialize(minutes.withColumn("day", utc_date("minute")))
+    minutes = clean.select("symbol", bucket_start("timestamp", MINUTE).alias("minute")).distinct()
+    touched = minutes.withColumn("day", utc_date("minute"))
 
-    def rewrite(current: DataFrame) -> DataFrame:
-        untouched = current.join(touched, list(CANDLE_KEYS), "anti")
-        return untouched.unionByName(_recomputed_candles(touched, stored, unstored.drop("is_new")))
+    def rewrite(current: DataFrame, days: list[date]) -> DataFrame:
+        trades = on_days(stored, days).unionByName(on_days(unstored.drop("is_new"), days))
+        candles = merge_parts(minute_parts(trades).join(touched, list(CANDLE_KEYS), "semi"), CANDLE_KEYS)
+        return _revised(current, candles.select(*CANDLE_KEYS, F.struct(*CANDLE_VALUES).alias("new")))
 
-    _candle_table(folder).revise(touched, rewrite, uuid.uuid4().hex)
-    # Last of all: until the trades are kept, a rerun finds them new and revises their minutes again.
-    if not touched.isEmpty():
+    _candle_table(folder).revise(touched, rewrite)
+    if not (new := unstored.where("is_new")).isEmpty():
         append_to_store(new, kept_folder, origin="capture")
 
 
-def _recomputed_candles(touched: DataFrame, stored: DataFrame, unstored: DataFrame) -> DataFrame:
-    """The candles of the `touched` minutes, for which only the touched days of the store are read."""
-    days = [row.day for row in touched.select("day").distinct().collect()]
-    trades = stored.withColumn("unstored", F.lit(0)).unionByName(unstored.withColumn("unstored", F.lit(1)))
-    parts = minute_parts(trades.where(is_on_days("timestamp", days)), unstored=F.col("unstored"))
-    return merge_parts(parts.join(touched, list(CANDLE_KEYS), "semi"), CANDLE_KEYS, ["unstored"]).select(
+def _revised(current: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The `current` candles with the `new` values, where there are any, and the status that follows from them."""
+    status = F.coalesce("status", F.lit("inserted"))
+    has_grown = (status == "unchanged") & (F.col("new.trades") != F.col("trades"))
+    return current.join(recomputed, list(CANDLE_KEYS), "full").select(
         *CANDLE_KEYS,
-        *CANDLE_VALUES,
-        F.when(F.col("unstored") == F.col("trades"), "inserted").otherwise("updated").alias("status"),
+        *[F.coalesce(f"new.{name}", name).alias(name) for name in CANDLE_VALUES],
+        F.when(has_grown, "updated").otherwise(status).alias("status"),
         utc_date("minute").alias("day"),
     )
 

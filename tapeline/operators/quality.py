@@ -210,11 +210,15 @@ def price_spikes(trades: DataFrame, tolerance: float = 0.01, min_trades: int = 3
     )
 
 
-def compare_copies(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
+def compare_copies(
+    source: DataFrame, copies: Mapping[str, DataFrame], stored_types: Mapping[str, Mapping[str, str]] | None = None
+) -> DataFrame:
     """One row per named copy of a trade table: what it lacks or adds, counting repeats, and what it holds.
 
-    All tables meet in a single shuffle on the whole row, so the comparison is exact and needs no join.
+    All tables meet in a single shuffle on the whole row, so the comparison is exact and needs no join. For a copy
+    that is read with a fixed schema, `stored_types` says which columns and types its files really have.
     """
+    types = {name: dict(copy.dtypes) for name, copy in copies.items()} | dict(stored_types or {})
     tables = [table.select(*TRADE_FIELDS) for table in (source, *copies.values())]
     tagged = reduce(DataFrame.union, [table.withColumn("origin", F.lit(n)) for n, table in enumerate(tables)])
     counts = tagged.groupBy(*TRADE_FIELDS).agg(
@@ -228,10 +232,10 @@ def compare_copies(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFr
             F.lit(name).alias("format"),
             F.zeroifnull(F.sum(in_source)).alias("source_rows"),
             F.zeroifnull(F.sum(in_copy)).alias("copy_rows"),
-            F.lit(len(copies[name].columns)).alias("column_count"),
+            F.lit(len(types[name])).alias("column_count"),
             F.zeroifnull(F.sum(F.greatest(in_source - in_copy, F.lit(0)))).alias("missing_rows"),
             F.zeroifnull(F.sum(F.greatest(in_copy - in_source, F.lit(0)))).alias("extra_rows"),
-            F.lit(dict(copies[name].dtypes) == dict(source.dtypes)).alias("types_match"),
+            F.lit(types[name] == dict(source.dtypes)).alias("types_match"),
             F.min(time_in_copy).alias("first_time"),
             F.max(time_in_copy).alias("last_time"),
             F.sum(in_copy * F.col("quantity")).alias("total_quantity"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.models import activity, direction, factor, impact, regimes, surveillance, trade_side
+from tapeline.models import activity, backtest, direction, factor, impact, regimes, surveillance, trade_side
 from tapeline.operators import candles
 from tapeline.scratch import scratch_folder
 from tapeline.sources.archive import stored_trades
@@ -46,3 +46,8 @@ def price_direction_scorecard(spark: SparkSession, archive: str) -> DataFrame:
 def detect_unusual_trading(spark: SparkSession, archive: str) -> DataFrame:
     """Episodes that look like pumps or wash trading, the most unusual first."""
     return surveillance.unusual_episodes(stored_trades(spark, archive))
+
+
+def backtest_average_crossovers(spark: SparkSession, archive: str) -> DataFrame:
+    """How nine moving-average crossover rules would have done on each symbol after fees, against holding it."""
+    return backtest.backtest_crossovers(stored_trades(spark, archive)).results

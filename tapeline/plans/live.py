@@ -1,15 +1,18 @@
 """What the streaming jobs have stored after a replay of the archive, in several batches with restarts."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tapeline.schemas import TRADE, TRADE_FIELDS
 from tapeline.scratch import scratch_folder
 from tapeline.sources.archive import read_table
+from tapeline.sources.batch_table import BatchTable, is_merged, read_batches
 from tapeline.sources.store import read_store
 from tapeline.streaming import alerts, cleaner, followups, live_tables, sessions
-from tapeline.streaming.runner import replay
+from tapeline.streaming.runner import for_each_batch, replay, replay_live
 
 _ARRIVAL_ORDER = {"feed_messages": "message_seq", "raw_trades": "arrival_seq", "stored_trades": "collected_at"}
 
@@ -63,3 +66,17 @@ def stream_large_trade_followups(spark: SparkSession, archive: str) -> DataFrame
     """Each trade of 10,000 dollars or more, with the trading of the minute after it."""
     folder = _replayed(spark, archive, "stored_trades", followups.large_trade_followups)
     return followups.read_followups(spark, folder)
+
+
+def compact_batch_folders(spark: SparkSession, archive: str) -> DataFrame:
+    """A trade table that was compacted twice while its stream ran, with whether each row lies in a merged folder."""
+    table = BatchTable(scratch_folder(spark, "store"), grace=timedelta(0))
+
+    def store(trades: DataFrame) -> DataStreamWriter:
+        return for_each_batch(trades, table.folder, table.append)
+
+    for batches in replay_live(read_table(spark, archive, "stored_trades"), "collected_at", store, parts=5):
+        if batches in (3, 4):
+            table.compact(spark)
+    columns = sorted(TRADE_FIELDS, key=lambda name: name != "trade_id")
+    return read_batches(spark, table.folder, TRADE).select(*columns, is_merged().alias("compacted"))

@@ -1,13 +1,16 @@
 """Writing, checking and updating stored tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import utc_date
-from tapeline.jobs import conversion, maintenance
+from tapeline.jobs import conversion, maintenance, retention
+from tapeline.operators.candles import CANDLE_VALUES
 from tapeline.scratch import scratch_folder, short_lived_folder
 from tapeline.sources import store
-from tapeline.sources.archive import raw_trades, read_table, stored_trades
+from tapeline.sources.archive import raw_trades, read_table, stored_trades, table_path
 from tapeline.sources.replay import restore_export
 
 
@@ -53,3 +56,18 @@ def partition_store_by_day(spark: SparkSession, archive: str) -> DataFrame:
     if latest_day := trades.agg(utc_date(F.max("timestamp"))).first()[0]:
         store.replace_day(trades, folder, latest_day)
     return maintenance.day_manifest(spark, folder)
+
+
+def retire_old_trades(spark: SparkSession, archive: str, cutoff: date = date(2025, 3, 2)) -> DataFrame:
+    """The whole history once old trades are retired: candles before the cutoff day, single trades from then on."""
+    candle_folder, store_folder = scratch_folder(spark, "candles"), scratch_folder(spark, "store")
+    retention.retire_trades(spark, table_path(archive, "stored_trades"), candle_folder, cutoff, store_folder)
+    candles = retention.read_candle_archive(spark, candle_folder).withColumns(
+        {"tier": F.lit("candle"), "start_time": F.col("minute")}
+    )
+    trades = store.read_store(spark, store_folder).withColumns(
+        {"tier": F.lit("trade"), "start_time": F.col("timestamp"), "volume": F.col("quantity"), "trades": F.lit(1)}
+        | dict.fromkeys(("open", "high", "low", "close"), F.col("price"))
+    )
+    history = candles.unionByName(trades, allowMissingColumns=True)
+    return history.select("tier", "symbol", "start_time", "trade_id", *CANDLE_VALUES)

@@ -33,3 +33,11 @@ SELECT timestamp::DATE AS trade_date, symbol, count(*) AS trades,
 FROM stored_trades
 GROUP BY ALL
 """
+
+RETIRE_OLD_TRADES = f"""
+SELECT 'candle' AS tier, symbol, {common.MINUTE} AS start_time, NULL::BIGINT AS trade_id, {common.OHLCV}
+FROM stored_trades WHERE timestamp < '2025-03-02' GROUP BY symbol, start_time
+UNION ALL
+SELECT 'trade', symbol, timestamp, trade_id, price, price, price, price, quantity, 1
+FROM stored_trades WHERE timestamp >= '2025-03-02'
+"""

@@ -5,35 +5,54 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.columns import with_costly_columns
 from tapeline.functions.parsing import EXPORT_TIME_FORMAT, finite, parse_export_time
-from tapeline.operators.json_records import BOOLEAN, INTEGER, NUMBER, STRING, JsonField, parse_records
-from tapeline.schemas import TRADE_FIELDS
+from tapeline.operators.json_records import BOOLEAN, INTEGER, NUMBER, STRING, JsonField, field_types, parse_records
+from tapeline.schemas import TRADE, TRADE_FIELDS, TRADE_ORDER
 from tapeline.session import configure
 from tapeline.sources.filesystem import require_input
-from tapeline.sources.outputs import replacing
+from tapeline.sources.outputs import PARTS, in_file_order, replacing
 
 EXPORT_FIELDS = tuple(
     JsonField(name, name, json_type)
     for name, json_type in zip(TRADE_FIELDS, (STRING, INTEGER, NUMBER, NUMBER, BOOLEAN, STRING, STRING))
 )
+_TIMES = ("timestamp", "collected_at")
 
 
-def write_export(trades: DataFrame, folder: str) -> None:
-    """Replace the export in `folder`. Sorted trades keep their order across files taken by name."""
-    writer = replacing(trades.select(*TRADE_FIELDS), folder).option("timeZone", "UTC")
+def write_export(trades: DataFrame, folder: str, by_time: bool = False) -> None:
+    """Replace the export in `folder`. If it is `by_time`, the trades follow time and id through the files by path."""
+    rows, subfolders = trades.select(*TRADE_FIELDS), []
+    if by_time:
+        rows, subfolders = in_file_order(rows.repartitionByRange(*TRADE_ORDER), TRADE_ORDER), [PARTS]
+    writer = replacing(rows, folder).partitionBy(subfolders).option("timeZone", "UTC")
     writer.json(folder, compression="none", timestampFormat=EXPORT_TIME_FORMAT)
 
 
 def complete_trades(lines: DataFrame) -> DataFrame:
     """The trades of each `line` that has all seven fields, rightly typed, finite and with real times."""
-    checked = {name: finite(name) for name in ("price", "quantity")} | {
-        name: parse_export_time(name) for name in ("timestamp", "collected_at")
-    }
+    checked = {name: finite(name) for name in ("price", "quantity")}
+    checked |= {name: parse_export_time(name) for name in _TIMES}
     records = parse_records(lines, "line", EXPORT_FIELDS).select(*TRADE_FIELDS)
     return with_costly_columns(records, checked).dropna()
 
 
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    require_input(spark, folder, "clean export")
+    return configure(spark).read.text(folder, recursiveFileLookup=True).select(F.col("value").alias("line"))
+
+
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The complete trades of an export, repeats included. Damaged lines are skipped."""
-    require_input(spark, folder, "clean export")
-    lines = configure(spark).read.text(folder, recursiveFileLookup=True)
-    return complete_trades(lines.select(F.col("value").alias("line")))
+    return complete_trades(_read_lines(spark, folder))
+
+
+def export_types(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The keys that an export's files hold, each with the type that its values are read as, or with several.
+
+    An export without records contradicts nothing and has the types of a trade.
+    """
+    read_as = {"integer": "bigint", "number": "double"}
+    found: dict[str, str] = {}
+    for key, json_type, *_ in sorted(field_types(_read_lines(spark, folder), "line").collect()):
+        name = "timestamp" if key in _TIMES and json_type == "string" else read_as.get(json_type, json_type)
+        found[key] = f"{found[key]} or {name}" if key in found else name
+    return found or {field.name: field.dataType.simpleString() for field in TRADE}

@@ -12,33 +12,32 @@ from tapeline.schemas import FEED_MESSAGE
 from tapeline.session import configure
 from tapeline.sources.filesystem import require_input
 
-# A backlog is worked off in batches of at most this much input, the oldest files first.
-MAX_BATCH_BYTES = 64 * 2**30
-
 # By default Spark silently skips a file that lands with a date a week behind the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
 
-def landing_reader(spark: SparkSession, folder: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataStreamReader:
-    """A reader that takes every file below `folder` once."""
+def landing_reader(spark: SparkSession, folder: str) -> DataStreamReader:
+    """A reader that takes every file below `folder` once.
+
+    A batch takes all files that have landed, however many. Spark could cut a backlog only by file date, which
+    would put a later copy of a trade into an earlier batch whenever a delivery consists of several files.
+    """
     require_input(spark, folder, "input folder")
-    reader = configure(spark).readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+    return configure(spark).readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = MAX_BATCH_BYTES
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that land in `folder`."""
-    return landing_reader(spark, folder, max_batch_bytes).schema(schema).parquet(folder)
+    return landing_reader(spark, folder).schema(schema).parquet(folder)
 
 
 def _stream_text_feed(spark: SparkSession, folder: str) -> DataFrame:
+    place = ("file_modification_time", "file_path", "file_block_start")
     lines = landing_reader(spark, folder).text(folder)
     return lines.select(
-        F.lit(None).cast("long").alias("message_seq"),
+        F.struct(*(f"_metadata.{name}" for name in place)).alias("message_seq"),
         F.lit(folder.rstrip("/").rpartition("/")[2]).alias("feed"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.current_timestamp().alias("received_at"),
         "value",
     )
 
@@ -46,8 +45,9 @@ def _stream_text_feed(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feeds(spark: SparkSession, folders: Sequence[str], as_text: bool = False) -> DataFrame:
     """Merge the messages of several folders, each of one or more feeds, into one stream.
 
-    Parquet files hold whole `FEED_MESSAGE` rows. Text files hold one bare message per line; such messages
-    are named after their folder, count as received when their file was written, and have no sequence number.
+    Parquet files hold whole `FEED_MESSAGE` rows. Text files hold one bare message per line. Such messages are
+    named after their folder and count as received when their batch starts. Their `message_seq` is their file's
+    date and path and their split, within which they come in the order of the lines.
     """
     streams = [
         _stream_text_feed(spark, folder) if as_text else stream_table(spark, folder, FEED_MESSAGE) for folder in folders

@@ -1,16 +1,33 @@
-"""Replacing the output of an earlier run, and nothing else."""
+"""Writing outputs: in order, and replacing the output of an earlier run but nothing else."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tapeline.errors import UnsafeSetupError
+from tapeline.functions.columns import whole_quotient
 from tapeline.sources.filesystem import entry_names
 
+# Spark numbers its files with five digits or more. Only among this many do their names sort like their numbers.
+PARTS_PER_FOLDER = 100_000
+PARTS = "parts"
+
 # What Spark and this library leave in an output folder: data files, partitions, markers and checksums.
 _OUTPUT_ENTRY = re.compile(r"part-.+|\w+=.+|_SUCCESS|_temporary|_revision|_captures|\.spark-staging-.+|\..+\.crc")
 
 
+def in_file_order(ranges: DataFrame, order: Sequence[str], folders: Sequence[str] = ()) -> DataFrame:
+    """Sort rows that are partitioned by ranges of `order`, and add the numbered subfolder `PARTS` of each partition.
+
+    Written with `partitionBy(*folders, PARTS)`, they are in order by path and line, however many files there are.
+    None of the `folders` may be a literal: Spark would drop it from this sort, and then replace the sort with its own.
+    """
+    subfolder = F.format_string("%05d", whole_quotient(F.spark_partition_id(), PARTS_PER_FOLDER))
+    return ranges.withColumn(PARTS, subfolder).sortWithinPartitions(*folders, PARTS, *order)
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces all of `folder`, after checking that it holds nothing but an earlier output."""
     for name in entry_names(rows.sparkSession, folder):

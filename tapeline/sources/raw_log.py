@@ -24,6 +24,8 @@ LOG_FIELDS = tuple(
 FILE_COLUMN = "file"
 NAME_MARK = "@"
 
+FILE_ORDER = ("path", "split_start", "row_id")
+
 
 def _log_file_name(spark: SparkSession, folder: str) -> Column:
     """The name of the log file that a row's `path` belongs to."""
@@ -62,28 +64,26 @@ def read_log_text(spark: SparkSession, folder: str) -> DataFrame:
     return configure(spark).read.text(folder, recursiveFileLookup=True)
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The checked lines, with `path`, `split_start` and `row_id`, which together sort in file order."""
-    return check_lines(
-        read_log_text(spark, folder).select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+def read_placed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `line` of a log, unparsed, with the columns of `FILE_ORDER`."""
+    return read_log_text(spark, folder).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return check_lines(read_placed_lines(spark, folder))
+
+
 def read_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a log as a raw trade with its `status` and a sortable `arrival_seq`.
 
-    The collector writes in parallel and so puts a sequence number in front of each record. Where there is
-    none, the order of arrival is the order of the files' names and of their lines.
+    The order of arrival is the order of the files' paths and of their lines, whatever the lines say.
     """
-    digits = F.regexp_extract("line", r'\A\{"arrival_seq":(-?\d++),', 1)
-    logged_seq = F.when(F.col("line").startswith('{"arrival_seq":'), digits.try_cast("long"))
-    arrival = F.struct(logged_seq.alias("logged_seq"), "path", "split_start", "row_id")
-    return _scan(spark, folder).select(arrival.alias("arrival_seq"), *TRADE_FIELDS, "status")
+    return _scan(spark, folder).select(F.struct(*FILE_ORDER).alias("arrival_seq"), *TRADE_FIELDS, "status")
 
 
 def read_raw_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,10 +112,20 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of every line with its `position` in the whole log, from 1 and without gaps."""
+    lines = read_numbered_lines(spark, folder)
+    # This window sees one row per log file.
+    before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    files = lines.groupBy("file_name").count().select("file_name", before.alias("lines_before"))
+    position = F.col("lines_before") + F.col("line_no")
+    return join_lookup(lines, files, ["file_name"]).select(position.alias("position"), *TRADE_FIELDS)
+
+
 def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `line` of finished log files, as a stream whose batches take all new files."""
     return (
-        landing_reader(spark, folder, max_batch_bytes=None)
+        landing_reader(spark, folder)
         .text(folder)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
         .select(_log_file_name(spark, folder).alias("file_name"), "line")

@@ -1,6 +1,6 @@
 """Replays: archived tables laid out again as the files and streams that the jobs read.
 
-This is how history is reprocessed after a rule changed. The rows are delivered whole and unaltered.
+This is how history is reprocessed after a rule changed. The rows are delivered whole, in the form that a job reads.
 """
 
 from collections.abc import Iterator
@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 
 from tapeline.schemas import TRADE_FIELDS
 from tapeline.session import shuffle_partitions
+from tapeline.sources.filesystem import touch_files
+from tapeline.sources.outputs import PARTS, in_file_order
 from tapeline.sources.raw_log import FILE_COLUMN, NAME_MARK
 
 DELIVERIES = 3
 
-# Spark numbers its files with five digits. Beyond that, their names no longer sort in the order of the numbers.
-_MAX_ORDERED_PARTS = 100_000
 
-
-def _in_file_order(rows: DataFrame, *order: str) -> DataFrame:
-    parts = min(shuffle_partitions(rows.sparkSession), _MAX_ORDERED_PARTS)
-    return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+def _ordered(rows: DataFrame, order: str, *folders: str) -> DataFrame:
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *folders, order)
+    return in_file_order(ranges, [order], folders)
 
 
 def restore_raw_log(raw: DataFrame, folder: str) -> None:
     """Write raw trades as a new JSON-lines log whose file order is their order of arrival."""
-    _in_file_order(raw, "arrival_seq").select(*TRADE_FIELDS).write.json(folder, ignoreNullFields=False)
+    records = _ordered(raw, "arrival_seq").select(PARTS, *TRADE_FIELDS)
+    records.write.partitionBy(PARTS).json(folder, ignoreNullFields=False)
 
 
 def restore_export(lines: DataFrame, folder: str) -> None:
@@ -38,19 +38,31 @@ def restore_log_files(lines: DataFrame, folder: str) -> None:
     """Add archived log files to a log folder, each as a folder of parts so that a large one is shared."""
     (
         lines.withColumn(FILE_COLUMN, F.concat(F.lit(NAME_MARK), F.url_encode("file_name")))
-        .transform(_in_file_order, FILE_COLUMN, "line_seq")
-        .select(FILE_COLUMN, "line")
-        .write.partitionBy(FILE_COLUMN)
+        .transform(_ordered, "line_seq", FILE_COLUMN)
+        .select(FILE_COLUMN, PARTS, "line")
+        .write.partitionBy(FILE_COLUMN, PARTS)
         .mode("append")
         .text(folder)
     )
 
 
-def deliveries(table: DataFrame, order: str, inbox: str, count: int = DELIVERIES) -> Iterator[None]:
-    """Land `table` in `inbox` in `count` consecutive stretches of `order`, pausing after each."""
+def restore_text_feed(messages: DataFrame, folder: str) -> None:
+    """Write messages to a new folder as one delivery of text files, whose names follow the order of receipt.
+
+    A line cannot hold a line break, which becomes a space, or be null.
+    """
+    lines = _ordered(messages.dropna(subset="value"), "message_seq").select(PARTS, F.translate("value", "\r\n", "  "))
+    lines.write.partitionBy(PARTS).text(folder)
+    touch_files(messages.sparkSession, folder)
+
+
+def stretches(table: DataFrame, order: str, count: int = DELIVERIES) -> Iterator[DataFrame]:
+    """Cut `table` into `count` consecutive stretches of `order`. None is empty unless there are fewer values."""
     position = F.col(order).cast("long")
-    first, last = table.agg(F.min(position), F.max(position)).fillna(0).first()
-    borders = [first + (last + 1 - first) * part // count for part in range(count + 1)]
-    for start, end in pairwise(borders):
-        table.where(position.between(start, end - 1)).write.parquet(inbox, mode="append")
-        yield
+    starts = table.agg(F.percentile_approx(position, [part / count for part in range(count)])).first()[0] or []
+    if len(set(starts)) < len(starts):
+        values = table.select(position.alias(order)).dropna().distinct()
+        starts = sorted(row[0] for row in values.orderBy(F.desc(order)).take(count))
+    for start, end in pairwise([None, *starts[1:], None]):
+        is_from_start = F.lit(True) if start is None else position >= start
+        yield table.where(is_from_start if end is None else is_from_start & (position < end))

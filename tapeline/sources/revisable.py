@@ -1,5 +1,6 @@
 """A plain partitioned Parquet table whose partitions can be revised safely by a single writer."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,22 +29,20 @@ class RevisableTable:
         require_input(spark, self.folder, "table")
         return configure(spark).read.schema(self.schema).parquet(self.folder)
 
-    def revise(self, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame], revision: str) -> None:
-        """Replace the partitions that occur in `touched` by what `rewrite` makes of their current rows.
+    def revise(self, touched: DataFrame, rewrite: Callable[[DataFrame, list], DataFrame]) -> None:
+        """Replace the partitions that occur in `touched` by what `rewrite` makes of their rows and their values.
 
-        `rewrite` may add and change rows, but not empty a partition. Repeating the latest `revision` changes
-        nothing, which is what a streaming batch needs when it runs again after a stop. `touched` is evaluated
-        even then, because a stream saves its state only if the batch is computed.
+        `rewrite` may add and change rows, but not empty a partition.
         """
-        spark, staged_marker = touched.sparkSession, self._beside("staged")
-        partitions = [row[0] for row in touched.select(self.partition).distinct().collect()]
+        spark, staged_marker, revision = touched.sparkSession, self._beside("staged"), uuid.uuid4().hex
         if staged := read_marker(spark, staged_marker):
             self._publish(spark, staged)
-        if staged == revision or not partitions:
+        partitions = [row[0] for row in touched.select(self.partition).distinct().collect()]
+        if not partitions:
             return
 
         write_marker(spark, staged_marker, "")
-        revised = rewrite(self.read(spark).where(F.col(self.partition).isin(partitions)))
+        revised = rewrite(self.read(spark).where(F.col(self.partition).isin(partitions)), partitions)
         revised.hint("rebalance", self.partition).write.parquet(self._beside("rows"), mode="overwrite")
         write_marker(spark, staged_marker, revision)
         self._publish(spark, revision)

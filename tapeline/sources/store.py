@@ -1,5 +1,6 @@
-"""The trade store: clean trades as Snappy-compressed Parquet, flat or with one folder per day."""
+"""The trade store: clean trades as Snappy-compressed Parquet, flat, by day, or in the batches of a stream."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tapeline.errors import UnsafeSetupError
 from tapeline.functions.times import is_on_days, utc_date
 from tapeline.schemas import TRADE, TRADE_FIELDS, TRADE_ORDER
 from tapeline.session import configure
+from tapeline.sources.batch_table import BATCH, is_batch_table, read_batches
 from tapeline.sources.filesystem import child, exists, has_data, require_input
 from tapeline.sources.outputs import replacing
 
@@ -20,6 +22,8 @@ COMPRESSION = "snappy"
 def _read(spark: SparkSession, folder: str, *extra: StructField) -> DataFrame:
     require_input(spark, folder, "trade table")
     schema = StructType([*TRADE.fields, *extra])
+    if is_batch_table(spark, folder):
+        return read_batches(spark, folder, schema)
     return configure(spark).read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
@@ -29,8 +33,17 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_store_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """A store that is laid out by day, with its `trade_date`. A filter on it reads only those folders."""
-    return _read(spark, folder, StructField(DAY_COLUMN, DateType()))
+    """The stored trades with their `trade_date`. In a store by day, a filter on it opens only those folders."""
+    if _is_by_day(spark, folder):
+        return _read(spark, folder, StructField(DAY_COLUMN, DateType()))
+    return read_store(spark, folder).withColumn(DAY_COLUMN, utc_date("timestamp"))
+
+
+def on_days(trades: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The trades of the given days. Other days' row groups are skipped, and so are their folders, if they have any."""
+    if DAY_COLUMN in trades.columns:
+        trades = trades.where(F.col(DAY_COLUMN).isin([F.lit(day.isoformat()).cast("date") for day in days]))
+    return trades.where(is_on_days("timestamp", days)).drop(DAY_COLUMN)
 
 
 def read_store_with_origin(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,17 +77,21 @@ def replace_day(trades: DataFrame, folder: str, day: date) -> None:
     spark = trades.sparkSession
     if has_data(spark, folder) and not _is_by_day(spark, folder):
         raise UnsafeSetupError(f"the trade table is not laid out by day: {folder}")
-    of_day = trades.where(is_on_days("timestamp", [day]))
-    rows, partitions = _laid_out(of_day.select(*TRADE_FIELDS), by_day=True)
+    rows, partitions = _laid_out(on_days(trades, [day]).select(*TRADE_FIELDS), by_day=True)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, partitionBy=partitions, compression=COMPRESSION)
 
 
 def append_to_store(trades: DataFrame, folder: str, origin: str) -> None:
-    """Add trades in new files that follow the store's layout. Existing files are not touched."""
+    """Add trades in new files that follow the store's layout. Existing files are not touched.
+
+    In a streamed store they go to a folder beside the batches. The stream does not learn their ids from that.
+    """
     spark = trades.sparkSession
     by_day = _is_by_day(spark, folder)
-    if not by_day and exists(spark, child(folder, "*=*")):
-        raise UnsafeSetupError(f"cannot append to a trade table that is neither flat nor by day: {folder}")
+    if is_batch_table(spark, folder) or exists(spark, child(folder, "_checkpoint")):
+        folder = child(folder, f"{BATCH}=appended")
+    elif not by_day and exists(spark, child(folder, "*=*")):
+        raise UnsafeSetupError(f"cannot append to a trade table with unknown partitions: {folder}")
     rows, partitions = _laid_out(trades.select(*TRADE_FIELDS, F.lit(origin).alias("origin")), by_day)
     rows.write.parquet(folder, mode="append", partitionBy=partitions, compression=COMPRESSION)

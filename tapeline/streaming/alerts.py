@@ -13,12 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tapeline.functions.columns import as_column
 from tapeline.functions.parsing import parse_epoch_millis
 from tapeline.functions.times import MINUTE
-from tapeline.operators.ordered import Running, even_slices, with_running
+from tapeline.operators.ordered import Running, number_slices, with_running
 from tapeline.schemas import SEQUENCED_RAW_TRADE
 from tapeline.scratch import cached
+from tapeline.sources.batch_table import BatchTable, read_batches
 from tapeline.sources.filesystem import child, make_folder
 from tapeline.streaming.cleaner import for_each_clean_batch
-from tapeline.streaming.runner import append_batch, for_each_batch, read_batches
+from tapeline.streaming.runner import for_each_batch
 
 _BEFORE_ALL = -(2**63)
 _ROW = "arrival_seq long, symbol string, trade_id long, timestamp timestamp"
@@ -42,14 +43,14 @@ def _with_memory(batch: DataFrame, running: Running, folder: str, batch_id: int)
     latest = running.unordered("remembered", F.col("arrival_seq")).alias("remembered")
     sequence.groupBy("symbol").agg(latest).write.parquet(write_slot, mode="overwrite")
 
-    order = ["arrival_seq"]
     earlier = Running(running.kind, "remembered").before()
-    sequence = with_running(sequence, ["symbol"], order, even_slices(batch, order), remembered=earlier)
+    sequence = with_running(sequence, ["symbol"], ["arrival_seq"], number_slices("arrival_seq"), remembered=earlier)
     return sequence.where(F.isnull("is_memory")).drop("is_memory")
 
 
 def price_jump_alerts(raw: DataFrame, folder: str, threshold: float = 0.01) -> DataStreamWriter:
     """A job that records each clean trade whose price is more than `threshold` off the one received before."""
+    table = BatchTable(folder)
 
     def alert(trades: DataFrame, batch_id: int) -> None:
         with cached(trades.select("arrival_seq", "symbol", "trade_id", "timestamp", "price")) as prices:
@@ -59,7 +60,7 @@ def price_jump_alerts(raw: DataFrame, folder: str, threshold: float = 0.01) -> D
                 .withColumn("change", F.col("price") / F.col("previous_price") - 1)
                 .where(F.abs("change") > threshold)
             )
-            append_batch(jumps, folder, batch_id)
+            table.append(jumps, batch_id)
 
     return for_each_clean_batch(raw, folder, alert)
 
@@ -75,6 +76,7 @@ def route_late_trades(raw: DataFrame, folder: str, tolerance: timedelta = MINUTE
     A row is late if its time is more than `tolerance` behind the newest that its symbol delivered before.
     Rows without a symbol or a readable time cannot be late and go to `main`.
     """
+    late, main = BatchTable(child(folder, "late")), BatchTable(child(folder, "main"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         time = F.when(F.isnotnull("symbol"), parse_epoch_millis("timestamp"))
@@ -83,8 +85,8 @@ def route_late_trades(raw: DataFrame, folder: str, tolerance: timedelta = MINUTE
         )
         is_late = F.coalesce(F.col("lateness_ms") > tolerance // timedelta(milliseconds=1), F.lit(False))
         with cached(compared.drop("remembered")) as rows:
-            append_batch(rows.where(is_late).withColumn("timestamp", time), child(folder, "late"), batch_id)
-            append_batch(rows.where(~is_late).select(*batch.columns), child(folder, "main"), batch_id)
+            late.append(rows.where(is_late).withColumn("timestamp", time), batch_id)
+            main.append(rows.where(~is_late).select(*batch.columns), batch_id)
 
     return for_each_batch(raw, folder, route)
 

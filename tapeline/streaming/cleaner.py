@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tapeline.operators.cleaning import BY_ID, first_copies, keep_valid, type_fields
 from tapeline.operators.messages import accepted_trades
 from tapeline.schemas import TRADE_FIELDS
-from tapeline.streaming.runner import append_batch, for_each_batch
+from tapeline.sources.batch_table import BatchTable
+from tapeline.streaming.runner import for_each_batch
 
 
 def for_each_clean_batch(
@@ -35,8 +36,9 @@ def for_each_clean_batch(
 
 def clean_to_store(messages: DataFrame, store_folder: str, keys: Sequence[str] = BY_ID) -> DataStreamWriter:
     """A job that decodes and cleans feed messages and appends the trades to a Parquet store."""
+    table = BatchTable(store_folder)
 
     def append(trades: DataFrame, batch_id: int) -> None:
-        append_batch(trades.select(*TRADE_FIELDS), store_folder, batch_id)
+        table.append(trades.select(*TRADE_FIELDS), batch_id)
 
     return for_each_clean_batch(accepted_trades(messages), store_folder, append, keys)

@@ -2,18 +2,23 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapeline.operators.messages import accepted_trades
-from tapeline.sources.filesystem import exists
-from tapeline.streaming.runner import append_batch, batch_folder, for_each_batch
+from tapeline.sources.batch_table import BATCH, batch_label, batch_writer
+from tapeline.sources.outputs import PARTS, in_file_order
+from tapeline.streaming.runner import for_each_batch
 
 log = logging.getLogger(__name__)
 
 
 class Collector:
-    """Appends the trades among a stream of messages to a raw log, unvalidated and with their repeats."""
+    """Appends the trades among a stream of messages to a raw log, unvalidated and with their repeats.
+
+    A record has the seven raw fields and no others. Its place in the log, by path and line, is its order of arrival.
+    """
 
     def __init__(self, log_folder: str):
         self.log_folder = log_folder
@@ -21,13 +26,18 @@ class Collector:
         self._counted_batch = -1
 
     def job(self, messages: DataFrame) -> DataStreamWriter:
-        """The streaming job. Any stream with the columns of `FEED_MESSAGE` will do."""
-        return for_each_batch(accepted_trades(messages), self.log_folder, self._flush)
-
-    def _flush(self, trades: DataFrame, batch_id: int) -> None:
-        append_batch(trades, self.log_folder, batch_id, "json")
-        spark, written = trades.sparkSession, batch_folder(self.log_folder, batch_id)
-        if batch_id > self._counted_batch and exists(spark, written):
-            count = spark.read.text(written).count()
+        """The streaming job. Any stream with the columns of `FEED_MESSAGE` and a sortable `message_seq` will do."""
+        return for_each_batch(messages, self.log_folder, self._flush)
+
+    def _flush(self, messages: DataFrame, batch_id: int) -> None:
+        arrival = F.struct(F.isnull("message_seq"), "message_seq", F.monotonically_increasing_id())
+        # Finding the ranges reads the batch twice, so it comes before the costly decoding.
+        ranges = messages.withColumn("message_seq", arrival).repartitionByRange("message_seq")
+        written = Observation()
+        trades = accepted_trades(ranges).observe(written, F.count("*").alias("trades"))
+        label = F.when(F.spark_partition_id() >= 0, batch_label(batch_id))
+        ordered = in_file_order(trades.withColumn(BATCH, label), ["arrival_seq"], [BATCH])
+        batch_writer(ordered.drop("arrival_seq"), PARTS).json(self.log_folder, ignoreNullFields=False)
+        if batch_id > self._counted_batch and (count := written.get["trades"]):
             self.trades_written, self._counted_batch = self.trades_written + count, batch_id
             log.info("flushed %d trades, %d in all", count, self.trades_written)

@@ -15,13 +15,15 @@ from tapeline.functions.trades import notional
 from tapeline.operators.execution import count_followers, instant_flow
 from tapeline.operators.joins import join_lookup
 from tapeline.scratch import cached
+from tapeline.sources.batch_table import BatchTable, read_batches, read_partitions
 from tapeline.sources.filesystem import child
-from tapeline.streaming.runner import append_batch, for_each_batch, read_batches
+from tapeline.streaming.runner import for_each_batch
 
 LARGE_NOTIONAL = 10_000
 
 _LEADER_SCHEMA = "trade_id long, symbol string, timestamp timestamp, notional double"
-_COUNT_SCHEMA = "symbol string, timestamp timestamp, followers long, buy_qty double, sell_qty double, batch long"
+_COUNT_SCHEMA = "symbol string, timestamp timestamp, followers long, buy_qty double, sell_qty double, counted_in long"
+_SUMS = ("followers", "buy_qty", "sell_qty")
 
 
 def _minutes_to_read(batch: DataFrame) -> DataFrame:
@@ -38,28 +40,34 @@ def _minutes_to_read(batch: DataFrame) -> DataFrame:
     )
 
 
-def large_trade_followups(
-    trades: DataFrame, folder: str, min_notional: float = LARGE_NOTIONAL
-) -> DataStreamWriter:
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "counted_in").alias(name) for name in (*_SUMS, "counted_in")]
+    return counts.groupBy("symbol", "timestamp").agg(*latest)
+
+
+def large_trade_followups(trades: DataFrame, folder: str, min_notional: float = LARGE_NOTIONAL) -> DataStreamWriter:
     """A job that tracks, for each large one among clean trades, its symbol's trades of the next 60 seconds."""
     is_large = notional() >= min_notional
+    leaders = BatchTable(child(folder, "leaders"))
+    flow = BatchTable(child(folder, "flow"), within="hour")
+    counts = BatchTable(child(folder, "counts"), reduce=_latest_counts)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        leaders = batch.where(is_large).select("trade_id", "symbol", "timestamp", notional().alias("notional"))
-        append_batch(leaders, child(folder, "leaders"), batch_id)
-        new_flow = instant_flow(batch, is_large).withColumn("hour", bucket_number("timestamp", HOUR))
-        append_batch(new_flow, child(folder, "flow"), batch_id, within=["hour"])
+        large = batch.where(is_large).select("trade_id", "symbol", "timestamp", notional().alias("notional"))
+        leaders.append(large, batch_id)
+        new_flow = instant_flow(batch, is_large)
+        flow.append(new_flow.withColumn("hour", bucket_number("timestamp", HOUR)), batch_id)
 
         with cached(_minutes_to_read(batch)) as minutes:
-            hours = [row[0] for row in minutes.select(bucket_number("minute", HOUR)).distinct().collect()]
-            flow = (
-                read_batches(batch.sparkSession, child(folder, "flow"), new_flow.schema)
-                .where(F.col("hour").isin(hours))
+            hours = {f"hour={row[0]}" for row in minutes.select(bucket_number("minute", HOUR)).distinct().collect()}
+            nearby = (
+                read_partitions(batch.sparkSession, flow.folder, new_flow.schema, hours)
                 .withColumn("minute", bucket_start("timestamp", MINUTE))
                 .join(minutes, ["symbol", "minute"])
                 .withColumn("leads", F.col("leads") & F.col("is_stale"))
             )
-            append_batch(count_followers(flow, MINUTE), child(folder, "counts"), batch_id)
+            recounted = count_followers(nearby, MINUTE).withColumn("counted_in", F.lit(batch_id).cast("long"))
+            counts.append(recounted, batch_id)
 
     return for_each_batch(trades, folder, update)
 
@@ -67,10 +75,5 @@ def large_trade_followups(
 def read_followups(spark: SparkSession, folder: str) -> DataFrame:
     """The large trades with their `followers`, `buy_qty` and `sell_qty`, as counted so far."""
     leaders = read_batches(spark, child(folder, "leaders"), _LEADER_SCHEMA)
-    sums = ["followers", "buy_qty", "sell_qty"]
-    counts = (
-        read_batches(spark, child(folder, "counts"), _COUNT_SCHEMA)
-        .groupBy("symbol", "timestamp")
-        .agg(*[F.max_by(name, "batch").alias(name) for name in sums])
-    )
-    return join_lookup(leaders, counts, ["symbol", "timestamp"]).select(*leaders.columns, *sums)
+    counts = _latest_counts(read_batches(spark, child(folder, "counts"), _COUNT_SCHEMA))
+    return join_lookup(leaders, counts, ["symbol", "timestamp"]).select(*leaders.columns, *_SUMS)

@@ -1,88 +1,72 @@
 """Aggregates kept current in stored tables: candles, a ticker board and the sliding side balance.
 
-Each batch is reduced to partial aggregates, which are merged into the partitions they touch. The table is the
-state, so no trade is ever too late and nothing waits for a watermark.
+Each batch appends its partial aggregates and reads nothing, so it costs the same however long the table is. The
+parts are merged when the table is read or its folders are merged. No trade is ever too late, and nothing waits for
+a watermark.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapeline.functions.times import MINUTE, bucket_start, shifted, utc_date
+from tapeline.functions.times import MINUTE, bucket_start, micros
 from tapeline.functions.trades import bought, notional, sold
 from tapeline.operators.candles import CANDLE_KEYS, CANDLE_VALUES, merge_parts, minute_parts, trade_parts
-from tapeline.scratch import cached
-from tapeline.sources.revisable import RevisableTable
+from tapeline.sources.batch_table import BatchTable, read_batches
 from tapeline.streaming.cleaner import for_each_clean_batch
 from tapeline.streaming.runner import for_each_batch
 
 BALANCE_MINUTES = 5
-BOARD_SHARDS = 2
 
 _TRADE = "struct<timestamp timestamp, trade_id long, price double>"
-_CANDLE = (
-    f"open double, high double, low double, close double, volume double, trades long, first {_TRADE}, last {_TRADE}"
-)
+_PART = f"symbol string, first {_TRADE}, last {_TRADE}, high double, low double, volume double, trades long"
 _BALANCE_SUMS = ("buy_trades", "sell_trades", "buy_qty", "sell_qty")
+_BALANCE = (
+    "symbol string, minute timestamp, span_minutes int, "
+    "buy_trades long, sell_trades long, buy_qty double, sell_qty double"
+)
 
 
-def _candle_table(folder: str) -> RevisableTable:
-    return RevisableTable(folder, f"symbol string, minute timestamp, {_CANDLE}, day date", "day")
+def _per_minute(parts: DataFrame) -> DataFrame:
+    return merge_parts(parts, CANDLE_KEYS)
 
 
-def _board_table(folder: str) -> RevisableTable:
-    return RevisableTable(folder, f"symbol string, {_CANDLE}, turnover double, shard long", "shard")
+def _per_symbol(parts: DataFrame) -> DataFrame:
+    return merge_parts(parts, ["symbol"], ["turnover"])
 
 
-def _balance_table(folder: str) -> RevisableTable:
-    sums = "buy_trades long, sell_trades long, buy_qty double, sell_qty double"
-    return RevisableTable(folder, f"symbol string, window_start timestamp, {sums}, day date", "day")
+def _balances(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy("symbol", *keys).agg(*[F.sum(name).alias(name) for name in _BALANCE_SUMS])
 
 
-def _merge_into(
-    table: RevisableTable, partials: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
-) -> None:
-    with cached(partials):
-        table.revise(
-            partials, lambda current: merge(current.unionByName(partials, allowMissingColumns=True)), str(batch_id)
-        )
+def _minute_balances(rows: DataFrame) -> DataFrame:
+    return _balances(rows, "minute", "span_minutes")
 
 
 def live_candles(raw: DataFrame, folder: str) -> DataStreamWriter:
     """A job that cleans raw trades and keeps their one-minute candles current."""
-
-    def update(trades: DataFrame, batch_id: int) -> None:
-        parts = minute_parts(trades).withColumn("day", utc_date("minute"))
-        _merge_into(_candle_table(folder), parts, lambda rows: merge_parts(rows, ["day", *CANDLE_KEYS]), batch_id)
-
-    return for_each_clean_batch(raw, folder, update)
+    table = BatchTable(folder, reduce=_per_minute)
+    return for_each_clean_batch(raw, folder, lambda trades, batch_id: table.append(minute_parts(trades), batch_id))
 
 
 def read_live_candles(spark: SparkSession, folder: str) -> DataFrame:
-    """The candles that `live_candles` has stored so far."""
-    return _candle_table(folder).read(spark).select(*CANDLE_KEYS, *CANDLE_VALUES)
+    """The candles that `live_candles` has stored so far. A filter on symbol or minute reaches the files."""
+    return _per_minute(read_batches(spark, folder, f"{_PART}, minute timestamp")).select(*CANDLE_KEYS, *CANDLE_VALUES)
 
 
 def ticker_board(raw: DataFrame, folder: str) -> DataStreamWriter:
     """A job that cleans raw trades and keeps each symbol's last trade, price range and totals current."""
+    table = BatchTable(folder, reduce=_per_symbol)
 
-    def per_symbol(parts: DataFrame) -> DataFrame:
-        board = merge_parts(parts, ["symbol"], ["turnover"])
-        return board.withColumn("shard", F.pmod(F.xxhash64("symbol"), F.lit(BOARD_SHARDS)))
+    def append(trades: DataFrame, batch_id: int) -> None:
+        table.append(_per_symbol(trade_parts(trades.withColumn("turnover", notional()))), batch_id)
 
-    def update(trades: DataFrame, batch_id: int) -> None:
-        parts = trade_parts(trades.withColumn("turnover", notional()))
-        _merge_into(_board_table(folder), per_symbol(parts), per_symbol, batch_id)
-
-    return for_each_clean_batch(raw, folder, update)
+    return for_each_clean_batch(raw, folder, append)
 
 
 def read_ticker_board(spark: SparkSession, folder: str) -> DataFrame:
     """The board that `ticker_board` has stored. The last trade is the latest by trade time, not by arrival."""
-    board = _board_table(folder).read(spark)
-    return board.select(
+    return _per_symbol(read_batches(spark, folder, f"{_PART}, turnover double")).select(
         "symbol",
         F.col("last.price").alias("last_price"),
         F.col("last.timestamp").alias("last_time"),
@@ -97,32 +81,26 @@ def read_ticker_board(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_balance(trades: DataFrame, folder: str, minutes: int = BALANCE_MINUTES) -> DataStreamWriter:
     """A job that keeps buys and sells of clean trades per symbol, over spans that start at every minute."""
-
-    def per_span(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in _BALANCE_SUMS]
-        return rows.groupBy("day", "symbol", "window_start").agg(*sums)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        # Minutes, not trades, are dealt out to the overlapping spans.
-        span_starts = F.array(*[shifted("minute", -back * MINUTE) for back in range(minutes)])
-        partials = (
-            batch.groupBy("symbol", bucket_start("timestamp", MINUTE).alias("minute"))
-            .agg(
-                F.sum(bought(F.lit(1))).alias("buy_trades"),
-                F.sum(sold(F.lit(1))).alias("sell_trades"),
-                F.sum(bought("quantity")).alias("buy_qty"),
-                F.sum(sold("quantity")).alias("sell_qty"),
-            )
-            .select("symbol", *_BALANCE_SUMS, F.explode(span_starts).alias("window_start"))
-            .withColumn("day", utc_date("window_start"))
-        )
-        _merge_into(_balance_table(folder), partials, per_span, batch_id)
-
-    return for_each_batch(trades, folder, update)
+    table = BatchTable(folder, reduce=_minute_balances)
+    sides = trades.select(
+        "symbol",
+        bucket_start("timestamp", MINUTE).alias("minute"),
+        F.lit(minutes).alias("span_minutes"),
+        bought(F.lit(1)).alias("buy_trades"),
+        sold(F.lit(1)).alias("sell_trades"),
+        bought("quantity").alias("buy_qty"),
+        sold("quantity").alias("sell_qty"),
+    )
+    return for_each_batch(sides, folder, lambda batch, batch_id: table.append(_minute_balances(batch), batch_id))
 
 
 def read_sliding_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The balances that `sliding_balance` has stored, with the bought share of the quantity."""
+    # Minutes, not trades, are dealt out to the overlapping spans.
+    spans = (
+        read_batches(spark, folder, _BALANCE)
+        .withColumn("back", F.explode(F.sequence(F.lit(0).cast("long"), F.col("span_minutes") - 1)))
+        .withColumn("window_start", F.timestamp_micros(F.unix_micros("minute") - F.col("back") * micros(MINUTE)))
+    )
     buy_share = F.try_divide("buy_qty", F.col("buy_qty") + F.col("sell_qty"))
-    balances = _balance_table(folder).read(spark)
-    return balances.select("symbol", "window_start", *_BALANCE_SUMS, buy_share.alias("buy_share"))
+    return _balances(spans, "window_start").withColumn("buy_share", buy_share)

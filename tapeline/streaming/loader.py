@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapeline.schemas import TRADE_FIELDS
 from tapeline.scratch import cached
+from tapeline.sources.batch_table import BATCH, BatchTable, batch_label, read_batches
 from tapeline.sources.filesystem import child, exists, make_folder, require_apart
 from tapeline.sources.raw_log import check_lines, is_damaged, stream_log_lines
-from tapeline.streaming.runner import append_batch, batch_folder, for_each_batch, read_batches
+from tapeline.streaming.runner import for_each_batch
 
 _LEDGER_SCHEMA = (
     "file_name string, run_no int, line_count long, blank_lines long, loaded_rows long, rejected_lines long"
@@ -21,19 +22,18 @@ def load_log_files(spark: SparkSession, log_folder: str, folder: str) -> DataStr
     The table `ledger` gets one row per file, last of all. Its `run_no` counts the runs that found files.
     """
     require_apart(spark, log_folder, folder)
-    trades_folder = child(folder, "trades")
+    loaded, quarantine, ledger = (BatchTable(child(folder, name)) for name in ("trades", "quarantine", "ledger"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(check_lines(batch).withColumn("line", F.when(is_damaged(), F.col("line")))) as lines:
             trades = lines.where(F.col("status") == "ok").select("file_name", *TRADE_FIELDS)
-            append_batch(trades, trades_folder, batch_id)
-            rejected = lines.where(is_damaged()).select("file_name", "status", "line")
-            append_batch(rejected, child(folder, "quarantine"), batch_id)
+            loaded.append(trades, batch_id)
+            quarantine.append(lines.where(is_damaged()).select("file_name", "status", "line"), batch_id)
 
-            written = batch_folder(trades_folder, batch_id)
+            written = child(loaded.folder, f"{BATCH}={batch_label(batch_id)}")
             if exists(spark, written):
                 trades = batch.sparkSession.read.schema(trades.schema).parquet(written)
-            append_batch(_ledger_entries(lines, trades, batch_id + 1), child(folder, "ledger"), batch_id)
+            ledger.append(_ledger_entries(lines, trades, batch_id + 1), batch_id)
 
     job = for_each_batch(stream_log_lines(spark, log_folder), folder, load)
     make_folder(spark, child(folder, "ledger"))

@@ -4,21 +4,18 @@ Each job of this package is a function that returns a `DataStreamWriter`; `drain
 keeps its checkpoint inside its output folder, so the two cannot get out of step.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tapeline.errors import UnsafeSetupError
 from tapeline.scratch import short_lived_folder
-from tapeline.session import configure
 from tapeline.sources.feeds import stream_table
-from tapeline.sources.filesystem import child, exists, has_data, make_folder, require_input
-from tapeline.sources.replay import DELIVERIES, deliveries
+from tapeline.sources.filesystem import child, exists, has_data, make_folder, rename
+from tapeline.sources.replay import DELIVERIES, stretches
 
 FLUSH_INTERVAL = timedelta(seconds=5)
 _POLL_SECONDS = 0.1
@@ -50,37 +47,6 @@ def for_each_batch(
     return writer.foreachBatch(handle_adaptively)
 
 
-def _batch_label(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
-def batch_folder(folder: str, batch_id: int) -> str:
-    """Where `append_batch` puts a batch. The names sort in the order of the batches."""
-    return child(folder, f"batch={_batch_label(batch_id)}")
-
-
-def append_batch(
-    rows: DataFrame, folder: str, batch_id: int, file_format: str = "parquet", within: Sequence[str] = ()
-) -> None:
-    """Add a batch to a table, optionally `within` partitions.
-
-    A batch that runs again replaces itself, and an empty one leaves no file.
-    """
-    (
-        rows.withColumn("batch", F.lit(_batch_label(batch_id)))
-        .write.partitionBy(*within, "batch")
-        .option("partitionOverwriteMode", "dynamic")
-        .save(folder, format=file_format, mode="overwrite")
-    )
-
-
-def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """All rows that `append_batch` has added to a Parquet table. A `batch` in `schema` gets their batch id."""
-    require_input(spark, folder, "table")
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return configure(spark).read.schema(fields).parquet(folder).select(*fields.fieldNames())
-
-
 def drain(job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job's last run, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()
@@ -116,6 +82,28 @@ def replay(
     """Stream an archived table through a job along `order`, restarting the job for each of several parts."""
     spark = table.sparkSession
     with short_lived_folder(spark, "inbox") as inbox:
-        for _ in deliveries(table, order, inbox, parts):
-            # The files of one part are in no particular order, so they must form a single batch.
-            drain(job(stream_table(spark, inbox, table.schema, max_batch_bytes=None)))
+        for stretch in stretches(table, order, parts):
+            stretch.write.parquet(inbox, mode="append")
+            drain(job(stream_table(spark, inbox, table.schema)))
+
+
+def replay_live(
+    table: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], parts: int = DELIVERIES
+) -> Iterator[int]:
+    """Like `replay`, but the job keeps running. After each part, this yields how many the job has finished."""
+    spark = table.sparkSession
+    with short_lived_folder(spark, "replay") as folder:
+        inbox, staged = child(folder, "inbox"), child(folder, "staged")
+        make_folder(spark, inbox)
+        query = job(stream_table(spark, inbox, table.schema)).start()
+        try:
+            for number, stretch in enumerate(stretches(table, order, parts), start=1):
+                # The files of a part must land all at once.
+                stretch.write.parquet(staged)
+                rename(spark, staged, child(inbox, str(number)))
+                # The first wait can end with a trigger that listed the inbox just before.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                yield number
+        finally:
+            query.stop()

@@ -1,4 +1,8 @@
-"""The stretches in which each feed was delivering. What lies between them is an outage."""
+"""The stretches in which each feed was delivering. What lies between them is an outage.
+
+Each batch appends the sessions that it shows by itself. Sessions that lie close enough are joined when the table is
+read or its folders are merged, so the job keeps no state and a late message can still close a gap.
+"""
 
 from datetime import timedelta
 
@@ -6,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapeline.functions.times import MINUTE, micros
-from tapeline.sources.filesystem import child, require_input
+from tapeline.functions.times import MINUTE, SECOND, micros, shifted
+from tapeline.sources.batch_table import BatchTable, read_batches
 from tapeline.streaming.runner import for_each_batch
 
 MAX_SILENCE = 5 * MINUTE
 
+_SCHEMA = "feed string, session_start timestamp, session_end timestamp, messages long, open_until timestamp"
+
 
 def feed_sessions(messages: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """Each feed's runs of messages, of any kind, that no silence longer than `max_silence` interrupts."""
@@ -26,19 +32,32 @@ def feed_sessions(messages: DataFrame, max_silence: timedelta = MAX_SILENCE) ->
     )
 
 
-def track_sessions(messages: DataFrame, folder: str, max_silence: timedelta = MAX_SILENCE) -> DataStreamWriter:
-    """A job that keeps all sessions, the open ones included, in the table `current` inside `folder`.
+def _joined(sessions: DataFrame) -> DataFrame:
+    open_micros = F.unix_micros("open_until") - F.unix_micros("session_start")
+    reach = F.make_interval(secs=open_micros.cast("decimal(18,0)") / micros(SECOND))
+    return (
+        sessions.groupBy("feed", F.session_window("session_start", reach))
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("messages").alias("messages"),
+            F.max("open_until").alias("open_until"),
+        )
+        .drop("session_window")
+    )
 
-    There is one session per outage of a feed, not per message, so each batch simply writes them all.
-    """
 
-    def publish(sessions: DataFrame, _batch_id: int) -> None:
-        sessions.write.parquet(child(folder, "current"), mode="overwrite")
+def track_sessions(messages: DataFrame, folder: str, max_silence: timedelta = MAX_SILENCE) -> DataStreamWriter:
+    """A job that keeps all sessions, the open ones included."""
+    table = BatchTable(folder, reduce=_joined)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sessions = feed_sessions(batch, max_silence)
+        table.append(sessions.withColumn("open_until", shifted("session_end", max_silence)), batch_id)
 
-    return for_each_batch(feed_sessions(messages, max_silence), folder, publish, mode="complete")
+    return for_each_batch(messages.select("feed", "received_at"), folder, append)
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions that `track_sessions` has stored so far."""
-    require_input(spark, child(folder, "current"), "table")
-    return spark.read.parquet(child(folder, "current"))
+    return _joined(read_batches(spark, folder, _SCHEMA)).drop("open_until")

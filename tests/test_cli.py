@@ -40,6 +40,9 @@ def test_each_stage_runs_alone(run, tmp_path):
     assert "ratio:" in run("convert", export, store)
     assert "|BTCUSDT|5|101.4|99.0|105.0|6.0|611.0|" in run("analyse", store)
     assert "|5|" in run("sql", store, "SELECT count(*) FROM trades WHERE symbol = :s", "--param", "s", "BTCUSDT")
+    assert "|BTCUSDT|5|101.4|611.0|" in run("sql", store, "short-turnover")
+    assert "|ETHUSDT|1|2|0|1.0|1.0|" in run("backtest", store, tmp_path / "orders", "--fast", 1, "--slow", 2)
+    assert "retired: 7" in run("retire", store, tmp_path / "archive", "2026-05-31", tmp_path / "recent")
     assert "|$840|" in run("charts", store, tmp_path / "charts")
 
 
@@ -59,9 +62,11 @@ def test_inspection_and_upkeep_commands(run, tmp_path):
     land(store, SMALL_LOG_TRADES[:2])
     assert "|a.jsonl|malformed|1|" in run("check-lines", log, tmp_path / "damaged")
     assert "|price|null|1|" in run("infer-schema", log)
+    assert "|trade_id|bigint|14|0|0|" in run("profile", log, "--infer")
     assert "|price|99|n/a|" in run("check-values", log)
     assert "|duplicate|3|" in run("quarantine", log, tmp_path / "rejected")
     assert "|a.jsonl|1|15|0|14|1|" in run("load", log, tmp_path / "loaded")
+    assert "merged_folders: 0" in run("compact", tmp_path / "loaded" / "trades")
     assert "|unchanged|1|" in run("candles", store, candles)
     assert "|inserted|3|" in run("candles", store, candles, "--capture", log)
     assert "inserted: 5" in run("merge", log, store)

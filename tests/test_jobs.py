@@ -1,6 +1,7 @@
 """The batch jobs from files to files. The bad lines and the stops are staged for the tests."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tapeline.errors import BadDataError, UnsafeSetupError
-from tapeline.jobs import cleaning, conversion, inspection, maintenance, reporting
+from tapeline.jobs import cleaning, conversion, inspection, maintenance, reporting, retention
 from tapeline.operators import reports
+from tapeline.operators.candles import minute_parts
 from tapeline.operators.quality import compare_copies
+from tapeline.operators.sql_reports import run_sql
 from tapeline.sources import store
-from tapeline.sources.clean_export import read_export, write_export
+from tapeline.sources.clean_export import export_types, read_export, write_export
 from tests.builders import (
     MIDNIGHT_MILLIS,
     SMALL_LOG,
@@ -132,6 +135,16 @@ def test_comparison_counts_repeats_and_checks_types(spark):
     )
 
 
+def test_the_types_of_an_export_come_from_its_files(spark, tmp_path):
+    trades = frame(spark, SMALL_LOG_TRADES)
+    write_export(trades, str(tmp_path))
+    assert export_types(spark, str(tmp_path)) == dict(trades.dtypes)
+    write_lines(tmp_path / "more.json", ['{"price":"1.5","venue":"X"}'])
+    types = export_types(spark, str(tmp_path))
+    verdict = compare_copies(trades, {"jsonl": read_export(spark, str(tmp_path))}, {"jsonl": types}).first()
+    assert (types["price"], verdict.column_count, verdict.types_match) == ("double or string", 8, False)
+
+
 @pytest.mark.parametrize(("symbol", "candles"), [("BTCUSDT", 2), ("x' OR '1'='1", 1), ("btcusdt", 0)])
 def test_reports_agree_with_and_without_sql(spark, tmp_path, symbol, candles):
     extremes = [Trade("x' OR '1'='1", 50, 1.00005, 1.0000005), Trade("HUGE", 51, 3e-8, 123456789012345.5)]
@@ -211,6 +224,22 @@ def test_repeated_and_overlapping_captures_revise_candles_once(spark, tmp_path):
     assert other_day and data_files(tmp_path / "candles" / "day=2026-05-29") == other_day
 
 
+def test_candles_are_revised_after_a_merge_from_the_touched_days_alone(spark, tmp_path, monkeypatch):
+    table, folder, plans = str(tmp_path / "store"), str(tmp_path / "candles"), []
+    store.write_store(frame(spark, STORED), table, by_day=True)
+    maintenance.write_candle_table(store.read_store(spark, table), folder)
+    maintenance.merge_capture(frame(spark, CAPTURE), table)
+
+    def noting_the_plan(trades):
+        plans.append(physical_plan(trades, "formatted"))
+        return minute_parts(trades)
+
+    monkeypatch.setattr(maintenance, "minute_parts", noting_the_plan)
+    maintenance.upsert_candles(frame(spark, CAPTURE), store.read_store_by_day(spark, table), folder)
+    assert_same_rows(maintenance.read_candle_table(spark, folder), REVISED)
+    assert re.search(r"PartitionFilters: .*trade_date#\d+ = 2026-05-30", plans[0])
+
+
 def test_a_candle_update_that_stops_halfway_loses_nothing(spark, tmp_path, monkeypatch):
     stored, folder = frame(spark, STORED), str(tmp_path / "candles")
     maintenance.write_candle_table(stored, folder)
@@ -239,7 +268,8 @@ def test_one_day_is_replaced_and_read_alone(spark, tmp_path):
 
     assert_same_rows(store.read_store(spark, str(folder)), [STORED[0], replacement[0]])
     assert other_day and data_files(folder / "trade_date=2026-05-29") == other_day
-    one_day = store.read_store_by_day(spark, str(folder)).where("trade_date = '2026-05-30'")
+    by_day = store.read_store_by_day(spark, str(folder))
+    one_day = run_sql(by_day, "SELECT * FROM trades WHERE trade_date = '2026-05-30'")
     assert "PartitionFilters: [isnotnull(trade_date" in physical_plan(one_day)
 
 
@@ -247,3 +277,20 @@ def test_a_flat_store_has_no_day_to_replace(spark, tmp_path):
     land(tmp_path, STORED)
     with pytest.raises(UnsafeSetupError, match="not laid out by day"):
         store.replace_day(frame(spark, STORED), str(tmp_path), date(2026, 5, 30))
+
+
+def test_retiring_adds_days_to_the_archive_and_never_shrinks_one(spark, tmp_path):
+    first, second, third, archive = (str(tmp_path / name) for name in ("first", "second", "third", "archive"))
+    store.write_store(frame(spark, STORED), first)
+    original_files = data_files(tmp_path / "first")
+    for _ in range(2):
+        report = retention.retire_trades(spark, first, archive, date(2026, 5, 30), second)
+    assert (report.retired, report.remaining) == (1, 2) and data_files(tmp_path / "first") == original_files
+    assert_same_rows(store.read_store(spark, second), STORED[1:])
+
+    assert retention.retire_trades(spark, second, archive, date(2026, 5, 31), third).remaining == 0
+    store.append_to_store(frame(spark, [Trade("LATE", 9)]), third, "capture")
+    with pytest.raises(BadDataError, match="the store only 1"):
+        retention.retire_trades(spark, third, archive, date(2026, 5, 31), second)
+    candles = retention.read_candle_archive(spark, archive).select("symbol", "minute", "close")
+    assert_same_rows(candles, [("A", at(-60), 10.0), ("A", at(0), 11.0), ("B", at(0), 5.0)])

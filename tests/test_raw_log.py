@@ -5,11 +5,13 @@ import gzip
 import pytest
 
 from tapeline.errors import BadDataError, MissingInputError
+from tapeline.jobs.inference import load_inferred
 from tapeline.jobs.inspection import check_log_files, profile_log
 from tapeline.operators.cleaning import clean_trades
 from tapeline.schemas import RAW_LOG_LINE
-from tapeline.sources.raw_log import read_numbered_lines, read_raw_log
-from tapeline.sources.replay import restore_log_files
+from tapeline.sources import outputs
+from tapeline.sources.raw_log import read_numbered_lines, read_positions, read_raw_log
+from tapeline.sources.replay import restore_log_files, restore_raw_log
 from tests.builders import SMALL_LOG, Raw, frame, log_line, write_lines
 from tests.comparison import assert_same_rows
 
@@ -32,10 +34,44 @@ def test_file_order_survives_splitting(spark, tmp_path, settings):
     assert_same_rows(numbered, expected)
 
 
-def test_a_logged_sequence_number_overrules_file_order(spark, tmp_path):
+def test_no_key_of_a_line_overrules_file_order(spark, tmp_path):
     lines = [f'{{"arrival_seq":{seq},{line_with_id(1, str(seq))[1:]}' for seq in (10, 9)]
+    write_lines(tmp_path / "log.jsonl", [*lines, line_with_id(1, "8")])
+    assert clean_trades(read_raw_log(spark, str(tmp_path))).first().price == 10
+
+
+def test_order_holds_across_the_subfolders_of_many_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "PARTS_PER_FOLDER", 3)
+    restore_raw_log(frame(spark, [Raw(-n, "A", n) for n in range(100)]), str(tmp_path / "log"))
+    assert sorted(path.name for path in tmp_path.glob("log/parts=*")) == [f"parts=0000{n}" for n in range(3)]
+    positions = read_positions(spark, str(tmp_path / "log")).select("position", "trade_id")
+    assert_same_rows(positions, [(100 - n, n) for n in range(100)])
+
+
+def test_an_inferred_table_has_every_key_with_its_commonest_kind(spark, tmp_path):
+    lines = [
+        '{"n":1,"N":"b","x.y":1.5,"tie":true,"deep":{"a":[1]},"none":null}',
+        '{"n":"2","N":"\\u00e9","x.y":1e999,"tie":"t"}',
+        '{"n":3,"N":7,"x.y":2,"":[]}',
+        *("{}", "[1]", '{"torn":', ""),
+    ]
     write_lines(tmp_path / "log.jsonl", lines)
-    assert clean_trades(read_raw_log(spark, str(tmp_path))).first().price == 9
+    log = load_inferred(spark, str(tmp_path), preview_rows=3)
+    nothing = [None] * 7
+    profile = [
+        ("n", "bigint", 4, 2, 1, 2, 2**0.5, 1, 1, 1, 3, 3, None, None),
+        ("x.y", "double", 4, 2, 1, 1.75, 0.125**0.5, 1.5, 1.5, 1.5, 2, 2, None, None),
+        ("N", "string", 4, 2, 1, *nothing, "b", "é"),
+        ("tie", "string", 4, 3, 1, *nothing, "t", "t"),
+        ("none", "string", 4, 4, 0, *nothing, None, None),
+        ("deep", "object", 4, 3, 0, *nothing, None, None),
+        ("", "array", 4, 3, 0, *nothing, None, None),
+    ]
+    assert_same_rows(log.columns, profile)
+    assert (log.row_count, log.column_count, log.table.count()) == (4, 7, 4)
+    rows = log.first_rows.collect()
+    assert [(row["n"], row["N"], row["x.y"]) for row in rows] == [(1, "b", 1.5), (None, "é", None), (3, None, 2)]
+    assert rows[0]["deep"].toPython() == {"a": [1]}
 
 
 def test_damaged_lines_are_flagged_and_quarantined(spark, tmp_path):

@@ -1,9 +1,10 @@
 """Streaming jobs across batches, restarts and crashes. The messages and the crashes are made up."""
 
+import json
 import os
 import threading
 import time
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapeline.errors import UnsafeSetupError
 from tapeline.jobs.end_to_end import run_chain
+from tapeline.schemas import TRADE_FIELDS
+from tapeline.sources import batch_table
 from tapeline.sources.feeds import stream_feeds, stream_table
 from tapeline.sources.raw_log import read_raw_log
 from tapeline.sources.store import read_store
@@ -56,8 +59,9 @@ def second_batch_crashes(monkeypatch):
 
 
 @pytest.fixture
-def run_with_crash(spark, tmp_path, second_batch_crashes):
-    """A function that runs a job once per batch, gets past the crash, and returns the output folder."""
+def run_with_crash(spark, tmp_path, monkeypatch, second_batch_crashes):
+    """A function that runs a job once per batch, gets past the crash and a merge, and returns the output folder."""
+    monkeypatch.setattr(batch_table, "MERGED_BATCHES", (2,))
 
     def run(job, batches) -> str:
         inbox, folder = tmp_path / "inbox", str(tmp_path / "output")
@@ -79,6 +83,38 @@ def test_collector_logs_every_trade_once(spark, run_with_crash):
     assert_same_rows(read_raw_log(spark, folder).drop("arrival_seq"), expected)
 
 
+def test_the_log_has_only_the_raw_fields_in_the_order_of_arrival(spark, tmp_path, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for odd in (1, 0):
+        land(tmp_path / "feed", [message_of(Raw(n, "A", n, price=None)) for n in range(198 + odd, -1, -2)])
+    drain(Collector(str(tmp_path / "log")).job(stream_feeds(spark, [str(tmp_path / "feed")])))
+    files = sorted(tmp_path.glob("log/*/*/part-*"))
+    records = [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    assert len(files) > 1 and {tuple(record) for record in records} == {TRADE_FIELDS}
+    assert [record["trade_id"] for record in records] == list(range(200))
+
+
+def test_text_feeds_arrive_by_file_date_and_line_and_are_stamped_by_the_clock(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "2000")
+    first = [Raw(0, "A", 1, "100"), Raw(0, "A", 2, "102")]
+    resent = [Raw(0, "A", 3, "101"), *(Raw(0, "A", 1 + n % 3, "999") for n in range(200))]
+    for date, (path, records) in enumerate({"z/0001.txt": first, "a/0002.txt": resent}.items(), start=10**9):
+        write_lines(tmp_path / path, [message_of(raw).value for raw in records])
+        os.utime(tmp_path / path, (date, date))
+    started = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    report = run_chain(spark, [str(tmp_path / "a"), str(tmp_path / "z")], str(tmp_path / "chain"), as_text=True)
+    assert_same_rows(report.reports.candles, [("A", at(0), 100.0, 102.0, 100.0, 101.0, 3.0, 3)])
+    assert read_raw_log(spark, str(tmp_path / "chain" / "raw_log")).first().collected_at >= started
+
+
+def test_the_files_of_a_backlog_form_one_batch_whatever_their_dates(spark, tmp_path):
+    for raw in (Raw(2, "A", 1, "999"), Raw(1, "A", 1, "100")):
+        land(tmp_path / "inbox", [raw])
+    folder = str(tmp_path / "candles")
+    drain(live_tables.live_candles(stream_table(spark, str(tmp_path / "inbox"), SCHEMAS[Raw]), folder))
+    assert live_tables.read_live_candles(spark, folder).first().open == 100
+
+
 def test_collector_merges_feeds_counts_trades_and_skips_empty_batches(spark, tmp_path):
     feeds, log = [tmp_path / "first", tmp_path / "second"], tmp_path / "log"
 
