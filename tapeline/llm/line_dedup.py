@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tapeline.llm.batches import as_bytes, borders, fields, per_chunk, per_row, readable
 from tapeline.llm.columns import constant, unused_name, with_fields
 from tapeline.llm.perfect_hash import CountTable
-from tapeline.operators.joins import MAX_BROADCAST_BYTES
-from tapeline.scratch import materialize
+from tapeline.scratch import MAX_BROADCAST_BYTES, materialize
 
 MIN_DOCUMENTS = 10
 KEYS_PER_SHARD = 2**18

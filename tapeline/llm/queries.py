@@ -43,6 +43,11 @@ def packed_documents(spark: SparkSession, corpus: str) -> DataFrame:
     return packing_layout(read_corpus_table(spark, corpus, "documents"))
 
 
+def training_sequences(spark: SparkSession, corpus: str) -> DataFrame:
+    """The padded training sequences themselves, with their token ids."""
+    return packing.assemble_sequences(packing.place_pieces(_pieces(read_corpus_table(spark, corpus, "documents"))))
+
+
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from learning."""
     docs = read_corpus_table(spark, corpus, "documents").select("doc_id", is_held_out().alias("held_out"), "text")
@@ -76,7 +81,10 @@ def toxicity_model(spark: SparkSession, corpus: str) -> toxicity.ToxicityModel:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Tokenize, cut and place `docs`. A piece carries the checksum of its ids in place of the ids."""
-    ids = tokenize("text", tokenizer_file(PACKING_TOKENIZER), by_word=True)
-    pieces = packing.cut_pieces(docs.select("doc_id", ids.alias("token_ids")), end_id=END_OF_DOCUMENT)
-    summaries = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
+    summaries = _pieces(docs).select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
     return packing.place_pieces(summaries, keys=summaries.columns)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    ids = tokenize("text", tokenizer_file(PACKING_TOKENIZER), by_word=True)
+    return packing.cut_pieces(docs.select("doc_id", ids.alias("token_ids")), end_id=END_OF_DOCUMENT)

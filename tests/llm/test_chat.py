@@ -14,7 +14,7 @@ from tests.llm.texts import ODD_TEXTS, by_id, documents, with_extras
 from tests.plans import physical_plan
 
 TURN = "conv_id long, turn long, role string, text string"
-FRAGMENTS = [*chat_template.CONTROL_STRINGS, "&amp;", "&lt;", "&#91;", "&", "<", "[", "amp;", "lt;", "s>", "/", "\n", "é"]
+FRAGMENTS = [*chat_template.CONTROL_STRINGS, *"&amp; &lt; &#91; & < [ amp; lt; s> / \n é".split(" ")]
 
 
 def windows_by_loop(rows: list[tuple], budget: ChatBudget) -> list[tuple]:

@@ -55,11 +55,12 @@ def test_base_measures_match_a_plain_loop(spark, references):
 
 def test_prose_of_any_language_stays_and_junk_goes(spark, references):
     rng = random.Random(0)
-    good = [prose(seed, words, language) for seed in range(100, 130) for words in (50, 900) for language in ("en", "xx")]
+    good = [prose(seed, words, lang) for seed in range(100, 130) for words in (50, 900) for lang in ("en", "xx")]
     good.append(prose(200) + "\n" + prose(201, language="xx"))
     text = prose(300)
     junk = [text.upper(), text.replace(" ", "$$$ "), text.replace(" ", " | ")]
-    junk += [" ".join(word for word in words_of(text) if len(word) > 5), " ".join(map(str, rng.sample(range(10**6), 99)))]
+    junk.append(" ".join(word for word in words_of(text) if len(word) > 5))
+    junk.append(" ".join(map(str, rng.sample(range(10**6), 99))))
     found = by_id(quality.judge_quality(documents(spark, good + junk), references))
     assert not any(row["base_failed"] for row in found)
     assert [row["kept"] for row in found] == [True] * len(good) + [False] * len(junk)

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tapeline.llm import queries, queries_sql
+from tapeline.llm.__main__ import main
 from tapeline.llm.token_ids import tokenizer_file
 from tapeline.sources.archive import table_path
 from tests.comparison import assert_same_rows, assert_same_table
@@ -96,3 +97,13 @@ def test_toxicity_holds_on_labels_that_it_never_saw(spark, archive, labels, tmp_
     tested = [(label["toxic"], found[label["doc_id"]]["predicted"]) for label in labels if is_held_out(label["doc_id"])]
     assert tested.count((0, 1)) == 0
     assert tested.count((1, 1)) > tested.count((1, 0))
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_writes_padded_sequences(tmp_path, capsys):
+    arguments = ["training_sequences", str(tmp_path), str(tmp_path / "sequences")]
+    assert main(arguments) == 1 and "table documents not found" in capsys.readouterr().err
+    pq.write_table(pa.table({"doc_id": [7], "text": ["Hello"]}), tmp_path / "documents.parquet")
+    assert main(arguments) == 0
+    (hello,) = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER)).encode("Hello").ids
+    assert pq.read_table(tmp_path / "sequences")["token_ids"].to_pylist() == [packed([hello, 2] + [0] * 4094)]

@@ -38,7 +38,8 @@ def scored(spark, texts, model=MODEL) -> list[dict]:
 @pytest.mark.parametrize("term_count", [0, 1, 60])
 def test_the_automata_find_what_a_table_of_distances_finds(term_count):
     rng = random.Random(term_count)
-    terms = list(dict.fromkeys("".join(rng.choices("abé", k=rng.choice([1, 4, 5, 8, 9, 28]))) for _ in range(term_count)))
+    lengths = rng.choices([1, 4, 5, 8, 9, 28], k=term_count)
+    terms = list(dict.fromkeys("".join(rng.choices("abé", k=length)) for length in lengths))
     words = ["", "x" * 100, *terms]
     for _ in range(600):
         word = rng.choice(words[-100:])[:40]
@@ -62,7 +63,7 @@ def test_misspelled_and_masked_terms_count(spark):
 
 
 def test_quotation_is_told_from_abuse(spark):
-    remarks = ["you blorg", "what a blorg", "they wrote blorg", "the «blorg» sign", 'they said "you big old blorg" once']
+    remarks = ["you blorg", "what a blorg", "they wrote blorg", "the «blorg» sign", 'they said "you big old blorg"']
     found = scored(spark, [f"{prose(1, 60)} {remark} {prose(2, 60)}" for remark in remarks])
     assert [row["hit_weight"] for row in found] == pytest.approx([1.5, 1, 0.4, 0.25, 0.1])
     assert [row["n_quoted"] for row in found] == [0, 0, 0, 1, 1]

@@ -33,7 +33,7 @@ def outcomes(archive: bytes) -> list:
 def test_pages_come_back_and_large_copies_are_revisits(spark, tmp_path):
     small, large = "é" * 499 + "x", "é" * 500
     responses = [(n, f"x://a/{n}", text) for n, text in enumerate([*ODD_TEXTS, small, small, "\r\n\r\nWARC/1.1\r\n"])]
-    responses += [(90, None, large), (90, None, large), (91, "x://a\r\nPage-ID: 7", prose(1, 1000) * 800), (None, "", "")]
+    responses += [(90, None, large)] * 2 + [(91, "x://a\r\nPage-ID: 7", prose(1, 1000) * 800), (None, "", "")]
     revisits = [(-5, "x://é", large), (None, "x://b", large)]
     folder = str(tmp_path / "archives")
     warc.write_archives(with_extras(frame(spark, responses + revisits, PAGE), "payload", "sha1"), folder)
