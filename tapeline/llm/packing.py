@@ -10,12 +10,11 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.batches import borders, fields
-from tapeline.llm.columns import unused_name, with_fields
+from tapeline.llm.columns import let, unused_name, with_fields
 from tapeline.llm.token_ids import ID_BYTES, packed_id, token_count
 from tapeline.scratch import materialize
 from tapeline.session import shuffle_partitions
@@ -34,17 +33,20 @@ def cut_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int | N
     Null holds no ids. A document without any, not even `end_id`, has no piece.
     """
     ending = b"" if end_id is None else packed_id(end_id)
-    docs = docs.withColumn("token_ids", F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(ending)))
-    total = token_count("token_ids")
-    pieces = F.transform(
-        F.when(total > 0, F.sequence(F.lit(0).cast("long"), total - 1, F.lit(capacity))),
-        lambda start: F.struct(
-            F.substring("token_ids", (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("token_ids"),
-            start.alias("start"),
-            F.least(total - start, F.lit(capacity)).alias("length"),
-            total.alias("doc_tokens"),
-        ),
-    )
+
+    def pieces_of(ids: Column) -> Column:
+        total = token_count(ids)
+        return F.transform(
+            F.when(total > 0, F.sequence(F.lit(0).cast("long"), total - 1, F.lit(capacity))),
+            lambda start: F.struct(
+                F.substring(ids, (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("token_ids"),
+                start.alias("start"),
+                F.least(total - start, F.lit(capacity)).alias("length"),
+                total.alias("doc_tokens"),
+            ),
+        )
+
+    pieces = let(F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(ending)), pieces_of)
     piece = unused_name(docs, "piece")
     parts = {name: F.col(piece)[name] for name in ("token_ids", "start", "length", "doc_tokens")}
     return docs.withColumn(piece, F.explode(pieces)).withColumns(parts).drop(piece)
@@ -68,7 +70,7 @@ def place_pieces(
     tasks = max(1, min(groups, shuffle_partitions(pieces.sparkSession)), groups // MAX_GROUPS_PER_TASK)
 
     def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        next_id = TaskContext.get().partitionId() << 32
+        next_id = 0
         for lengths in _regroup(batches, group_size):
             sequences, offsets = fill_sequences(lengths, capacity)
             yield fields(sequence_id=next_id + sequences, offset=offsets)
@@ -77,7 +79,8 @@ def place_pieces(
     placement = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
     # The order of the hashes mixes long and short pieces within every group.
     dealt = pieces.repartition(tasks, *keys).sortWithinPartitions(F.xxhash64(*keys), *keys, "length")
-    return with_fields(dealt, placement("length"))
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    return with_fields(dealt, placement("length")).withColumn("sequence_id", first_id + F.col("sequence_id"))
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tapeline.llm import packing
@@ -65,6 +66,7 @@ def test_every_id_comes_back_from_the_padded_sequences(spark):
     assert_gapless(layout.to_pylist(), 64)
     assert set(layout["dotted.name"].to_pylist()) == {"dotted.name"}
     assert_same_table(packing.place_pieces(pieces.repartition(3), capacity=64, group_size=128), layout)
+    assert_same_table(placed.where("length < 9").coalesce(1), layout.filter(pc.field("length") < 9))
 
     sequences, found = packing.assemble_sequences(placed, capacity=64, pad_id=1).toArrow().to_pylist(), Counter()
     for sequence in sequences:
