@@ -5,12 +5,15 @@ return the columns that they were given. Null and empty texts go in the first st
 after the fourth, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm import line_dedup, near_duplicates, quality, queries, toxicity
 from tapeline.llm.tables import read_corpus_table
-from tapeline.scratch import materialize
+from tapeline.scratch import scratch_folder, scratch_scope
+from tapeline.session import build_session
 
 
 def _beside_row(docs: DataFrame) -> DataFrame:
@@ -59,6 +62,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each hands on a Parquet table under `spark.checkpoint.dir`."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
