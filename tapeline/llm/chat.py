@@ -4,8 +4,9 @@ Prefix sums of the turns' tokens give each turn its place in the conversation. A
 they fit. In front of them it repeats the system turn in force and a little history, with the loss masked, so that
 each assistant text is a target exactly once.
 
-No conversation is gathered in one task. The sums run over slices, and windows are cut within blocks of a fixed
-number of tokens, each of which also receives the history that precedes it.
+Windows are cut within blocks of a fixed number of tokens, each of which also receives the history that precedes it.
+Nearly every conversation is one block, and its text is shuffled once. The turns of a longer one first find their
+blocks by running sums over slices, so no task ever gathers such a conversation.
 """
 
 from collections.abc import Callable
@@ -18,9 +19,11 @@ from tapeline.functions.columns import ColumnOrName, named, whole_quotient
 from tapeline.llm.chat_template import MARKS, START, render_turn, unescape
 from tapeline.llm.columns import let, or_empty
 from tapeline.operators.ordered import Running, even_slices, with_running
+from tapeline.scratch import materialize, measured_lookup
 
 TURNS_PER_SLICE = 100_000
 
+_TURN_ORDER = ("turn", "role", "text")
 _TURN = "struct<role string, marked string, tokens long>"
 
 
@@ -51,42 +54,24 @@ def format_chats(
     - `conv_id`, `start`: the conversation, and its tokens before the window's own turns, which orders the windows.
     - `text`, `n_tokens`: the formatted window. `n_context_turns` of its turns are repeated and `n_turns` its own.
     - `loss_spans`: the `start`, from 0, and `length` in code points of each of its own assistant texts.
+    - `is_whole`: the conversation fits a block and has no other window.
     - `over_budget`: the window has one turn of its own that, with the system turn, is too long. Nothing is cut off.
 
     Turns go by `turn`, nulls first, then by role and text, and repeated rows are repeated turns. A null role or text
     is empty. Rows without `conv_id` form one conversation. An empty table has no windows.
     """
-    rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    role, text = F.col("role"), F.col("text")
+    role, text = or_empty("role").alias("role"), or_empty("text")
     tokens = count_tokens(text).cast("long") + budget.marks_per_turn
-    turn = F.struct(role, render_turn(role, text).alias("marked"), tokens.alias("tokens"))
-    placed = with_running(
-        rows,
-        ["conv_id"],
-        ["turn", "role", "text"],
-        even_slices(rows, ["conv_id", "turn"], TURNS_PER_SLICE),
-        start=Running("sum", tokens).before(),
-        system=Running("last", F.when(role == "system", turn)).before(),
-    ).select("conv_id", F.coalesce("start", F.lit(0)).alias("start"), turn.alias("turn"), "system")
-
-    block_tokens = budget.window * budget.windows_per_block
-    own_block, served_block = (whole_quotient(F.col("start") + reach, block_tokens) for reach in (0, budget.history))
-    blocks = (
-        placed.withColumn("block", F.explode(F.sequence(own_block, served_block)))
-        .groupBy("conv_id", "block")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("start", "turn"))).alias("known"),
-            F.min_by("system", "start").alias("system"),
-        )
-        .withColumn("own", F.filter("known", lambda place: place["start"] >= F.col("block") * block_tokens))
-    )
+    rows = turns.select("conv_id", "turn", role, text.alias("text"), tokens.alias("tokens"))
+    blocks = _blocks(rows, budget)
 
     def is_in_window(place: Column) -> Column:
         first = F.col("start")
         return (place["start"] == first) | ((place["start"] > first) & (_end(place) <= F.col("limit")))
 
-    windows = blocks.select("conv_id", "own", F.inline(_cuts(budget))).withColumn(
-        "own", F.filter("own", is_in_window)["turn"]
+    is_whole = F.col("is_only_block") & (F.col("start") == 0) & F.forall("own", is_in_window)
+    windows = blocks.select("conv_id", "is_only_block", "own", F.inline(_cuts(budget))).withColumns(
+        {"own": F.filter("own", is_in_window)["turn"], "is_whole": is_whole}
     )
     all_turns = F.concat("context", "own")
     return windows.select(
@@ -97,6 +82,7 @@ def format_chats(
         F.size("context").alias("n_context_turns"),
         F.size("own").alias("n_turns"),
         _loss_spans(F.col("context"), F.col("own")).alias("loss_spans"),
+        "is_whole",
     ).withColumn("over_budget", F.col("n_tokens") > budget.window)
 
 
@@ -107,6 +93,57 @@ def loss_text(text: ColumnOrName = "text", spans: ColumnOrName = "loss_spans") -
     )
 
 
+def _blocks(rows: DataFrame, budget: ChatBudget) -> DataFrame:
+    """For each block: its `own` turns, these and their history as `known`, and the `system` turn before them all."""
+    block_tokens = budget.window * budget.windows_per_block
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("tokens").alias("total"))
+    long_ids = measured_lookup(sizes.where(F.col("total") > block_tokens).select("long_id"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    of_short, of_long = rows.join(long_ids, is_long, "anti"), materialize(rows.join(long_ids, is_long, "semi"))
+
+    said = F.struct("role", "text", "tokens")
+    own_block, served_block = (whole_quotient(F.col("start") + reach, block_tokens) for reach in (0, budget.history))
+    placed = (
+        with_running(
+            of_long,
+            ["conv_id"],
+            _TURN_ORDER,
+            even_slices(of_long, ["conv_id", "turn"], TURNS_PER_SLICE),
+            start=Running("sum", "tokens").before(),
+            system=Running("last", F.when(F.col("role") == "system", said)).before(),
+        )
+        .fillna({"start": 0})
+        .withColumn("block", F.explode(F.sequence(own_block, served_block)))
+    )
+
+    def rendered(turn: Column) -> Column:
+        marked = render_turn(turn["role"], turn["text"])
+        return F.struct(*named({"role": turn["role"], "marked": marked, "tokens": turn["tokens"]}))
+
+    starts = F.aggregate(
+        "turns.tokens",
+        F.array(F.zeroifnull("start")).cast("array<long>"),
+        lambda sums, tokens: F.concat(sums, F.array(F.element_at(sums, -1) + tokens)),
+    )
+    known = F.zip_with(
+        F.slice(starts, 1, F.size("turns")),
+        "turns",
+        lambda start, turn: F.struct(start.alias("start"), rendered(turn).alias("turn")),
+    )
+    return (
+        placed.unionByName(of_short, allowMissingColumns=True)
+        .groupBy("conv_id", "block")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "tokens"))).alias("turns"),
+            F.min("start").alias("start"),
+            F.min_by("system", "start").alias("system"),
+        )
+        .withColumns({"known": known, "system": F.when(F.isnotnull("system"), rendered(F.col("system")))})
+        .withColumn("own", F.filter("known", lambda place: place["start"] >= F.zeroifnull("block") * block_tokens))
+        .withColumn("is_only_block", F.isnull("block"))
+    )
+
+
 def _end(place: Column) -> Column:
     return place["start"] + place["turn"]["tokens"]
 
