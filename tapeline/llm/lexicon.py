@@ -6,7 +6,7 @@ number of edits (Wu and Manber, 1992), so many words descend the trie together,
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -19,6 +19,7 @@ from tapeline.llm.batches import borders, code_points, ranges
 LETTERS_FOR_EDITS = (5, 9)
 MAX_EDITS = len(LETTERS_FOR_EDITS)
 MAX_TERM_LETTERS = 28
+ANY_ENDING = "*"
 
 _WORDS_PER_DESCENT = 2048
 
@@ -28,28 +29,43 @@ def allowed_edits(letters: np.ndarray | int) -> np.ndarray:
     return np.searchsorted(LETTERS_FOR_EDITS, letters, "right")
 
 
+def _reach(term: str) -> tuple[int, int, int]:
+    """The edits that a term allows, and the fewest and the most letters of a word that it can match."""
+    if term.endswith(ANY_ENDING):
+        return 0, len(term) - 1, MAX_TERM_LETTERS + MAX_EDITS
+    edits = int(allowed_edits(len(term)))
+    return edits, len(term) - edits, len(term) + edits
+
+
 class Lexicon:
-    """A trie of distinct terms, laid out level by level so that the children of a node are neighbours."""
+    """A trie of distinct terms, laid out level by level so that the children of a node are neighbours.
+
+    A term that ends in `ANY_ENDING` is a stem. It matches the words that begin with exactly its letters.
+    """
 
     def __init__(self, terms: Sequence[str]):
-        if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
+        spellings = {term: term.removesuffix(ANY_ENDING) for term in terms}
+        if not all(0 < len(letters) <= MAX_TERM_LETTERS for letters in spellings.values()):
             raise ValueError(f"a term must have 1 to {MAX_TERM_LETTERS} letters")
-        numbers = {term: number for number, term in enumerate(terms)}
+        wholes = {term: number for number, term in enumerate(terms) if spellings[term] == term}
+        stems = {spellings[term]: number for number, term in enumerate(terms) if spellings[term] != term}
+        reaches = {term: _reach(term) for term in terms}
         self._term_count = len(terms)
         self._alphabet = np.array(sorted({0, *map(ord, "".join(terms))}))
-        nodes, waiting = [], deque([("", sorted(terms))])
+
+        nodes, waiting = [], deque([("", sorted(terms, key=spellings.get))])
         while waiting:
             prefix, below = waiting.popleft()
-            longer = (term for term in below if term != prefix)
-            children = [(start, list(own)) for start, own in groupby(longer, lambda term: term[: len(prefix) + 1])]
-            lengths = [len(term) for term in below] or [0]
-            nodes.append((ord(prefix[-1:] or "\0"), numbers.get(prefix, -1), len(children), min(lengths), max(lengths)))
+            by_start = groupby(below, lambda term: spellings[term][: len(prefix) + 1])
+            children = [(start, list(own)) for start, own in by_start if start != prefix]
+            edits, fewest, most = zip(*[reaches[term] for term in below] or [(0, 0, 0)])
+            ending_here = wholes.get(prefix, -1), stems.get(prefix, -1)
+            nodes.append((ord(prefix[-1:] or "\0"), len(children), *ending_here, max(edits), min(fewest), max(most)))
             waiting.extend(children)
-        points, self._terms, self._child_counts, shortest, longest = np.array(nodes).T.copy()
+        points, self._child_counts, self._terms, self._stems, *limits = np.array(nodes).T.copy()
+        self._edits, self._min_letters, self._max_letters = limits
         self._letters = np.searchsorted(self._alphabet, points)
         self._first_children = 1 + borders(self._child_counts)[:-1]
-        self._edits = allowed_edits(longest)
-        self._min_letters, self._max_letters = shortest - allowed_edits(shortest), longest + self._edits
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of the nearest term within its allowed edits, or -1, and the distance.
@@ -67,7 +83,7 @@ class Lexicon:
         distances, terms = np.divmod(best, max(self._term_count, 1))
         return np.where(best < no_match, terms, -1), np.where(best < no_match, distances, 0)
 
-    def _descend(self, words: pa.Array):
+    def _descend(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
         """Yield, for each level of the trie, the words that match a term there, those terms and the distances."""
         points, lengths = code_points(words)
         letters = np.minimum(np.searchsorted(self._alphabet, points), len(self._alphabet) - 1)
@@ -101,3 +117,5 @@ class Lexicon:
             distances = sum(state[ends] & accepting[walkers[ends]] == 0 for state in states)
             is_near = distances <= allowed_edits(depth)
             yield walkers[ends[is_near]], self._terms[nodes[ends[is_near]]], distances[is_near]
+            begun = (self._stems[nodes] >= 0) & (states[0] != 0)
+            yield walkers[begun], self._stems[nodes[begun]], 0

@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 
 from tapeline.llm.batches import Words, as_bytes, borders, fields, mix, per_chunk, per_row, readable
 from tapeline.llm.columns import with_fields
-from tapeline.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Lexicon
+from tapeline.llm.lexicon import ANY_ENDING, MAX_EDITS, MAX_TERM_LETTERS, Lexicon
 from tapeline.llm.logistic import Examples, fit_logistic, sigmoid
 from tapeline.operators.joins import join_lookup
 from tapeline.scratch import materialize
 
 MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 2_000
+STEM_LETTERS = range(4, 9)
+# The least share of toxic uses. A stem needs more, since it also condemns words that no labelled text has.
+MIN_WORD_PURITY = 0.5
+MIN_STEM_PURITY = 0.8
 
 QUOTATION_MARKS = '"“”„«»'
 # Symbols that stand in for a letter inside a word.
@@ -64,7 +68,7 @@ class ToxicityModel:
 
     @classmethod
     def from_terms(cls, weights: Mapping[str, float], context: Context = Context()) -> "ToxicityModel":
-        """A model for a curated list, in which a clearly abusive term weighs 1."""
+        """A model for a curated list, in which a clearly abusive term weighs 1 and `stem*` takes any ending."""
         terms = {term.lower(): tuple(weight * share for share in _SPELLING_SHARES) for term, weight in weights.items()}
         return cls(terms, context=context)
 
@@ -100,7 +104,8 @@ def learn_toxicity(
 
     At most `max_rows` labelled ids are used, chosen by their hash. Null labels are left out, and an id with both
     labels is toxic. A word becomes a term if mostly toxic documents have it, with a log-likelihood ratio against
-    chance of `min_evidence`; the `max_terms` best are kept. Without examples of both kinds nothing is toxic.
+    chance of `min_evidence`. So does a stem, on the joint evidence of its words other than the commonest. The
+    `max_terms` best are kept. Without examples of both kinds nothing is toxic.
     """
     chosen = (
         labels.where(F.col("toxic").isin(0, 1))
@@ -213,12 +218,20 @@ def _select_terms(usage: DataFrame, max_terms: int, min_evidence: float) -> dict
         return F.when(count > 0, count * (F.log(count / (toxic + clean)) - math.log(expected_share))).otherwise(0.0)
 
     evidence = F.round(surprise(toxic, chance) + surprise(clean, 1 - chance), 6)
+    beginnings = [F.when(F.length("word") >= letters, F.left("word", F.lit(letters))) for letters in STEM_LETTERS]
+    stems = (
+        usage.withColumn("stem", F.explode(F.array_compact(F.array(*beginnings))))
+        .groupBy(F.concat("stem", F.lit(ANY_ENDING)).alias("word"))
+        .agg(F.sum(clean).alias("clean"), (F.sum(toxic) - F.max(toxic)).alias("toxic"))
+    )
+    purity = F.when(F.col("word").endswith(ANY_ENDING), MIN_STEM_PURITY).otherwise(MIN_WORD_PURITY)
     best = (
-        usage.where((toxic > max(chance, 0.5) * (toxic + clean)) & (evidence >= min_evidence))
+        usage.unionByName(stems)
+        .where((toxic > F.greatest(purity, F.lit(chance)) * (toxic + clean)) & (evidence >= min_evidence))
         .orderBy(evidence.desc(), "word")
         .limit(max_terms)
     )
-    return dict(best.select("word", (toxic - 1) / (toxic + clean + 2)).collect())
+    return dict(best.select("word", F.round((toxic - 1) / (toxic + clean + 2), 6)).collect())
 
 
 def _weigh_spellings(terms: dict[str, float], usage: DataFrame) -> dict[str, tuple[float, ...]]:

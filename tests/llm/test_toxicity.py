@@ -54,6 +54,13 @@ def test_the_automata_find_what_a_table_of_distances_finds(term_count):
     assert list(zip(distances.tolist(), numbers.tolist())) == list(map(nearest, words))
 
 
+def test_a_stem_matches_every_word_that_begins_exactly_like_it():
+    words = ["blo", "blor", "blorg", "blorgs", "blorgishness", "blurg", "blurgs", "unblorg", "jyxy"]
+    numbers, distances = Lexicon(["blorg", "blorg*", "jyx*"]).nearest(pa.array(words))
+    assert numbers.tolist() == [-1, 0, 0, 1, 1, 0, -1, -1, 2]
+    assert distances.tolist() == [0, 1, 0, 0, 0, 1, 0, 0, 0]
+
+
 def test_misspelled_and_masked_terms_count(spark):
     hits = ["BLORG!", "a,blorg.b", "bl0rg", "zw*bble", "zwible", "quaxxnozle", "###jyx###"]
     misses = ["blurk", "jyk", "zwibbleless", "qwaxnosle"]
@@ -102,6 +109,13 @@ def test_learned_terms_are_the_planted_ones_and_hold_on_unseen_texts(spark):
     assert [row["predicted"] for row in scored(spark, unseen, model)] == [0, 1] * 20
 
 
+def test_words_that_are_each_seen_once_teach_their_stem(spark):
+    texts = [planted(seed, [f"zyxq{seed}{ending}" for ending in "abc"] * (seed < 4)) for seed in range(40)]
+    model = learn_toxicity(documents(spark, texts), frame(spark, [(n, int(n < 4)) for n in range(40)], LABEL))
+    assert list(model.terms) == ["zyxq*"]
+    assert scored(spark, [planted(99, ["zyxqish", "zyxqer", "zyxq"])], model)[0]["predicted"] == 1
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)]])
 def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     model = learn_toxicity(documents(spark, ["blorg", None]), frame(spark, labels, LABEL))
