@@ -7,7 +7,7 @@
    that the centre does not link are tried as centres too. Only a spanning forest leaves the task.
 4. A star that is too large for a task is cut into slices, each with the centre. If its members do not all end up
    in one component, those outside its main component then meet the others in blocks, unless they share too few
-   shingles with other components to have a link at all.
+   shingles with other components for any link. That rules out stray edits, and texts that only share a template.
 
 So every pair that shares a bucket is decided exactly, and nothing is capped. The only chance lies in the buckets:
 with the default bands, a pair right at the threshold shares none about twice in a million times.
@@ -201,16 +201,19 @@ def _may_have_more_links(placed: DataFrame, texts: DataFrame, similarity: Simila
     owners = placed.select("node", "component").distinct().join(texts.hint("merge"), "node")
     schema = f"node {_NODE_TYPE}, component {_NODE_TYPE}, shingles array<long>"
     shingles = per_chunk(owners.select("node", "component", "text"), list_shingles, schema).select(
-        "node", "component", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+        "node", "component", F.explode("shingles").alias("shingle")
     )
     crossing = shingles.groupBy("shingle").agg(is_mixed).where("is_mixed").select("shingle")
-    hopeful = (
-        join_lookup(shingles, crossing, ["shingle"])
-        .groupBy("node", "size")
-        .count()
-        .where(100 * F.col("count") >= similarity.min_jaccard_percent * F.col("size"))
-    )
-    return materialize(join_lookup(placed, hopeful.select("node"), ["node"]))
+    sharing = join_lookup(shingles, crossing, ["shingle"]).groupBy("node").agg(F.count("*").alias("shared"))
+    shared, size = F.col("shared"), F.col("weight") - _SHINGLES_PER_ROW
+
+    def could_link(partner_size: Column) -> Column:
+        return 100 * shared >= similarity.min_jaccard_percent * (size + partner_size - shared)
+
+    # The best partner would consist of the shared shingles alone, but none is smaller than the star's smallest.
+    hopeful = materialize(join_lookup(placed, sharing, ["node"]).where(could_link(shared)))
+    smallest = hopeful.groupBy("star").agg(F.min(size).alias("smallest"))
+    return join_lookup(hopeful, smallest, ["star"]).where(could_link(F.col("smallest")))
 
 
 def _block_meetings(undecided: DataFrame, similarity: Similarity) -> DataFrame:

@@ -25,7 +25,8 @@ def join_similar(sets: list[np.ndarray], components: np.ndarray, min_percent: in
 
     attach_to(0)
     is_outside = components != np.bincount(components).argmax()
-    for outsider in np.flatnonzero(is_outside & (100 * overlaps.shared_sizes >= min_percent * sizes)):
+    least_unions = sizes + np.maximum(sizes.min() - overlaps.shared_sizes, 0)
+    for outsider in np.flatnonzero(is_outside & (100 * overlaps.shared_sizes >= min_percent * least_unions)):
         attach_to(outsider)
     return components
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapeline.llm import minhash
+from tapeline.llm import minhash, near_duplicates
 from tapeline.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tapeline.llm.set_links import join_similar
 from tests.builders import frame
@@ -62,6 +62,21 @@ def test_groups_are_those_of_all_pairs_however_stars_are_sliced(spark, tangled_t
     assert_same_rows(found, groups_by_loop(tangled_texts))
 
 
+def test_large_groups_of_copies_and_of_texts_with_one_template_take_linear_work(spark, monkeypatch):
+    rng, rows_per_meeting, find_links = random.Random(0), [], near_duplicates._links
+    texts = [edited(prose(1), 1, rng) for _ in range(600)] + [f"{prose(2, 84)} {prose(n, 20)}" for n in range(10, 610)]
+
+    def counting_rows(meetings, *others):
+        rows_per_meeting.append([row["count"] for row in meetings.groupBy("star", "meeting").count().collect()])
+        return find_links(meetings, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_rows)
+    found = find_near_duplicates(documents(spark, texts), Similarity(shingles_per_task=20_000))
+    assert_same_rows(found.select("doc_id", "component_id"), [(n, 0 if n < 600 else n) for n in range(1200)])
+    in_slices, in_blocks = rows_per_meeting
+    assert max(in_slices) < 100 and sum(in_slices) < 10 * len(texts) and not in_blocks
+
+
 def test_long_texts_null_ids_and_shared_ids(spark):
     long = prose(1, 400_000)
     rows = [(2**63 - 1, long), (-(2**63), long + " end"), (5, long[: len(long) // 2] + prose(2, 200_000))]
