@@ -8,13 +8,13 @@ from tapeline.jobs.inference import load_inferred
 from tapeline.jobs.inspection import check_log_files
 from tapeline.operators.json_records import field_types
 from tapeline.operators.messages import accepted_trades, rejected_messages
+from tapeline.operators.quantiles import exact_quantiles
 from tapeline.schemas import TRADE_FIELDS
 from tapeline.scratch import scratch_folder, short_lived_folder
 from tapeline.sources.archive import feed_messages, read_table
-from tapeline.sources.feeds import stream_feeds
-from tapeline.sources.filesystem import child, make_folder
-from tapeline.sources.raw_log import read_positions, read_raw_log
-from tapeline.sources.replay import restore_log_files, restore_text_feed, stretches
+from tapeline.sources.filesystem import make_folder
+from tapeline.sources.raw_log import read_raw_log
+from tapeline.sources.replay import restore_log_files
 from tapeline.streaming.collector import Collector
 from tapeline.streaming.loader import load_log_files, read_ledger
 from tapeline.streaming.runner import drain, replay
@@ -27,16 +27,6 @@ def collect_trade_feeds(spark: SparkSession, archive: str) -> DataFrame:
     return read_raw_log(spark, collector.log_folder).select(*TRADE_FIELDS)
 
 
-def collect_text_feeds_in_order(spark: SparkSession, archive: str) -> DataFrame:
-    """The raw log, line by line, that the collector writes from messages that land as bare text."""
-    collector = Collector(scratch_folder(spark, "raw-log"))
-    with short_lived_folder(spark, "feed") as feed:
-        for number, messages in enumerate(stretches(feed_messages(spark, archive), "message_seq")):
-            restore_text_feed(messages, child(feed, f"{number:04d}"))
-            drain(collector.job(stream_feeds(spark, [feed], as_text=True)))
-    return read_positions(spark, collector.log_folder).drop("collected_at")
-
-
 def normalize_trades(spark: SparkSession, archive: str) -> DataFrame:
     """The raw trades in the message archive, decoded as a batch, for backfilling a log."""
     return accepted_trades(feed_messages(spark, archive))
@@ -77,8 +67,7 @@ def load_new_log_files(spark: SparkSession, archive: str) -> DataFrame:
     """The loader's ledger after three runs: with the earlier half of the files, with all, and with all again."""
     lines = read_table(spark, archive, "raw_log_lines")
     names = lines.select("file_name").distinct()
-    first_later = names.orderBy("file_name").offset((names.count() + 1) // 2).first()
-    is_earlier = F.col("file_name") < first_later.file_name if first_later else F.lit(True)
+    is_earlier = F.col("file_name") <= exact_quantiles(names, [], "file_name", {"median": 50}).first().median
 
     folder = scratch_folder(spark, "loaded")
     with short_lived_folder(spark, "raw-log") as log_folder:

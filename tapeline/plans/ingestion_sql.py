@@ -4,12 +4,6 @@ from tapeline.plans import common_sql as common
 
 COLLECT_TRADE_FEEDS = f"SELECT {common.FIELDS} FROM {common.FEED_TRADES}"
 
-COLLECT_TEXT_FEEDS_IN_ORDER = f"""
-WITH feed_messages AS (SELECT * REPLACE (translate(value, chr(10) || chr(13), '  ') AS value) FROM main.feed_messages)
-SELECT row_number() OVER (ORDER BY arrival_seq) AS position, * EXCLUDE (arrival_seq, collected_at)
-FROM {common.FEED_TRADES}
-"""
-
 NORMALIZE_TRADES = f"SELECT * FROM {common.FEED_TRADES}"
 
 REJECTED_FEED_MESSAGES = f"""

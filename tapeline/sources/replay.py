@@ -1,6 +1,6 @@
 """Replays: archived tables laid out again as the files and streams that the jobs read.
 
-This is how history is reprocessed after a rule changed. The rows are delivered whole, in the form that a job reads.
+This is how history is reprocessed after a rule changed. The rows are delivered whole and unaltered.
 """
 
 from collections.abc import Iterator
@@ -47,12 +47,8 @@ def restore_log_files(lines: DataFrame, folder: str) -> None:
 
 
 def restore_text_feed(messages: DataFrame, folder: str) -> None:
-    """Write messages to a new folder as one delivery of text files, whose names follow the order of receipt.
-
-    A line cannot hold a line break, which becomes a space, or be null.
-    """
-    lines = _ordered(messages.dropna(subset="value"), "message_seq").select(PARTS, F.translate("value", "\r\n", "  "))
-    lines.write.partitionBy(PARTS).text(folder)
+    """Write one-line messages to a new folder as one delivery of text files, whose names follow their order."""
+    _ordered(messages, "message_seq").select(PARTS, "value").write.partitionBy(PARTS).text(folder)
     touch_files(messages.sparkSession, folder)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.errors import UnsafeSetupError
 from tapeline.scratch import short_lived_folder
-from tapeline.sources.feeds import stream_table
+from tapeline.sources.feeds import stream_feeds, stream_table
 from tapeline.sources.filesystem import child, exists, has_data, make_folder, rename
-from tapeline.sources.replay import DELIVERIES, stretches
+from tapeline.sources.replay import DELIVERIES, restore_text_feed, stretches
 
 FLUSH_INTERVAL = timedelta(seconds=5)
 _POLL_SECONDS = 0.1
@@ -87,6 +87,15 @@ def replay(
             drain(job(stream_table(spark, inbox, table.schema)))
 
 
+def replay_as_text(messages: DataFrame, job: Callable[[DataFrame], DataStreamWriter], parts: int = DELIVERIES) -> None:
+    """Like `replay`, for messages of one line each, which land as the bare text of a feed."""
+    spark = messages.sparkSession
+    with short_lived_folder(spark, "feed") as feed:
+        for number, stretch in enumerate(stretches(messages, "message_seq", parts)):
+            restore_text_feed(stretch, child(feed, f"{number:06d}"))
+            drain(job(stream_feeds(spark, [feed], as_text=True)))
+
+
 def replay_live(
     table: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], parts: int = DELIVERIES
 ) -> Iterator[int]:
