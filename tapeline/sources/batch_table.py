@@ -7,7 +7,8 @@ so they see each row once before, during and after a merge, and a batch that run
 
 import re
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -99,8 +100,8 @@ class BatchTable:
         """Add a batch, and merge the batches before it if their number is round."""
         spark, label = rows.sparkSession, batch_label(batch_id)
         make_folder(spark, self.folder)
-        self._claim(spark, f"{BATCH}={label}")
-        batch_writer(rows.withColumn(BATCH, F.lit(label)), *self._within).parquet(self.folder)
+        with self._writing(spark, f"{BATCH}={label}"):
+            batch_writer(rows.withColumn(BATCH, F.lit(label)), *self._within).parquet(self.folder)
         if spans := [span for span in MERGED_BATCHES if batch_id and batch_id % span == 0]:
             self._merge(spark, range(batch_id - max(spans), batch_id))
 
@@ -109,9 +110,14 @@ class BatchTable:
         current, _ = _current_and_replaced(spark, self.folder)
         return self._merge(spark, range(max((_batches(name).start for name in current), default=0)))
 
-    def _claim(self, spark: SparkSession, name: str) -> None:
-        if not exists(spark, child(self.folder, name)):
-            self._written[name] = OwnFolder(spark, child(self.folder, name))
+    @contextmanager
+    def _writing(self, spark: SparkSession, name: str) -> Iterator[None]:
+        """Note a folder as this object's own if it comes into being within the `with` block."""
+        path = child(self.folder, name)
+        new = None if exists(spark, path) else OwnFolder(spark, path)
+        yield
+        if new and exists(spark, path):
+            self._written[name] = new
 
     def _merge(self, spark: SparkSession, finished: range) -> Compaction:
         current, _ = _current_and_replaced(spark, self.folder)
@@ -125,12 +131,13 @@ class BatchTable:
         rows = self._reduce(rows).select(*rows.columns) if self._reduce else rows
         merged = f"{BATCH}={batch_label(_batches(names[0])[0])}-{batch_label(_batches(names[-1])[-1])}"
         staging = TemporaryFolder(spark, child(self.folder, "_merging"))
+        staged = child(staging.path, "_rows")
         try:
-            rows.hint("rebalance", *within).write.parquet(child(staging.path, "rows"), partitionBy=list(within))
-            self._claim(spark, merged)
-            # Another process may have merged the same folders meanwhile.
-            if not exists(spark, child(self.folder, merged)):
-                rename(spark, child(staging.path, "rows"), child(self.folder, merged))
+            rows.hint("rebalance", *within).write.parquet(staged, partitionBy=list(within))
+            # Another process may have merged some of these folders meanwhile.
+            if set(names) <= set(_current_and_replaced(spark, self.folder)[0]):
+                with self._writing(spark, merged):
+                    rename(spark, staged, child(self.folder, merged))
         finally:
             staging.discard()
         return Compaction(len(names), self._release_replaced(spark))
