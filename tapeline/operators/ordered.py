@@ -63,7 +63,7 @@ def even_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: float = R
 
     def sample_for(halvings: int) -> DataFrame:
         fraction = min(1.0, 2**halvings * SAMPLES_PER_SLICE / max(row_count, 1))
-        return rows.select(*order).sample(fraction, seed=halvings).dropna()
+        return rows.select(*order).sample(fraction, seed=halvings)
 
     first_halvings = min(depth, HALVINGS_PER_LEVEL)
     slicer = _first_level(sample_for(first_halvings), key, first_halvings)
@@ -75,7 +75,7 @@ def even_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: float = R
 
 def _first_level(sample: DataFrame, key: list[Column], halvings: int) -> Slicer:
     keys = sample.select(key)
-    points = sorted(keys.collect())
+    points = sorted(keys.collect(), key=lambda row: [(value is not None, value) for value in row])
 
     def middles(slices: int) -> Column:
         chosen = [points[(2 * number + 1) * len(points) // (2 * slices)].asDict() for number in range(slices)]

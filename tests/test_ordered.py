@@ -27,6 +27,13 @@ def test_slices_follow_the_order_and_split_a_crowded_millisecond(spark, monkeypa
     assert max(Counter(slices).values()) < len(slices) / 20
 
 
+def test_rows_without_a_leading_key_are_split_too(spark):
+    rows = frame(spark, [(None if n % 2 else n, n) for n in range(4000)], "key long, place long")
+    slices = rows.transform(even_slices(rows, rows.columns)).orderBy(*rows.columns).toArrow()[SLICE].to_pylist()
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < len(slices) / 20
+
+
 @pytest.mark.parametrize("rows_per_slice", [1000, 0.01])
 def test_running_values_do_not_depend_on_the_slices(spark, rows_per_slice):
     rng = random.Random(0)
