@@ -99,7 +99,9 @@ def _blocks(rows: DataFrame, budget: ChatBudget) -> DataFrame:
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("tokens").alias("total"))
     long_ids = measured_lookup(sizes.where(F.col("total") > block_tokens).select("long_id"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    of_short, of_long = rows.join(long_ids, is_long, "anti"), materialize(rows.join(long_ids, is_long, "semi"))
+    of_short = rows.join(long_ids, is_long, "anti")
+    # The opening of the text lets slices part turns that all have the same number.
+    of_long = materialize(rows.join(long_ids, is_long, "semi").withColumn("opening", F.left("text", F.lit(32))))
 
     said = F.struct("role", "text", "tokens")
     own_block, served_block = (whole_quotient(F.col("start") + reach, block_tokens) for reach in (0, budget.history))
@@ -108,7 +110,7 @@ def _blocks(rows: DataFrame, budget: ChatBudget) -> DataFrame:
             of_long,
             ["conv_id"],
             _TURN_ORDER,
-            even_slices(of_long, ["conv_id", "turn"], TURNS_PER_SLICE),
+            even_slices(of_long, ["conv_id", "turn", "role", "opening"], TURNS_PER_SLICE),
             start=Running("sum", "tokens").before(),
             system=Running("last", F.when(F.col("role") == "system", said)).before(),
         )
