@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import ColumnOrName
@@ -15,6 +15,8 @@ from tapeline.llm.columns import or_empty
 # The working arrays of a chunk take some tens of times its size.
 CHUNK_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def readable(text: ColumnOrName) -> Column:
     """The text as Python can decode it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -22,18 +24,29 @@ def readable(text: ColumnOrName) -> Column:
 
 
 def chunks(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
-    """Cut columns into runs of rows with at most `CHUNK_BYTES` of text. A larger row is a run of its own."""
+    """Cut columns into runs of rows that each end with the row that brings their text to `CHUNK_BYTES`."""
     sizes = np.ones(len(columns[0]), np.int64)
     for column in columns:
         if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     ends, start = np.cumsum(sizes), 0
     while start < len(ends):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + CHUNK_BYTES, "right")))
+        stop = 1 + int(np.searchsorted(ends, ends[start] - sizes[start] + CHUNK_BYTES))
         yield tuple(column[start:stop] for column in columns)
         start = stop
 
 
+def _send_in_chunks(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send no more at a time than is worked on at a time."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and Arrow would hold on to the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def per_row(kernel: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """The column that `kernel` computes from chunks of `columns`. Each task has its own copy of the kernel."""
 
@@ -41,7 +54,9 @@ def per_row(kernel: Callable[..., pa.Array], result_type: str, *columns: Column)
         for batch in batches:
             for chunk in chunks(*batch.flatten()):
                 yield kernel(*chunk)
+        _release_memory()
 
+    _send_in_chunks(SparkSession.active())
     arguments = F.struct(*(column.alias(f"argument_{number}") for number, column in enumerate(columns)))
     return F.arrow_udf(apply, result_type)(arguments)
 
@@ -53,7 +68,9 @@ def per_chunk(rows: DataFrame, kernel: Callable[..., pa.StructArray], schema: st
         for batch in batches:
             for chunk in chunks(*batch.columns):
                 yield pa.RecordBatch.from_struct_array(kernel(*chunk))
+        _release_memory()
 
+    _send_in_chunks(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -114,24 +131,3 @@ class Words:
         is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[codes]
         codes, owners = codes[is_word], owners[is_word]
         return cls(encoded.dictionary, codes, owners, np.bincount(owners, minlength=len(texts)))
-
-
-class WordMemo:
-    """Remembers what a costly function of a list of words returned for each. It starts afresh when it is full."""
-
-    def __init__(self, max_bytes: int = 128 * 2**20):
-        self._max_bytes = max_bytes
-        self._known: dict = {}
-        self._bytes = 0
-
-    def look_up(self, vocabulary: pa.Array, compute: Callable[[list[str]], list]) -> list:
-        """The result for each word, calling `compute` for those not seen before."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        known, words = self._known, vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in known]
-        if new:
-            known.update(zip(new, compute(new), strict=True))
-            # An entry costs two object headers and a slot, and its key and value grow with the word.
-            self._bytes += 130 * len(new) + 4 * sum(map(len, new))
-        return list(map(known.__getitem__, words))

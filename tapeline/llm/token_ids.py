@@ -13,12 +13,15 @@ from tokenizers import Tokenizer
 
 from tapeline.errors import BadDataError, MissingInputError
 from tapeline.functions.columns import ColumnOrName, whole_quotient
-from tapeline.llm.batches import WordMemo, Words, as_bytes, borders, per_row, ranges, readable
+from tapeline.llm.batches import Words, as_bytes, borders, per_row, ranges, readable
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
+# A task remembers the ids of the words that it meets first, and so of all common ones, up to this size.
+REMEMBERED_BYTES = 16 * 2**20
 
 _WORDS_PER_LIST = 64
+_WORDS_PER_CALL = 4096
 _SEPARATOR = "`"
 _SPACING_PROBE = " One,  two\tand\n\nthree. "
 
@@ -60,7 +63,7 @@ def tokenize(text: ColumnOrName, tokenizer_path: str, by_word: bool = False) ->
     """The packed ids of a whole text by a local `tokenizers` file, with no special tokens added. Null has none.
 
     `by_word` is for tokenizers that drop white space and look neither across it nor from a letter to a following
-    full stop or comma. A task then encodes each distinct word once, which gives the same ids several times faster.
+    full stop or comma. A task then encodes each common word once, which gives the same ids several times faster.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = _Encoder(definition)
@@ -78,17 +81,31 @@ class _Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
-        self._memo = WordMemo()
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
 
     def whole_texts(self, texts: pa.Array) -> pa.Array:
         return pa.array(self._encode(texts.to_pylist()), pa.binary())
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         words = Words.of(_with_detached_stops(texts))
-        ids, word_borders = unpack(pa.array(self._memo.look_up(words.vocabulary, self._encode_words), pa.binary()))
+        ids, word_borders = unpack(self._look_up(words.vocabulary))
         lengths = np.diff(word_borders)[words.codes]
         return pack(ids[ranges(word_borders[words.codes], lengths)], borders(lengths)[borders(words.counts)])
 
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        # The smaller side, that of the chunk, is the one to build a hash table of.
+        matches = pc.index_in(self._known_words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        portions = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = (self._encode_words(words.to_numpy(zero_copy_only=False).tolist()) for words in portions)
+        all_ids = pa.concat_arrays([self._known_ids, *(pa.array(ids, pa.binary()) for ids in new_ids)])
+        if all_ids.nbytes + self._known_words.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), all_ids
+        return all_ids.take(places)
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Starting on a text costs the tokenizer as much as a word does, so words go in lists with a separator."""
         lists = [words[start : start + _WORDS_PER_LIST] for start in range(0, len(words), _WORDS_PER_LIST)]
