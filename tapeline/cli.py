@@ -195,7 +195,7 @@ def _convert(spark: SparkSession, args: Namespace) -> Any:
 @_command("analyse", "store", "--symbol", "--no-sql")
 def _analyse(spark: SparkSession, args: Namespace) -> Any:
     """Show turnover, buy/sell balance and one symbol's candles."""
-    return reporting.analyse_store(spark, args.store, args.symbol, use_sql=not args.no_sql)
+    return reporting.analyse_store(spark, args.store, args.symbol, use_sql=not args.no_sql).all_reports()
 
 
 @_command("sql", "store", "statement", "--param")

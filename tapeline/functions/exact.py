@@ -15,6 +15,7 @@ AMOUNT_SCALE = 8
 SIGNIFICANT_DIGITS = 32
 
 _HALF_DIGITS = 9
+_SLICE_BITS = 21
 _FINEST_EXPONENT = -2 * AMOUNT_SCALE
 
 
@@ -33,9 +34,15 @@ def split(*amounts: str) -> list[str]:
     return columns
 
 
-def summable(amount: str) -> str:
-    """The digits of a split amount, in a type whose sum cannot overflow. Sum them grouped by its exponent."""
-    return f"CAST({amount}_digits AS DECIMAL(28, 0))"
+def subtotal(digits: str) -> str:
+    """An aggregate, grouped by exponent: the sum of a long as a decimal.
+
+    Its bits are summed in three slices, since longs add many times faster than wide decimals. They have room for
+    four trillion terms.
+    """
+    slices = {place: f"shiftright({digits}, {place}) & {2**_SLICE_BITS - 1}" for place in (0, _SLICE_BITS)}
+    slices[2 * _SLICE_BITS] = f"shiftright({digits}, {2 * _SLICE_BITS})"
+    return " + ".join(f"sum({bits}) * {2**place}BD" for place, bits in slices.items())
 
 
 def notional_subtotals() -> list[str]:
@@ -49,7 +56,7 @@ def notional_subtotals() -> list[str]:
         f"{price_low} * {quantity_high} + {price_high} * {quantity_low}",
         f"{price_high} * {quantity_high}",
     )
-    return [f"sum(CAST({product} AS DECIMAL(28, 0))) AS product_{place}" for place, product in enumerate(products)]
+    return [f"{subtotal(product)} AS product_{place}" for place, product in enumerate(products)]
 
 
 def total(subtotal: str, amount: str) -> str:

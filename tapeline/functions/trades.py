@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions import exact
-from tapeline.functions.columns import ColumnOrName, as_column
+from tapeline.functions.columns import ColumnOrName, as_column, sql_columns
 
 
 def side() -> Column:
@@ -34,11 +34,15 @@ def sold(amount: ColumnOrName) -> Column:
 
 def with_side_digits(trades: DataFrame) -> DataFrame:
     """Add the digits of the `bought` and the `sold` quantity, which sum exactly per `quantity_exponent`."""
-    digits = F.expr(exact.summable("quantity"))
-    sides = {"bought": bought(digits), "sold": sold(digits)}
+    sides = {"bought": bought("quantity_digits"), "sold": sold("quantity_digits")}
     return trades.selectExpr("*", *exact.split("quantity")).withColumns(sides)
 
 
+def side_subtotals() -> list[Column]:
+    """The aggregates for those two columns."""
+    return sql_columns(bought=exact.subtotal("bought"), sold=exact.subtotal("sold"))
+
+
 def largest_first(total: str) -> list[Column]:
     """The descending order of an exact total."""
     return [F.expr(exact.to_double(total)).desc(), F.desc(f"{total}.exponent"), F.desc(f"{total}.digits")]

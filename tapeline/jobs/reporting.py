@@ -35,11 +35,32 @@ class ExportStatistics:
 
 @dataclass(frozen=True)
 class StoreAnalysis:
-    """The rounded reports on a trade table."""
+    """The rounded reports on a trade table. Each is planned only when it is asked for."""
 
-    turnover: DataFrame
-    side_balance: DataFrame
-    candles: DataFrame
+    trades: DataFrame
+    symbol: str
+    use_sql: bool
+
+    @property
+    def turnover(self) -> DataFrame:
+        return self._run(sql_reports.TURNOVER) if self.use_sql else reports.turnover(self.trades)
+
+    @property
+    def side_balance(self) -> DataFrame:
+        return self._run(sql_reports.SIDE_BALANCE) if self.use_sql else reports.side_balance(self.trades)
+
+    @property
+    def candles(self) -> DataFrame:
+        if self.use_sql:
+            return self._run(sql_reports.SYMBOL_CANDLES, symbol=self.symbol)
+        return reports.symbol_candles(self.trades, self.symbol)
+
+    def all_reports(self) -> dict[str, DataFrame]:
+        """The three reports by name."""
+        return {"turnover": self.turnover, "side_balance": self.side_balance, "candles": self.candles}
+
+    def _run(self, statement: str, **parameters: str) -> DataFrame:
+        return sql_reports.run_sql(self.trades, statement, parameters)
 
 
 @dataclass(frozen=True)
@@ -69,16 +90,7 @@ def analyse_store(
     spark: SparkSession, store_folder: str, symbol: str = MAIN_SYMBOL, use_sql: bool = True
 ) -> StoreAnalysis:
     """Turnover, side balance and the candles of `symbol`. The figures are the same with and without SQL."""
-    trades = read_store(spark, store_folder)
-    if use_sql:
-        return StoreAnalysis(
-            sql_reports.run_sql(trades, sql_reports.TURNOVER),
-            sql_reports.run_sql(trades, sql_reports.SIDE_BALANCE),
-            sql_reports.run_sql(trades, sql_reports.SYMBOL_CANDLES, {"symbol": symbol}),
-        )
-    return StoreAnalysis(
-        reports.turnover(trades), reports.side_balance(trades), reports.symbol_candles(trades, symbol)
-    )
+    return StoreAnalysis(read_store(spark, store_folder), symbol, use_sql)
 
 
 def build_charts(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions import exact
 from tapeline.functions.columns import sql_columns
-from tapeline.functions.trades import with_side_digits
+from tapeline.functions.trades import side_subtotals, with_side_digits
 from tapeline.operators.candles import CANDLE_KEYS, merge_parts, minute_parts, minute_returns
 
 
@@ -15,8 +15,7 @@ def price_impact(trades: DataFrame, min_minutes: int = 10) -> DataFrame:
     The imbalance is bought minus sold quantity, over both. If it never varies there is no line; if the return
     never varies there is no `r_squared`.
     """
-    sides = {name: F.col(name) for name in ("bought", "sold")}
-    parts = minute_parts(with_side_digits(trades), ["quantity_exponent"], **sides)
+    parts = minute_parts(with_side_digits(trades), ["quantity_exponent"], *side_subtotals())
     totals = sql_columns(delta=exact.total("bought - sold", "quantity"), gross=exact.total("bought + sold", "quantity"))
     points = minute_returns(merge_parts(parts, CANDLE_KEYS, (), *totals)).select(
         "symbol",

@@ -38,8 +38,10 @@ def trade_parts(trades: DataFrame) -> DataFrame:
     )
 
 
-def bucket_parts(trades: DataFrame, width: timedelta = MINUTE, by: Sequence[str] = (), **sums: Column) -> DataFrame:
-    """Reduce trades with unique ids to parts per `symbol`, `bucket_start` and `by`, with optional further `sums`.
+def bucket_parts(
+    trades: DataFrame, width: timedelta = MINUTE, by: Sequence[str] = (), *more: Column, **sums: Column
+) -> DataFrame:
+    """Reduce trades with unique ids to parts per `symbol`, `bucket_start` and `by`, with `more` aggregates and `sums`.
 
     Ordering by a struct would make Spark sort all trades. Instead, the time within the bucket and the low
     bits of the id share one long, which a hash aggregate can compare. The high bits of the id join the
@@ -71,14 +73,15 @@ def bucket_parts(trades: DataFrame, width: timedelta = MINUTE, by: Sequence[str]
             F.sum("quantity").alias("volume"),
             F.count("*").alias("trades"),
             *named({name: F.sum(value) for name, value in sums.items()}),
+            *more,
         )
         .drop("_id_band")
     )
 
 
-def minute_parts(trades: DataFrame, by: Sequence[str] = (), **sums: Column) -> DataFrame:
+def minute_parts(trades: DataFrame, by: Sequence[str] = (), *more: Column, **sums: Column) -> DataFrame:
     """`bucket_parts` of one minute, keyed by `symbol` and `minute`."""
-    return bucket_parts(trades, MINUTE, by, **sums).withColumnRenamed("bucket_start", "minute")
+    return bucket_parts(trades, MINUTE, by, *more, **sums).withColumnRenamed("bucket_start", "minute")
 
 
 def merge_parts(parts: DataFrame, keys: Sequence[ColumnOrName], sums: Sequence[str] = (), *more: Column) -> DataFrame:

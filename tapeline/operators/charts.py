@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions import exact
 from tapeline.functions.columns import sql_columns, whole_quotient
 from tapeline.functions.times import utc_date
-from tapeline.functions.trades import dollar_label, largest_first, with_side_digits
+from tapeline.functions.trades import dollar_label, largest_first, side_subtotals, with_side_digits
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.reports import symbol_totals
 
@@ -53,7 +53,7 @@ def volume_profile(trades: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
         _with_price_bin(trades.withColumn("trade_date", utc_date("timestamp")), keys, bins)
         .transform(with_side_digits)
         .groupBy(*keys, "bin", "lo", "hi", "quantity_exponent")
-        .agg(F.sum("bought").alias("bought"), F.sum("sold").alias("sold"))
+        .agg(*side_subtotals())
         .repartition(*keys)
         .groupBy(*keys, "bin", "lo", "hi")
         .agg(*sql_columns(**totals))

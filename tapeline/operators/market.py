@@ -79,7 +79,7 @@ def order_flow(trades: DataFrame) -> DataFrame:
     exponents = sorted(row[0] for row in amounts.select("quantity_exponent").distinct().collect()) or [0]
     places = range(len(exponents))
     sums = {
-        f"{name}_{place}": f"sum(IF(quantity_exponent = {exponents[place]}, {name}, 0))"
+        f"{name}_{place}": exact.subtotal(f"IF(quantity_exponent = {exponents[place]}, {name}, 0)")
         for name in ("bought", "sold")
         for place in places
     }

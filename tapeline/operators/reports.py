@@ -13,8 +13,8 @@ _AMOUNTS = ("price", "quantity")
 _EXPONENTS = ("price_exponent", "quantity_exponent")
 _SUBTOTALS = {
     "trades": "count(*)",
-    "prices": f"sum({exact.summable('price')})",
-    "quantities": f"sum({exact.summable('quantity')})",
+    "prices": exact.subtotal("price_digits"),
+    "quantities": exact.subtotal("quantity_digits"),
 }
 _TOTALS = {
     "trade_count": "sum(trades)",
@@ -73,7 +73,7 @@ def side_balance(trades: DataFrame) -> DataFrame:
 def symbol_candles(trades: DataFrame, symbol: str) -> DataFrame:
     """The one-minute candles of exactly one symbol, in time order and with their volume rounded."""
     chosen = trades.where(F.col("symbol") == symbol).selectExpr("*", *exact.split("quantity"))
-    parts = minute_parts(chosen, ["quantity_exponent"], quantities=F.expr(exact.summable("quantity")))
+    parts = minute_parts(chosen, ["quantity_exponent"], *sql_columns(quantities=_SUBTOTALS["quantities"]))
     total = sql_columns(quantity_total=_TOTALS["quantity_total"])
     return (
         merge_parts(parts.repartitionByRange("minute"), ["minute"], (), *total)

@@ -18,7 +18,7 @@ def _turnover(condition: str) -> str:
     return f"""
 WITH subtotals AS (
     SELECT symbol, price_exponent, quantity_exponent, count(*) AS n, min(price) AS low, max(price) AS high,
-           sum({exact.summable("price")}) AS prices, sum({exact.summable("quantity")}) AS quantities,
+           {exact.subtotal("price_digits")} AS prices, {exact.subtotal("quantity_digits")} AS quantities,
            {", ".join(exact.notional_subtotals())}
     FROM {_SPLIT_TRADES}
     WHERE {condition}
@@ -53,7 +53,7 @@ SIDE_BALANCE = f"""
 WITH subtotals AS (
     SELECT /*+ REPARTITION_BY_RANGE(symbol, side) */
            symbol, IF(is_buyer_maker, 'sell', 'buy') AS side, price_exponent, quantity_exponent, count(*) AS n,
-           sum({exact.summable("price")}) AS prices, sum({exact.summable("quantity")}) AS quantities
+           {exact.subtotal("price_digits")} AS prices, {exact.subtotal("quantity_digits")} AS quantities
     FROM {_SPLIT_TRADES}
     GROUP BY ALL
 ), totals AS (
@@ -80,7 +80,7 @@ WITH placed AS (
            date_trunc('MINUTE', timestamp) AS minute, shiftright(trade_id, 37) AS id_band, quantity_exponent,
            min(place) AS first_place, min_by(price, place) AS first_price, max(price) AS high,
            max(place) AS last_place, max_by(price, place) AS last_price, min(price) AS low,
-           sum({exact.summable("quantity")}) AS quantities, count(*) AS n
+           {exact.subtotal("quantity_digits")} AS quantities, count(*) AS n
     FROM placed
     GROUP BY ALL
 ), candles AS (

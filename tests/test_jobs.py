@@ -151,8 +151,8 @@ def test_reports_agree_with_and_without_sql(spark, tmp_path, symbol, candles):
     extremes += [Trade("ABSURD", 52, 1e150, 2.0), Trade("ABSURD_PRODUCT", 53, 1e15, 1e15)]
     land(tmp_path, [*SMALL_LOG_TRADES, *extremes])
     with_sql, without = (reporting.analyse_store(spark, str(tmp_path), symbol, use_sql) for use_sql in (True, False))
-    for name, table in vars(with_sql).items():
-        assert (table.dtypes, table.collect()) == (vars(without)[name].dtypes, vars(without)[name].collect())
+    for table, twin in zip(with_sql.all_reports().values(), without.all_reports().values()):
+        assert (table.dtypes, table.collect()) == (twin.dtypes, twin.collect())
     assert with_sql.candles.count() == candles
     assert with_sql.turnover.collect() == [
         ("ABSURD", 1, 1e150, 1e150, 1e150, 2, 2e150),
