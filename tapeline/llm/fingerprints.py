@@ -9,6 +9,8 @@ forgery. The others are random signs times the root of the paragraph's length, s
 fingerprints estimates how many characters lie in paragraphs that both texts have.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,28 +30,8 @@ def fingerprint(text: ColumnOrName, separator: str = "\n") -> Column:
 
     Empty paragraphs do not count, so a null or empty text has zeros. A repeated paragraph counts each time.
     """
-
-    def hashed(paragraph: Column) -> Column:
-        words = from_hex(F.sha2(paragraph, 256))
-        return F.struct(words.alias("words"), F.ceil(F.sqrt(F.length(paragraph))).alias("weight"))
-
-    def word(seed: Column, lane: Column) -> Column:
-        return seed["words"][lane]
-
-    def signed_weight(seed: Column, lane: Column) -> Column:
-        bit = F.getbit(seed["words"][lane % IDENTITY_LANES], F.shiftright(lane, 3))
-        return (2 * bit - 1) * seed["weight"]
-
-    def lanes(seeds: Column, count: int, term) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(count - 1)),
-            lambda lane: _wrap(F.aggregate(seeds, F.lit(0).cast("long"), lambda total, seed: total + term(seed, lane))),
-        )
-
-    return let(
-        F.transform(F.array_remove(F.split(or_empty(text), separator), ""), hashed),
-        lambda seeds: F.concat(lanes(seeds, IDENTITY_LANES, word), lanes(seeds, SIGN_LANES, signed_weight)),
-    )
+    seeds = F.transform(F.array_remove(F.split(or_empty(text), separator), ""), _seed)
+    return let(seeds, lambda own: F.transform(F.concat(_identity_sums(own), _sign_sums(own)), _wrap))
 
 
 def insert(whole: ColumnOrName, part: ColumnOrName) -> Column:
@@ -99,5 +81,42 @@ def from_hex(digits: ColumnOrName) -> Column:
     return F.transform(lanes, lambda lane: F.conv(lane, 16, 10).cast("long"))
 
 
+def _seed(paragraph: Column) -> Column:
+    """A paragraph's weight and the words of its hash, singly and two to a long."""
+
+    def with_pairs(words: Column) -> Column:
+        pairs = [words[low] + F.shiftleft(words[low + 1], LANE_BITS) for low in range(0, IDENTITY_LANES, 2)]
+        weight = F.ceil(F.sqrt(F.length(paragraph)))
+        return F.struct(words.alias("words"), F.array(*pairs).alias("pairs"), weight.alias("weight"))
+
+    return let(from_hex(F.sha2(paragraph, 256)), with_pairs)
+
+
+def _sum(seeds: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(seeds, F.lit(0).cast("long"), lambda total, seed: total + term(seed))
+
+
+def _identity_sums(seeds: Column) -> Column:
+    return F.transform(F.lit(list(range(IDENTITY_LANES))), lambda lane: _sum(seeds, lambda seed: seed["words"][lane]))
+
+
+def _sign_sums(seeds: Column) -> Column:
+    """Lane n takes its sign from bit n // 8 of word n % 8. Two lanes are summed at once, in the halves of a long."""
+
+    def two_lanes(number: Column, all_weight: Column) -> Column:
+        def weight_if_set(seed: Column) -> Column:
+            bits = F.call_function("shiftright", seed["pairs"][number.bitwiseAND(3)], F.shiftright(number, 2))
+            return bits.bitwiseAND(_MODULUS + 1) * seed["weight"]
+
+        def signed(both: Column) -> Column:
+            return F.array(*(2 * half - all_weight for half in (_wrap(both), F.shiftright(both, LANE_BITS))))
+
+        return let(_sum(seeds, weight_if_set), signed)
+
+    numbers = F.sequence(F.lit(0), F.lit(SIGN_LANES // 2 - 1))
+    weight = _sum(seeds, lambda seed: seed["weight"])
+    return let(weight, lambda all_weight: F.flatten(F.transform(numbers, lambda number: two_lanes(number, all_weight))))
+
+
 def _wrap(total: Column) -> Column:
     return total.bitwiseAND(_MODULUS - 1)
