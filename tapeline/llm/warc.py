@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import repeat
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,11 +21,13 @@ from tapeline.sources.filesystem import change_extensions
 
 EXTENSION = ".warc.zst"
 MIN_REVISIT_BYTES = 1000
+ARCHIVE_BYTES = 128 * 2**20
 MAX_RECORD_BYTES = 2**30
 DICTIONARY_BYTES = 32 * 2**10
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BATCH_BYTES = 2**20
+_PORTIONS_PER_ARCHIVE = 1024
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # Characters that may stand in a URI as they are, besides letters and digits.
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
@@ -43,9 +45,16 @@ _RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, captured_at: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    captured_at: datetime | None = None,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write a record for each row of `page_id`, `url` and `html` into a new `folder`, one archive per partition.
+    """Write a record for each row of `page_id`, `url` and `html` into archives in a new `folder`.
+
+    A task starts another archive, with its own dictionary, once one has reached `archive_bytes`. So a reader can
+    hold any of them, however large the partitions are.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a response and the
     others revisit it. Repeated rows with that id are all responses, and a page without an id revisits any page with
@@ -65,14 +74,15 @@ def write_archives(
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(date=date, **row) for batch in batches for row in batch.to_pylist())
-        for frames in _compress(records):
+        for frames in _portions(records, archive_bytes):
             # The text writer ends each row with a line feed. Here that becomes the content of a skippable frame.
             row = frames + warc_format.skippable_header(warc_format.SKIPPABLE_MAGIC, 1)
             yield pa.record_batch({"frames": [row]})
 
     # Spark's own writer commits each file exactly once, however often a task is tried.
     archived = join_lookup(rows, originals, ["sha1"], "left").mapInArrow(archive, "frames binary")
-    archived.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", 0).text(folder, "none", "\n")
+    writer = archived.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", _PORTIONS_PER_ARCHIVE)
+    writer.text(folder, "none", "\n")
     change_extensions(pages.sparkSession, folder, ".txt", EXTENSION)
 
 
@@ -90,7 +100,7 @@ def read_archives(
     frame or record stops the job if `strict`, and otherwise gives a row with its place and the `error`.
     """
 
-    def rows_of(file: str, content: bytes) -> Iterator[dict]:
+    def rows_of(file: str, content: memoryview) -> Iterator[dict]:
         for offset, record in warc_format.read_records(content, max_record_bytes):
             if not isinstance(record, str):
                 yield vars(record) | {"file": file, "offset": offset} | ({} if with_payloads else {"payload": None})
@@ -102,7 +112,7 @@ def read_archives(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(*batch.columns):
-                rows = rows_of(file.as_py(), content.as_py())
+                rows = rows_of(file.as_py(), memoryview(content.as_buffer()))
                 for run in _runs(rows, lambda row: 512 + len(row.get("payload") or b"")):
                     yield pa.RecordBatch.from_pylist(run, _RECORDS)
 
@@ -149,20 +159,30 @@ def _page_record(page_id: int | None, url: str, payload: bytes, sha1: str, origi
     return warc_format.format_record(headers | revisit, http_head)
 
 
-def _compress(records: Iterable[bytes]) -> Iterator[bytes]:
-    """The bytes of one archive, in portions. Its dictionary is trained on the first portion, if that has enough."""
+def _portions(records: Iterable[bytes], archive_bytes: int) -> Iterator[bytes]:
+    """The bytes of a task's archives. The writer parts files by counting rows, so empty portions fill up a full one."""
     runs = _runs(records, len)
-    first = next(runs, None)
-    if first is None:
-        return
+    for first in runs:
+        size = 0
+        for count, portion in enumerate(_compress(first, runs), start=1):
+            yield portion
+            size += len(portion)
+            if size >= archive_bytes or count == _PORTIONS_PER_ARCHIVE:
+                yield from repeat(b"", _PORTIONS_PER_ARCHIVE - count)
+                break
+
+
+def _compress(first: list[bytes], later: Iterator[list[bytes]]) -> Iterator[bytes]:
+    """One portion for each run of records. The first starts with a dictionary trained on it, if it has enough."""
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, first, k=512, d=8, f=18, steps=1)
     except zstandard.ZstdError:
-        dictionary = None
+        dictionary, lead = None, b""
     else:
-        yield warc_format.skippable_header(warc_format.DICTIONARY_FRAME_MAGIC, len(dictionary)) + dictionary.as_bytes()
+        lead = warc_format.skippable_header(warc_format.DICTIONARY_FRAME_MAGIC, len(dictionary)) + dictionary.as_bytes()
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    for run in chain([first], runs):
+    yield b"".join([lead, *map(compressor.compress, first)])
+    for run in later:
         yield b"".join(map(compressor.compress, run))
 
 

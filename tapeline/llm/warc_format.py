@@ -19,6 +19,7 @@ REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length"
 TYPES_WITH_TARGET = ("response", "revisit", "resource", "request", "conversion", "continuation")
 
 _FRAME_START = struct.pack("<I", FRAME_MAGIC)
+_NEXT_FRAME = re.compile(re.escape(_FRAME_START) + rb"|\Z")
 _BLANK_LINE = b"\r\n\r\n"
 _RUN_LENGTH_BLOCK = 1
 _LENGTH = re.compile(r"[0-9]{1,18}")
@@ -55,7 +56,7 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def read_records(archive: bytes, max_record_bytes: int) -> Iterator[tuple[int, Record | str]]:
+def read_records(archive: bytes | memoryview, max_record_bytes: int) -> Iterator[tuple[int, Record | str]]:
     """Yield the offset of each frame with its record, or with what is wrong with it.
 
     After damage, reading resumes wherever the next frame starts.
@@ -77,16 +78,14 @@ def read_records(archive: bytes, max_record_bytes: int) -> Iterator[tuple[int, R
             else:
                 end = offset + 8 + size
                 if magic == DICTIONARY_FRAME_MAGIC:
-                    decompressor = _with_dictionary(archive[offset + 8 : end], max_record_bytes)
+                    decompressor = _with_dictionary(bytes(view[offset + 8 : end]), max_record_bytes)
         except (ValueError, struct.error, zstandard.ZstdError) as damage:
             yield offset, str(damage)
-        offset = end or archive.find(_FRAME_START, offset + 1)
-        if offset < 0:
-            return
+        offset = end or _NEXT_FRAME.search(view, offset + 1).start()
 
 
 def parse_record(data: bytes) -> Record:
-    """Check the headers, the lengths and the payload digest of one record."""
+    """Check the headers, the lengths and the SHA-1 digests of one record."""
     head, separator, rest = data.partition(_BLANK_LINE)
     version, headers = _parse_head(head)
     if version not in VERSIONS or not separator:
@@ -100,9 +99,13 @@ def parse_record(data: bytes) -> Record:
     if _declared_length(headers) != len(rest) - len(_BLANK_LINE) or not rest.endswith(_BLANK_LINE):
         raise ValueError("header content-length does not match the block")
 
-    payload, http_headers = rest[: -len(_BLANK_LINE)], {}
+    block, block_digest = rest[: -len(_BLANK_LINE)], _sha1_hex(headers.get("warc-block-digest", ""))
+    if block_digest is not None and block_digest != hashlib.sha1(block).hexdigest():
+        raise ValueError("header warc-block-digest does not match the block")
+
+    payload, http_headers = block, {}
     if headers.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = payload.partition(_BLANK_LINE)
+        http_head, _, payload = block.partition(_BLANK_LINE)
         _, http_headers = _parse_head(http_head)
     declared_digest = _sha1_hex(headers.get("warc-payload-digest", ""))
     if kind == "revisit":

@@ -67,6 +67,17 @@ def test_a_plain_decompressor_reads_the_files_given_their_dictionary(spark, tmp_
     assert all("Dictionary mismatch" in error for error in outcomes(archive[8 + size :]))
 
 
+def test_a_large_partition_becomes_several_archives_that_each_stand_alone(spark, tmp_path):
+    texts = [prose(n, 700) for n in range(900)]
+    pages = frame(spark, [(n, f"x://a/{n}", text) for n, text in enumerate(texts)], PAGE).coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "archives"), archive_bytes=100_000)
+    archives = [path.read_bytes() for path in tmp_path.rglob("part-*.warc.zst")]
+    assert len(archives) > 2 and max(map(len, archives)) < 2**20
+    assert all(archive.startswith(struct.pack("<I", 0x184D2A5D)) for archive in archives)
+    assert sorted(payload.decode() for archive in archives for payload in outcomes(archive)) == sorted(texts)
+    assert warc.read_archives(spark, str(tmp_path / "archives")).count() == len(texts)
+
+
 def test_a_dictionary_may_be_compressed_and_frames_need_not_state_their_size():
     dictionary = zstandard.train_dictionary(1024, [RECORD + prose(seed).encode() for seed in range(100)])
     content = compressed(dictionary.as_bytes())
@@ -86,6 +97,7 @@ def test_a_dictionary_may_be_compressed_and_frames_need_not_state_their_size():
         (compressed(RECORD[:-1] + b"x"), "content-length does not match"),
         (compressed(RECORD * 2), "content-length does not match"),
         (compressed(RECORD.replace(b"hello", b"jello")), "digest does not match"),
+        (compressed(RECORD.replace(b"hello", b"jello").replace(b"Payload", b"Block")), "block-digest does not match"),
         (compressed(RECORD)[:-1] + b"?", "checksum"),
         (compressed(bytes(10**7)), "more than 1000000 bytes"),
         (compressed(RECORD)[:40], "error"),
