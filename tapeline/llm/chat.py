@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.columns import ColumnOrName, named, whole_quotient
+from tapeline.functions.columns import ColumnOrName, named, whole_quotient, with_costly_columns
 from tapeline.llm.chat_template import MARKS, START, render_turn, unescape
 from tapeline.llm.columns import let, or_empty
 from tapeline.operators.ordered import Running, even_slices, with_running
@@ -60,30 +60,28 @@ def format_chats(
     Turns go by `turn`, nulls first, then by role and text, and repeated rows are repeated turns. A null role or text
     is empty. Rows without `conv_id` form one conversation. An empty table has no windows.
     """
+    is_whole = F.col("is_only_block") & (F.size("windows") == 1)
+    return (
+        format_blocks(turns, budget, count_tokens)
+        .withColumn("is_whole", is_whole)
+        .select("conv_id", F.inline("windows"), "is_whole")
+        .withColumn("over_budget", F.col("n_tokens") > budget.window)
+    )
+
+
+def format_blocks(
+    turns: DataFrame, budget: ChatBudget = ChatBudget(), count_tokens: Callable[[Column], Column] = estimate_tokens
+) -> DataFrame:
+    """Like `format_chats`, but one row holds all `windows` of a block, in order.
+
+    `is_only_block` says that these are all windows of `conv_id`, so work on whole conversations needs no further
+    shuffle for them.
+    """
     role, text = or_empty("role").alias("role"), or_empty("text")
     tokens = count_tokens(text).cast("long") + budget.marks_per_turn
     rows = turns.select("conv_id", "turn", role, text.alias("text"), tokens.alias("tokens"))
-    blocks = _blocks(rows, budget)
-
-    def is_in_window(place: Column) -> Column:
-        first = F.col("start")
-        return (place["start"] == first) | ((place["start"] > first) & (_end(place) <= F.col("limit")))
-
-    is_whole = F.col("is_only_block") & (F.col("start") == 0) & F.forall("own", is_in_window)
-    windows = blocks.select("conv_id", "is_only_block", "own", F.inline(_cuts(budget))).withColumns(
-        {"own": F.filter("own", is_in_window)["turn"], "is_whole": is_whole}
-    )
-    all_turns = F.concat("context", "own")
-    return windows.select(
-        "conv_id",
-        "start",
-        F.concat(F.lit(START), F.array_join(all_turns["marked"], "")).alias("text"),
-        _total(all_turns["tokens"]).alias("n_tokens"),
-        F.size("context").alias("n_context_turns"),
-        F.size("own").alias("n_turns"),
-        _loss_spans(F.col("context"), F.col("own")).alias("loss_spans"),
-        "is_whole",
-    ).withColumn("over_budget", F.col("n_tokens") > budget.window)
+    blocks = with_costly_columns(_blocks(rows, budget), {"windows": F.transform(_cuts(budget), _window)})
+    return blocks.where(F.size("windows") > 0).select("conv_id", "is_only_block", "windows")
 
 
 def loss_text(text: ColumnOrName = "text", spans: ColumnOrName = "loss_spans") -> Column:
@@ -183,6 +181,27 @@ def _cuts(budget: ChatBudget) -> Column:
     return F.aggregate("own", F.array().cast(f"array<struct<start long, limit long, context array<{_TURN}>>>"), take)
 
 
+def _window(cut: Column) -> Column:
+    """The formatted window that one of a block's `_cuts` describes."""
+    first, context = cut["start"], cut["context"]
+
+    def is_inside(place: Column) -> Column:
+        return (place["start"] == first) | ((place["start"] > first) & (_end(place) <= cut["limit"]))
+
+    def formatted(own: Column) -> Column:
+        all_turns = F.concat(context, own)
+        return F.struct(
+            first.alias("start"),
+            F.concat(F.lit(START), F.array_join(all_turns["marked"], "")).alias("text"),
+            _total(all_turns["tokens"]).alias("n_tokens"),
+            F.size(context).alias("n_context_turns"),
+            F.size(own).alias("n_turns"),
+            _loss_spans(context, own).alias("loss_spans"),
+        )
+
+    return let(F.filter("own", is_inside)["turn"], formatted)
+
+
 def _loss_spans(context: Column, own: Column) -> Column:
     opening, closing = map(len, MARKS["assistant"])
 

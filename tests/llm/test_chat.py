@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.llm import chat_template
-from tapeline.llm.chat import ChatBudget, format_chats, loss_text
+from tapeline.llm.chat import ChatBudget, format_blocks, format_chats, loss_text
 from tests.builders import frame, grouped
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, by_id, documents, with_extras
@@ -71,6 +71,14 @@ def test_windows_match_a_plain_loop_and_read_back_exactly(spark):
     assert all(n_turns == 1 for _, _, _, n_turns, over_budget, *_ in by_place.values() if over_budget)
 
 
+def test_a_block_holds_its_windows_in_order_and_is_never_empty(spark):
+    rows = [(conv_id, number, "user", "x" * 9) for conv_id, length in ((1, 3), (2, 8)) for number in range(length)]
+    budget = ChatBudget(window=20, history=10, marks_per_turn=1, windows_per_block=2)
+    blocks = format_blocks(frame(spark, rows, TURN), budget, F.length)
+    found = sorted(map(tuple, blocks.select("conv_id", "is_only_block", "windows.start").collect()))
+    assert found == [(1, True, [0, 20]), (2, False, [0, 20, 30]), (2, False, [40, 50, 60, 70])]
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     rng = random.Random(0)
     texts = ["a < b & [c]", *("".join(rng.choices(FRAGMENTS, k=6)) for _ in range(3000))]
