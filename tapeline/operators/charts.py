@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tapeline.functions import exact
 from tapeline.functions.columns import sql_columns, whole_quotient
-from tapeline.functions.times import utc_date
+from tapeline.functions.times import DAY, utc_date
 from tapeline.functions.trades import dollar_label, largest_first, side_subtotals, with_side_digits
+from tapeline.operators.candles import bucket_parts
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.reports import symbol_totals
 
@@ -89,14 +90,15 @@ def line_points(trades: DataFrame, pixels: int = 500) -> DataFrame:
     millis = F.unix_millis("timestamp")
     start, end = trades.agg(F.min(millis), F.max(millis)).fillna(0).first()
     pixel = whole_quotient((millis - start) * pixels, end - start + 1).cast("int")
-    trade = F.struct("timestamp", "trade_id", "price")
+    # Trades repeat a few price levels. A hash aggregate reduces them to those, so only the levels are sorted.
+    levels = bucket_parts(trades.withColumn("pixel", pixel), DAY, ["pixel", "price"])
 
     def first_by(rank: Column) -> Column:
-        return F.min(F.struct(rank.alias("rank"), trade.alias("trade")))["trade"]
+        return F.min(F.struct(rank.alias("rank"), "first"))["first"]
 
-    corners = F.array(F.min(trade), F.max(trade), first_by(F.col("price")), first_by(-F.col("price")))
+    corners = F.array(F.min("first"), F.max("last"), first_by(F.col("price")), first_by(-F.col("price")))
     return (
-        trades.groupBy("symbol", pixel.alias("pixel"))
+        levels.groupBy("symbol", "pixel")
         .agg(F.array_distinct(corners).alias("corners"))
         .select("symbol", "pixel", F.inline("corners"))
         .select("trade_id", "symbol", "pixel", "timestamp", "price")

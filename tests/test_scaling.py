@@ -25,7 +25,9 @@ def test_symbol_and_columns_reach_the_scan(plan_of, name):
     assert "collected_at" not in plan and "is_buyer_maker" not in plan
 
 
-@pytest.mark.parametrize("name", ["minute_candles", "ohlcv_for_symbol", "symbol_candles_sql", "symbol_turnover"])
+@pytest.mark.parametrize(
+    "name", ["minute_candles", "ohlcv_for_symbol", "symbol_candles_sql", "symbol_turnover", "chart_line_downsample"]
+)
 def test_reports_are_built_without_sorting_trades(plan_of, name):
     next_to_the_scan = plan_of(name).rpartition("Exchange")[2]
     assert "HashAggregate" in next_to_the_scan and "Sort" not in next_to_the_scan
