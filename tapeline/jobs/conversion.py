@@ -11,7 +11,7 @@ from tapeline.operators.profiling import first_rows
 from tapeline.operators.quality import compare_copies
 from tapeline.schemas import TRADE_FIELDS, TRADE_ORDER
 from tapeline.sources.clean_export import export_types, read_export, write_export
-from tapeline.sources.filesystem import child, require_apart
+from tapeline.sources.filesystem import child, file_count, require_apart
 from tapeline.sources.store import read_store, write_store
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def compare_sizes(spark: SparkSession, export_folder: str, store_folder: str) ->
         files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
         # A scan skips empty files, which the listing still has.
         return files.agg(
-            F.lit(len(files.inputFiles())).cast("long").alias(f"{name}_files"),
+            F.lit(file_count(files)).cast("long").alias(f"{name}_files"),
             F.zeroifnull(F.sum("length")).alias(f"{name}_bytes"),
         )
 

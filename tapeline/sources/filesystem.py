@@ -4,7 +4,7 @@ import time
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.errors import MissingInputError, UnsafeSetupError
 
@@ -55,6 +55,11 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan, empty ones included. Their paths stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, path)
