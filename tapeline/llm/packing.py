@@ -2,6 +2,7 @@
 
 A document is cut only where it is longer than a sequence. The pieces are dealt into groups of a few thousand, and
 each group is split into sequences of nearly equal fill by the multiway differencing of Karmarkar and Karp (1982).
+That leaves differences of about one short piece, which sequences settle by trading pieces of similar length.
 """
 
 import math
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.batches import borders, fields
+from tapeline.llm.batches import borders, fields, mix
 from tapeline.llm.columns import let, unused_name, with_fields
 from tapeline.llm.token_ids import ID_BYTES, packed_id, token_count
 from tapeline.scratch import materialize
@@ -24,6 +25,9 @@ PIECES_PER_GROUP = 8192
 MAX_GROUPS_PER_TASK = 16
 # After an overflow a group gets at least this share more sequences, so that a few attempts are enough.
 MIN_GROWTH = 0.003
+# A piece beside which fewer of the others would fit stays alone. Balancing would give it one that does not fit.
+MIN_FITTING_SHARE = 0.01
+LEVELLING_STEPS = 32
 
 
 def cut_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int | None = None) -> DataFrame:
@@ -106,20 +110,21 @@ def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     """
     if not ((lengths >= 1) & (lengths <= capacity)).all():
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    short = np.flatnonzero(lengths < capacity)
-    sizes = lengths[short].tolist()
-    count = max(math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
+    is_short = capacity - lengths >= np.quantile(lengths, MIN_FITTING_SHARE, method="lower")
+    sizes = lengths[is_short]
+    count = max(math.ceil(sizes.sum() / capacity), np.count_nonzero(2 * sizes > capacity))
+    homes = np.empty(len(sizes), np.int64)
     while True:
-        subsets = balanced_subsets(sizes, count)
-        overflow = sum(total - capacity for total, _ in subsets if total > capacity)
+        for number, (_, members) in enumerate(balanced_subsets(sizes.tolist(), count)):
+            homes[members] = number
+        homes = level_subsets(sizes, homes, capacity)
+        overflow = np.maximum(np.bincount(homes, sizes) - capacity, 0).sum()
         if not overflow:
             break
         count += math.ceil(max(overflow / capacity, count * MIN_GROWTH))
 
-    sequences = np.empty(len(lengths), np.int64)
-    for number, (_, members) in enumerate(subsets):
-        sequences[short[members]] = number
-    sequences[lengths == capacity] = len(subsets) + np.arange(len(lengths) - len(short))
+    sequences = count + np.cumsum(~is_short) - 1
+    sequences[is_short] = homes
     order = np.argsort(sequences, kind="stable")
     starts, offsets = borders(lengths[order]), np.empty(len(lengths), np.int64)
     offsets[order] = starts[:-1] - starts[np.searchsorted(sequences[order], sequences[order])]
@@ -154,6 +159,36 @@ def balanced_subsets(sizes: list[int], count: int) -> list[tuple[int, list[int]]
     return queue[0][3] if queue else []
 
 
+def level_subsets(sizes: np.ndarray, homes: np.ndarray, capacity: int) -> np.ndarray:
+    """The subset of each item after those in overfull `homes` have traded places with slightly shorter ones.
+
+    In each step these items draw partners, and each subset makes at most the trade that brings two sums closest
+    together. The draws are hashes of a counter, so a repeated task trades alike.
+    """
+    homes, by_size = homes.copy(), np.argsort(sizes, kind="stable")
+    for step in range(LEVELLING_STEPS):
+        fills = np.bincount(homes, sizes)
+        longer = np.flatnonzero(fills[homes] > capacity)
+        if not len(longer):
+            break
+        longer = np.resize(longer, len(sizes))
+        # A trade can help only if the items differ by less than their subsets do.
+        reach = fills[homes[longer]] - fills.min()
+        first, end = np.searchsorted(sizes[by_size], [sizes[longer] - reach, sizes[longer]])
+        draws = mix(np.arange(step * len(longer), (step + 1) * len(longer), dtype=np.uint64)).view(np.int64)
+        shorter = by_size[first + draws % np.maximum(end - first, 1)]
+
+        moved = sizes[longer] - sizes[shorter]
+        gains = moved * (fills[homes[longer]] - fills[homes[shorter]] - moved)
+        best_first = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > 0)]
+        pairs = np.column_stack([longer, shorter])[best_first]
+        is_best = np.zeros(pairs.shape, bool)
+        is_best.flat[np.unique(homes[pairs], return_index=True)[1]] = True
+        pairs = pairs[is_best.all(axis=1)]
+        homes[pairs] = homes[pairs[:, ::-1]]
+    return homes
+
+
 def _regroup(batches: Iterator[pa.Array], size: int) -> Iterator[np.ndarray]:
     """Runs of `size` values, however they are batched. The last run takes the remainder as well."""
     waiting = np.empty(0, np.int64)

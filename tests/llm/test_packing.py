@@ -43,13 +43,32 @@ def test_sparse_differencing_equals_the_textbook_form(count):
 
 @pytest.mark.parametrize(
     ("lengths", "fills"),
-    [([8, 7, 6, 5, 4], [8, 11, 11]), ([15, 15], [15, 15]), ([8] * 3, [8] * 3), ([5] * 6, [15, 15]), ([1], [1])],
+    [([8, 7, 6, 5, 4], [15, 15]), ([15, 15], [15, 15]), ([8] * 3, [8] * 3), ([5] * 6, [15, 15]), ([1], [1])],
 )
 def test_sequences_are_added_only_while_one_overflows(lengths, fills):
     sequences, _ = packing.fill_sequences(np.array(lengths), 15)
     assert sorted(np.bincount(sequences, lengths)) == fills
 
 
+def test_a_sequence_is_added_when_no_trade_ends_the_overflow():
+    sequences, _ = packing.fill_sequences(np.array([6] * 5), 15)
+    assert sorted(np.bincount(sequences)) == [1, 2, 2]
+
+
+def test_levelling_leaves_next_to_no_padding():
+    lengths = np.random.default_rng(0).lognormal(6.4, 0.9, 8000).astype(np.int64).clip(150, 4096)
+    sequences, _ = packing.fill_sequences(lengths, 4096)
+    fills = np.bincount(sequences, lengths)
+    assert fills.max() <= 4096 and fills.mean() > 0.995 * 4096
+
+
+def test_levelling_never_widens_the_range_of_the_sums():
+    for rng in np.random.default_rng(0).spawn(200):
+        sizes, homes = rng.integers(1, 40, 24), rng.permutation(24) % 6
+        before, after = (np.bincount(own, sizes) for own in (homes, packing.level_subsets(sizes, homes, 80)))
+        assert before.min() <= after.min() <= after.max() <= before.max()
+
+
 def test_a_piece_beyond_the_capacity_is_refused():
     with pytest.raises(ValueError, match="from 1 to 15"):
         packing.fill_sequences(np.array([3, 16]), 15)

@@ -84,7 +84,7 @@ def test_packing_holds_every_token_once_with_little_padding(spark, archive, text
     assert_same_rows(layout.drop("sequence_id", "offset"), expected)
     placed = by_id(layout)
     assert_gapless(placed, 4096)
-    assert sum(piece["length"] for piece in placed) > 0.97 * 4096 * len({piece["sequence_id"] for piece in placed})
+    assert sum(piece["length"] for piece in placed) > 0.99 * 4096 * len({piece["sequence_id"] for piece in placed})
 
 
 def test_toxicity_holds_on_labels_that_it_never_saw(spark, archive, labels, tmp_path):
