@@ -17,8 +17,11 @@ QUERIES = (
     queries.common_line_removal,
     queries.near_duplicate_groups,
     queries.byte_pair_round_trip,
+    queries.document_fingerprints,
+    queries.chat_windows,
     queries.packed_documents,
     queries.training_sequences,
+    queries.page_verdicts,
     queries.web_archive_round_trip,
 )
 

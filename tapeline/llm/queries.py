@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import line_dedup, near_duplicates, packing, quality, toxicity, warc
+from tapeline.llm import chat, fingerprints, line_dedup, near_duplicates, packing, quality, toxicity, urls, warc
 from tapeline.llm.bpe import BytePairCodec
 from tapeline.llm.tables import read_corpus_table
 from tapeline.llm.token_ids import token_count, tokenize, tokenizer_file
@@ -38,6 +38,17 @@ def byte_pair_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's fingerprint, which is the same for texts with the same paragraphs in any order."""
+    docs = read_corpus_table(spark, corpus, "documents")
+    return docs.select("doc_id", fingerprints.to_hex(fingerprints.fingerprint("text")).alias("fingerprint"))
+
+
+def chat_windows(spark: SparkSession, corpus: str) -> DataFrame:
+    """The conversations as formatted training windows, with the spans that the loss covers."""
+    return chat.format_chats(read_corpus_table(spark, corpus, "conversations"))
+
+
 def packed_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(read_corpus_table(spark, corpus, "documents"))
@@ -54,6 +65,12 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     return toxicity.score_toxicity(docs, toxicity_model(spark, corpus)).drop("text")
 
 
+def page_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Whether to allow or block each page, by a model learned from the table `url_labels`."""
+    model = urls.learn_url_model(read_corpus_table(spark, corpus, "url_labels"))
+    return urls.judge_urls(read_corpus_table(spark, corpus, "pages").select("page_id", "url"), model).drop("rule")
+
+
 def common_line_removal(spark: SparkSession, corpus: str) -> DataFrame:
     """How many lines each document loses because many others have them too, with a digest of what stays."""
     cleaned = line_dedup.drop_common_lines(read_corpus_table(spark, corpus, "documents"))

@@ -8,7 +8,7 @@ from tapeline.sources.filesystem import require_input
 
 
 def read_corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `pages` or `conversations` with whatever columns it has."""
+    """Read `documents`, `labels`, `pages`, `url_labels` or `conversations` with whatever columns it has."""
     path = table_path(corpus, name)
     require_input(spark, path, f"table {name}")
     return configure(spark).read.parquet(path)

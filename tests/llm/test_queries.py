@@ -18,6 +18,7 @@ from tests.llm.test_near_duplicates import groups_by_loop
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_quality import BASE, base_by_loop
 from tests.llm.test_tokens import packed, tiktoken_encoding
+from tests.llm.test_urls import labelled_urls
 from tests.llm.texts import by_id
 
 
@@ -107,3 +108,37 @@ def test_the_command_line_writes_padded_sequences(tmp_path, capsys):
     assert main(arguments) == 0
     (hello,) = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER)).encode("Hello").ids
     assert pq.read_table(tmp_path / "sequences")["token_ids"].to_pylist() == [packed([hello, 2] + [0] * 4094)]
+
+
+@pytest.fixture
+def run_command(spark, tmp_path):
+    """A function that runs a query from the command line over tables given as columns, and returns its rows."""
+
+    def run(query: str, **tables: dict) -> list[dict]:
+        for name, columns in tables.items():
+            pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+        assert main([query, str(tmp_path), str(tmp_path / query)]) == 0
+        return pq.read_table(tmp_path / query).to_pylist()
+
+    return run
+
+
+def test_the_command_line_writes_fingerprints(run_command):
+    found = run_command("document_fingerprints", documents={"doc_id": [1, 2, 3], "text": ["a\nb", "b\na", None]})
+    assert found[0]["fingerprint"] == found[1]["fingerprint"] != found[2]["fingerprint"]
+
+
+def test_the_command_line_writes_chat_windows(run_command):
+    # The turns are made up for this test.
+    turns = {"conv_id": [1, 1], "turn": [1, 0], "role": ["assistant", "user"], "text": ["Hello", "Hi"]}
+    (window,) = run_command("chat_windows", conversations=turns)
+    assert window["text"] == "<s>[INST]Hi[/INST][REPLY]Hello</s>"
+    assert window["loss_spans"] == [{"start": 25, "length": 5}] and window["is_whole"]
+
+
+def test_the_command_line_judges_pages_by_labelled_urls(run_command):
+    # The addresses are made up for this test.
+    pages = {"page_id": [1, 2], "url": ["https://abc-jackpot.example.org/abc", "https://abc.example.org/abc"]}
+    url_labels = dict(zip(("url", "blocked"), zip(*labelled_urls(0, 300))))
+    found = run_command("page_verdicts", pages=pages, url_labels=url_labels)
+    assert [row["verdict"] for row in found] == ["block", "allow"]
