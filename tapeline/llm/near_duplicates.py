@@ -70,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     If that row is repeated, one of its copies stays. Rows that cannot be linked all stay.
     """
     node, stays = unused_name(docs, "node"), unused_name(docs, "stays")
-    surplus = (
+    surplus = materialize(
         _classify(docs, similarity)
         .where(F.isnotnull("node") & (F.col("n_shingles") > 0))
         .groupBy(F.col("node").alias(node), (F.col("node") == F.col("component")).alias(stays))
@@ -78,8 +78,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .where(~F.col(stays) | (F.col("count") > 1))
         .drop("count")
     )
-    marked = join_lookup(docs.withColumn(node, _node()), surplus, [node], "left")
-    return marked.where(F.isnull(stays)).union(marked.where(stays).dropDuplicates([node])).drop(node, stays)
+    rows = docs.withColumn(node, _node())
+    single = join_lookup(rows, surplus.select(node), [node], "left_anti")
+    # Repeated rows are rare. Measured apart from the duplicates, they cost no second shuffle of all texts.
+    repeated = join_lookup(rows, surplus.where(stays).select(node), [node], "left_semi")
+    return single.union(repeated.dropDuplicates([node])).drop(node)
 
 
 def _node() -> Column:
