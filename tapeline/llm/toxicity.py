@@ -6,6 +6,8 @@ its densest passage and its share of hits into a probability. Lexicon and regres
 """
 
 import math
+import re
+import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -43,6 +45,7 @@ ADDRESSING_WORDS = ("you", "your", "yourself", "bist", "dich", "seid", "toi", "v
 # What a spelling at each distance weighs against the right one, unless labels say otherwise.
 _SPELLING_SHARES = (1.0, 0.8, 0.6)
 _FEATURES = ("hit_weight", "peak_weight", "weight_per_100_words")
+_STRETCHED_LETTER = re.compile(r"(?<=.)([^\W\d])\1{2,}")
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,8 @@ class ToxicityModel:
     @classmethod
     def from_terms(cls, weights: Mapping[str, float], context: Context = Context()) -> "ToxicityModel":
         """A model for a curated list, in which a clearly abusive term weighs 1 and `stem*` takes any ending."""
-        terms = {term.lower(): tuple(weight * share for share in _SPELLING_SHARES) for term, weight in weights.items()}
+        listed = zip(_plain_spellings(pa.array(list(weights), pa.string())).to_pylist(), weights.values())
+        terms = {term: tuple(weight * share for share in _SPELLING_SHARES) for term, weight in listed}
         return cls(terms, context=context)
 
 
@@ -123,13 +127,24 @@ def learn_toxicity(
 
 
 def _tokens(texts: pa.Array) -> Words:
-    """The words in lower case and without punctuation. Each quotation mark is a word, written as a plain one."""
+    """The words, plainly spelled and without punctuation. Each quotation mark is a word, written as a plain one."""
     spaced = pc.replace_substring_regex(texts, f"[{QUOTATION_MARKS}]", ' " ')
-    words = Words.of(pc.replace_substring_regex(spaced, rf'[^\pL\pN\pM "{MASKING_SYMBOLS}]+ ?', " "))
-    forms = pc.utf8_lower(pc.ascii_trim(words.vocabulary, MASKING_SYMBOLS)).dictionary_encode()
+    words = Words.of(pc.replace_substring_regex(spaced, rf'[^\pL\pN\pM\p{{Cf}} "{MASKING_SYMBOLS}]+ ?', " "))
+    forms = pc.ascii_trim(_plain_spellings(words.vocabulary), MASKING_SYMBOLS).dictionary_encode()
     return replace(words, vocabulary=forms.dictionary, codes=forms.indices.to_numpy()[words.codes])
 
 
+def _plain_spellings(words: pa.Array) -> pa.Array:
+    """Undo disguises that would cost more edits than a term allows.
+
+    Invisible characters go, full-width and styled letters become plain lower-case ones, accents are composed, and a
+    letter that comes three or more times in a row inside a word comes twice.
+    """
+    lines = "\n".join(pc.replace_substring_regex(words, r"\p{Cf}+", "").to_numpy(zero_copy_only=False))
+    plain = _STRETCHED_LETTER.sub(r"\1\1", unicodedata.normalize("NFKC", lines).lower())
+    return pa.array(plain.split("\n")[: len(words)], words.type)
+
+
 def _evidence(words: Words, lexicon: Lexicon, weights: np.ndarray, context: Context) -> dict[str, np.ndarray]:
     terms, distances = lexicon.nearest(words.vocabulary)
     word_weights = np.zeros(len(terms))

@@ -69,6 +69,14 @@ def test_misspelled_and_masked_terms_count(spark):
     assert [row["n_misspelled"] for row in found[: len(hits)]] == [0, 0, 1, 1, 1, 1, 0]
 
 
+def test_disguised_terms_count(spark):
+    model = ToxicityModel.from_terms({"ZWIBBLE": 1.0, "jy\N{COMBINING ACUTE ACCENT}x": 1.0, "qqq": 1.0})
+    hits = ["ｚｗｉｂｂｌｅ", "𝐙𝐖𝐈𝐁𝐁𝐋𝐄", "zw\N{ZERO WIDTH SPACE}ib\N{SOFT HYPHEN}ble", "zwibBbbbleeeee", "jýx", "qqqqq"]
+    misses = ["qq", "jyx", "\N{ZERO WIDTH SPACE}", "\N{COMBINING ACUTE ACCENT}"]
+    assert [row["n_hits"] for row in scored(spark, hits + misses, model)] == [1] * len(hits) + [0] * len(misses)
+    assert [row["n_hits"] for row in scored(spark, [""], ToxicityModel.from_terms({}))] == [0]
+
+
 def test_quotation_is_told_from_abuse(spark):
     remarks = ["you blorg", "what a blorg", "they wrote blorg", "the «blorg» sign", 'they said "you big old blorg"']
     found = scored(spark, [f"{prose(1, 60)} {remark} {prose(2, 60)}" for remark in remarks])
