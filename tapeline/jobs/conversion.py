@@ -10,7 +10,8 @@ from tapeline.errors import BadDataError
 from tapeline.operators.profiling import first_rows
 from tapeline.operators.quality import compare_copies
 from tapeline.schemas import TRADE_FIELDS, TRADE_ORDER
-from tapeline.sources.clean_export import export_types, read_export, write_export
+from tapeline.scratch import materialize
+from tapeline.sources.clean_export import export_types, parsed_once, read_export, write_export
 from tapeline.sources.filesystem import child, file_count, require_apart
 from tapeline.sources.store import read_store, write_store
 
@@ -83,10 +84,11 @@ def verify_roundtrip(trades: DataFrame, folder: str) -> DataFrame:
     """Export `trades` inside `folder`, convert the export to Parquet, and compare both copies row by row."""
     spark, export_folder, store_folder = trades.sparkSession, child(folder, "jsonl"), child(folder, "parquet")
     write_export(trades, export_folder)
-    exported = read_export(spark, export_folder)
-    write_store(exported, store_folder)
-    copies = {"jsonl": exported, "parquet": spark.read.parquet(store_folder)}
-    return compare_copies(trades, copies, {"jsonl": export_types(spark, export_folder)})
+    with parsed_once(spark, export_folder):
+        exported = read_export(spark, export_folder)
+        write_store(exported, store_folder)
+        copies = {"jsonl": exported, "parquet": spark.read.parquet(store_folder)}
+        return materialize(compare_copies(trades, copies, {"jsonl": export_types(spark, export_folder)}))
 
 
 def measure_footprint(trades: DataFrame, folder: str) -> DataFrame:

@@ -40,6 +40,14 @@ INTEGER = JsonType("bigint", ("BIGINT",), f"({_PLAIN_INTEGER})")
 NUMBER = JsonType("double", ("BIGINT", "DECIMAL", "DOUBLE"), rf"({_PLAIN_INTEGER}(?:\.\d++)?(?:[eE]-?\d++)?)")
 BOOLEAN = JsonType("boolean", ("BOOLEAN",), "(true|false)")
 
+# For each type, the spelling that settles the JSON type of a valid value, and one value that stands for all such.
+_STAND_INS = {
+    STRING: (r'"(?:[^"\\]++|\\.)*+"', '""'),
+    INTEGER: (r"-?\d++", "0"),
+    NUMBER: (r"-?\d++\.\d++(?:[eE][+-]?\d++)?", "0.5"),
+    BOOLEAN: ("(?:true|false)", "true"),
+}
+
 # The JSON names of the variant types, other than the two for numbers that are not 64-bit integers.
 _JSON_TYPE_NAMES = {
     "STRING": "string",
@@ -148,6 +156,21 @@ def parse_records(rows: DataFrame, text_column: str, fields: Sequence[JsonField]
     return with_costly_columns(checked, values).drop("_cells", "_envelope")
 
 
+def record_layout(text: Column, fields: Sequence[JsonField]) -> Column:
+    """A text with the same keys and JSON types as `text`, for the rows that `parse_records` returns.
+
+    Good records that hold nothing but `fields`, in order, get stand-ins for their values. However many they are, they
+    thus have only a few layouts to examine. Any other text is its own layout.
+    """
+    pattern, members = "", []
+    for field in fields:
+        spelling, stand_in = _STAND_INS[field.type]
+        pattern += f'(?:"{re.escape(field.key)}":{spelling},?)?+'
+        members.append(F.when(F.isnotnull(field.column), f'"{field.key}":{stand_in}'))
+    layout = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    return F.when(F.isnull("defect") & text.rlike(rf"\A\{{{pattern}\}}\z"), layout).otherwise(text)
+
+
 def json_objects(rows: DataFrame, text_column: str) -> DataFrame:
     """The rows whose text is exactly one JSON object, with its `members` as a map from key to variant."""
     configure(rows.sparkSession)

@@ -1,12 +1,25 @@
 """The clean export: JSON lines of typed trades, with numbers as numbers and times as UTC text."""
 
+from contextlib import AbstractContextManager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import with_costly_columns
 from tapeline.functions.parsing import EXPORT_TIME_FORMAT, finite, parse_export_time
-from tapeline.operators.json_records import BOOLEAN, INTEGER, NUMBER, STRING, JsonField, field_types, parse_records
+from tapeline.operators.json_records import (
+    BOOLEAN,
+    INTEGER,
+    NUMBER,
+    STRING,
+    JsonField,
+    field_types,
+    parse_records,
+    record_layout,
+)
 from tapeline.schemas import TRADE, TRADE_FIELDS, TRADE_ORDER
+from tapeline.scratch import cached
 from tapeline.session import configure
 from tapeline.sources.filesystem import require_input
 from tapeline.sources.outputs import PARTS, in_file_order, replacing
@@ -27,12 +40,17 @@ def write_export(trades: DataFrame, folder: str, by_time: bool = False) -> None:
     writer.json(folder, compression="none", timestampFormat=EXPORT_TIME_FORMAT)
 
 
-def complete_trades(lines: DataFrame) -> DataFrame:
-    """The trades of each `line` that has all seven fields, rightly typed, finite and with real times."""
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """The seven fields of each `line`, null where they are missing or unreadable, and its `layout`."""
     checked = {name: finite(name) for name in ("price", "quantity")}
     checked |= {name: parse_export_time(name) for name in _TIMES}
-    records = parse_records(lines, "line", EXPORT_FIELDS).select(*TRADE_FIELDS)
-    return with_costly_columns(records, checked).dropna()
+    layout = record_layout(F.col("line"), EXPORT_FIELDS).alias("layout")
+    return with_costly_columns(parse_records(lines, "line", EXPORT_FIELDS).select(*TRADE_FIELDS, layout), checked)
+
+
+def complete_trades(lines: DataFrame) -> DataFrame:
+    """The trades of each `line` that has all seven fields, rightly typed, finite and with real times."""
+    return _parse_lines(lines).select(*TRADE_FIELDS).dropna()
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +70,16 @@ def export_types(spark: SparkSession, folder: str) -> dict[str, str]:
     """
     read_as = {"integer": "bigint", "number": "double"}
     found: dict[str, str] = {}
-    for key, json_type, *_ in sorted(field_types(_read_lines(spark, folder), "line").collect()):
+    layouts = _parse_lines(_read_lines(spark, folder)).select("layout").distinct()
+    for key, json_type in sorted(field_types(layouts, "layout").select("field_name", "json_type").collect()):
         name = "timestamp" if key in _TIMES and json_type == "string" else read_as.get(json_type, json_type)
         found[key] = f"{found[key]} or {name}" if key in found else name
     return found or {field.name: field.dataType.simpleString() for field in TRADE}
+
+
+def parsed_once(spark: SparkSession, folder: str) -> AbstractContextManager[DataFrame]:
+    """A `with` block in which all uses of `read_export` and `export_types` share one pass over an export's text.
+
+    The parsed lines are as many as the trades, so they wait on the executors' disks and not in their memory.
+    """
+    return cached(_parse_lines(_read_lines(spark, folder)), StorageLevel.DISK_ONLY)

@@ -1,12 +1,17 @@
-"""Reading Spark's physical plans in tests."""
+"""Reading Spark's physical plans and counters in tests."""
 
 import contextlib
 import io
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as output:
         rows.explain(mode)
     return output.getvalue()
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes a local session has read from files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")

@@ -31,7 +31,7 @@ from tests.builders import (
     write_lines,
 )
 from tests.comparison import assert_same_rows
-from tests.plans import physical_plan
+from tests.plans import bytes_read, physical_plan
 
 
 def data_files(folder: Path) -> dict[Path, int]:
@@ -145,6 +145,47 @@ def test_the_types_of_an_export_come_from_its_files(spark, tmp_path):
     assert (types["price"], verdict.column_count, verdict.types_match) == ("double or string", 8, False)
 
 
+def test_a_round_trip_reads_its_export_once(spark, tmp_path):
+    trades = spark.range(20_000, numPartitions=2).crossJoin(frame(spark, [Trade("A", 1)]).hint("broadcast")).drop("id")
+    before = bytes_read(spark)
+    verdicts = conversion.verify_roundtrip(trades, str(tmp_path)).collect()
+    assert (bytes_read(spark) - before) // sum(data_files(tmp_path / "jsonl").values()) == 1
+    assert [(row.copy_rows, row.missing_rows, row.extra_rows) for row in verdicts] == [(20_000, 0, 0)] * 2
+
+    later_plan = physical_plan(read_export(spark, str(tmp_path / "jsonl")))
+    assert "InMemoryTableScan" not in later_plan and "concat_ws" not in later_plan
+
+
+@pytest.mark.parametrize(
+    ("chosen", "rows", "export_columns"),
+    [
+        ("trade_id <= 2", (3, 3, 0, 0), (7, True)),
+        ("trade_id = 3", (1, 0, 1, 0), (6, False)),
+        ("true", (7, 4, 4, 1), (7, False)),
+        ("false", (0, 0, 0, 0), (7, True)),
+    ],
+)
+def test_a_round_trip_accounts_for_repeated_incomplete_and_odd_trades(spark, tmp_path, chosen, rows, export_columns):
+    whole = [Trade("A", 1), Trade("A", 1), Trade(' "é\\\n', -(2**63), 1e300, 1e-300)]
+    lossy = [Trade(None, 3), Trade("A", None), Trade("A", 4, float("inf"))]
+    lossy += [Trade("A", 5, timestamp=at(0).replace(microsecond=500))]
+    verdicts = conversion.verify_roundtrip(frame(spark, whole + lossy).where(chosen), str(tmp_path))
+    counts = ("source_rows", "copy_rows", "missing_rows", "extra_rows")
+    assert_same_rows(
+        verdicts.select("format", *counts, "column_count", "types_match"),
+        [("jsonl", *rows, *export_columns), ("parquet", *rows, 7, True)],
+    )
+
+
+def test_a_round_trip_blames_only_the_copy_that_differs(spark, tmp_path, monkeypatch):
+    def write_all_but_one(trades, folder):
+        store.write_store(trades.where("trade_id != 1"), folder)
+
+    monkeypatch.setattr(conversion, "write_store", write_all_but_one)
+    verdicts = conversion.verify_roundtrip(frame(spark, SMALL_LOG_TRADES), str(tmp_path))
+    assert_same_rows(verdicts.select("format", "missing_rows"), [("jsonl", 0), ("parquet", 1)])
+
+
 @pytest.mark.parametrize(("symbol", "candles"), [("BTCUSDT", 2), ("x' OR '1'='1", 1), ("btcusdt", 0)])
 def test_reports_agree_with_and_without_sql(spark, tmp_path, symbol, candles):
     extremes = [Trade("x' OR '1'='1", 50, 1.00005, 1.0000005), Trade("HUGE", 51, 3e-8, 123456789012345.5)]

@@ -6,10 +6,11 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tapeline.operators.json_records import field_types
+from tapeline.operators.json_records import field_types, parse_records, record_layout
 from tapeline.operators.messages import accepted_trades, decode_messages, rejected_messages
-from tapeline.sources.clean_export import complete_trades
+from tapeline.sources.clean_export import EXPORT_FIELDS, complete_trades
 from tests.builders import RECEIVED, Message, Trade, at, compact_json, frame
 from tests.comparison import assert_same_rows
 
@@ -157,3 +158,24 @@ def test_field_types(spark):
         ("n", "null", 1, 0.2, False),
     ]
     assert_same_rows(field_types(frame(spark, [(line,) for line in lines], "line string"), "line"), expected)
+
+
+def with_layouts(spark, lines: list[str | None]):
+    records = parse_records(frame(spark, [(line,) for line in lines], "line string"), "line", EXPORT_FIELDS)
+    return records.select("line", record_layout(F.col("line"), EXPORT_FIELDS).alias("layout"))
+
+
+def test_records_that_differ_only_in_values_share_a_layout(spark):
+    values = [("A", 1, 1.5), ("", -(2**63), -0.0), ('é",\\"quantity":1\n\x01', 0, 1.25e-300)]
+    lines = [compact_json(dict(zip(("symbol", "trade_id", "price"), record))) for record in values]
+    assert {row.layout for row in with_layouts(spark, lines).collect()} == {'{"symbol":"","trade_id":0,"price":0.5}'}
+
+
+def test_layouts_have_the_keys_and_types_of_their_texts(spark):
+    values = ["1", "-0", "01", "1.", "1.0", "1e5", "1.0E19", "1.0e999", "9" * 19, "true", "null", "NaN", "", " 1"]
+    values += ['"x"', '"x', '"\t"', r'"\q"', r'"\\"', r'"\",\"price\":1"', '{"price":1.5}', "[1]", "1}{", "1,"]
+    keys = [("symbol", "trade_id"), ("trade_id", "price"), ("price", "is_buyer_maker"), ("price", "price")]
+    keys += [("price", "symbol"), ("symbol", "venue")]
+    lines = [f'{{"{a}":{first},"{b}":{second}}}' for a, b in keys for first in values for second in values]
+    rows = with_layouts(spark, [*lines, None, "", "{}", '{"symbol":"x""trade_id":1}'])
+    assert sorted(field_types(rows, "layout").collect()) == sorted(field_types(rows, "line").collect())
