@@ -4,11 +4,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.errors import BadDataError
-from tapeline.operators.cleaning import BY_ID, audit, first_copies, keep_valid, type_fields
+from tapeline.operators.cleaning import BY_ID, audit, audit_tallies, first_copies, keep_valid, type_fields
 from tapeline.operators.profiling import first_rows
 from tapeline.operators.reports import symbol_counts
 from tapeline.schemas import TRADE_FIELDS, TRADE_ORDER
@@ -39,22 +39,30 @@ def clean_log(
     """
     # With the status in the key, bad lines collapse into one row per kind and are counted on the way.
     lines = first_copies(read_log_records(spark, log_folder), [*keys, "status"])
-    lines = materialize(type_fields(lines).drop("arrival_seq"))
-    records = lines.where(F.col("status") == "ok")
+    faults, tallies = Observation(), Observation()
+    records = (
+        type_fields(lines)
+        .drop("arrival_seq")
+        .observe(
+            faults,
+            F.zeroifnull(F.sum(F.when(is_damaged(), F.col("copies")))).alias("damaged_lines"),
+            F.count_if("unreadable").alias("unreadable_rows"),
+        )
+        .where(F.col("status") == "ok")
+        .observe(tallies, *audit_tallies())
+    )
+    # This write takes the counts. It must come before any global sort, whose sampling would count each row twice.
+    trades = materialize(keep_valid(records).select(*TRADE_FIELDS))
 
-    faults = lines.agg(
-        F.zeroifnull(F.sum(F.when(is_damaged(), F.col("copies")))).alias("damaged_lines"),
-        F.count_if("unreadable").alias("unreadable_rows"),
-    ).first()
-    if strict and any(faults):
+    found = faults.get
+    if strict and any(found.values()):
         raise BadDataError(
-            f"{log_folder} has {faults.damaged_lines} damaged lines "
-            f"and {faults.unreadable_rows} trades with unreadable values"
+            f"{log_folder} has {found['damaged_lines']} damaged lines "
+            f"and {found['unreadable_rows']} trades with unreadable values"
         )
-    counts = faults.asDict() | audit(records).first().asDict()
+    counts = found | audit(records, tallies).first().asDict()
     log.info("cleaned %s: %s", log_folder, counts)
 
-    trades = keep_valid(records).select(*TRADE_FIELDS)
     report = CleaningReport(counts, dict(trades.dtypes), symbol_counts(trades), first_rows(trades, TRADE_ORDER))
     return trades, report
 

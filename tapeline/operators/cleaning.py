@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import named, with_costly_columns
@@ -30,6 +30,7 @@ _PARSERS = {
     "timestamp": parse_epoch_millis,
     "collected_at": parse_receipt_time,
 }
+_NULL_COUNTS = tuple(f"null_{name}" for name in TRADE_FIELDS)
 
 
 def logged_values() -> Column:
@@ -106,21 +107,32 @@ def recoverable_trades(raw: DataFrame) -> DataFrame:
     )
 
 
-def audit(typed_first_copies: DataFrame) -> DataFrame:
-    """One row that accounts for every raw row, given the result of `first_copies` and `type_fields`."""
-    null_columns = [f"null_{name}" for name in TRADE_FIELDS]
-    counts = typed_first_copies.agg(
+def audit_tallies() -> list[Column]:
+    """The aggregates from which `audit` draws up its account."""
+    return [
         F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_in"),
         F.count("*").alias("distinct_rows"),
-        *[F.count_if(F.isnull(name)).alias(column) for name, column in zip(TRADE_FIELDS, null_columns)],
+        *[F.count_if(F.isnull(name)).alias(column) for name, column in zip(TRADE_FIELDS, _NULL_COUNTS)],
         F.count_if(~_has_null_field()).alias("rows_after_nulls"),
         F.count_if(~_has_null_field() & is_positive()).alias("rows_out"),
-    )
+    ]
+
+
+def audit(typed_first_copies: DataFrame, observed: Observation | None = None) -> DataFrame:
+    """One row that accounts for every raw row, given the result of `first_copies` and `type_fields`.
+
+    If their `audit_tallies` were `observed` while they were written, the rows are not read again.
+    """
+    if observed is None:
+        counts = typed_first_copies.agg(*audit_tallies())
+    else:
+        tallies = {name: F.lit(count).cast("long") for name, count in observed.get.items()}
+        counts = typed_first_copies.sparkSession.sql("VALUES (1)").select(*named(tallies))
     return counts.select(
         "rows_in",
         (F.col("rows_in") - F.col("distinct_rows")).alias("duplicates_removed"),
-        *null_columns,
-        sum(map(F.col, null_columns)).alias("null_cells"),
+        *_NULL_COUNTS,
+        sum(map(F.col, _NULL_COUNTS)).alias("null_cells"),
         (F.col("distinct_rows") - F.col("rows_after_nulls")).alias("null_rows_removed"),
         "rows_after_nulls",
         (F.col("rows_after_nulls") - F.col("rows_out")).alias("non_positive_removed"),

@@ -13,6 +13,7 @@ from tapeline.errors import BadDataError, UnsafeSetupError
 from tapeline.jobs import cleaning, conversion, inspection, maintenance, reporting, retention
 from tapeline.operators import reports
 from tapeline.operators.candles import minute_parts
+from tapeline.operators.cleaning import audit, first_copies, type_fields
 from tapeline.operators.quality import compare_copies
 from tapeline.operators.sql_reports import run_sql
 from tapeline.sources import store
@@ -57,6 +58,41 @@ def test_cleaning_replaces_the_export_in_time_order(spark, tmp_path, settings):
     assert [row.trade_id for row in report.earliest_trades.collect()] == [1, 2, 23, 3, 4]
 
 
+def test_cleaning_takes_its_counts_without_jobs_of_their_own(spark, tmp_path):
+    write_lines(tmp_path / "a.jsonl", map(log_line, SMALL_LOG))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        _, report = cleaning.clean_log(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One job parses and shuffles the lines, the other writes the trades.
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) == 2
+    assert (report.counts["rows_in"], report.counts["rows_out"]) == (13, 7)
+
+
+def test_cleaning_counts_null_repeated_and_damaged_rows_like_the_audit(spark, tmp_path):
+    raw = [Raw(1, "A", None), Raw(2, "B", None), Raw(3, None, 1), Raw(4, "A", 1), Raw(5, "A", 2, price="abc")]
+    raw += [Raw(6, "A", 3, quantity="0"), Raw(7, "", 4), Raw(8, "", 4), Raw(9, "A", 5, collected_at=None)]
+    # The damaged lines are made up for the test.
+    write_lines(tmp_path / "log" / "a.jsonl", [*map(log_line, raw), "", '{"torn', '{"torn', '{"trade_id":"4"}'])
+    report = cleaning.export_clean_log(spark, str(tmp_path / "log"), str(tmp_path / "export"))
+
+    audited = audit(type_fields(first_copies(frame(spark, raw)))).first().asDict()
+    assert list(report.counts.items()) == [("damaged_lines", 3), ("unreadable_rows", 1), *audited.items()]
+    steps = ["rows_in", "duplicates_removed", "null_rows_removed", "non_positive_removed", "rows_out"]
+    assert [report.counts[step] for step in steps] == [9, 3, 4, 1, 1]
+    assert_same_rows(read_export(spark, str(tmp_path / "export")), [Trade("", 4)])
+
+
+@pytest.mark.parametrize(("lines", "counted"), [([], {}), (["", "[]"], {"damaged_lines": 1})])
+def test_a_log_without_records_is_accounted_for_with_zeros(spark, tmp_path, lines, counted):
+    write_lines(tmp_path / "a.jsonl", lines)
+    trades, report = cleaning.clean_log(spark, str(tmp_path))
+    assert report.counts == dict.fromkeys(report.counts, 0) | counted
+    assert (len(report.counts), trades.count()) == (16, 0)
+
+
 def test_strict_cleaning_stops_before_writing(spark, tmp_path):
     log, export = tmp_path / "log", tmp_path / "export"
     write_lines(log / "a.jsonl", map(log_line, SMALL_LOG))
