@@ -13,6 +13,7 @@ from tapeline.jobs.cleaning import CleaningReport, clean_log
 from tapeline.jobs.conversion import StoreReport, store_and_verify
 from tapeline.operators import reports
 from tapeline.operators.candles import CANDLE_KEYS, minute_candles
+from tapeline.scratch import materialize
 from tapeline.sources.archive import stored_trades, table_path
 from tapeline.sources.feeds import stream_feeds
 from tapeline.sources.filesystem import child, require_apart
@@ -67,9 +68,10 @@ def rebuild_store(spark: SparkSession, folder: str) -> RebuildReport:
 def write_reports(spark: SparkSession, folder: str) -> WrittenReports:
     """Replace the turnover, the side balance and the minute candles of the trade table."""
     trades = stored_trades(spark, folder)
+    subtotals = materialize(reports.shared_subtotals(trades))
     tables = {
-        "turnover": reports.turnover(trades),
-        "side_balance": reports.side_balance(trades),
+        "turnover": reports.turnover(subtotals, summed=True),
+        "side_balance": reports.side_balance(subtotals, summed=True),
         "candles": minute_candles(trades).orderBy(*CANDLE_KEYS),
     }
     return WrittenReports(**{name: publish(table, child(folder, "reports", name)) for name, table in tables.items()})

@@ -1,6 +1,6 @@
 """The standard reports on clean trades. `sql_reports` states the rounded ones in SQL."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions import exact
@@ -30,18 +30,38 @@ def symbol_counts(trades: DataFrame) -> DataFrame:
     return trades.groupBy("symbol").agg(F.count("*").alias("trade_count")).orderBy("symbol")
 
 
-def symbol_totals(trades: DataFrame) -> DataFrame:
-    """Per symbol, the `trade_count`, the `low` and `high`, and the exact totals of prices, quantities and notionals."""
+def _subtotals(trades: DataFrame, *keys: Column) -> DataFrame:
     return (
         trades.selectExpr("*", *exact.split(*_AMOUNTS))
-        .groupBy("symbol", *_EXPONENTS)
+        .groupBy("symbol", *keys, *_EXPONENTS)
         .agg(*sql_columns(*exact.notional_subtotals(), low="min(price)", high="max(price)", **_SUBTOTALS))
-        .groupBy("symbol")
-        .agg(*sql_columns(low="min(low)", high="max(high)", notional_total=exact.notional_total(), **_TOTALS))
     )
 
 
-def turnover(trades: DataFrame) -> DataFrame:
+def _merged(subtotals: DataFrame, *keys: str) -> DataFrame:
+    """One row per key and pair of exponents. A total may round its terms, so they must not stay split."""
+    products = [name for name in subtotals.columns if name.startswith("product_")]
+    sums = {name: f"sum({name})" for name in (*products, *_SUBTOTALS)}
+    return subtotals.groupBy(*keys, *_EXPONENTS).agg(*sql_columns(low="min(low)", high="max(high)", **sums))
+
+
+def shared_subtotals(trades: DataFrame) -> DataFrame:
+    """Reduce trades to a few rows of exact subtotals per symbol and side.
+
+    The three functions below take these in place of the trades if told that they are `summed`, so that one pass over
+    the trades serves them all.
+    """
+    return _subtotals(trades, side().alias("side"), is_positive().alias("is_positive"))
+
+
+def symbol_totals(trades: DataFrame, summed: bool = False) -> DataFrame:
+    """Per symbol, the `trade_count`, the `low` and `high`, and the exact totals of prices, quantities and notionals."""
+    subtotals = _merged(trades, "symbol") if summed else _subtotals(trades)
+    totals = sql_columns(low="min(low)", high="max(high)", notional_total=exact.notional_total(), **_TOTALS)
+    return subtotals.groupBy("symbol").agg(*totals)
+
+
+def turnover(trades: DataFrame, summed: bool = False) -> DataFrame:
     """Trade count, prices, quantity and dollar turnover per symbol, the largest turnover first."""
     figures = sql_columns(
         avg_price=_MEAN_PRICE,
@@ -50,19 +70,24 @@ def turnover(trades: DataFrame) -> DataFrame:
         total_qty=_TOTAL_QUANTITY,
         volume_usd=exact.rounded("notional_total", 2),
     )
-    totals = symbol_totals(trades.where(is_positive()))
+    totals = symbol_totals(trades.where(F.col("is_positive") if summed else is_positive()), summed)
     return totals.select("symbol", "trade_count", *figures).orderBy(F.desc("volume_usd"), "symbol")
 
 
-def side_balance(trades: DataFrame) -> DataFrame:
+def side_balance(trades: DataFrame, summed: bool = False) -> DataFrame:
     """Trade count, quantity and mean price of buys and of sells per symbol. An empty side has no row."""
     keys = ("symbol", "side")
+    if summed:
+        subtotals = _merged(trades, *keys)
+    else:
+        subtotals = (
+            trades.selectExpr("*", *exact.split(*_AMOUNTS))
+            .groupBy("symbol", side().alias("side"), *_EXPONENTS)
+            .agg(*sql_columns(**_SUBTOTALS))
+        )
     return (
-        trades.selectExpr("*", *exact.split(*_AMOUNTS))
-        .groupBy("symbol", side().alias("side"), *_EXPONENTS)
-        .agg(*sql_columns(**_SUBTOTALS))
         # Ranges of the keys serve both the second aggregation and the final order.
-        .repartitionByRange(*keys)
+        subtotals.repartitionByRange(*keys)
         .groupBy(*keys)
         .agg(*sql_columns(**_TOTALS))
         .select(*keys, "trade_count", *sql_columns(total_qty=_TOTAL_QUANTITY, avg_price=_MEAN_PRICE))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tapeline.errors import BadDataError, UnsafeSetupError
-from tapeline.jobs import cleaning, conversion, inspection, maintenance, reporting, retention
+from tapeline.jobs import cleaning, conversion, end_to_end, inspection, maintenance, reporting, retention
 from tapeline.operators import reports
 from tapeline.operators.candles import minute_parts
 from tapeline.operators.cleaning import audit, first_copies, type_fields
@@ -242,6 +242,30 @@ def test_reports_agree_with_and_without_sql(spark, tmp_path, symbol, candles):
     ]
 
 
+def test_turnover_and_side_balance_of_the_chain_do_not_each_scan_the_trades(spark, tmp_path, monkeypatch):
+    land(tmp_path / "stored_trades.parquet", SMALL_LOG_TRADES)
+    monkeypatch.setattr(end_to_end, "publish", lambda table, folder: table)
+    planned = end_to_end.write_reports(spark, str(tmp_path))
+    shared_files = set(planned.turnover.inputFiles())
+    assert shared_files == set(planned.side_balance.inputFiles())
+    assert shared_files.isdisjoint(planned.candles.inputFiles())
+    assert spark.read.parquet(*shared_files).count() == 4
+
+
+@pytest.mark.parametrize("chosen", ["true", "false"])
+def test_the_chain_reports_on_odd_trades_like_the_single_reports(spark, tmp_path, chosen):
+    amounts = [(1.00005, 1.0000005), (3e-8, 123456789012345.5), (1e15, 1e15), (0.0, 1.0), (2.0, -1.0), (None, 1.0)]
+    trades = [Trade("A", 1, *pair, is_sell) for pair in amounts for is_sell in (True, False, None)] * 2
+    trades += [Trade(None, 2), Trade("", None), Trade("ABSURD", 3, 1e150), Trade("ABSURD", 4, 0.1, 2.0, True)]
+    trades += [Trade("WORTHLESS", 5, -1.0), Trade("BLANK", 6, None, None), *SMALL_LOG_TRADES]
+    table = frame(spark, trades).where(chosen)
+    store.write_store(table, str(tmp_path / "stored_trades.parquet"))
+    written = end_to_end.write_reports(spark, str(tmp_path))
+    for name, single in (("turnover", reports.turnover(table)), ("side_balance", reports.side_balance(table))):
+        report = getattr(written, name)
+        assert (report.dtypes, report.collect()) == (single.dtypes, single.collect())
+
+
 def test_a_rerun_replaces_the_chart_tables(spark, tmp_path):
     land(tmp_path / "store", SMALL_LOG_TRADES)
     paths = str(tmp_path / "store"), str(tmp_path / "charts")
